@@ -1,0 +1,163 @@
+"""Running the load jobs by name, alone or together, and resuming a run that was stopped."""
+
+import logging
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadstead.functions.clock import utc_now
+from loadstead.operators.frames import stack
+from loadstead.operators.routing import summarise_tables
+from loadstead.plans import ace_report, delta_loads, landing, verticals
+from loadstead.plans.append_loads import AppendLoad
+from loadstead.schemas import MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME, SITE_FILES, TIMESHEET_ENTRIES, RawTable
+from loadstead.session import concurrently
+from loadstead.sources.files import Folder
+from loadstead.sources.objects import ObjectFolder
+from loadstead.sources.raw import read_raw, read_routes
+from loadstead.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Run:
+    """What the jobs of one run read and write.
+
+    `run_time` is the run's clock (see `AppendLoad.load`). Missing target tables are an error unless `create` is set.
+    """
+
+    source: str
+    target: Store
+    objects: ObjectFolder | None = None
+    run_time: datetime | None = None
+    create: bool = False
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the run uses."""
+        return self.target.spark
+
+    def read(self, table: RawTable) -> DataFrame:
+        """A mapped table of the run's source."""
+        return read_raw(self.spark, self.source, table)
+
+
+class Job(ABC):
+    """A load that can be started again after a stop at any point without losing or doubling rows."""
+
+    @abstractmethod
+    def execute(self, run: Run) -> bool:
+        """Do the load, and say whether all of its targets were loaded."""
+
+    @abstractmethod
+    def count_targets(self, run: Run) -> DataFrame:
+        """`table_name` and `row_count` of each target, counted from what is stored."""
+
+
+def _count(rows: DataFrame, name: str) -> DataFrame:
+    return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+
+
+@dataclass(frozen=True)
+class AppendJob(Job):
+    """Appends a raw table, or what `derive` makes of several. The first table says which extracts exist."""
+
+    load: AppendLoad
+    tables: Sequence[RawTable]
+    derive: Callable[..., DataFrame] = lambda rows: rows
+
+    def execute(self, run: Run) -> bool:
+        raw = [run.read(table) for table in self.tables]
+        rows = self.derive(*raw)
+        if run.create:
+            self.load.create_target(rows, run.target)
+        self.load.load(rows, run.target, run.run_time, calendar=raw[0])
+        return True
+
+    def count_targets(self, run: Run) -> DataFrame:
+        return _count(run.target.read(self.load.table), self.load.table)
+
+
+class VerticalRefreshJob(Job):
+    """Empties and reloads the reporting table of each vertical."""
+
+    def execute(self, run: Run) -> bool:
+        routes = read_routes(run.spark, run.source)
+        if run.create:
+            verticals.create_tables(routes, run.target)
+        outcomes = verticals.refresh_tables(run.read(TIMESHEET_ENTRIES), routes, run.target)
+        return all(outcome.status == "loaded" for outcome in outcomes)
+
+    def count_targets(self, run: Run) -> DataFrame:
+        return summarise_tables(run.target.read, read_routes(run.spark, run.source).tables)
+
+
+class LandingJob(Job):
+    """Copies the latest version of each site file to the object folder."""
+
+    def execute(self, run: Run) -> bool:
+        if run.objects is None:
+            raise ValueError("landing files needs an object folder")
+        landing.land_files(run.read(SITE_FILES), run.objects)
+        return True
+
+    def count_targets(self, run: Run) -> DataFrame:
+        return _count(landing.landed_files(run.read(SITE_FILES), run.objects), landing.LANDING_PREFIX)
+
+
+# The jobs of a regular run. They are independent of each other.
+REGULAR_JOBS: dict[str, Job] = {
+    "ace_report_load": AppendJob(ace_report.ACE_LOAD, ace_report.SOURCES, ace_report.configuration_report),
+    "member_list_delta_load": AppendJob(delta_loads.MEMBER_LOAD, [MEMBER_LIST]),
+    "project_time_delta_load": AppendJob(delta_loads.PROJECT_TIME_LOAD, [PROJECT_TIME]),
+    "scorecard_delta_load": AppendJob(delta_loads.SCORECARD_LOAD, [PROJECT_SCORECARDS]),
+    "timesheet_vertical_refresh": VerticalRefreshJob(),
+    "cost_file_landing": LandingJob(),
+}
+
+JOBS: dict[str, Job] = {
+    **REGULAR_JOBS,
+    "ace_report_delta_load": AppendJob(ace_report.ACE_DELTA_LOAD, ace_report.SOURCES, ace_report.configuration_report),
+    "member_nullsafe_delta_load": AppendJob(delta_loads.MEMBER_NULLSAFE_LOAD, [MEMBER_LIST]),
+    "project_time_stable_delta_load": AppendJob(delta_loads.PROJECT_TIME_STABLE_LOAD, [PROJECT_TIME]),
+}
+
+
+def run_jobs(names: Sequence[str], run: Run, progress_folder: str | None = None) -> dict[str, str]:
+    """Run the named jobs side by side, and say of each whether it "finished", is "incomplete" or was "skipped".
+
+    Each job that finishes is recorded in `progress_folder`, and is skipped by any later call with that folder.
+    A job that fails does not hold up the others; its error is raised once they have ended.
+    """
+    unknown = [name for name in names if name not in JOBS]
+    if unknown:
+        raise ValueError(f"unknown jobs: {', '.join(unknown)}; the jobs are {', '.join(JOBS)}")
+    progress = Folder(run.spark, progress_folder) if progress_folder else None
+
+    def run_one(name: str) -> str:
+        if progress and progress.has_record(name):
+            status = "skipped"
+        else:
+            status = "finished" if JOBS[name].execute(run) else "incomplete"
+        if progress and status == "finished":
+            progress.publish_record(name, {"finished_at": utc_now().isoformat()})
+        log.info("job %s: %s", name, status)
+        return status
+
+    names = list(dict.fromkeys(names))
+    return dict(zip(names, concurrently(run.spark, run_one, names)))
+
+
+def target_counts(names: Sequence[str], run: Run) -> DataFrame:
+    """What each target of the named jobs holds: `job_name`, `target_name`, `row_count`."""
+
+    def count(name: str) -> DataFrame:
+        counts = JOBS[name].count_targets(run)
+        return counts.select(F.lit(name).alias("job_name"), F.col("table_name").alias("target_name"), "row_count")
+
+    return stack(concurrently(run.spark, count, names))
