@@ -1,0 +1,56 @@
+"""What each member's department, role and manager were at a given time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from loadstead.operators.extracts import extract_times, next_extract_time
+from loadstead.operators.joins import lookup_join
+from loadstead.operators.versions import latest_rows
+from loadstead.schemas import EXTRACTED_AT, MEMBER_LIST
+from loadstead.sources.raw import current_entries, read_raw
+from loadstead.sources.warehouse import Warehouse
+
+HISTORY_TABLE = "member_history"
+
+POSITION = ("department", "work_role", "reports_to")
+
+
+def validity_periods(extracts: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """One row per unbroken run of extracts that list a key with the same tracked values.
+
+    `valid_to` is the first extract after the run, null while it lasts. Of conflicting rows the greatest counts.
+    """
+    states = latest_rows(extracts, [key, EXTRACTED_AT], tracked).select(
+        key, EXTRACTED_AT, *tracked, next_extract_time(extract_times(extracts)).alias("until")
+    )
+    in_time, state = Window.partitionBy(key).orderBy(EXTRACTED_AT), F.struct(*tracked)
+    continues = F.lag("until").over(in_time).eqNullSafe(F.col(EXTRACTED_AT)) & (F.lag(state).over(in_time) == state)
+    return (
+        states.withColumn("opens", ~continues)
+        .withColumn("version_no", F.count_if("opens").over(in_time).cast("int"))
+        .groupBy(key, "version_no", *tracked)
+        .agg(F.min(EXTRACTED_AT).alias("valid_from"), F.max_by("until", EXTRACTED_AT).alias("valid_to"))
+    )
+
+
+def member_history(spark: SparkSession, source: str) -> DataFrame:
+    """Write and return the periods of each member's department, role, manager and active state."""
+    periods = validity_periods(read_raw(spark, source, MEMBER_LIST), "member_recid", [*POSITION, "inactive"])
+    return Warehouse.scratch(spark, HISTORY_TABLE).replace(HISTORY_TABLE, periods)
+
+
+def timesheet_member_as_of(spark: SparkSession, source: str) -> DataFrame:
+    """Each current time entry with its member's position in the last extract up to the day worked, if there is one."""
+    day = F.col(EXTRACTED_AT).cast("date")
+    positions = latest_rows(read_raw(spark, source, MEMBER_LIST), ["member_recid", EXTRACTED_AT], POSITION).select(
+        F.col("member_recid").alias("member_id"),
+        F.col(EXTRACTED_AT).alias("member_extracted_at"),
+        *POSITION,
+        day.alias("since"),
+        F.lead(day).over(Window.partitionBy("member_recid").orderBy(EXTRACTED_AT)).alias("until"),
+    )
+    entries = current_entries(spark, source).select("time_entry_id", "member_id", "date")
+    in_force = F.expr("date >= since and (until is null or date < until)")
+    return lookup_join(entries, positions, ["member_id"], also=in_force).drop("since", "until")

@@ -1,0 +1,39 @@
+"""The current state of each project scorecard, and the trail of changes that led to it."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from loadstead.operators.versions import one_row_each, successive_changes
+from loadstead.plans.delta_loads import SCORECARD_LOAD
+from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, PROJECT_SCORECARDS
+from loadstead.sources.raw import read_raw
+
+
+def current_versions(stored: DataFrame, key: str) -> DataFrame:
+    """Read an append-only target as a current table: each key's last stored row, its first date and its versions."""
+    versions = Window.partitionBy(key)
+    return (
+        one_row_each(stored, [key, INSERT_DATE])
+        .withColumns(
+            {
+                "first_insert_date": F.min(INSERT_DATE).over(versions),
+                "version_count": F.count("*").over(versions),
+                "_last": F.max(INSERT_DATE).over(versions),
+            }
+        )
+        .where(F.col(INSERT_DATE) == F.col("_last"))
+        .drop("_last")
+    )
+
+
+def scorecard_latest_versions(spark: SparkSession, source: str) -> DataFrame:
+    """The version of each scorecard that the delta load stored last. After a revert, that is not the source's."""
+    return current_versions(SCORECARD_LOAD.preview(read_raw(spark, source, PROJECT_SCORECARDS)), "id")
+
+
+def scorecard_field_changes(spark: SparkSession, source: str) -> DataFrame:
+    """One row per field that differs from the scorecard's previous extract, with both values as text."""
+    states = one_row_each(read_raw(spark, source, PROJECT_SCORECARDS), ["id", EXTRACTED_AT])
+    compared = [name for name in PROJECT_SCORECARDS.columns if name != "id"]
+    changes = successive_changes(states, "id", EXTRACTED_AT, compared).select("*", F.inline("changes"))
+    return changes.select("id", EXTRACTED_AT, "column_name", "previous_extracted_at", "old_value", "new_value")
