@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from loadstead.functions.text import is_blank
 from loadstead.operators.json_records import IS_OBJECT, map_json, split_by_type
-from loadstead.operators.routing import Routes
-from loadstead.plans.verticals import RouteOutcome, refresh_tables
 from loadstead.schemas import TIMESHEET_ENTRIES, TIMESHEET_FEED, VERTICAL_COLUMNS, Field, fields
 from loadstead.sources.raw import read_raw
 from loadstead.sources.staging import SEGMENT, materialize
-from loadstead.sources.store import Store
 from loadstead.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -72,12 +69,12 @@ def feed_quarantine(spark: SparkSession, source: str) -> DataFrame:
     return target.read(QUARANTINE_TABLE)
 
 
-def refresh_from_files(folder: str, routes: Routes, target: Store) -> list[RouteOutcome]:
-    """Refresh the vertical tables from a folder of JSON-lines files, skipping lines that are not one object."""
-    lines = target.spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting columns of a folder of JSON-lines files. Lines that are not one object are counted and skipped."""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     mapping = [field for field in TIMESHEET_ENTRIES.mapping if field.target in VERTICAL_COLUMNS]
     # Stored once, so that counting, finding the sort's ranges and sorting do not each parse the files.
     entries = materialize(map_json(lines, "value", mapping).drop("failed_fields"), "feed")
     read, skipped = entries.agg(F.count("*"), F.count_if(~F.col(IS_OBJECT))).first()
     log.log(logging.WARNING if skipped else logging.INFO, "skipped %d of %d lines: not one JSON object", skipped, read)
-    return refresh_tables(entries, routes, target)
+    return entries.where(IS_OBJECT).drop(IS_OBJECT)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from loadstead.functions.clock import utc_now
 from loadstead.operators.frames import stack
-from loadstead.operators.routing import summarise_tables
-from loadstead.plans import ace_report, delta_loads, landing, verticals
+from loadstead.operators.routing import Routes, summarise_tables
+from loadstead.plans import ace_report, delta_loads, feed, landing, verticals
 from loadstead.plans.append_loads import AppendLoad
 from loadstead.schemas import MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME, SITE_FILES, TIMESHEET_ENTRIES, RawTable
 from loadstead.session import concurrently
 from loadstead.sources.files import Folder
-from loadstead.sources.objects import ObjectFolder
+from loadstead.sources.objects import ObjectFolder, read_drop_folder
 from loadstead.sources.raw import read_raw, read_routes
 from loadstead.sources.store import Store
 
@@ -28,12 +28,14 @@ log = logging.getLogger(__name__)
 class Run:
     """What the jobs of one run read and write.
 
+    `objects` takes the landed files, and `files` is a folder of raw files for the jobs that read those.
     `run_time` is the run's clock (see `AppendLoad.load`). Missing target tables are an error unless `create` is set.
     """
 
     source: str
     target: Store
     objects: ObjectFolder | None = None
+    files: str | None = None
     run_time: datetime | None = None
     create: bool = False
 
@@ -46,6 +48,16 @@ class Run:
         """A mapped table of the run's source."""
         return read_raw(self.spark, self.source, table)
 
+    def routes(self) -> Routes:
+        """The routes of the run's source."""
+        return read_routes(self.spark, self.source)
+
+    def needs(self, setting: str):
+        """The value of an optional setting, for a job that cannot do without it."""
+        if getattr(self, setting) is None:
+            raise ValueError(f"this job needs the run's {setting!r} setting")
+        return getattr(self, setting)
+
 
 class Job(ABC):
     """A load that can be started again after a stop at any point without losing or doubling rows."""
@@ -83,31 +95,36 @@ class AppendJob(Job):
         return _count(run.target.read(self.load.table), self.load.table)
 
 
+@dataclass(frozen=True)
 class VerticalRefreshJob(Job):
-    """Empties and reloads the reporting table of each vertical."""
+    """Empties and reloads the reporting table of each vertical from the run's `entries`."""
+
+    entries: Callable[[Run], DataFrame]
 
     def execute(self, run: Run) -> bool:
-        routes = read_routes(run.spark, run.source)
+        routes = run.routes()
         if run.create:
             verticals.create_tables(routes, run.target)
-        outcomes = verticals.refresh_tables(run.read(TIMESHEET_ENTRIES), routes, run.target)
+        outcomes = verticals.refresh_tables(self.entries(run), routes, run.target)
         return all(outcome.status == "loaded" for outcome in outcomes)
 
     def count_targets(self, run: Run) -> DataFrame:
-        return summarise_tables(run.target.read, read_routes(run.spark, run.source).tables)
+        return summarise_tables(run.target.read, run.routes().tables)
 
 
 class LandingJob(Job):
-    """Copies the latest version of each site file to the object folder."""
+    """Copies the latest version of each site file, from the raw table or a folder, to the object folder."""
+
+    @staticmethod
+    def _versions(run: Run) -> DataFrame:
+        return read_drop_folder(run.spark, run.files) if run.files else run.read(SITE_FILES)
 
     def execute(self, run: Run) -> bool:
-        if run.objects is None:
-            raise ValueError("landing files needs an object folder")
-        landing.land_files(run.read(SITE_FILES), run.objects)
+        landing.land_files(self._versions(run), run.needs("objects"))
         return True
 
     def count_targets(self, run: Run) -> DataFrame:
-        return _count(landing.landed_files(run.read(SITE_FILES), run.objects), landing.LANDING_PREFIX)
+        return _count(landing.landed_files(self._versions(run), run.needs("objects")), landing.LANDING_PREFIX)
 
 
 # The jobs of a regular run. They are independent of each other.
@@ -116,7 +133,7 @@ REGULAR_JOBS: dict[str, Job] = {
     "member_list_delta_load": AppendJob(delta_loads.MEMBER_LOAD, [MEMBER_LIST]),
     "project_time_delta_load": AppendJob(delta_loads.PROJECT_TIME_LOAD, [PROJECT_TIME]),
     "scorecard_delta_load": AppendJob(delta_loads.SCORECARD_LOAD, [PROJECT_SCORECARDS]),
-    "timesheet_vertical_refresh": VerticalRefreshJob(),
+    "timesheet_vertical_refresh": VerticalRefreshJob(lambda run: run.read(TIMESHEET_ENTRIES)),
     "cost_file_landing": LandingJob(),
 }
 
@@ -125,6 +142,7 @@ JOBS: dict[str, Job] = {
     "ace_report_delta_load": AppendJob(ace_report.ACE_DELTA_LOAD, ace_report.SOURCES, ace_report.configuration_report),
     "member_nullsafe_delta_load": AppendJob(delta_loads.MEMBER_NULLSAFE_LOAD, [MEMBER_LIST]),
     "project_time_stable_delta_load": AppendJob(delta_loads.PROJECT_TIME_STABLE_LOAD, [PROJECT_TIME]),
+    "feed_vertical_refresh": VerticalRefreshJob(lambda run: feed.read_feed_files(run.spark, run.needs("files"))),
 }
 
 

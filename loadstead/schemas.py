@@ -44,6 +44,11 @@ class RawTable:
         """The mapping followed by the stamp."""
         return self.mapping + (fields(f"{self.stamp} timestamp_ntz") if self.stamp else ())
 
+    @property
+    def dtypes(self) -> list[tuple[str, str]]:
+        """The names and types of the mapped columns and the stamp."""
+        return [(field.target, field.type) for field in self.stamped_mapping]
+
 
 MEMBER_LIST = RawTable(
     "member_list",
@@ -107,6 +112,16 @@ SITE_FILES = RawTable("site_files", fields("version_id bigint, file_path, modifi
 # The tables that are loaded by row fingerprint.
 DELTA_SOURCES = (MEMBER_LIST, PROJECT_TIME, PROJECT_SCORECARDS)
 
+RAW_TABLES = (
+    *DELTA_SOURCES,
+    CONFIGURATIONS,
+    CONFIGURATION_QUESTIONS,
+    TIMESHEET_ENTRIES,
+    TIMESHEET_FEED,
+    VERTICAL_ROUTES,
+    SITE_FILES,
+)
+
 # The columns of every vertical's reporting table.
 VERTICAL_COLUMNS = (
     "member_name",

@@ -16,10 +16,9 @@ from loadstead.sources.warehouse import Transaction, Warehouse
 
 def arriving(spark: SparkSession, folder: str, table: RawTable, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that appear under a folder, as a stream with the table's declared schema."""
-    schema = ddl([(field.target, field.type) for field in table.stamped_mapping])
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     # By default Spark ignores a file that is dated a week before the newest, as a late copy may well be.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(table.dtypes)).options(**options).parquet(folder)
 
 
 def start_stream(

@@ -1,0 +1,87 @@
+"""Running jobs by name, from Python and from the command line."""
+
+import json
+import shutil
+
+import pyarrow.parquet as pq
+import pytest
+
+from loadstead.cli import main
+from loadstead.operators.mapping import MissingColumns
+from loadstead.plans.runner import REGULAR_JOBS, Run, run_jobs, target_counts
+from loadstead.sources.objects import ObjectFolder
+from loadstead.sources.store import MissingTable
+from loadstead.sources.warehouse import Warehouse
+from tests.support import FEB, JAN, assert_same_rows, write_source
+
+NAMES = list(REGULAR_JOBS)
+
+
+def new_run(spark, source, folder):
+    return Run(str(source), Warehouse(spark, f"{folder}/tables"), ObjectFolder(spark, f"{folder}/objects"), create=True)
+
+
+def test_a_resumed_run_skips_finished_jobs_and_ends_like_an_unbroken_one(spark, awkward, tmp_path):
+    broken = shutil.copytree(awkward, tmp_path / "broken")
+    pq.write_table(pq.read_table(f"{awkward}/member_list.parquet").drop_columns("title"), broken / "member_list.parquet")
+    progress = str(tmp_path / "progress")
+    with pytest.raises(MissingColumns, match="title"):
+        run_jobs(NAMES, new_run(spark, broken, tmp_path / "resumed"), progress)
+
+    resumed, unbroken = new_run(spark, awkward, tmp_path / "resumed"), new_run(spark, awkward, tmp_path / "unbroken")
+    assert run_jobs(NAMES, resumed, progress) == dict.fromkeys(NAMES, "skipped") | {"member_list_delta_load": "finished"}
+    run_jobs(NAMES, unbroken)
+    counts = target_counts(NAMES, unbroken).collect()
+    assert_same_rows(target_counts(NAMES, resumed), counts)
+
+    # As after a stop between a job's write and the record of it.
+    run_jobs(NAMES, resumed)
+    assert_same_rows(target_counts(NAMES, resumed), counts)
+
+
+def test_an_unknown_name_is_refused_before_any_job_starts(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="unknown jobs: nonsense"):
+        run_jobs(["ace_report_load", "nonsense"], new_run(spark, awkward, tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_an_extract_without_ace_rows_does_not_load_an_older_report(spark, tmp_path, warehouse):
+    rows = [{"config_type": "ACE", "extracted_at": JAN}, {"config_type": "Portal", "extracted_at": FEB}]
+    run_jobs(["ace_report_load"], Run(write_source(tmp_path, configurations=rows), warehouse, run_time=FEB, create=True))
+    assert warehouse.read("ace").count() == 0
+
+
+@pytest.fixture
+def two_extracts(tmp_path):
+    members = [{"member_recid": 1, "extracted_at": JAN}, {"member_recid": 2, "extracted_at": FEB}]
+    return write_source(tmp_path / "source", member_list=members)
+
+
+def test_load_back_up_and_restore_from_the_command_line(spark, two_extracts, warehouse, capsys):
+    target = ["--target", warehouse.root]
+    load = ["run", "member_list_delta_load", "--source", two_extracts, *target]
+    with pytest.raises(MissingTable):
+        main(load, spark)
+    assert main([*load, "--create", "--run-time", "2024-01-29T01:30+05:30"], spark) == 0
+    assert json.loads(capsys.readouterr().out) == {"member_list_delta_load": "finished"}
+    main(["backup", "memberlist", "january", *target], spark)
+    main(load, spark)
+    assert warehouse.read("memberlist").count() == 2
+    main(["restore", "memberlist", "january", *target], spark)
+    assert_same_rows(warehouse.read("memberlist").select("member_recid", "insert_date"), [(1, JAN)])
+
+
+def test_queries_and_sql_from_the_command_line(spark, two_extracts, tmp_path, capsys):
+    main(["query", "load_run_audit", "--source", two_extracts, "--output", str(tmp_path / "audit")], spark)
+    assert pq.read_table(tmp_path / "audit")["target_rows"].to_pylist() == [1, 2]
+    main(["sql", "select sum(member_recid) * 111 from member_list", "--source", two_extracts], spark)
+    assert "333" in capsys.readouterr().out
+
+
+def test_a_stream_from_the_command_line(spark, tmp_path, warehouse):
+    source = write_source(tmp_path / "source", timesheet_entries=[{"time_entry_id": 1, "landed_at": JAN}])
+    (tmp_path / "inbox/timesheet_entries").mkdir(parents=True)
+    shutil.copy(f"{source}/timesheet_entries.parquet", tmp_path / "inbox/timesheet_entries")
+    places = ["--inbox", str(tmp_path / "inbox"), "--source", source, "--target", warehouse.root]
+    main(["stream", "stream_landing_monitor", *places], spark)
+    assert warehouse.read("landing_monitor").count() == 4
