@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadstead.operators.joins import matched
+from loadstead.operators.joins import lookup_join
 from loadstead.plans.ace_report import of_types, read_configurations
 from loadstead.schemas import EXTRACTED_AT
 
@@ -11,8 +11,13 @@ from loadstead.schemas import EXTRACTED_AT
 def ace_answer_changes(spark: SparkSession, source: str) -> DataFrame:
     """One row per question whose set of answers differs from that in the last extract that had the question."""
     configurations, questions = map(of_types, read_configurations(spark, source))
-    asked = matched(questions.where("question is not null"), configurations, ["config_id", EXTRACTED_AT])
-    answers = asked.groupBy("config_id", "question", EXTRACTED_AT).agg(F.sort_array(F.collect_set("answer")).alias("set"))
+    answers = (
+        questions.where("question is not null")
+        .groupBy("config_id", "question", EXTRACTED_AT)
+        .agg(F.sort_array(F.collect_set("answer")).alias("set"))
+    )
+    listed = configurations.select("config_id", EXTRACTED_AT).dropna().distinct()
+    answers = lookup_join(answers, listed, listed.columns, "left_semi")
     in_time = Window.partitionBy("config_id", "question").orderBy(EXTRACTED_AT)
     return answers.select(
         "config_id",

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstead.functions.clock import time_literal
+from loadstead.operators.balance import task_count
 from loadstead.operators.frames import collect_small, stack
-from loadstead.operators.joins import lookup_join, unmatched
+from loadstead.operators.joins import salted_lookup_join, unmatched
 from loadstead.operators.versions import earliest_rows
 from loadstead.schemas import INSERT_DATE
 
@@ -33,7 +34,7 @@ def new_rows_of_runs(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows, repeats included, whose key is neither stored nor in an earlier run."""
     first_seen = runs.groupBy(key).agg(F.min(INSERT_DATE).alias(INSERT_DATE))
     owed = first_seen.join(stored.select(key).distinct(), key, "left_anti")
-    return lookup_join(runs, owed, [key, INSERT_DATE], "left_semi")
+    return salted_lookup_join(runs, owed, [key, INSERT_DATE], "left_semi")
 
 
 def new_rows_once(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -56,5 +57,5 @@ def surplus_copies(runs: DataFrame, stored: DataFrame, line: Sequence[str]) -> D
     pieces = grown.withColumn("_first", F.explode(F.sequence(F.col("_held") + 1, "count", F.lit(COPIES_PER_TASK))))
     copy_numbers = F.sequence("_first", F.least(F.col("_first") + (COPIES_PER_TASK - 1), "count"))
     # A piece is small until it is expanded, so adaptive execution must not merge these partitions by their size.
-    tasks = int(runs.sparkSession.sparkContext.defaultParallelism)
-    return pieces.repartition(tasks, *line, "_first").select(*line, F.explode(copy_numbers).alias("copy_no"), INSERT_DATE)
+    spread = pieces.repartition(task_count(runs), *line, "_first")
+    return spread.select(*line, F.explode(copy_numbers).alias("copy_no"), INSERT_DATE)

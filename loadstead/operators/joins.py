@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstead.functions.columns import quoted
+from loadstead.operators.balance import SALT, hot_key_test, salted
 from loadstead.operators.frames import stack
 
 
@@ -25,23 +26,35 @@ def lookup_join(
     return joined.drop(*renamed.values())
 
 
-def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in `others`. A null key matches nothing; either side may have a hot key."""
-    return lookup_join(rows, others.select(*keys).dropna().distinct(), keys, "left_semi")
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `lookup_join` for rows among which there may be very many exact copies. See `balance`."""
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return lookup_join(rows, lookup, keys, how)
+    return lookup_join(*salted(rows, lookup, is_hot), [*keys, SALT], how).drop(SALT)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`. A null key matches nothing; either side may have a hot key."""
-    return lookup_join(rows, others.select(*keys).dropna().distinct(), keys, "left_anti")
+    return salted_lookup_join(rows, others.select(*keys).dropna().distinct(), keys, "left_anti")
+
+
+def pair_with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which one parent may have a large share of the children."""
+    is_hot = hot_key_test(children, keys)
+    if is_hot is None:
+        return parents.join(children, list(keys))
+    children, parents = salted(children, parents, is_hot)
+    return parents.join(children, [*keys, SALT]).drop(SALT)
 
 
 def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left outer join in which one parent may have a large share of the children.
 
-    Spark can split both sides of an inner join but only the left side of an outer one, so the pairs and the
-    childless parents are found separately.
+    A parent's children cannot be split over tasks in an outer join, because each task must know whether there are
+    any. So the pairs and the childless parents are found separately.
     """
-    return stack([parents.join(children, list(keys)), unmatched(parents, children, keys)])
+    return stack([pair_with_children(parents, children, keys), unmatched(parents, children, keys)])
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:

@@ -14,7 +14,7 @@ from loadstead.operators import delta
 from loadstead.operators.extracts import extract_at, extracts_before, latest_time
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE
 from loadstead.sources.staging import Columns, no_rows
-from loadstead.sources.store import Store
+from loadstead.sources.store import SchemaMismatch, Store
 from loadstead.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,16 +49,25 @@ class AppendLoad(ABC):
         """Create the target table unless it exists. No run does this, lest a wrong address reload everything."""
         target.create([self.table], self.target_columns(source))
 
+    def _append(self, runs: DataFrame, target: Store, single_run: bool) -> None:
+        def missing_from(stored: DataFrame) -> DataFrame:
+            needed = {name.lower() for name, _ in self.target_columns(runs.drop(INSERT_DATE))}
+            if lacking := needed - {name.lower() for name in stored.columns}:
+                raise SchemaMismatch(f"table {self.table!r} lacks the columns {', '.join(sorted(lacking))}")
+            return self.owed(runs, stored, single_run)
+
+        target.append_missing(self.table, missing_from)
+
     def run(self, extract: DataFrame, target: Store, run_time: datetime) -> None:
         """Do one run over one extract."""
         rows = extract.withColumn(INSERT_DATE, time_literal(run_time))
-        target.append_missing(self.table, lambda stored: self.owed(rows, stored, single_run=True))
+        self._append(rows, target, single_run=True)
         log.info("loaded the run of %s into %s", run_time, self.table)
 
     def catch_up(self, extracts: DataFrame, target: Store) -> None:
         """Do one run per stacked extract, oldest first and each at its `extracted_at`, in a single pass."""
         rows = extracts.withColumnRenamed(EXTRACTED_AT, INSERT_DATE)
-        target.append_missing(self.table, lambda stored: self.owed(rows, stored, single_run=False))
+        self._append(rows, target, single_run=False)
         log.info("caught up earlier extracts in %s", self.table)
 
     def load(

@@ -103,12 +103,15 @@ def migrate_fingerprints(load: DeltaLoad, target: Warehouse) -> DataFrame:
     """Re-key a target for a load whose fingerprint has changed, so that its next run does not insert everything.
 
     Values and insert dates stay. Returns the stored table from old to new fingerprints, in which `is_redundant`
-    marks the old versions that the new fingerprint no longer tells from an earlier one.
+    marks the old versions that the new fingerprint no longer tells from an earlier one. Migrating again changes
+    nothing.
     """
     mapping_table = f"{load.table}_fingerprint_map"
     with target.transaction() as transaction:
         stored = transaction.read(load.table)
         new_fingerprint = load.fingerprint(load.compared_columns(stored.drop(load.key)))
+        if transaction.exists(mapping_table) and stored.where(~new_fingerprint.eqNullSafe(F.col(load.key))).isEmpty():
+            return transaction.read(mapping_table)
         pairs = stored.groupBy(F.col(load.key).alias("old_sha"), new_fingerprint.alias("new_sha")).agg(
             F.min(INSERT_DATE).alias(INSERT_DATE), F.count("*").alias("stored_rows")
         )

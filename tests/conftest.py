@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from loadstead.operators import balance
 from loadstead.session import build_session
 from loadstead.sources.database import session_database
 from loadstead.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_source
+from tests.support import settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +57,22 @@ def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Lowers the size thresholds so far that small tables get the many tasks and shuffled joins of large ones."""
+    monkeypatch.setattr(balance, "LEAST_BYTES_PER_TASK", 1)
+    thresholds = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    }
+    with settings(spark, thresholds):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -96,7 +96,7 @@ def assert_matches_sql(spark: SparkSession, query: Callable, source: str) -> Non
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it ran."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

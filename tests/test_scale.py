@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loadstead.operators import delta, joins, ordering
+from loadstead.operators import balance, delta, joins, ordering
 from loadstead.operators.versions import latest_rows, one_row_each
 from loadstead.plans.ace_report import configuration_report, read_configurations
 from loadstead.plans.delta_loads import MEMBER_LOAD, member_list_delta_load
@@ -16,20 +16,6 @@ from tests.support import assert_same_rows, final_plan, settings
 ROWS = 90_000
 
 
-@pytest.fixture
-def as_if_large(spark):
-    thresholds = {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    }
-    with settings(spark, thresholds):
-        yield
-
-
 @pytest.fixture
 def skewed(spark, as_if_large):
     """A third of the rows have one key."""
@@ -49,6 +35,33 @@ def test_delta_loads_split_a_hot_fingerprint(spark, skewed, choose):
     assert owed.count() == ROWS - 2
 
 
+@pytest.fixture
+def salting_alone(spark, monkeypatch):
+    monkeypatch.setattr(balance, "SMALL_INPUT_BYTES", 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        yield
+
+
+@pytest.mark.parametrize("choose", [delta.new_rows, delta.new_rows_of_runs])
+@pytest.mark.parametrize(("stored_key", "skipped"), [("1", 1), ("hot", ROWS // 3)])
+def test_copies_are_spread_without_help_from_adaptive_execution(spark, skewed, salting_alone, choose, stored_key, skipped):
+    owed = choose(skewed, spark.range(2).select(F.lit(stored_key).alias("key")), "key")
+    assert owed.columns == skewed.columns
+    assert owed.count() == ROWS - skipped
+    assert largest_partition(owed) < ROWS / 8
+
+
+def test_the_children_of_one_parent_are_spread_likewise(spark, skewed, salting_alone):
+    parents = spark.range(5).selectExpr("if(id < 2, 'hot', string(id)) as key")
+    joined = joins.left_join(parents, skewed, ["key"])
+    assert_same_rows(joined, parents.join(skewed, "key", "left"))
+    assert largest_partition(joined) < joined.count() / 4
+
+
+def test_evenly_spread_keys_are_not_salted(spark, salting_alone):
+    assert balance.hot_key_test(spark.range(ROWS), ["id"]) is None
+
+
 def test_a_lookup_that_was_grouped_by_the_key_still_lets_it_split(skewed):
     assert "skew=true" in final_plan(joins.lookup_join(skewed, skewed.groupBy("key").count(), ["key"]))
 

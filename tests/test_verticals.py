@@ -17,7 +17,7 @@ from loadstead.sources.csv_export import CsvExport
 from loadstead.sources.database import DatabaseError
 from loadstead.sources.raw import read_raw
 from loadstead.sources.store import MissingTable
-from tests.support import FEB, JAN, MAR, ROUTES, assert_same_rows, frame, settings
+from tests.support import FEB, JAN, MAR, ROUTES, assert_same_rows, frame
 
 
 def entries(spark, *rows):
@@ -33,12 +33,6 @@ def old(spark):
     return entries(spark, ("Bank", "old"), ("SOC-ISO", "old"), ("US CSP", "old"))
 
 
-@pytest.fixture
-def many_files(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        yield
-
-
 def test_a_refresh_routes_exactly_and_empties_tables_without_rows(spark, store, old):
     verticals.create_tables(ROUTES, store)
     new = entries(spark, ("Bank", "a"), ("Bank", "a"), ("bank", "b"), ("Bank ", "c"), (None, "d"), ("SOC-ISO", None))
@@ -91,7 +85,7 @@ def ascends(names):
     return names == sorted(names, key=lambda name: (name is not None, name))
 
 
-def test_a_tables_files_ascend_by_member(spark, awkward, warehouse, many_files):
+def test_a_tables_files_ascend_by_member(spark, awkward, warehouse, as_if_large):
     verticals.create_tables(ROUTES, warehouse)
     verticals.refresh_tables(read_raw(spark, awkward, TIMESHEET_ENTRIES).repartition(4), ROUTES, warehouse)
     files = sorted(warehouse.read("bank_timesheet").inputFiles())
@@ -99,7 +93,7 @@ def test_a_tables_files_ascend_by_member(spark, awkward, warehouse, many_files):
     assert ascends([name for file in files for name in pq.read_table(file)["member_name"].to_pylist()])
 
 
-def test_any_csv_reader_finds_the_members_where_the_index_says(spark, awkward, tmp_path, old, many_files):
+def test_any_csv_reader_finds_the_members_where_the_index_says(spark, awkward, tmp_path, old, as_if_large):
     export, rows = CsvExport(spark, str(tmp_path)), read_raw(spark, awkward, TIMESHEET_ENTRIES).repartition(4)
     export_verticals(old, ROUTES, export)
     export_verticals(rows, ROUTES, export)
