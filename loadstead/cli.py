@@ -1,17 +1,21 @@
-"""The command line: run load jobs, streams and queries by name, and look after their targets."""
+"""The command line: run jobs, streams and queries by name, and look after their targets."""
 
 import argparse
 import json
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstead import schemas
+from loadstead.functions.clock import utc_now
+from loadstead.jobs import JOBS, REGULAR_JOBS, Run, run_jobs, target_counts
 from loadstead.plans import maintenance
-from loadstead.plans.runner import JOBS, REGULAR_JOBS, Run, run_jobs
+from loadstead.plans.ace_report import ACE_LOAD
+from loadstead.plans.delta_loads import MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD
 from loadstead.queries import QUERIES
 from loadstead.session import build_session
 from loadstead.sources.database import Database, session_options
@@ -23,6 +27,14 @@ from loadstead.streaming.runner import STREAMS, StreamRun
 
 SOURCE_HELP = "a folder of <table>.parquet, or catalog:<database>"
 
+LOADS_BY_TABLE = {load.table: load for load in (ACE_LOAD, MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD)}
+
+Action = Callable[[SparkSession, argparse.Namespace], int | None]
+
+
+def _clock(text: str) -> datetime:
+    return utc_now() if text == "now" else datetime.fromisoformat(text)
+
 
 def _open_target(spark: SparkSession, arguments: argparse.Namespace) -> Store:
     if not arguments.target.startswith("jdbc:"):
@@ -31,6 +43,13 @@ def _open_target(spark: SparkSession, arguments: argparse.Namespace) -> Store:
     return Database(spark, {**session_options(spark), **from_file, "url": arguments.target})
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     run = Run(
         source=arguments.source,
@@ -38,11 +57,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         objects=ObjectFolder(spark, arguments.objects) if arguments.objects else None,
         files=arguments.files,
         run_time=arguments.run_time,
+        ignored=arguments.ignore,
         create=arguments.create,
     )
     names = [job for name in arguments.jobs for job in (REGULAR_JOBS if name == "all" else [name])]
     statuses = run_jobs(names, run, arguments.progress)
     print(json.dumps(statuses))
+    if arguments.count:
+        for row in target_counts(list(statuses), run).collect():
+            print(json.dumps(row.asDict()))
     return int(arguments.strict and "incomplete" in statuses.values())
 
 
@@ -52,20 +75,16 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     STREAMS[arguments.stream](run).awaitTermination()
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
-
-
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(QUERIES[arguments.query](spark, arguments.source), arguments.output)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    mentioned = [table for table in schemas.RAW_TABLES if table.name in arguments.statement.lower()]
-    register_views(spark, arguments.source, mentioned)
+    statement = arguments.statement.lower()
+    if arguments.source:
+        register_views(spark, arguments.source, [table for table in schemas.RAW_TABLES if table.name in statement])
+    if arguments.target:
+        Warehouse(spark, arguments.target).register_views(lambda table: table.lower() in statement)
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
@@ -73,59 +92,118 @@ def _read(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(Warehouse(spark, arguments.target).read(arguments.table), arguments.output)
 
 
-def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    arguments.step(Warehouse(spark, arguments.target), arguments.table, arguments.label)
+def _tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    snapshot = Warehouse(spark, arguments.target).snapshot()
+    for table in snapshot.tables():
+        print(json.dumps({"table": table, "folders": snapshot.folders(table)}))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The commands and their arguments."""
-    parser = argparse.ArgumentParser(prog="loadstead", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("run", help="run load jobs")
-    run.set_defaults(action=_run)
-    run.add_argument("jobs", nargs="+", choices=["all", *JOBS], metavar="job", help="any of %(choices)s")
-    run.add_argument("--source", required=True, help=SOURCE_HELP)
-    run.add_argument("--target", required=True, help="a warehouse folder, or a jdbc: address")
-    run.add_argument("--database-options", type=Path, help="a JSON file of JDBC options, such as user and password")
-    run.add_argument("--objects", help="the folder or bucket for landed files")
-    run.add_argument("--files", help="a folder of raw files: a synced document site, or the JSON-lines feed")
-    run.add_argument("--run-time", type=datetime.fromisoformat, help="the run's clock, in UTC unless it has an offset")
-    run.add_argument("--progress", help="a folder of this run's own, with which a second start skips finished jobs")
-    run.add_argument("--create", action="store_true", help="create target tables that do not exist")
-    run.add_argument("--strict", action="store_true", help="exit with status 1 if the load of any route failed")
-
-    stream = commands.add_parser("stream", help="start or resume a stream")
-    stream.set_defaults(action=_stream)
-    stream.add_argument("stream", choices=STREAMS, metavar="stream", help="one of %(choices)s")
-    stream.add_argument("--inbox", required=True, help="the folder under which files arrive, a subfolder per table")
-    stream.add_argument("--target", required=True, help="a warehouse folder")
-    stream.add_argument("--source", help=f"where the routes are: {SOURCE_HELP}")
-    stream.add_argument("--interval", help='keep polling this often, such as "1 minute", instead of ending')
-    stream.add_argument("--run-no", type=int, default=1, help="the number with which the feed ingest stamps its lines")
-
-    query = commands.add_parser("query", help="compute a report or check")
-    query.set_defaults(action=_query)
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in Warehouse(spark, arguments.target).unused_folders(timedelta(days=arguments.days)):
+        print(folder)
+
+
+def _backup(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    maintenance.back_up(Warehouse(spark, arguments.target), arguments.table, arguments.label)
+
+
+def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    maintenance.restore(Warehouse(spark, arguments.target), arguments.table, arguments.label)
+
+
+def _merge_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    maintenance.merge_files(Warehouse(spark, arguments.target), arguments.table)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    maintenance.compact(LOADS_BY_TABLE[arguments.table], Warehouse(spark, arguments.target))
+
+
+def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    load = replace(LOADS_BY_TABLE[arguments.table], ignored=arguments.ignore)
+    maintenance.migrate_fingerprints(load, Warehouse(spark, arguments.target))
+
+
+def _command(commands, name: str, action: Action, purpose: str) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=purpose, description=purpose)
+    command.set_defaults(action=action)
+    return command
+
+
+def _add_run(commands) -> None:
+    option = _command(commands, "run", _run, "run batch jobs").add_argument
+    option("jobs", nargs="+", choices=["all", *JOBS], metavar="job", help="any of %(choices)s")
+    option("--source", required=True, help=SOURCE_HELP)
+    option("--target", required=True, help="a warehouse folder, or a jdbc: address")
+    option("--database-options", type=Path, help="a JSON file of JDBC options, such as user and password")
+    option("--objects", help="the folder or bucket for landed files and the CSV export")
+    option("--files", help="a folder of raw files: a synced document site, or the JSON-lines feed")
+    option("--run-time", type=_clock, help='the clock of the loads: "now", or a time in UTC or with an offset')
+    option("--ignore", action="append", default=[], metavar="COLUMN", help="leave a column out of the fingerprint")
+    option("--progress", help="a folder of this run's own, with which a second start skips finished jobs")
+    option("--create", action="store_true", help="create target tables that do not exist")
+    option("--count", action="store_true", help="afterwards, print how many rows each target holds")
+    option("--strict", action="store_true", help="exit with status 1 if the load of any route failed")
+
+
+def _add_stream(commands) -> None:
+    option = _command(commands, "stream", _stream, "start or resume a stream").add_argument
+    option("stream", choices=STREAMS, metavar="stream", help="one of %(choices)s")
+    option("--inbox", required=True, help="the folder under which files arrive, a subfolder per table")
+    option("--target", required=True, help="a warehouse folder")
+    option("--source", help=f"where the routes are: {SOURCE_HELP}")
+    option("--interval", help='keep polling this often, such as "1 minute", instead of ending')
+    option("--run-no", type=int, default=1, help="the number with which the feed ingest stamps its lines")
+
+
+def _add_reading(commands) -> None:
+    query = _command(commands, "query", _query, "compute a report or check, or try out a job on an empty target")
     query.add_argument("query", choices=QUERIES, metavar="query", help="one of %(choices)s")
-    sql = commands.add_parser("sql", help="run Spark SQL over the mapped raw tables")
-    sql.set_defaults(action=_sql)
+    query.add_argument("--source", required=True, help=SOURCE_HELP)
+
+    sql = _command(commands, "sql", _sql, "run Spark SQL over the mapped raw tables and a warehouse's tables")
     sql.add_argument("statement")
-    read = commands.add_parser("read", help="read a warehouse table")
-    read.set_defaults(action=_read)
-    backup = commands.add_parser("backup", help="keep a warehouse table's present contents under a label")
-    backup.set_defaults(action=_maintain, step=maintenance.back_up)
-    restore = commands.add_parser("restore", help="roll a warehouse table back to a label")
-    restore.set_defaults(action=_maintain, step=maintenance.restore)
-
-    for command in (query, sql):
-        command.add_argument("--source", required=True, help=SOURCE_HELP)
+    sql.add_argument("--source", help=SOURCE_HELP)
+    sql.add_argument("--target", help="a warehouse folder")
+
+    read = _command(commands, "read", _read, "read a warehouse table")
+    read.add_argument("table")
+    read.add_argument("--target", required=True, help="a warehouse folder")
+
     for command in (query, sql, read):
         command.add_argument("--output", help="a new folder for the result as Parquet; otherwise a preview is printed")
-    for command in (read, backup, restore):
-        command.add_argument("table")
+
+
+def _add_upkeep(commands) -> None:
+    def upkeep(name: str, action: Action, purpose: str, *positional: str) -> argparse.ArgumentParser:
+        command = _command(commands, name, action, purpose)
+        for argument in positional:
+            command.add_argument(argument)
         command.add_argument("--target", required=True, help="a warehouse folder")
-    for command in (backup, restore):
-        command.add_argument("label")
+        return command
+
+    upkeep("tables", _tables, "list a warehouse's tables with the Parquet folders that hold them")
+    upkeep("backup", _backup, "keep a table's present contents under a label", "table", "label")
+    upkeep("restore", _restore, "roll a table back to a label", "table", "label")
+    upkeep("merge-files", _merge_files, "rewrite a table's many small appends as a few large files", "table")
+
+    unused = upkeep("unused", _unused, "list the data folders that no table or backup needs")
+    unused.add_argument("--days", type=float, default=7, help="leave out folders that changed within this many days")
+
+    compact = upkeep("compact", _compact, "archive an append-only table as one row per distinct row")
+    compact.add_argument("table", choices=LOADS_BY_TABLE)
+
+    migrate = upkeep("migrate", _migrate, "re-key an append-only table for runs that ignore other columns")
+    migrate.add_argument("table", choices=LOADS_BY_TABLE)
+    migrate.add_argument("--ignore", action="append", default=[], metavar="COLUMN", help="as later runs will pass it")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands and their arguments."""
+    parser = argparse.ArgumentParser(prog="loadstead", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for add_commands in (_add_run, _add_stream, _add_reading, _add_upkeep):
+        add_commands(commands)
     return parser
 
 

@@ -18,7 +18,9 @@ from loadstead.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 MODEL_TABLE = "hours_model"
+FORECASTS_TABLE = "hours_forecasts"
 ERROR_TABLE = "hours_model_error"
+TABLES = (MODEL_TABLE, FORECASTS_TABLE, ERROR_TABLE)
 
 # From coarse to fine.
 LEVELS = ("project_type", "first_or_recert")
@@ -70,10 +72,10 @@ def predict(scorecards: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def train_and_forecast(extracts: DataFrame, target: Warehouse) -> DataFrame:
-    """Store the model and its holdout error, and return the forecasts for held-out and open scorecards."""
+    """Store the model, its forecasts for held-out and open scorecards and its holdout error; return the forecasts."""
     scorecards = materialize(labelled_scorecards(extracts), "scorecards")
     model = target.replace(MODEL_TABLE, fit_model(scorecards.where("scorecard_set = 'training'")))
-    forecasts = predict(scorecards.where("scorecard_set != 'training'"), model)
+    forecasts = target.replace(FORECASTS_TABLE, predict(scorecards.where("scorecard_set != 'training'"), model))
     error = forecasts.where("scorecard_set = 'holdout'").agg(
         F.count("*").alias("holdout_scorecards"),
         F.avg(F.abs(_log_ratio("predicted_hours", "actual_hours"))).alias("model_log_error"),
@@ -83,6 +85,7 @@ def train_and_forecast(extracts: DataFrame, target: Warehouse) -> DataFrame:
     return forecasts.select("id", "scorecard_set", "estimated_hours", "predicted_hours")
 
 
-def project_hours_forecast(spark: SparkSession, source: str) -> DataFrame:
+def project_hours_forecast(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """The final hours to expect of each open project, and of each just-closed one for comparison."""
-    return train_and_forecast(read_raw(spark, source, PROJECT_SCORECARDS), Warehouse.scratch(spark, MODEL_TABLE))
+    target = target or Warehouse.scratch(spark, MODEL_TABLE)
+    return train_and_forecast(read_raw(spark, source, PROJECT_SCORECARDS), target)

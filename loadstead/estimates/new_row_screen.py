@@ -32,9 +32,9 @@ def screen(incoming: DataFrame, key: str, target: Warehouse) -> DataFrame:
     return bloom.probe_filter(counts, key, stored.read(table), stored.mark(table), "maybe_loaded")
 
 
-def approx_new_row_screen(spark: SparkSession, source: str) -> DataFrame:
+def approx_new_row_screen(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """Screen the latest project time extract against a stored summary of all the earlier ones."""
-    key, target = PROJECT_TIME_LOAD.key, Warehouse.scratch(spark, "screen")
+    key, target = PROJECT_TIME_LOAD.key, target or Warehouse.scratch(spark, "screen")
     extracts = read_raw(spark, source, PROJECT_TIME)
     fingerprints = extracts.select(plain_fingerprint(PROJECT_TIME.columns).alias(key), EXTRACTED_AT)
     store_summary(earlier_extracts(fingerprints), key, target)

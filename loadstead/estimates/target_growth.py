@@ -53,8 +53,8 @@ def estimate_growth(sketches: DataFrame) -> DataFrame:
     ).drop("sketch")
 
 
-def approx_target_growth(spark: SparkSession, source: str) -> DataFrame:
+def approx_target_growth(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """Sketch the delta-loaded tables, and estimate from the sketches alone how their targets grow."""
-    target = Warehouse.scratch(spark, SKETCH_TABLE)
+    target = target or Warehouse.scratch(spark, SKETCH_TABLE)
     add_sketches({table.name: read_raw(spark, source, table) for table in DELTA_SOURCES}, target)
     return estimate_growth(target.read(SKETCH_TABLE))

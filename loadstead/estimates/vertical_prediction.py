@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 MODEL_TABLE = "vertical_model"
 PREDICTIONS_TABLE = "vertical_predictions"
 ACCURACY_TABLE = "vertical_model_accuracy"
+TABLES = (MODEL_TABLE, PREDICTIONS_TABLE, ACCURACY_TABLE)
 
 # Routed entries that land from this time on are held out to measure the model.
 HOLDOUT_FROM = datetime(2024, 6, 1)
@@ -80,7 +81,7 @@ def train_and_predict(
     return predictions.drop("baseline_vertical", routes.column)
 
 
-def unrouted_vertical_prediction(spark: SparkSession, source: str) -> DataFrame:
+def unrouted_vertical_prediction(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """The likeliest vertical of each unrouted entry, and of each held-out entry for comparison."""
-    target = Warehouse.scratch(spark, MODEL_TABLE)
+    target = target or Warehouse.scratch(spark, MODEL_TABLE)
     return train_and_predict(current_entries(spark, source), read_routes(spark, source), target)

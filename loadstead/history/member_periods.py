@@ -35,10 +35,11 @@ def validity_periods(extracts: DataFrame, key: str, tracked: Sequence[str]) -> D
     )
 
 
-def member_history(spark: SparkSession, source: str) -> DataFrame:
+def member_history(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """Write and return the periods of each member's department, role, manager and active state."""
     periods = validity_periods(read_raw(spark, source, MEMBER_LIST), "member_recid", [*POSITION, "inactive"])
-    return Warehouse.scratch(spark, HISTORY_TABLE).replace(HISTORY_TABLE, periods)
+    target = target or Warehouse.scratch(spark, HISTORY_TABLE)
+    return target.replace(HISTORY_TABLE, periods)
 
 
 def timesheet_member_as_of(spark: SparkSession, source: str) -> DataFrame:

@@ -42,7 +42,7 @@ def file_manifest(versions: DataFrame) -> DataFrame:
     )
 
 
-def site_file_changes(spark: SparkSession, source: str) -> DataFrame:
+def site_file_changes(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """Write the manifest of all file versions, and return it."""
-    manifest = file_manifest(read_raw(spark, source, SITE_FILES))
-    return Warehouse.scratch(spark, MANIFEST_TABLE).replace(MANIFEST_TABLE, manifest)
+    target = target or Warehouse.scratch(spark, MANIFEST_TABLE)
+    return target.replace(MANIFEST_TABLE, file_manifest(read_raw(spark, source, SITE_FILES)))

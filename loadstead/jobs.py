@@ -1,25 +1,33 @@
-"""Running the load jobs by name, alone or together, and resuming a run that was stopped."""
+"""Running the batch jobs by name, alone or together, and resuming a run that was stopped."""
 
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstead.estimates import hours_forecast, new_row_screen, target_growth, vertical_prediction
 from loadstead.functions.clock import utc_now
+from loadstead.history import member_periods, site_files
 from loadstead.operators.frames import stack
 from loadstead.operators.routing import Routes, summarise_tables
-from loadstead.plans import ace_report, delta_loads, feed, landing, verticals
+from loadstead.plans import ace_report, cost_rates, delta_loads, feed, landing, members, scorecards, verticals
 from loadstead.plans.append_loads import AppendLoad
+from loadstead.plans.vertical_export import export_verticals
+from loadstead.plans.vertical_upsert import merge_entries
+from loadstead.quality import routes, timesheet
 from loadstead.schemas import MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME, SITE_FILES, TIMESHEET_ENTRIES, RawTable
 from loadstead.session import concurrently
+from loadstead.sources.csv_export import CsvExport
 from loadstead.sources.files import Folder
 from loadstead.sources.objects import ObjectFolder, read_drop_folder
 from loadstead.sources.raw import read_raw, read_routes
 from loadstead.sources.store import Store
+from loadstead.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +36,9 @@ log = logging.getLogger(__name__)
 class Run:
     """What the jobs of one run read and write.
 
-    `objects` takes the landed files, and `files` is a folder of raw files for the jobs that read those.
-    `run_time` is the run's clock (see `AppendLoad.load`). Missing target tables are an error unless `create` is set.
+    `objects` takes the landed files and the export, and `files` is a folder of raw files for the jobs that read those.
+    `run_time` is the clock of the append-only loads (see `AppendLoad.load`), and `ignored` names further columns that
+    they leave out of their fingerprints. A missing target of a load or refresh is an error unless `create` is set.
     """
 
     source: str
@@ -37,6 +46,7 @@ class Run:
     objects: ObjectFolder | None = None
     files: str | None = None
     run_time: datetime | None = None
+    ignored: Sequence[str] = ()
     create: bool = False
 
     @property
@@ -44,10 +54,18 @@ class Run:
         """The session that the run uses."""
         return self.target.spark
 
+    @property
+    def warehouse(self) -> Warehouse:
+        """The target, for a job that replaces whole tables at one instant, which JDBC has no way of doing."""
+        if not isinstance(self.target, Warehouse):
+            raise ValueError("this job needs a warehouse folder as its target")
+        return self.target
+
     def read(self, table: RawTable) -> DataFrame:
         """A mapped table of the run's source."""
         return read_raw(self.spark, self.source, table)
 
+    @cached_property
     def routes(self) -> Routes:
         """The routes of the run's source."""
         return read_routes(self.spark, self.source)
@@ -85,31 +103,86 @@ class AppendJob(Job):
 
     def execute(self, run: Run) -> bool:
         raw = [run.read(table) for table in self.tables]
-        rows = self.derive(*raw)
+        rows, load = self.derive(*raw), replace(self.load, ignored=(*self.load.ignored, *run.ignored))
         if run.create:
-            self.load.create_target(rows, run.target)
-        self.load.load(rows, run.target, run.run_time, calendar=raw[0])
+            load.create_target(rows, run.target)
+        load.load(rows, run.target, run.run_time, calendar=raw[0])
         return True
 
     def count_targets(self, run: Run) -> DataFrame:
         return _count(run.target.read(self.load.table), self.load.table)
 
 
+class VerticalJob(Job):
+    """A job whose targets are the reporting tables of the verticals."""
+
+    def count_targets(self, run: Run) -> DataFrame:
+        return summarise_tables(run.target.read, run.routes.tables)
+
+
 @dataclass(frozen=True)
-class VerticalRefreshJob(Job):
+class RefreshJob(VerticalJob):
     """Empties and reloads the reporting table of each vertical from the run's `entries`."""
 
     entries: Callable[[Run], DataFrame]
 
     def execute(self, run: Run) -> bool:
-        routes = run.routes()
         if run.create:
-            verticals.create_tables(routes, run.target)
-        outcomes = verticals.refresh_tables(self.entries(run), routes, run.target)
+            verticals.create_tables(run.routes, run.target)
+        outcomes = verticals.refresh_tables(self.entries(run), run.routes, run.target)
         return all(outcome.status == "loaded" for outcome in outcomes)
 
+
+class PublishJob(VerticalJob):
+    """Replaces the reporting tables of all verticals at one instant."""
+
+    def execute(self, run: Run) -> bool:
+        if run.create:
+            verticals.create_tables(run.routes, run.warehouse)
+        verticals.publish_tables(run.read(TIMESHEET_ENTRIES), run.routes, run.warehouse)
+        return True
+
+
+class UpsertJob(VerticalJob):
+    """Merges the source's entries, be they a day's or all of them, into the verticals' tables as one batch."""
+
+    def execute(self, run: Run) -> bool:
+        for change in merge_entries(run.read(TIMESHEET_ENTRIES), run.routes, run.warehouse):
+            log.info("merged into %s: %d inserted, %d updated, %d deleted, %d held", *change)
+        return True
+
+
+class ExportJob(Job):
+    """Replaces the sorted CSV export of the verticals in the object folder."""
+
+    FOLDER = "vertical_export"
+
+    def _export(self, run: Run) -> CsvExport:
+        return CsvExport(run.spark, f"{run.needs('objects').uri}/{self.FOLDER}")
+
+    def execute(self, run: Run) -> bool:
+        export = self._export(run)
+        export_verticals(run.read(TIMESHEET_ENTRIES), run.routes, export)
+        log.info("exported the verticals to %s", export.folder())
+        return True
+
     def count_targets(self, run: Run) -> DataFrame:
-        return summarise_tables(run.target.read, run.routes().tables)
+        return _count(self._export(run).read(), self.FOLDER)
+
+
+@dataclass(frozen=True)
+class DerivedTablesJob(Job):
+    """Brings the warehouse tables that a query keeps up to date, creating them if need be."""
+
+    query: Callable[[SparkSession, str, Warehouse], DataFrame]
+    tables: Sequence[str]
+
+    def execute(self, run: Run) -> bool:
+        self.query(run.spark, run.source, run.warehouse)
+        return True
+
+    def count_targets(self, run: Run) -> DataFrame:
+        return summarise_tables(run.target.read, self.tables)
 
 
 class LandingJob(Job):
@@ -133,16 +206,36 @@ REGULAR_JOBS: dict[str, Job] = {
     "member_list_delta_load": AppendJob(delta_loads.MEMBER_LOAD, [MEMBER_LIST]),
     "project_time_delta_load": AppendJob(delta_loads.PROJECT_TIME_LOAD, [PROJECT_TIME]),
     "scorecard_delta_load": AppendJob(delta_loads.SCORECARD_LOAD, [PROJECT_SCORECARDS]),
-    "timesheet_vertical_refresh": VerticalRefreshJob(lambda run: run.read(TIMESHEET_ENTRIES)),
+    "timesheet_vertical_refresh": RefreshJob(lambda run: run.read(TIMESHEET_ENTRIES)),
     "cost_file_landing": LandingJob(),
 }
 
+_DERIVED_TABLES = {
+    cost_rates.cost_rates_load: (cost_rates.RATES_TABLE, cost_rates.QUARANTINE_TABLE),
+    feed.feed_typed_mapping: (feed.TYPED_TABLE,),
+    feed.feed_quarantine: (feed.ACCEPTED_TABLE, feed.QUARANTINE_TABLE),
+    members.member_merge: (members.MEMBERS_TABLE,),
+    scorecards.scorecard_typed_load: (scorecards.TYPED_TABLE,),
+    routes.unrouted_entries: (routes.QUARANTINE_TABLE,),
+    timesheet.timesheet_validation: (timesheet.CLEAN_TABLE, timesheet.QUARANTINE_TABLE),
+    member_periods.member_history: (member_periods.HISTORY_TABLE,),
+    site_files.site_file_changes: (site_files.MANIFEST_TABLE,),
+    target_growth.approx_target_growth: (target_growth.SKETCH_TABLE,),
+    new_row_screen.approx_new_row_screen: (new_row_screen.summary_table(delta_loads.PROJECT_TIME_LOAD.key),),
+    hours_forecast.project_hours_forecast: hours_forecast.TABLES,
+    vertical_prediction.unrouted_vertical_prediction: vertical_prediction.TABLES,
+}
+
 JOBS: dict[str, Job] = {
     **REGULAR_JOBS,
     "ace_report_delta_load": AppendJob(ace_report.ACE_DELTA_LOAD, ace_report.SOURCES, ace_report.configuration_report),
     "member_nullsafe_delta_load": AppendJob(delta_loads.MEMBER_NULLSAFE_LOAD, [MEMBER_LIST]),
     "project_time_stable_delta_load": AppendJob(delta_loads.PROJECT_TIME_STABLE_LOAD, [PROJECT_TIME]),
-    "feed_vertical_refresh": VerticalRefreshJob(lambda run: feed.read_feed_files(run.spark, run.needs("files"))),
+    "feed_vertical_refresh": RefreshJob(lambda run: feed.read_feed_files(run.spark, run.needs("files"))),
+    "vertical_refresh_safe_publish": PublishJob(),
+    "vertical_incremental_upsert": UpsertJob(),
+    "vertical_sorted_export": ExportJob(),
+    **{query.__name__: DerivedTablesJob(query, tables) for query, tables in _DERIVED_TABLES.items()},
 }
 
 

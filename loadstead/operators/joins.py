@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstead.functions.columns import quoted
-from loadstead.operators.balance import SALT, hot_key_test, salted
+from loadstead.operators.balance import SALT, hot_key_test, input_bytes, salted
 from loadstead.operators.frames import stack
 
+# A history of this size is worth a search for the few rows that a batch concerns.
+LONG_HISTORY_BYTES = 2**28
+# The most rows whose keys are sent to every executor. A key is a few ids or one fingerprint: about 100 MB in all.
+BROADCAST_KEYS = 1_000_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", also: Column | None = None
@@ -39,6 +44,17 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return salted_lookup_join(rows, others.select(*keys).dropna().distinct(), keys, "left_anti")
 
 
+def narrowed_to(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of the history whose keys occur in the batch, ready to be joined with it.
+
+    For a small batch, a long history is filtered as it is scanned, so that only its matches are ever shuffled.
+    A larger batch gets the whole history.
+    """
+    if input_bytes(history) < LONG_HISTORY_BYTES or batch.count() > BROADCAST_KEYS:
+        return history
+    return history.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+
+
 def pair_with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which one parent may have a large share of the children."""
     is_hot = hot_key_test(children, keys)

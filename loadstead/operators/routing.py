@@ -1,5 +1,6 @@
 """Sending each row to the table of its category."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,9 +15,7 @@ UNROUTED = "_unrouted"
 
 def translate(value: Column, table: Mapping[str, str | int], data_type: str = "string") -> Column:
     """Look the value up in a short table that travels inside the plan; null if it is not there."""
-    if not table:
-        return F.lit(None).cast(data_type)
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), value)
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), f"map<string, {data_type}>"), value)
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,6 @@ def load_cost_rates(versions: DataFrame, target: Warehouse) -> DataFrame:
     return target.read(RATES_TABLE)
 
 
-def cost_rates_load(spark: SparkSession, source: str) -> DataFrame:
+def cost_rates_load(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """One row per valid line of the current cost sheets. Repeated lines and conflicting rates are all kept."""
-    return load_cost_rates(read_raw(spark, source, SITE_FILES), Warehouse.scratch(spark, RATES_TABLE))
+    return load_cost_rates(read_raw(spark, source, SITE_FILES), target or Warehouse.scratch(spark, RATES_TABLE))

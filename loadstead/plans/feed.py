@@ -28,10 +28,10 @@ def load_typed(feed: DataFrame, mapping: Sequence[Field], target: Warehouse) ->
     return target.replace(TYPED_TABLE, map_json(feed, "payload", mapping, ["line_id"]).where(IS_OBJECT).drop(IS_OBJECT))
 
 
-def feed_typed_mapping(spark: SparkSession, source: str) -> DataFrame:
+def feed_typed_mapping(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """The feed in the timesheet's declared columns, with the number of values per line that could not be read."""
     feed = read_raw(spark, source, TIMESHEET_FEED)
-    return load_typed(feed, TIMESHEET_ENTRIES.mapping, Warehouse.scratch(spark, TYPED_TABLE))
+    return load_typed(feed, TIMESHEET_ENTRIES.mapping, target or Warehouse.scratch(spark, TYPED_TABLE))
 
 
 def feed_split_mixed_types(spark: SparkSession, source: str) -> DataFrame:
@@ -62,9 +62,9 @@ def quarantine_lines(feed: DataFrame, target: Warehouse) -> None:
     )
 
 
-def feed_quarantine(spark: SparkSession, source: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """The unusable and re-sent lines, each with its reason."""
-    target = Warehouse.scratch(spark, QUARANTINE_TABLE)
+    target = target or Warehouse.scratch(spark, QUARANTINE_TABLE)
     quarantine_lines(read_raw(spark, source, TIMESHEET_FEED), target)
     return target.read(QUARANTINE_TABLE)
 

@@ -1,4 +1,4 @@
-"""Upkeep of the append-only targets: backup and restore, compaction, and a change of fingerprint.
+"""Upkeep of the append-only targets: backup and restore, merging small files, compaction and a change of fingerprint.
 
 Each of these replaces a table in one commit, so a stop leaves the table as it was, and a load that slips in
 meanwhile makes the replacement fail instead of losing that load's rows.
@@ -42,6 +42,15 @@ def restore(target: Warehouse, table: str, label: str) -> None:
         transaction.clone(backup_table(table, label), table)
 
 
+def merge_files(target: Warehouse, table: str) -> None:
+    """Rewrite each segment that many small appends have built up as a few large files. The rows stay as they are."""
+    with target.transaction() as transaction:
+        for segment, folders in transaction.segments(table).items():
+            if len(folders) > 1:
+                rows = transaction.read(table, segments=[segment])
+                transaction.put(table, segment, target.stage(rows.hint("rebalance")))
+
+
 def run_summary(stored: DataFrame, key: str) -> DataFrame:
     """Per run in a delta target: its rows, its distinct fingerprints, and the smallest and greatest of them."""
     per_fingerprint = stored.groupBy(INSERT_DATE, key).count()

@@ -32,6 +32,6 @@ def merge_extracts(extracts: DataFrame, target: Warehouse) -> DataFrame:
     return target.read(MEMBERS_TABLE)
 
 
-def member_merge(spark: SparkSession, source: str) -> DataFrame:
+def member_merge(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """Everyone who was ever listed, in their last known values, with when they came, changed or went."""
-    return merge_extracts(read_raw(spark, source, MEMBER_LIST), Warehouse.scratch(spark, MEMBERS_TABLE))
+    return merge_extracts(read_raw(spark, source, MEMBER_LIST), target or Warehouse.scratch(spark, MEMBERS_TABLE))

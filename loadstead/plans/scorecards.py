@@ -34,7 +34,7 @@ def typed_scorecards(scorecards: DataFrame) -> DataFrame:
     return typed.withColumn("failed_fields", F.col("filled_fields") - readable).drop("filled_fields").distinct()
 
 
-def scorecard_typed_load(spark: SparkSession, source: str) -> DataFrame:
-    """Write the typed scorecards to a new warehouse, and return them."""
-    typed = typed_scorecards(read_raw(spark, source, PROJECT_SCORECARDS))
-    return Warehouse.scratch(spark, TYPED_TABLE).replace(TYPED_TABLE, typed)
+def scorecard_typed_load(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
+    """Replace the table of typed scorecards, and return it."""
+    target = target or Warehouse.scratch(spark, TYPED_TABLE)
+    return target.replace(TYPED_TABLE, typed_scorecards(read_raw(spark, source, PROJECT_SCORECARDS)))

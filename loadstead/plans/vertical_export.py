@@ -36,8 +36,8 @@ def member_index(export: CsvExport) -> DataFrame:
     )
 
 
-def vertical_sorted_export(spark: SparkSession, source: str) -> DataFrame:
-    """Export the timesheet to a new folder, and return the index of the files as written."""
-    export = CsvExport(spark, work_folder(spark, "export"))
+def vertical_sorted_export(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Export the timesheet to `folder`, or else to a new one, and return the index of the files as written."""
+    export = CsvExport(spark, folder or work_folder(spark, "export"))
     export_verticals(read_raw(spark, source, TIMESHEET_ENTRIES), read_routes(spark, source), export)
     return member_index(export)

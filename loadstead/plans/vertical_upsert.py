@@ -1,11 +1,12 @@
 """Keeping the vertical tables current by merging batches of new and corrected entries, instead of reloading them.
 
-Each table is cut into segments by the month in which a row landed, and a batch rewrites only the segments that
-hold its entries. Entries whose latest version has no route are remembered in a side table, so that an older
-version that arrives again cannot bring them back.
+Each table is cut into segments by the month in which a row landed. A batch appends its new versions, and rewrites
+only the segments that hold a version it displaces. Entries whose latest version has no route are remembered in a
+side table, so that an older version that arrives again cannot bring them back.
 """
 
 from collections import Counter
+from collections.abc import Mapping
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
@@ -13,16 +14,23 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadstead.functions.clock import month_number, time_literal
-from loadstead.operators.frames import collect_small, small_frame, stack
+from loadstead.operators.frames import collect_small, small_frame
+from loadstead.operators.joins import BROADCAST_KEYS, narrowed_to
 from loadstead.operators.routing import Routes
 from loadstead.operators.versions import latest_rows
 from loadstead.schemas import LANDED_AT, TIMESHEET_ENTRIES, VERTICAL_COLUMNS
 from loadstead.sources.raw import read_raw, read_routes
-from loadstead.sources.staging import SEGMENT
+from loadstead.sources.staging import SEGMENT, read_folders
 from loadstead.sources.warehouse import Transaction, Warehouse
 
 KEY = "time_entry_id"
 
+# Written beside each new version, but no column of its table: the segment of the version that it displaced.
+DISPLACED_FROM = "displaced_from"
+
+ROUTES_MARK = "vertical_upsert/routes"
+SIZES_MARK = "vertical_upsert/sizes"
+
 
 class TableChange(NamedTuple):
     """What one batch did to one table."""
@@ -34,41 +42,60 @@ class TableChange(NamedTuple):
     rows_after: int
 
 
-def _segment(route: Column | str, landed_at: str) -> Column:
-    return F.concat(route, F.lit("_"), month_number(landed_at))
+def _segment(routes: Routes) -> Column:
+    return F.concat(routes.number(), F.lit("_"), month_number(LANDED_AT))
 
 
-def _moves(batch: DataFrame, stored: DataFrame, routes: Routes) -> list[Row]:
-    """How many entries stay in each segment or go from one to another, worked out from three narrow columns."""
-    sides = stack(
-        rows.select(KEY, F.col(LANDED_AT).alias(f"{side}_time"), routes.number().alias(f"{side}_route"))
-        for side, rows in (("old", stored), ("new", batch))
-    )
-    entries = sides.groupBy(KEY).agg(
-        F.max("old_time").alias("old_time"),
-        F.max("old_route").alias("old_route"),
-        F.max("new_time").alias("new_time"),
-        F.max_by("new_route", "new_time").alias("new_route"),
+def _table_of(segment: str, routes: Routes) -> str:
+    return routes.destinations[int(segment.partition("_")[0])]
+
+
+def _open_tables(transaction: Transaction, routes: Routes, batch: DataFrame) -> None:
+    """Create the tables for a first batch. Later batches rely on finding every row where this job put it."""
+    listed = [list(route) for route in routes.table_by_value.items()]
+    if not any(map(transaction.exists, routes.destinations)):
+        for table in routes.destinations:
+            transaction.create(table, batch.dtypes)
+        transaction.set_mark(ROUTES_MARK, listed)
+    elif transaction.mark(ROUTES_MARK) != listed:
+        raise ValueError("the routes have changed, or another job made these tables; start over in a new warehouse")
+
+
+def _newer_versions(batch: DataFrame, stored: DataFrame, routes: Routes) -> DataFrame:
+    """The batch's versions that are the first of their entry or displace the stored one. No stored text is read."""
+    places = narrowed_to(batch, stored, [KEY]).select(
+        KEY, F.col(LANDED_AT).alias("stored_at"), _segment(routes).alias(DISPLACED_FROM)
     )
-    moves = entries.groupBy(
-        "old_route",
-        "new_route",
-        _segment("old_route", "old_time").alias("old_segment"),
-        _segment("new_route", "new_time").alias("new_segment"),
-        F.expr("coalesce(new_time > old_time, old_time is null)").alias("is_newer"),
-    ).agg(F.count("*").alias("entries"))
-    return collect_small(moves, "pairs of segments", at_most=1_000_000)
-
-
-def _rewrite(transaction: Transaction, batch: DataFrame, routes: Routes, segments: set[str]) -> None:
-    """Merge the batch with these segments, which must hold every stored version of its entries."""
-    affected = transaction.read(*routes.destinations, segments=segments.__contains__)
-    merged = latest_rows(stack([affected, batch]), [KEY], [LANDED_AT])
-    placed = merged.withColumn(SEGMENT, _segment(routes.number(), LANDED_AT))
-    staged = transaction.warehouse.stage_segments(placed.hint("rebalance", SEGMENT))
+    compared = latest_rows(batch, [KEY], [LANDED_AT]).join(places, KEY, "left")
+    return compared.where(f"stored_at is null or {LANDED_AT} > stored_at").drop("stored_at")
+
+
+def _remove_displaced(transaction: Transaction, routes: Routes, newer: DataFrame, moves: list[Row]) -> None:
+    """Rewrite the segments that lose rows. Their other rows are shuffled only if very many entries are displaced."""
+    displacing = [move for move in moves if move.origin]
+    if not displacing:
+        return
+    segments = {move.origin for move in displacing}
+    keys = newer.where(F.col(DISPLACED_FROM).isNotNull()).select(KEY)
+    if sum(move.entries for move in displacing) <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    kept = transaction.read(*routes.destinations, segments=segments).join(keys, KEY, "left_anti")
+    staged = transaction.warehouse.stage_segments(kept.withColumn(SEGMENT, _segment(routes)))
     for segment in segments:
-        route, _, _ = segment.partition("_")
-        transaction.put(routes.destinations[int(route)], segment, staged[segment])
+        transaction.put(_table_of(segment, routes), segment, staged[segment])
+
+
+def _changes(moves: list[Row], routes: Routes, sizes_before: Mapping[str, int]) -> list[TableChange]:
+    inserted, updated, deleted = Counter(), Counter(), Counter()
+    for move in moves:
+        old_table, new_table = move.origin and _table_of(move.origin, routes), _table_of(move.destination, routes)
+        if old_table == new_table:
+            updated[new_table] += move.entries
+        else:
+            inserted[new_table] += move.entries
+            deleted[old_table] += move.entries
+    sizes = Counter(sizes_before) + inserted - deleted
+    return [TableChange(name, inserted[name], updated[name], deleted[name], sizes[name]) for name in routes.tables]
 
 
 def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[TableChange]:
@@ -78,28 +105,19 @@ def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[T
     """
     batch = batch.select(KEY, LANDED_AT, *VERTICAL_COLUMNS)
     with target.transaction() as transaction:
-        if transaction.mark("routes") not in (None, repr(routes)):
-            raise ValueError("the routes have changed since the last batch; rebuild the tables in a new warehouse")
-        transaction.set_mark("routes", repr(routes))
-        for table in routes.destinations:
-            transaction.create(table, batch.dtypes)
-        moves = _moves(batch, transaction.read(*routes.destinations), routes)
-        if any(move.is_newer for move in moves):
-            touched = {name for move in moves if move.new_segment for name in (move.old_segment, move.new_segment)}
-            _rewrite(transaction, batch, routes, touched - {None})
+        _open_tables(transaction, routes, batch)
+        found = _newer_versions(batch, transaction.read(*routes.destinations), routes)
+        staged = target.stage_segments(found.withColumn(SEGMENT, _segment(routes)))
+        newer = read_folders(target.spark, found.dtypes, [rows.folder for rows in staged.values()])
+        ways = newer.groupBy(F.col(DISPLACED_FROM).alias("origin"), _segment(routes).alias("destination"))
+        moves = collect_small(ways.agg(F.count("*").alias("entries")), "pairs of segments", at_most=1_000_000)
 
-    inserted, updated, deleted, held = Counter(), Counter(), Counter(), Counter()
-    for move in moves:
-        held[move.new_route if move.is_newer else move.old_route] += move.entries
-        if move.is_newer and move.new_route == move.old_route:
-            updated[move.new_route] += move.entries
-        elif move.is_newer:
-            inserted[move.new_route] += move.entries
-            deleted[move.old_route] += move.entries
-    return [
-        TableChange(table, inserted[route], updated[route], deleted[route], held[route])
-        for route, table in enumerate(routes.tables)
-    ]
+        _remove_displaced(transaction, routes, newer, moves)
+        for segment, rows in staged.items():
+            transaction.append(_table_of(segment, routes), rows.only(batch.columns), segment)
+        changes = _changes(moves, routes, transaction.mark(SIZES_MARK) or {})
+        transaction.set_mark(SIZES_MARK, {change.table_name: change.rows_after for change in changes})
+    return changes
 
 
 def _landed_in(entries: DataFrame, month: date) -> DataFrame:
@@ -108,10 +126,10 @@ def _landed_in(entries: DataFrame, month: date) -> DataFrame:
     return entries.where((F.col(LANDED_AT) >= time_literal(start)) & (F.col(LANDED_AT) < time_literal(end)))
 
 
-def vertical_incremental_upsert(spark: SparkSession, source: str) -> DataFrame:
-    """Merge the timesheet into empty tables, a month of arrivals at a time, and report each batch's changes."""
+def vertical_incremental_upsert(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
+    """Merge the timesheet into the vertical tables, a month of arrivals at a time, and report each batch's changes."""
     entries, routes = read_raw(spark, source, TIMESHEET_ENTRIES), read_routes(spark, source)
-    target = Warehouse.scratch(spark, "upsert")
+    target = target or Warehouse.scratch(spark, "upsert")
     months = collect_small(entries.select(F.trunc(F.col(LANDED_AT).cast("date"), "month")).distinct(), "months")
     report = [
         (month, *change)

@@ -37,9 +37,10 @@ def explain_unrouted(entries: DataFrame, routes: Routes) -> DataFrame:
     return unrouted.select(*entries.columns, reason.alias("reason"), suggestion.alias("suggested_table"))
 
 
-def unrouted_entries(spark: SparkSession, source: str) -> DataFrame:
+def unrouted_entries(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """Quarantine the rows that no table receives, and return each such version once with its number of copies."""
     unrouted = explain_unrouted(read_raw(spark, source, TIMESHEET_ENTRIES), read_routes(spark, source))
-    stored = Warehouse.scratch(spark, QUARANTINE_TABLE).replace(QUARANTINE_TABLE, unrouted)
+    target = target or Warehouse.scratch(spark, QUARANTINE_TABLE)
+    stored = target.replace(QUARANTINE_TABLE, unrouted)
     versions = stored.groupBy("time_entry_id", LANDED_AT, "vertical", "reason", "suggested_table")
     return versions.agg(F.count("*").alias("row_count"))

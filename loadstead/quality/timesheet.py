@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadstead.functions.text import read_quantity
 from loadstead.operators.joins import lookup_join
 from loadstead.sources.raw import current_entries
-from loadstead.sources.staging import SEGMENT
+from loadstead.sources.staging import SEGMENT, materialize
 from loadstead.sources.warehouse import Warehouse
 
 CLEAN_TABLE = "timesheet_clean"
@@ -29,7 +29,8 @@ def with_broken_rules(entries: DataFrame) -> DataFrame:
     """Add `rule_names`, the rules that the entry breaks. An overbooked day marks all of its entries."""
     booked = entries.withColumn("booked", read_quantity("hours"))
     days = booked.dropna(subset=["member_id", "date"]).groupBy("member_id", "date")
-    overbooked = days.agg(F.sum("booked").alias("booked_that_day")).where(RULES["overbooked_day"])
+    # Stored first, so that Spark sees how few these days are and need not shuffle whole entries to mark them.
+    overbooked = materialize(days.agg(F.sum("booked").alias("booked_that_day")).where(RULES["overbooked_day"]), "days")
     broken = F.array_compact(F.array(*[F.when(F.expr(condition), name) for name, condition in RULES.items()]))
     return lookup_join(booked, overbooked, ["member_id", "date"]).select(*entries.columns, broken.alias("rule_names"))
 
@@ -43,8 +44,8 @@ def validate_entries(entries: DataFrame, target: Warehouse) -> None:
     )
 
 
-def timesheet_validation(spark: SparkSession, source: str) -> DataFrame:
+def timesheet_validation(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """One row per current time entry and rule that it breaks."""
-    target = Warehouse.scratch(spark, "validation")
+    target = target or Warehouse.scratch(spark, "validation")
     validate_entries(current_entries(spark, source), target)
     return target.read(QUARANTINE_TABLE).select("time_entry_id", F.explode("rule_names").alias("rule_name"))

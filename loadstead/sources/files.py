@@ -2,11 +2,13 @@
 
 import json
 import uuid
+from datetime import datetime, timedelta
 from functools import cache
 
 from pyspark.sql import SparkSession
 
 _RECORD = "record.json"
+_EPOCH = datetime(1970, 1, 1)
 
 
 @cache
@@ -27,9 +29,14 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
 
-    def names(self) -> list[str]:
-        """The names of the folder's direct children."""
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(""))]
+    def subfolders(self) -> dict[str, datetime]:
+        """The names of the folders directly inside this one, each with the UTC time of its last change."""
+        children = self._system.listStatus(self._path("")) if self._system.exists(self._path("")) else []
+        return {
+            child.getPath().getName(): _EPOCH + timedelta(milliseconds=child.getModificationTime())
+            for child in children
+            if child.isDirectory()
+        }
 
     def has_record(self, name: str) -> bool:
         """Whether a record was published under this name."""

@@ -45,6 +45,11 @@ class Staged:
         """The staged rows."""
         return read_folders(self.spark, self.columns, [self.folder] if self.folder else [])
 
+    def only(self, names: Iterable[str]) -> "Staged":
+        """The same files, of which only these columns are read."""
+        types = dict(self.columns)
+        return Staged(self.spark, [(name, types[name]) for name in names], self.folder)
+
 
 def stage(rows: DataFrame, folder: str) -> Staged:
     """Write the rows to a folder that does not exist yet."""
@@ -61,7 +66,7 @@ def stage_segments(rows: DataFrame, folder: str) -> dict[str, Staged]:
     rows.write.partitionBy(SEGMENT).parquet(folder)
     columns = [column for column in rows.dtypes if column[0] != SEGMENT]
     segments = defaultdict(lambda: Staged(spark, columns))
-    for name in Folder(spark, folder).names():
+    for name in Folder(spark, folder).subfolders():
         if name.startswith(prefix):
             segments[name.removeprefix(prefix)] = Staged(spark, columns, f"{folder}/{name}")
     return segments

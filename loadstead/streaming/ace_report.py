@@ -1,8 +1,8 @@
 """The ACE report from two streams, in which questions may arrive before or after their configuration.
 
 Spark's stream-stream outer join withholds unmatched rows until a later extract moves the watermark, so the newest
-extract would always be incomplete. Here a configuration without questions is reported at once, in a *waiting*
-segment of its extract, and leaves that segment when its first question comes.
+extract would always be incomplete. Here a configuration without questions is reported at once. It waits in a
+segment named after its extract, and leaves that segment when its first question comes.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstead.operators.frames import stack
-from loadstead.operators.joins import unmatched
+from loadstead.operators.joins import narrowed_to, pair_with_children, unmatched
 from loadstead.plans.ace_report import CONFIGURATION_KEY, REPORT_COLUMNS, of_types
 from loadstead.schemas import EXTRACTED_AT
 from loadstead.sources.staging import SEGMENT, read_folders
@@ -38,20 +38,23 @@ def _extend_report(batch: DataFrame, transaction: Transaction) -> None:
     """Add the pairs that the batch completes, reading only the earlier arrivals of its own extracts."""
     target = transaction.warehouse
     arrived = dict(target.stage_segments(_by_extract(batch)))
-    earlier = transaction.read(ARRIVALS_TABLE, segments=lambda name: name.partition("/")[0] in arrived)
-    old_configurations, old_questions = _sides(earlier)
-    new_configurations, new_questions = _sides(
-        read_folders(target.spark, batch.dtypes, [rows.folder for rows in arrived.values()])
-    )
+    new = read_folders(target.spark, batch.dtypes, [rows.folder for rows in arrived.values()])
+    old = narrowed_to(new, transaction.read(ARRIVALS_TABLE, segments=arrived), KEYS)
+    (new_configurations, new_questions), (old_configurations, old_questions) = _sides(new), _sides(old)
     questions = stack([old_questions, new_questions])
-    pairs = stack([new_configurations.join(questions, KEYS), old_configurations.join(new_questions, KEYS)])
-    waiting = unmatched(stack([old_configurations, new_configurations]), questions, KEYS)
+    pairs = stack(
+        [
+            pair_with_children(new_configurations, questions, KEYS),
+            pair_with_children(old_configurations, new_questions, KEYS),
+        ]
+    )
+    waiting = unmatched(stack([transaction.read(REPORT_TABLE, segments=arrived), new_configurations]), questions, KEYS)
     report = target.stage_segments(stack([pairs.withColumn(SEGMENT, F.lit(PAIRS)), _by_extract(waiting)]))
 
-    transaction.append(REPORT_TABLE, report[PAIRS])
+    transaction.append(REPORT_TABLE, report[PAIRS], PAIRS)
     for extract, rows in arrived.items():
-        transaction.append(ARRIVALS_TABLE, rows, prefix=f"{extract}/")
-        transaction.put(REPORT_TABLE, f"waiting/{extract}", report[extract])
+        transaction.append(ARRIVALS_TABLE, rows, extract)
+        transaction.put(REPORT_TABLE, extract, report[extract])
 
 
 def stream_report(

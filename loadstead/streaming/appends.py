@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadstead.functions.clock import time_literal, utc_now
 from loadstead.operators.delta import new_rows_once
+from loadstead.operators.joins import narrowed_to
 from loadstead.operators.routing import Routes
 from loadstead.operators.versions import one_row_each
 from loadstead.plans.append_loads import DeltaLoad
@@ -37,33 +38,37 @@ def stream_delta_load(
 
     def append(batch: DataFrame, transaction: Transaction) -> None:
         keyed = load.keyed(batch.withColumn(INSERT_DATE, time_literal(utc_now())))
-        transaction.append(load.table, new_rows_once(keyed, transaction.read(load.table), load.key))
+        stored = narrowed_to(keyed, transaction.read(load.table), [load.key])
+        transaction.append(load.table, new_rows_once(keyed, stored, load.key))
 
     return start_stream(load.table, rows.drop(EXTRACTED_AT), target, append, interval)
 
 
+def _overlaps(span: str, first_day: int, last_day: int) -> bool:
+    start, end = map(int, span.split("/"))
+    return start <= last_day and end >= first_day
+
+
 def stream_fanout(entries: DataFrame, routes: Routes, target: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each delivered version of a time entry once, to its vertical's table or to the one for unrouted rows.
 
-    Copies share their `landed_at`. Each segment is named after the span of landing times in it, so a batch is only
+    Copies share their `landed_at`. Each segment is named after the span of landing days in it, so a batch is only
     checked against the segments that overlap its own span, not against the whole history.
     """
     versions = entries.select(*VERSION_KEY, *VERTICAL_COLUMNS)
     target.create(routes.destinations, versions.dtypes)
 
     def append(batch: DataFrame, transaction: Transaction) -> None:
-        first, last = batch.agg(F.min(LANDED_AT).cast("string"), F.max(LANDED_AT).cast("string")).first()
+        day = F.unix_date(F.col(LANDED_AT).cast("date"))
+        first, last = batch.agg(F.min(day), F.max(day)).first()
         if first is None:
             return
-
-        def overlaps(segment: str) -> bool:
-            start, end, _ = segment.split("/")
-            return start <= last and end >= first
-
-        stored = transaction.read(*routes.destinations, segments=overlaps)
+        spans = {span for table in routes.destinations for span in transaction.segments(table)}
+        nearby = {span for span in spans if _overlaps(span, first, last)}
+        stored = narrowed_to(batch, transaction.read(*routes.destinations, segments=nearby), VERSION_KEY)
         fresh = one_row_each(batch, VERSION_KEY).join(stored, VERSION_KEY, "left_anti")
         staged = target.stage_segments(fresh.withColumn(SEGMENT, routes.number()))
         for number, rows in staged.items():
-            transaction.append(routes.destinations[int(number)], rows, prefix=f"{first}/{last}/")
+            transaction.append(routes.destinations[int(number)], rows, segment=f"{first}/{last}")
 
     return start_stream("vertical_fanout", versions, target, append, interval)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadstead.functions.text import AMOUNT, read_quantity, total
 from loadstead.operators.frames import collect_small, stack
+from loadstead.operators.joins import narrowed_to
 from loadstead.operators.versions import latest_rows
 from loadstead.schemas import LANDED_AT
 from loadstead.sources.staging import SEGMENT
@@ -26,8 +27,9 @@ TOTALS_COLUMNS = (("company_identifier", "string"), ("date", "date"), ("entry_co
 
 def _newer_versions(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """The batch's versions that displace the counted one or are the first, with the `displaced` values."""
-    counted = latest_rows(ledger, [KEY], [LANDED_AT]).select(KEY, F.struct(LANDED_AT, *GROUP, "hours").alias("displaced"))
-    compared = latest_rows(batch, [KEY], [LANDED_AT]).join(counted, KEY, "left")
+    counted = latest_rows(narrowed_to(batch, ledger, [KEY]), [KEY], [LANDED_AT])
+    displaced = counted.select(KEY, F.struct(LANDED_AT, *GROUP, "hours").alias("displaced"))
+    compared = latest_rows(batch, [KEY], [LANDED_AT]).join(displaced, KEY, "left")
     return compared.where(f"displaced is null or {LANDED_AT} > displaced.{LANDED_AT}")
 
 
@@ -44,7 +46,7 @@ def _update_totals(versions: DataFrame, transaction: Transaction) -> None:
     segment = F.expr("cast(coalesce(pmod(year(date), 5) * 4 + quarter(date), 0) as string)")
     touched = {row[0] for row in collect_small(differences.select(segment).distinct(), "segments")}
     totals = (
-        stack([transaction.read(TOTALS_TABLE, segments=touched.__contains__), differences])
+        stack([transaction.read(TOTALS_TABLE, segments=touched), differences])
         .groupBy(*GROUP)
         .agg(F.sum("entry_count").alias("entry_count"), total("total_hours").alias("total_hours"))
         .where("entry_count > 0")

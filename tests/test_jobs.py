@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadstead.cli import main
+from loadstead.jobs import JOBS, REGULAR_JOBS, Run, run_jobs, target_counts
 from loadstead.operators.mapping import MissingColumns
-from loadstead.plans.runner import REGULAR_JOBS, Run, run_jobs, target_counts
+from loadstead.queries import QUERIES
 from loadstead.sources.objects import ObjectFolder
 from loadstead.sources.store import MissingTable
 from loadstead.sources.warehouse import Warehouse
@@ -51,6 +52,26 @@ def test_an_extract_without_ace_rows_does_not_load_an_older_report(spark, tmp_pa
     assert warehouse.read("ace").count() == 0
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*NAMES, "feed_vertical_refresh")])
+def test_a_job_fills_the_target_it_is_given_and_can_be_repeated(spark, awkward, tmp_path, name):
+    run, counts = new_run(spark, awkward, tmp_path), []
+    for _ in range(2):
+        assert run_jobs([name], run) == {name: "finished"}
+        counts.append(target_counts([name], run).collect())
+    assert any(row.row_count for row in counts[0])
+    assert_same_rows(*counts)
+
+
+def test_a_job_stores_what_its_trial_run_returns(spark, awkward, warehouse):
+    run_jobs(["member_history"], Run(awkward, warehouse))
+    assert_same_rows(warehouse.read("member_history"), QUERIES["member_history"](spark, awkward))
+
+
+def test_a_job_that_replaces_tables_at_once_refuses_a_database(awkward, database):
+    with pytest.raises(ValueError, match="needs a warehouse"):
+        run_jobs(["vertical_refresh_safe_publish"], Run(awkward, database))
+
+
 @pytest.fixture
 def two_extracts(tmp_path):
     members = [{"member_recid": 1, "extracted_at": JAN}, {"member_recid": 2, "extracted_at": FEB}]
@@ -78,6 +99,27 @@ def test_queries_and_sql_from_the_command_line(spark, two_extracts, tmp_path, ca
     assert "333" in capsys.readouterr().out
 
 
+def test_a_migrated_target_takes_runs_that_ignore_the_same_column(spark, tmp_path, warehouse, capsys):
+    logins = [{"member_recid": 1, "last_login": str(moment), "extracted_at": moment} for moment in (JAN, FEB)]
+    target, ignore = ["--target", warehouse.root], ["--ignore", "last_login"]
+    load = ["run", "member_list_delta_load", "--source", write_source(tmp_path / "raw", member_list=logins), *target]
+    main([*load, "--create", "--run-time", JAN.isoformat()], spark)
+    main(["migrate", "memberlist", *ignore, *target], spark)
+    main([*load, "--run-time", "now", "--count", *ignore], spark)
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["row_count"] == 1
+
+
+def test_other_tools_can_read_the_folders_that_are_listed_for_a_table(spark, warehouse, capsys):
+    warehouse.replace("numbers", spark.range(4))
+    warehouse.append_missing("numbers", lambda stored: spark.range(4, 6))
+    main(["merge-files", "numbers", "--target", warehouse.root], spark)
+    main(["tables", "--target", warehouse.root], spark)
+    (folder,) = json.loads(capsys.readouterr().out)["folders"]
+    assert sorted(pq.read_table(folder)["id"].to_pylist()) == list(range(6))
+    main(["sql", "select sum(id) * 111 from numbers", "--target", warehouse.root], spark)
+    assert "1665" in capsys.readouterr().out
+
+
 def test_a_stream_from_the_command_line(spark, tmp_path, warehouse):
     source = write_source(tmp_path / "source", timesheet_entries=[{"time_entry_id": 1, "landed_at": JAN}])
     (tmp_path / "inbox/timesheet_entries").mkdir(parents=True)

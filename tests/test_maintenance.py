@@ -67,3 +67,15 @@ def test_a_load_refuses_a_target_with_other_columns(spark):
     maintenance.compact(WHOLE, target)
     with pytest.raises(SchemaMismatch):
         WHOLE.load(staff(spark, ("bo", "1", FEB)), target)
+
+
+def test_merging_files_keeps_the_rows_in_their_segments(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.create("numbers", [("id", "bigint")])
+        for number, segment in enumerate(["many", "many", "many", "one"]):
+            transaction.append("numbers", spark.range(number, number + 1), segment)
+    maintenance.merge_files(warehouse, "numbers")
+    merged = warehouse.snapshot()
+    assert len(merged.read("numbers", segments=["many"]).inputFiles()) == 1
+    assert_same_rows(merged.read("numbers", segments=["many"]), [(0,), (1,), (2,)])
+    assert merged.segments("numbers")["one"] == transaction.segments("numbers")["one"]

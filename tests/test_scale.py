@@ -73,6 +73,15 @@ def test_an_outer_join_splits_a_parent_with_very_many_children(spark, skewed):
     assert_same_rows(joined, parents.join(skewed, "key", "left"))
 
 
+def test_a_small_batch_does_not_shuffle_a_long_history_and_a_large_one_is_not_broadcast(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "LONG_HISTORY_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 5)
+    narrowed = joins.narrowed_to(spark.range(5), skewed, ["id"])
+    assert "Exchange hashpartitioning" not in final_plan(narrowed)
+    assert_same_rows(narrowed, skewed.where("id < 5"))
+    assert joins.narrowed_to(spark.range(6), skewed, ["id"]) is skewed
+
+
 def test_versions_are_thinned_out_before_the_shuffle(skewed):
     for chosen in (latest_rows(skewed, ["key"], ["id"]), one_row_each(skewed, ["key"])):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", final_plan(chosen))

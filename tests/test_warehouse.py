@@ -1,4 +1,5 @@
 import shutil
+from datetime import timedelta
 
 import pytest
 
@@ -59,6 +60,19 @@ def test_a_copy_of_the_folder_is_a_warehouse_of_its_own(spark, warehouse, tmp_pa
     assert all("/copy/" in file for file in copied.inputFiles())
 
 
+def test_unused_folders_are_those_of_replaced_rows_and_of_writes_that_never_finished(spark, warehouse):
+    assert warehouse.unused_folders(timedelta(0)) == []
+    warehouse.create(["a"], [("id", "bigint")])
+    halves = warehouse.stage_segments(spark.range(4).selectExpr("id", "id % 2 as segment"))
+    abandoned, backed_up = warehouse.stage(spark.range(1)), warehouse.stage(spark.range(2))
+    with warehouse.transaction() as transaction:
+        transaction.put("a", "odd", backed_up)
+        transaction.clone("a", "a@earlier")
+        transaction.put("a", "odd", halves["1"])
+    assert warehouse.unused_folders(timedelta(0)) == sorted([abandoned.folder, halves["0"].folder])
+    assert warehouse.unused_folders(timedelta(hours=1)) == []
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
     assert work_folder(spark, "x") != work_folder(spark, "x")
