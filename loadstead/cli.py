@@ -16,6 +16,7 @@ from loadstead.jobs import JOBS, REGULAR_JOBS, Run, run_jobs, target_counts
 from loadstead.plans import maintenance
 from loadstead.plans.ace_report import ACE_LOAD
 from loadstead.plans.delta_loads import MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD
+from loadstead.quality.verification import vertical_table_verification
 from loadstead.queries import QUERIES
 from loadstead.session import build_session
 from loadstead.sources.database import Database, session_options
@@ -69,6 +70,13 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return int(arguments.strict and "incomplete" in statuses.values())
 
 
+def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    tables = vertical_table_verification(spark, arguments.source, _open_target(spark, arguments)).collect()
+    for table in tables:
+        print(json.dumps(table.asDict()))
+    return int(any(table.status != "verified" for table in tables))
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     target = Warehouse(spark, arguments.target)
     run = StreamRun(arguments.inbox, target, arguments.source, arguments.interval, arguments.run_no)
@@ -131,11 +139,15 @@ def _command(commands, name: str, action: Action, purpose: str) -> argparse.Argu
 
 
 def _add_run(commands) -> None:
-    option = _command(commands, "run", _run, "run batch jobs").add_argument
+    run = _command(commands, "run", _run, "run batch jobs")
+    verify = _command(commands, "verify", _verify, "compare the vertical tables with their source")
+    for option in (run.add_argument, verify.add_argument):
+        option("--source", required=True, help=SOURCE_HELP)
+        option("--target", required=True, help="a warehouse folder, or a jdbc: address")
+        option("--database-options", type=Path, help="a JSON file of JDBC options, such as user and password")
+
+    option = run.add_argument
     option("jobs", nargs="+", choices=["all", *JOBS], metavar="job", help="any of %(choices)s")
-    option("--source", required=True, help=SOURCE_HELP)
-    option("--target", required=True, help="a warehouse folder, or a jdbc: address")
-    option("--database-options", type=Path, help="a JSON file of JDBC options, such as user and password")
     option("--objects", help="the folder or bucket for landed files and the CSV export")
     option("--files", help="a folder of raw files: a synced document site, or the JSON-lines feed")
     option("--run-time", type=_clock, help='the clock of the loads: "now", or a time in UTC or with an offset')

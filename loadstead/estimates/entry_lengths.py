@@ -51,7 +51,8 @@ def score_entries(entries: DataFrame) -> DataFrame:
     hours = entries.select("time_entry_id", "member_id", "worktype", "date", read_quantity("hours").alias("hours"))
     bookings = materialize(hours, "bookings").where("hours > 0").withColumn("length", F.log("hours"))
 
-    quartiles = F.percentile("length", [0.25, 0.5, 0.75])
+    # An exact percentile holds each distinct value in memory. Rounded, there are fewer than 2,000 lengths.
+    quartiles = F.percentile(F.rint(100 * F.col("length")) / 100, [0.25, 0.5, 0.75])
     norms = bookings.groupBy("worktype").agg(
         quartiles[1].alias("norm"),
         F.greatest((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE, F.lit(LEAST_SPREAD)).alias("spread"),

@@ -17,6 +17,7 @@ from loadstead.operators.frames import stack
 from loadstead.operators.routing import Routes, summarise_tables
 from loadstead.plans import ace_report, cost_rates, delta_loads, feed, landing, members, scorecards, verticals
 from loadstead.plans.append_loads import AppendLoad
+from loadstead.plans.maintenance import ACE_COMPACTED_LOAD
 from loadstead.plans.vertical_export import export_verticals
 from loadstead.plans.vertical_upsert import merge_entries
 from loadstead.quality import routes, timesheet
@@ -117,7 +118,7 @@ class VerticalJob(Job):
     """A job whose targets are the reporting tables of the verticals."""
 
     def count_targets(self, run: Run) -> DataFrame:
-        return summarise_tables(run.target.read, run.routes.tables)
+        return summarise_tables(verticals.stored_rows(run.routes, run.target), run.routes.tables)
 
 
 @dataclass(frozen=True)
@@ -182,7 +183,7 @@ class DerivedTablesJob(Job):
         return True
 
     def count_targets(self, run: Run) -> DataFrame:
-        return summarise_tables(run.target.read, self.tables)
+        return stack(_count(run.target.read(table), table) for table in self.tables)
 
 
 class LandingJob(Job):
@@ -229,6 +230,7 @@ _DERIVED_TABLES = {
 JOBS: dict[str, Job] = {
     **REGULAR_JOBS,
     "ace_report_delta_load": AppendJob(ace_report.ACE_DELTA_LOAD, ace_report.SOURCES, ace_report.configuration_report),
+    "ace_compacted_load": AppendJob(ACE_COMPACTED_LOAD, ace_report.SOURCES, ace_report.configuration_report),
     "member_nullsafe_delta_load": AppendJob(delta_loads.MEMBER_NULLSAFE_LOAD, [MEMBER_LIST]),
     "project_time_stable_delta_load": AppendJob(delta_loads.PROJECT_TIME_STABLE_LOAD, [PROJECT_TIME]),
     "feed_vertical_refresh": RefreshJob(lambda run: feed.read_feed_files(run.spark, run.needs("files"))),

@@ -15,6 +15,8 @@ SALT = "_salt"
 
 # Less input than this is not worth a task of its own.
 LEAST_BYTES_PER_TASK = 2**20
+# What one task reads of a file. A Parquet file cannot be cut finer than its row groups, which are about this large.
+SPLIT_BYTES = 2**27
 # Up to this much input, one task copes with any hot key sooner than a search would find it.
 SMALL_INPUT_BYTES = 2**23
 
@@ -36,6 +38,12 @@ def task_count(rows: DataFrame) -> int:
     return max(1, min(configured, math.ceil(input_bytes(rows) / LEAST_BYTES_PER_TASK)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows on every core, for costly work such as parsing. An input that fills them anyway is not shuffled."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    return rows.repartition(cores) if LEAST_BYTES_PER_TASK <= size < cores * SPLIT_BYTES / 2 else rows
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys that very many of the rows have, or None if there is no such key."""
     if input_bytes(rows) <= SMALL_INPUT_BYTES:

@@ -43,19 +43,35 @@ def new_rows_once(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return firsts.join(stored.select(key).distinct(), key, "left_anti").select(*runs.columns)
 
 
-def surplus_copies(runs: DataFrame, stored: DataFrame, line: Sequence[str]) -> DataFrame:
-    """The copies of each line beyond the most that the target or an earlier run has, numbered in `copy_no`.
+def _numbered_copies(counts: DataFrame, line: Sequence[str]) -> DataFrame:
+    """Write out the copies of each line after the first `_held`, up to `_brought`, numbered in `copy_no`.
 
-    Lines are counted before the shuffle and written out again in pieces, so a line with very many copies never
-    passes through one task.
+    They are expanded in pieces, so a line with very many copies never passes through one task.
     """
-    counts = stack([runs.select(*line, INSERT_DATE), stored.select(*line)]).groupBy(*line, INSERT_DATE).count()
-    earlier = Window.partitionBy(*line).orderBy(F.asc_nulls_first(INSERT_DATE)).rowsBetween(Window.unboundedPreceding, -1)
-    grown = counts.withColumn("_held", F.coalesce(F.max("count").over(earlier), F.lit(0))).where(
-        F.col(INSERT_DATE).isNotNull() & (F.col("count") > F.col("_held"))
-    )
-    pieces = grown.withColumn("_first", F.explode(F.sequence(F.col("_held") + 1, "count", F.lit(COPIES_PER_TASK))))
-    copy_numbers = F.sequence("_first", F.least(F.col("_first") + (COPIES_PER_TASK - 1), "count"))
+    starts = F.sequence(F.col("_held") + 1, "_brought", F.lit(COPIES_PER_TASK))
+    pieces = counts.where("_brought > _held").withColumn("_first", F.explode(starts))
+    copy_numbers = F.sequence("_first", F.least(F.col("_first") + (COPIES_PER_TASK - 1), "_brought"))
     # A piece is small until it is expanded, so adaptive execution must not merge these partitions by their size.
-    spread = pieces.repartition(task_count(runs), *line, "_first")
+    spread = pieces.repartition(task_count(counts), *line, "_first")
     return spread.select(*line, F.explode(copy_numbers).alias("copy_no"), INSERT_DATE)
+
+
+def surplus_copies(run: DataFrame, stored: DataFrame, line: Sequence[str]) -> DataFrame:
+    """The copies of each line that one run has more than the target. Lines are counted before the shuffle."""
+    both = stack([run.select(*line, INSERT_DATE), stored.select(*line)])
+    counts = both.groupBy(*line).agg(
+        F.count(INSERT_DATE).alias("_brought"),
+        F.count_if(F.col(INSERT_DATE).isNull()).alias("_held"),
+        F.max(INSERT_DATE).alias(INSERT_DATE),
+    )
+    return _numbered_copies(counts, line)
+
+
+def surplus_copies_of_runs(runs: DataFrame, stored: DataFrame, line: Sequence[str]) -> DataFrame:
+    """The copies of each line beyond the most that the target or an earlier run has."""
+    both = stack([runs.select(*line, INSERT_DATE), stored.select(*line)])
+    counts = both.groupBy(*line, INSERT_DATE).agg(F.count("*").alias("_brought"))
+    in_time = Window.partitionBy(*line).orderBy(F.asc_nulls_first(INSERT_DATE))
+    most_before = F.max("_brought").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    compared = counts.withColumn("_held", F.coalesce(most_before, F.lit(0)))
+    return _numbered_copies(compared.where(F.col(INSERT_DATE).isNotNull()), line)

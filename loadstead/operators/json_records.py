@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadstead.functions import json_text
 from loadstead.functions.columns import quoted
+from loadstead.operators.balance import spread
 from loadstead.schemas import Field
 
 IS_OBJECT = "is_object"
@@ -17,7 +18,7 @@ def with_record(lines: DataFrame, payload: str, names: Sequence[str]) -> DataFra
 
     The parse sits in a generator, because the optimizer would copy a plain expression into every filter on it.
     """
-    parsed = lines.withColumn("_record", F.explode_outer(json_text.parse_fields(payload, names)))
+    parsed = spread(lines).withColumn("_record", F.explode_outer(json_text.parse_fields(payload, names)))
     return parsed.withColumn(IS_OBJECT, F.col("_record").isNotNull())
 
 
@@ -63,7 +64,7 @@ def split_by_type(lines: DataFrame, payload: str, names: Sequence[str], keep: Se
 
 def field_types(lines: DataFrame, payload: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per top-level field of each line that is an object: `field_name` and `json_type`."""
-    objects = lines.select(*keep, F.explode(json_text.parse_all_fields(payload)).alias("_record"))
+    objects = spread(lines).select(*keep, F.explode(json_text.parse_all_fields(payload)).alias("_record"))
     entries = objects.select(*keep, F.inline(json_text.field_entries("_record")))
     return entries.select(
         *keep,

@@ -66,9 +66,8 @@ def labelled_tables(read: Callable[[str], DataFrame], tables: Sequence[str]) ->
     return stack(read(table).select(F.lit(table).alias("table_name"), "*") for table in tables)
 
 
-def summarise_tables(read: Callable[[str], DataFrame], tables: Sequence[str], *measures: Column) -> DataFrame:
-    """`row_count` and further aggregates per table. An empty table has 0 rows and null for the rest."""
-    rows = labelled_tables(read, tables)
+def summarise_tables(rows: DataFrame, tables: Sequence[str], *measures: Column) -> DataFrame:
+    """`row_count` and further aggregates of labelled rows, per table. An empty one has 0 rows and null for the rest."""
     measured = rows.groupBy("table_name").agg(F.count("*").alias("row_count"), *measures)
     names = small_frame(rows.sparkSession, [[table] for table in tables], "table_name string")
     return names.join(measured, "table_name", "left").fillna(0, "row_count")

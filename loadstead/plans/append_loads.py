@@ -139,7 +139,8 @@ class CountedLoad(AppendLoad):
     """
 
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
-        return delta.surplus_copies(runs, stored, self.compared_columns(runs))
+        choose = delta.surplus_copies if single_run else delta.surplus_copies_of_runs
+        return choose(runs, stored, self.compared_columns(runs))
 
     def target_columns(self, source: DataFrame) -> Columns:
         line = source.select(*self.compared_columns(source))

@@ -43,14 +43,14 @@ def sheet_lines(versions: DataFrame) -> DataFrame:
 
 
 def valid_rates(versions: DataFrame) -> DataFrame:
-    """The values of the valid lines, without writing anything."""
-    return sheet_lines(versions).where("is_valid").select(*SHEET_COLUMNS)
+    """The sheet and values of each valid line, without writing anything."""
+    return sheet_lines(versions).where("is_valid").select("file_path", *SHEET_COLUMNS)
 
 
 def load_cost_rates(versions: DataFrame, target: Warehouse) -> DataFrame:
     """Replace the rate table and its quarantine of invalid lines, and return the rates."""
-    lines = sheet_lines(versions).withColumn(SEGMENT, F.when(F.col("is_valid"), RATES_TABLE).otherwise(QUARANTINE_TABLE))
-    place = ("file_path", "line_no")
+    table = F.when(F.col("is_valid"), RATES_TABLE).otherwise(QUARANTINE_TABLE)
+    lines, place = sheet_lines(versions).withColumn(SEGMENT, table), ("file_path", "line_no")
     target.split_into(lines, {RATES_TABLE: (*place, *SHEET_COLUMNS), QUARANTINE_TABLE: (*place, "line")})
     return target.read(RATES_TABLE)
 

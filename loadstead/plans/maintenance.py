@@ -4,7 +4,7 @@ Each of these replaces a table in one commit, so a stop leaves the table as it w
 meanwhile makes the replacement fail instead of losing that load's rows.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,24 @@ from loadstead.operators.extracts import extract_at, extracts_before, latest_tim
 from loadstead.operators.frames import stack
 from loadstead.operators.joins import lookup_join
 from loadstead.plans.ace_report import ACE_LOAD, load_reports_afresh
-from loadstead.plans.append_loads import DeltaLoad
+from loadstead.plans.append_loads import AppendLoad, DeltaLoad
 from loadstead.plans.delta_loads import MEMBER_LOAD, SCORECARD_LOAD
-from loadstead.schemas import INSERT_DATE, MEMBER_LIST, PROJECT_SCORECARDS
+from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, MEMBER_LIST, PROJECT_SCORECARDS
 from loadstead.sources.raw import read_raw
+from loadstead.sources.staging import Columns
 from loadstead.sources.warehouse import Warehouse
 
 # The staff list's load once a new login no longer counts as a change.
 MEMBER_LOAD_WITHOUT_LOGINS = replace(MEMBER_LOAD, ignored=("last_login",))
 
+# What a compacted table says of each distinct row, in place of its fingerprint and insert date.
+TALLY_COLUMNS = {
+    "first_insert_date": "timestamp_ntz",
+    "last_insert_date": "timestamp_ntz",
+    "run_count": "bigint",
+    "stored_rows": "bigint",
+}
+
 
 def backup_table(table: str, label: str) -> str:
     """The name under which a backup can be read."""
@@ -76,29 +85,59 @@ def target_backup_restore(spark: SparkSession, source: str) -> DataFrame:
     loaded = target.read(load.table)
     restore(target, load.table, label)
 
-    stages = {"backup": target.read(backup_table(load.table, label)), "loaded": loaded, "restored": target.read(load.table)}
+    backup = target.read(backup_table(load.table, label))
+    stages = {"backup": backup, "loaded": loaded, "restored": target.read(load.table)}
     rows = stack(stored.withColumn("stage", F.lit(stage)) for stage, stored in stages.items())
     return rows.groupBy("stage", INSERT_DATE).agg(
         F.count("*").alias("row_count"), F.min(load.key).alias("min_sha"), F.max(load.key).alias("max_sha")
     )
 
 
+def _tally(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop(INSERT_DATE).columns).agg(
+        F.min(INSERT_DATE).alias("first_insert_date"),
+        F.max(INSERT_DATE).alias("last_insert_date"),
+        F.count_distinct(INSERT_DATE).alias("run_count"),
+        F.count("*").alias("stored_rows"),
+    )
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    """Combine the tallies of equal rows, which never count the same run."""
+    return tallies.groupBy(*tallies.drop(*TALLY_COLUMNS).columns).agg(
+        F.min("first_insert_date").alias("first_insert_date"),
+        F.max("last_insert_date").alias("last_insert_date"),
+        F.sum("run_count").alias("run_count"),
+        F.sum("stored_rows").alias("stored_rows"),
+    )
+
+
+@dataclass(frozen=True, kw_only=True)
+class CompactedLoad(AppendLoad):
+    """Carries on loading a compacted table: appends the tally of the runs that came after its last one."""
+
+    def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
+        last_run = stored.agg(F.max("last_insert_date")).scalar()
+        later = runs.where(F.coalesce(F.col(INSERT_DATE) > last_run, F.lit(True)))
+        return _tally(later.select(*self.compared_columns(runs), INSERT_DATE))
+
+    def target_columns(self, source: DataFrame) -> Columns:
+        return [*source.drop(EXTRACTED_AT, *self.ignored).dtypes, *TALLY_COLUMNS.items()]
+
+
+ACE_COMPACTED_LOAD = CompactedLoad(table=ACE_LOAD.table)
+
+
 def compact(load: DeltaLoad, target: Warehouse) -> None:
     """Archive a target as one row per distinct row, with the span and number of the runs and rows it stands for.
 
-    Rows are compared column by column, not by fingerprint. Compacting again changes nothing. The compacted table
-    has other columns, so the load refuses to append to it.
+    Rows are compared column by column, not by fingerprint. The compacted table has other columns, so a
+    `CompactedLoad` takes over from the load; compacting again folds in whatever that has appended.
     """
     with target.transaction() as transaction:
         stored = transaction.read(load.table)
-        if INSERT_DATE in stored.columns:
-            compacted = stored.groupBy(*stored.drop(load.key, INSERT_DATE).columns).agg(
-                F.min(INSERT_DATE).alias("first_insert_date"),
-                F.max(INSERT_DATE).alias("last_insert_date"),
-                F.count_distinct(INSERT_DATE).alias("run_count"),
-                F.count("*").alias("stored_rows"),
-            )
-            transaction.replace(load.table, compacted)
+        compacted = _tally(stored.drop(load.key)) if INSERT_DATE in stored.columns else _add_up(stored)
+        transaction.replace(load.table, compacted)
 
 
 def ace_target_compaction(spark: SparkSession, source: str) -> DataFrame:

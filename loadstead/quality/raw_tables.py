@@ -1,4 +1,4 @@
-"""What the raw tables really hold: column profiles, dangling ids and the feed's actual fields."""
+"""What the raw tables really hold: column profiles, dangling ids and the feed's actual fields and files."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from loadstead.functions.columns import quoted
 from loadstead.functions.fingerprint import DELIMITER
 from loadstead.operators.frames import small_frame, stack
 from loadstead.operators.json_records import field_types
+from loadstead.plans.feed import judge_lines
 from loadstead.schemas import EXTRACTED_AT, RawTable
 from loadstead.sources.raw import read_raw
 
@@ -47,7 +48,8 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, blanks, fingerprint delimiters, cardinality and width of every mapped column, to size its target."""
-    return profile_columns({table.name: read_raw(spark, source, table).select(*table.columns) for table in PROFILED_TABLES})
+    tables = {table.name: read_raw(spark, source, table).select(*table.columns) for table in PROFILED_TABLES}
+    return profile_columns(tables)
 
 
 def dangling_ids(children: DataFrame, parents: DataFrame) -> DataFrame:
@@ -94,3 +96,27 @@ def feed_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     return seen.withColumns(
         {"is_mapped": F.col("field_name").isin(schemas.TIMESHEET_ENTRIES.columns), "is_mixed": types_of_field > 1}
     )
+
+
+def feed_file_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Per feed file, how many of its lines could be loaded, had come before or were unusable, to tell its sender.
+
+    `verdict` is "unusable" or "resent" if the file brought nothing new, else "damaged" or "clean".
+    """
+    files = (
+        judge_lines(read_raw(spark, source, schemas.TIMESHEET_FEED))
+        .groupBy("file_name")
+        .agg(
+            F.min("arrived_at").alias("arrived_at"),
+            F.expr("count_if(reason is null)").alias("accepted_lines"),
+            F.expr("count_if(reason = 'repeat')").alias("repeated_lines"),
+            F.expr("count_if(reason != 'repeat')").alias("unusable_lines"),
+        )
+    )
+    verdict = (
+        F.when(F.expr("accepted_lines + repeated_lines = 0"), "unusable")
+        .when(F.col("accepted_lines") == 0, "resent")
+        .when(F.col("unusable_lines") > 0, "damaged")
+        .otherwise("clean")
+    )
+    return files.withColumn("verdict", verdict)

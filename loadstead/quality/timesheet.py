@@ -1,9 +1,9 @@
-"""Rules that a time entry must pass before it may enter the reports."""
+"""Rules that a time entry must pass before it may enter the reports, and work that was booked twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstead.functions.text import read_quantity
+from loadstead.functions.text import AMOUNT, read_quantity
 from loadstead.operators.joins import lookup_join
 from loadstead.sources.raw import current_entries
 from loadstead.sources.staging import SEGMENT, materialize
@@ -24,6 +24,9 @@ RULES = {
     "overbooked_day": f"booked_that_day > {HOURS_IN_A_DAY}",
 }
 
+# Entries that agree in all of these are taken to describe the same work.
+SAME_WORK = ("member_id", "date", "ticket_id", "admin_charge_code", "worktype", "hours")
+
 
 def with_broken_rules(entries: DataFrame) -> DataFrame:
     """Add `rule_names`, the rules that the entry breaks. An overbooked day marks all of its entries."""
@@ -49,3 +52,17 @@ def timesheet_validation(spark: SparkSession, source: str, target: Warehouse | N
     target = target or Warehouse.scratch(spark, "validation")
     validate_entries(current_entries(spark, source), target)
     return target.read(QUARANTINE_TABLE).select("time_entry_id", F.explode("rule_names").alias("rule_name"))
+
+
+def double_bookings(spark: SparkSession, source: str) -> DataFrame:
+    """Current entries that repeat the work of another, the `original_entry_id`, under an id of their own.
+
+    No load can tell these from separate bookings. Each is linked to the first of its kind, not to all the others.
+    """
+    entries = current_entries(spark, source).withColumn("hours", read_quantity("hours"))
+    bookings = entries.select("time_entry_id", *SAME_WORK).dropna(subset=["member_id", "date", "hours"])
+    kinds = bookings.groupBy(*SAME_WORK).agg(F.min("time_entry_id").alias("original"), F.count("*").alias("entries"))
+    repeats = lookup_join(bookings, kinds.where("entries > 1"), SAME_WORK, "inner").where("time_entry_id != original")
+    return repeats.selectExpr(
+        "time_entry_id", "original as original_entry_id", "member_id", "date", f"cast(hours as {AMOUNT}) as hours"
+    )

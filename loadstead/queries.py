@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstead.estimates import entry_lengths, hours_forecast, new_row_screen, target_growth, vertical_prediction
-from loadstead.history import ace_answers, member_periods, project_time, scorecard_versions, site_files
+from loadstead.history import ace_answers, member_periods, project_time, restatements, scorecard_versions, site_files
 from loadstead.plans import (
     ace_report,
     cost_rates,
@@ -19,8 +19,8 @@ from loadstead.plans import (
     vertical_upsert,
     verticals,
 )
-from loadstead.quality import loads, raw_tables, routes, timesheet
-from loadstead.reports import configurations, hours, identities, organisation, projects
+from loadstead.quality import configuration_types, extracts, loads, raw_tables, routes, timesheet, verification
+from loadstead.reports import configurations, costs, hours, identities, organisation, projects
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     query.__name__: query
@@ -51,11 +51,16 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         loads.target_source_reconciliation,
         loads.volatile_column_churn,
         raw_tables.feed_schema_drift,
+        raw_tables.feed_file_audit,
         raw_tables.raw_column_profile,
         raw_tables.broken_references,
         routes.route_report,
         routes.unrouted_entries,
         timesheet.timesheet_validation,
+        timesheet.double_bookings,
+        extracts.extract_completeness,
+        configuration_types.unreported_configurations,
+        verification.vertical_table_verification,
         ace_answers.ace_answer_changes,
         member_periods.member_history,
         member_periods.timesheet_member_as_of,
@@ -63,8 +68,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         scorecard_versions.scorecard_latest_versions,
         scorecard_versions.scorecard_field_changes,
         site_files.site_file_changes,
+        restatements.hours_restatements,
         configurations.ace_answer_sheets,
-        hours.company_labor_cost,
+        costs.company_labor_cost,
+        costs.project_margins,
+        costs.cost_rate_conflicts,
         hours.vertical_hours_rollup,
         hours.member_weekly_utilization,
         hours.missing_timesheet_weeks,
@@ -72,6 +80,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         identities.member_identity_groups,
         organisation.member_reporting_chain,
         organisation.manager_team_hours,
+        organisation.approver_gaps,
         projects.project_budget_burn,
         projects.certification_slippage,
         entry_lengths.approx_hours_quantiles,

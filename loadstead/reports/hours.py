@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from loadstead.functions.text import AMOUNT, folded, read_quantity, total
 from loadstead.operators.extracts import latest_extract
 from loadstead.operators.frames import small_frame, stack
-from loadstead.operators.joins import as_of_join, lookup_join
-from loadstead.plans.cost_rates import valid_rates
-from loadstead.schemas import MEMBER_LIST, SITE_FILES
+from loadstead.operators.joins import lookup_join
+from loadstead.schemas import MEMBER_LIST
 from loadstead.sources.raw import current_entries, read_raw, read_routes
 
 # The half year that is checked for missing timesheets by default.
@@ -18,33 +17,11 @@ FIRST_WEEK = date(2024, 1, 1)
 WEEK_COUNT = 26
 
 
-def _dated_bookings(spark: SparkSession, source: str) -> DataFrame:
+def dated_bookings(spark: SparkSession, source: str) -> DataFrame:
     """The current entries that have a date and readable hours, with those hours as a number."""
     return current_entries(spark, source).withColumn("hours", read_quantity("hours")).dropna(subset=["date", "hours"])
 
 
-def company_labor_cost(spark: SparkSession, source: str) -> DataFrame:
-    """Hours and their cost per client and month, at each member's rate on the day worked.
-
-    Of several rates from one day the highest counts. Hours that have no rate are shown as unpriced.
-    """
-    rates = (
-        valid_rates(read_raw(spark, source, SITE_FILES))
-        .groupBy("member_identifier", F.col("effective_from").alias("date"))
-        .agg(F.max("cost_per_hour").alias("rate"))
-    )
-    bookings = _dated_bookings(spark, source).select("member_identifier", "date", "company_identifier", "hours")
-    return (
-        as_of_join(bookings, rates, "member_identifier", "date")
-        .groupBy("company_identifier", F.trunc("date", "month").alias("work_month"))
-        .agg(
-            total("hours").alias("total_hours"),
-            total(F.when(F.col("rate").isNull(), F.col("hours"))).alias("unpriced_hours"),
-            total(F.col("hours") * F.col("rate"), "decimal(28,4)").alias("labor_cost"),
-        )
-    )
-
-
 def vertical_hours_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Entries, people and hours by table, month and work type. `group_level` says how many of these a row groups by."""
     routes, levels = read_routes(spark, source), ("table_name", "work_month", "worktype")
@@ -76,7 +53,7 @@ def vertical_hours_rollup(spark: SparkSession, source: str) -> DataFrame:
 def member_weekly_utilization(spark: SparkSession, source: str) -> DataFrame:
     """The share of each member's weekly hours that went to clients, against the member's current target."""
     weeks = (
-        _dated_bookings(spark, source)
+        dated_bookings(spark, source)
         .where("member_id is not null")
         .groupBy("member_id", F.date_sub("date", F.weekday("date")).alias("week_start"))
         .agg(

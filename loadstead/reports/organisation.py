@@ -1,9 +1,9 @@
-"""Who reports to whom in the current staff list, and what each manager's people have booked."""
+"""Who reports to whom in the current staff list, what each manager's people have booked, and who approves it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstead.functions.text import or_zero, read_quantity
+from loadstead.functions.text import folded, or_zero, read_quantity
 from loadstead.operators.extracts import latest_extract
 from loadstead.operators.hierarchy import resolve_chains, sum_up_chains
 from loadstead.operators.joins import lookup_join
@@ -48,3 +48,30 @@ def manager_team_hours(spark: SparkSession, source: str) -> DataFrame:
     )
     teams = sum_up_chains(members, {"team_size": "headcount", "team_hours": "own_hours"})
     return teams.selectExpr("node as member_identifier", "own_hours", "team_size", "team_hours")
+
+
+def approver_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Active members whose time or expenses nobody can approve.
+
+    `problem` says whether the approver is "missing", the member's own login ("self"), "unknown" or "inactive".
+    """
+    members = (
+        latest_extract(read_raw(spark, source, MEMBER_LIST))
+        .where("member_identifier != ''")
+        .groupBy("member_identifier")
+        .agg(
+            F.bool_or(folded("inactive").eqNullSafe("false")).alias("is_active"),
+            F.max("time_approver").alias("time"),
+            F.max("exp_approver").alias("expenses"),
+        )
+    )
+    duties = members.where("is_active").unpivot("member_identifier", ["time", "expenses"], "approval_of", "approver")
+    approvers = members.selectExpr("member_identifier as approver", "is_active")
+    problem = (
+        F.when(F.expr("coalesce(approver, '') = ''"), "missing")
+        .when(F.expr("approver = member_identifier"), "self")
+        .when(F.col("is_active").isNull(), "unknown")
+        .when(~F.col("is_active"), "inactive")
+    )
+    judged = lookup_join(duties, approvers, ["approver"]).select(*duties.columns, problem.alias("problem"))
+    return judged.where("problem is not null")

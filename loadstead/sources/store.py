@@ -55,6 +55,10 @@ class Store(ABC):
     def _try_append(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> None:
         """One attempt of `append_missing`; raises `WriteConflict` if the table changed meanwhile."""
 
+    def reader(self) -> Callable[[str], DataFrame]:
+        """A `read` for several tables, which sees all of them as of one moment if the store can."""
+        return self.read
+
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows that are to enter a table."""
         return staging.stage(rows, self._new_folder())

@@ -1,12 +1,13 @@
-"""The cost sheets and the labor cost report, against a line-by-line version in plain Python."""
+"""The cost sheets and the cost reports, against a line-by-line version in plain Python."""
 
+import re
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
 from loadstead.plans import cost_rates
-from loadstead.reports.hours import company_labor_cost
-from loadstead.schemas import SITE_FILES, TIMESHEET_ENTRIES
+from loadstead.reports.costs import company_labor_cost, cost_rate_conflicts, project_margins
+from loadstead.schemas import PROJECT_SCORECARDS, SITE_FILES, TIMESHEET_ENTRIES
 from loadstead.sources.raw import read_raw
 from tests import brute_force
 from tests.support import JAN, assert_same_rows, frame, raw_rows
@@ -32,7 +33,8 @@ def test_quotes_line_ends_and_bad_bytes(spark, warehouse):
     )
 
 
-def test_labor_cost_uses_the_rate_in_force(spark, source):
+def hours_and_cost(source, group_of):
+    """All hours, unpriced hours and cost of each group of entries."""
     rates = defaultdict(list)
     for _, _, login, _, since, cost in brute_force.sheet_lines(raw_rows(source, SITE_FILES))[0]:
         rates[login].append((since, cost))
@@ -40,8 +42,35 @@ def test_labor_cost_uses_the_rate_in_force(spark, source):
     for entry in brute_force.current_entries(raw_rows(source, TIMESHEET_ENTRIES)):
         hours, day = brute_force.quantity(entry["hours"]), entry["date"]
         if hours is not None and day:
-            _, rate = max((rate for rate in rates[entry["member_identifier"]] if rate[0] <= day), default=(None, None))
-            group = sums[entry["company_identifier"], day.replace(day=1)]
+            in_force = [rate for rate in rates[entry["member_identifier"]] if rate[0] <= day]
+            _, rate = max(in_force, default=(None, None))
+            group = sums[group_of(entry)]
             group[0] += hours
             group[1 if rate is None else 2] += hours * (1 if rate is None else rate)
+    return sums
+
+
+def test_labor_cost_uses_the_rate_in_force(spark, source):
+    sums = hours_and_cost(source, lambda entry: (entry["company_identifier"], entry["date"].replace(day=1)))
     assert_same_rows(company_labor_cost(spark, source), [(*group, *values) for group, values in sums.items()])
+
+
+def test_a_tickets_margin_counts_its_contract_and_its_hours_once(spark, source):
+    sums, scorecards = hours_and_cost(source, lambda entry: entry["ticket_id"]), raw_rows(source, PROJECT_SCORECARDS)
+    latest = max((row["extracted_at"] for row in scorecards), default=None)
+    current = [row for row in scorecards if row["extracted_at"] == latest and row["ticket_id"] is not None]
+    expected = []
+    for ticket, row in {row["ticket_id"]: row for row in sorted(current, key=lambda row: row["id"])}.items():
+        digits = re.sub("[$,%]", "", (row["acv"] or "").strip(" "))
+        value = Decimal(digits) if re.fullmatch("-?[0-9]{1,12}([.][0-9]{1,2})?", digits) else None
+        margin = None if value is None else value - sums[ticket][2]
+        expected.append((ticket, row["project_id"], value, *sums[ticket], margin))
+    assert_same_rows(project_margins(spark, source), expected)
+
+
+def test_only_differing_rates_of_one_day_are_a_conflict(spark, source):
+    days = defaultdict(list)
+    for path, _, login, _, since, cost in brute_force.sheet_lines(raw_rows(source, SITE_FILES))[0]:
+        days[login, since].append((cost, path))
+    expected = [(*day, *min(rates), *max(rates)) for day, rates in days.items() if min(rates)[0] < max(rates)[0]]
+    assert_same_rows(cost_rate_conflicts(spark, source), expected)

@@ -8,11 +8,11 @@ from loadstead.operators.frames import small_frame
 from loadstead.operators.json_records import field_types, map_json
 from loadstead.plans import feed
 from loadstead.plans.verticals import create_tables, refresh_tables
-from loadstead.quality.raw_tables import feed_schema_drift
+from loadstead.quality.raw_tables import feed_file_audit, feed_schema_drift
 from loadstead.schemas import TIMESHEET_ENTRIES, TIMESHEET_FEED, Field
 from loadstead.sources.raw import read_raw
 from tests.brute_force import json_object, json_type, typed
-from tests.support import ROUTES, assert_same_rows, final_plan, raw_rows
+from tests.support import JAN, ROUTES, assert_same_rows, final_plan, raw_rows, write_source
 
 
 def objects(source):
@@ -69,6 +69,23 @@ def test_every_line_is_accepted_or_rejected_with_its_first_reason(spark, source,
     assert_same_rows(warehouse.read(feed.ACCEPTED_TABLE), accepted)
 
 
+def test_the_file_audit_accounts_for_every_line(spark, source):
+    reasons, files = dict(feed.feed_quarantine(spark, source).select("line_id", "reason").collect()), defaultdict(list)
+    for line in raw_rows(source, TIMESHEET_FEED):
+        files[line["file_name"]].append({None: 0, "repeat": 1}.get(reasons.get(line["line_id"]), 2))
+    expected = [(name, *map(kinds.count, range(3))) for name, kinds in files.items()]
+    assert_same_rows(feed_file_audit(spark, source).drop("arrived_at", "verdict"), expected)
+
+
+def test_the_verdict_on_a_file(spark, tmp_path):
+    first, second = (f'{{"time_entry_id":{number},"date":"2024-07-01"}}' for number in (1, 2))
+    files = {"clean": [first, first], "damaged": [second, "{"], "resent": [first, None], "unusable": ["{"]}
+    sent = [{"file_name": name, "payload": payload} for name, payloads in files.items() for payload in payloads]
+    lines = [{**line, "line_id": number, "arrived_at": JAN} for number, line in enumerate(sent)]
+    audit = feed_file_audit(spark, write_source(tmp_path, timesheet_feed=lines))
+    assert_same_rows(audit.select("file_name", "verdict", "arrived_at"), [(name, name, JAN) for name in files])
+
+
 def test_schema_drift(spark, source):
     arrivals, types = defaultdict(list), defaultdict(set)
     for line, record in objects(source):

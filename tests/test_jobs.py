@@ -109,6 +109,13 @@ def test_a_migrated_target_takes_runs_that_ignore_the_same_column(spark, tmp_pat
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["row_count"] == 1
 
 
+def test_verification_fails_until_the_tables_are_refreshed(spark, awkward, empty, warehouse):
+    refresh = ["run", "timesheet_vertical_refresh", "--create", "--target", warehouse.root, "--source"]
+    for loaded_from, status in ((empty, 1), (awkward, 0)):
+        main([*refresh, loaded_from], spark)
+        assert main(["verify", "--source", awkward, "--target", warehouse.root], spark) == status
+
+
 def test_other_tools_can_read_the_folders_that_are_listed_for_a_table(spark, warehouse, capsys):
     warehouse.replace("numbers", spark.range(4))
     warehouse.append_missing("numbers", lambda stored: spark.range(4, 6))

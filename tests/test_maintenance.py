@@ -37,6 +37,17 @@ def test_compaction_tells_colliding_rows_apart_and_can_be_repeated(spark):
         assert_same_rows(target.read("staff"), [("ann", None, JAN, MAR, 2, 3), (None, "ann", FEB, FEB, 1, 1)])
 
 
+def test_loading_on_after_a_compaction_equals_compacting_at_the_end(spark):
+    rows = staff(spark, ("ann", "1", JAN), ("ann", "1", FEB), ("ann", "1", FEB), (None, "1", FEB), ("ann", "1", MAR))
+    early, late = WHOLE.load_afresh(rows.where("month(extracted_at) = 1")), WHOLE.load_afresh(rows)
+    maintenance.compact(WHOLE, early)
+    for _ in range(2):
+        maintenance.CompactedLoad(table="staff").load(rows, early)
+    for target in (early, late):
+        maintenance.compact(WHOLE, target)
+    assert_same_rows(early.read("staff"), late.read("staff"))
+
+
 def test_a_load_that_slips_into_a_compaction_is_not_lost(spark, monkeypatch):
     target = WHOLE.load_afresh(staff(spark, ("ann", "1", JAN)))
     write = target.stage

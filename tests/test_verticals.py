@@ -12,6 +12,7 @@ from loadstead.operators.routing import Routes, labelled_tables
 from loadstead.plans import verticals
 from loadstead.plans.vertical_export import export_verticals, member_index
 from loadstead.plans.vertical_upsert import merge_entries
+from loadstead.quality.verification import verify_tables
 from loadstead.schemas import TIMESHEET_ENTRIES, VERTICAL_COLUMNS
 from loadstead.sources.csv_export import CsvExport
 from loadstead.sources.database import DatabaseError
@@ -81,6 +82,20 @@ def test_a_stopped_publication_changes_no_table(spark, warehouse, old, monkeypat
     assert_same_rows(contents(warehouse), [("bank_timesheet", "new")])
 
 
+def test_verification_notices_a_lost_row_and_a_null_that_became_empty(spark, store):
+    verticals.create_tables(ROUTES, store)
+    verticals.refresh_tables(entries(spark, ("Bank", ""), ("SOC-ISO", "é"), ("SOC-ISO", None)), ROUTES, store)
+    owed = entries(spark, ("Bank", None), ("SOC-ISO", None), ("SOC-ISO", "é"), ("US CSP", "lost"))
+    expected = [(1, 1, "values_differ"), (2, 2, "verified"), (1, 0, "count_differs")]
+    assert_same_rows(verify_tables(owed, ROUTES, store), [(table, *row) for table, row in zip(ROUTES.tables, expected)])
+
+
+def test_without_routes_nothing_is_stored(old):
+    no_routes = Routes("vertical", {})
+    stored = verticals.stored_rows(no_routes, verticals.refresh_afresh(old, no_routes))
+    assert stored.columns == ["table_name", *VERTICAL_COLUMNS] and stored.isEmpty()
+
+
 def ascends(names):
     return names == sorted(names, key=lambda name: (name is not None, name))
 
