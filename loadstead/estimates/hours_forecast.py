@@ -48,7 +48,7 @@ def labelled_scorecards(extracts: DataFrame) -> DataFrame:
     current = one_row_each(latest_extract(extracts), ["id"]).select(
         "id", *LEVELS, is_closed.alias("is_closed"), _positive("estimated_hours"), _positive("actual_hours")
     )
-    closed_earlier = earlier_extracts(extracts).where(is_closed).select("id", F.lit(True).alias("was_closed")).distinct()
+    closed_earlier = earlier_extracts(extracts).where(is_closed).selectExpr("id", "true as was_closed").distinct()
     label = F.when(~F.col("is_closed"), "open").when(F.col("was_closed"), "training").otherwise("holdout")
     return (
         current.where("estimated_hours is not null and (actual_hours is not null or not is_closed)")

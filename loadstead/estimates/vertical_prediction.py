@@ -40,14 +40,16 @@ def fit_model(training: DataFrame, routes: Routes) -> DataFrame:
 
 def _best(weights: Column) -> Column:
     """The map's heaviest `vertical`, the smallest on a tie, with its weight negated as `cost`."""
-    return F.array_min(
-        F.transform(F.map_entries(weights), lambda each: F.struct((-each.value).alias("cost"), each.key.alias("vertical")))
-    )
+
+    def ranked(entry: Column) -> Column:
+        return F.struct((-entry.value).alias("cost"), entry.key.alias("vertical"))
+
+    return F.array_min(F.transform(F.map_entries(weights), ranked))
 
 
 def predict(entries: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_vertical`, its `confidence`, and `baseline_vertical`, the commonest of the entry's board."""
-    chances = F.transform_values("group_0.sums", lambda vertical, _: nested_means.estimate(vertical, LEVELS, PRIOR_ROWS))
+    chances = F.transform_values("group_0.sums", lambda value, _: nested_means.estimate(value, LEVELS, PRIOR_ROWS))
     scored = nested_means.with_groups(_with_features(entries), model, LEVELS).where("group_0 is not null")
     return scored.withColumn("best", _best(chances)).select(
         *entries.columns,

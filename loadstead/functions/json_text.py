@@ -1,100 +1,97 @@
 """Read the fields of JSON objects together with the type that each value was written in.
 
-`from_json` alone cannot tell 7 from "7", rewrites 1.50 as 1.5 and ignores whatever follows the first object.
-So every scalar is first rewritten as a *tagged* string: "abc" becomes ":abc", and a bare literal such as 1.50
-or true becomes "1.50:" or "true:". Arrays and objects come back as their text, which starts with a bracket.
-The first character of a tagged value thus gives its type, and all of the work stays in the JVM.
+Asked for text, `from_json` cannot tell 7 from "7" or [] from "[]", rewrites 1.50 as 1.5 and ignores whatever follows
+the first object. So the few values that it would blur are first rewritten as *tagged* strings: a literal such as 1.50
+or true becomes "=1.50:" or "=true:", and a string that might start with a bracket or the tag becomes "=:[]". The start
+of a value's text then gives its type, and all of the work stays in the JVM.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadstead.functions.columns import ColumnOrName, as_column, quoted
+from loadstead.functions.columns import ColumnOrName, quoted
 from loadstead.functions.text import read_integer, read_iso_date
 
-TAG = ":"
+_TAG = "="
+_STRING_TAG = "=:"
 
-# A string that is never closed runs to the end of the text, so nothing inside it is taken for a literal.
-_STRING = r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
-# Only a literal in the place of a value is tagged, so a bare field name remains an error.
-_LITERAL = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false|null)(?=\s*+[,}\]])"
-_SCALAR = rf"(?s){_STRING}|(?<![0-9]){_LITERAL}"
+_CHARACTERS = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_LITERAL = r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false)(?=\s*+[,}])"
+_NEEDS_TAG = rf'\s*+(?:{_LITERAL}|"[{_TAG}\[{{\\])'
+# Each match goes on where the last one ended and steps over whole strings, so none starts inside a string.
+_UP_TO_VALUE = rf'\G((?:"{_CHARACTERS}"|:(?!{_NEEDS_TAG})|[^":])*+:\s*+)'
+_BLURRED_VALUE = rf'(?s){_UP_TO_VALUE}(?:({_LITERAL})|"({_CHARACTERS})")'
 
-# The name of the only field in an object that is appended to the text. No tagged name can equal it.
-_END = "end"
+# The value in an object that is appended to the text. Once the text is tagged, none of its own values can equal it.
+_END = f"{_TAG}end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def _parse(payload: ColumnOrName, object_type: str) -> Column:
+def _parse(payload: ColumnOrName, object_type: str, any_field: str) -> Column:
     """An array that holds the payload's object if the payload is exactly one complete object, else nothing.
 
     The payload is parsed as the first of two list items: it was complete if the end marker is the second.
     """
-    tagged = F.regexp_replace(payload, _SCALAR, f'"$2{TAG}$1"')
-    listed = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END}":""}}]}}'))
+    tagged = F.regexp_replace(payload, _BLURRED_VALUE, f'$1"{_TAG}$2:$3"')
+    listed = F.concat(F.lit('{"items":['), tagged, F.lit(f",{json.dumps({any_field: _END})}]}}"))
     parsed = F.from_json(listed, f"items array<{object_type}>, broken string", _STRICT)
 
     def is_complete(each: Column) -> Column:
-        return each.broken.isNull() & F.get(each.items, 0).isNotNull() & F.get(each.items, 1)[_END].isNotNull()
+        return each.broken.isNull() & F.get(each.items, 0).isNotNull() & (F.get(each.items, 1)[any_field] == _END)
 
     return F.transform(F.filter(F.array(parsed), is_complete), lambda each: each.items[0])
 
 
 def parse_fields(payload: ColumnOrName, names: Sequence[str]) -> Column:
-    """Zero or one struct with the tagged values of these top-level fields; read it with `field_value`.
+    """Zero or one struct with the values of these top-level fields, null where a field is missing or JSON null.
 
     Names match exactly, and the last of a repeated name counts.
     """
-    members = [quoted(TAG + name) for name in dict.fromkeys(names)] + [quoted(_END)]
-    return _parse(payload, f"struct<{', '.join(f'{member}: string' for member in members)}>")
-
-
-def field_value(record: ColumnOrName, name: str) -> Column:
-    """The tagged value of one field of a `parse_fields` struct, null if the field is missing."""
-    return as_column(record)[TAG + name]
+    members = ", ".join(f"{quoted(name)}: string" for name in dict.fromkeys(names))
+    return _parse(payload, f"struct<{members}>", names[0])
 
 
 def parse_all_fields(payload: ColumnOrName) -> Column:
     """Zero or one map of all top-level fields; read it with `field_entries`."""
-    return _parse(payload, "map<string, string>")
+    return _parse(payload, "map<string, string>", "end")
 
 
 def field_entries(record: ColumnOrName) -> Column:
-    """The tagged `key` and `value` of each field of a `parse_all_fields` map, the last of a repeated name."""
+    """The `key` and `value` of each field of a `parse_all_fields` map, the last of a repeated name."""
     names, entries = F.map_keys(record), F.map_entries(record)
     last_only = F.filter(entries, lambda entry, at: F.array_position(F.reverse(names), entry.key) == F.size(names) - at)
     return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_only)
 
 
+def _is_untagged_string(value: Column) -> Column:
+    return ~F.substring(value, 1, 1).isin(_TAG, "[", "{")
+
+
 def json_type(value: Column) -> Column:
-    """One of string, integer, fraction, boolean, array, object and null; SQL null for a missing field."""
+    """One of string, integer, fraction, boolean, array, object and null."""
     return (
-        F.when(value.startswith(TAG), "string")
-        .when(value.startswith("n"), "null")
-        .when(value.startswith("t") | value.startswith("f"), "boolean")
+        F.when(value.isNull(), "null")
+        .when(_is_untagged_string(value) | value.startswith(_STRING_TAG), "string")
+        .when(value.isin(f"{_TAG}true:", f"{_TAG}false:"), "boolean")
         .when(value.startswith("["), "array")
         .when(value.startswith("{"), "object")
         .when(value.rlike("[.eE]"), "fraction")
-        .when(value.isNotNull(), "integer")
+        .otherwise("integer")
     )
 
 
-def is_filled(value: Column) -> Column:
-    """Whether the field holds something other than JSON null; SQL null if it is missing."""
-    return value != f"null{TAG}"
-
-
 def string_value(value: Column) -> Column:
     """The value of a JSON string, null for any other type."""
-    return F.when(value.startswith(TAG), F.substr(value, F.lit(2)))
+    untagged = F.substr(value, F.lit(len(_STRING_TAG) + 1))
+    return F.when(_is_untagged_string(value), value).when(value.startswith(_STRING_TAG), untagged)
 
 
 def literal_text(value: Column) -> Column:
     """A number or boolean exactly as it was written, null for any other type."""
-    is_literal = value.endswith(TAG) & ~value.startswith(TAG) & is_filled(value)
-    return F.when(is_literal, F.substring_index(value, TAG, 1))
+    return F.when(value.startswith(_TAG) & ~value.startswith(_STRING_TAG), F.btrim(value, F.lit(_STRING_TAG)))
 
 
 def typed_value(value: Column, data_type: str) -> Column:

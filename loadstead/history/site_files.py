@@ -29,7 +29,8 @@ def file_manifest(versions: DataFrame) -> DataFrame:
         ),
         "digests",
     )
-    originals = earliest_rows(digests, ["content_sha"], VERSION_ORDER).selectExpr("content_sha", "version_id as original")
+    firsts = earliest_rows(digests, ["content_sha"], VERSION_ORDER)
+    originals = firsts.selectExpr("content_sha", "version_id as original")
     ordered = with_previous(digests, "file_path", VERSION_ORDER, "content_sha", "previous_sha")
     kind = F.when(F.col("previous_sha").isNull(), "new").when(F.expr("previous_sha = content_sha"), "unchanged")
     return lookup_join(ordered, originals, ["content_sha"]).select(

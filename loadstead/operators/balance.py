@@ -32,6 +32,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the input is so small that the plan with the fewest steps is the fastest."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
+
+
 def task_count(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer if the input is too small for them."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -46,7 +51,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys that very many of the rows have, or None if there is no such key."""
-    if input_bytes(rows) <= SMALL_INPUT_BYTES:
+    if is_small(rows):
         return None
     key = F.xxhash64(*keys)
     counts = rows.sample(PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()

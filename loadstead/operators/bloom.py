@@ -45,4 +45,5 @@ def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, blocks: int, name:
     has_bits = F.lit(True)
     for word, mask in _masks(key).items():
         has_bits &= F.col(word).bitwiseAND(mask).eqNullSafe(mask)
-    return rows.select("*", _block(key, blocks)).join(bloom, "block", "left").select(*rows.columns, has_bits.alias(name))
+    with_blocks = rows.select("*", _block(key, blocks)).join(bloom, "block", "left")
+    return with_blocks.select(*rows.columns, has_bits.alias(name))

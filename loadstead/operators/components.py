@@ -7,7 +7,6 @@ never grows, and the number of passes grows with the logarithm of a component's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstead.operators.frames import stack
 from loadstead.operators.joins import lookup_join
 from loadstead.sources.staging import materialize
 
@@ -30,7 +29,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
-    ends = stack([edges.selectExpr("high as node", "true as is_high"), edges.selectExpr("low as node", "false as is_high")])
+    ends = edges.selectExpr("stack(2, high, true, low, false) as (node, is_high)")
     return ends.groupBy("node").agg(F.expr("bool_or(is_high) and count(*) > 1").alias("open")).where("open").isEmpty()
 
 

@@ -26,10 +26,13 @@ def _neighbours(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     Only hashes are shuffled under the keys; the texts are compared afterwards, which also rules out collisions.
     """
-    known_keys = _deletions(known).selectExpr("id as known_id", f"xxhash64(if(rest = form, {_WHOLE}, place), rest) as key")
+    known_keys = _deletions(known).selectExpr(
+        "id as known_id", f"xxhash64(if(rest = form, {_WHOLE}, place), rest) as key"
+    )
     # The wanted form has a wrong character at this place, lacks one there, or has one too many.
     wanted_keys = _deletions(wanted).selectExpr(
-        "id as wanted_id", f"explode(array(xxhash64(place, rest), xxhash64(place, form), xxhash64({_WHOLE}, rest))) as key"
+        "id as wanted_id",
+        f"explode(array(xxhash64(place, rest), xxhash64(place, form), xxhash64({_WHOLE}, rest))) as key",
     )
     pairs = wanted_keys.join(known_keys.hint("merge"), "key").select("wanted_id", "known_id").distinct()
     return (

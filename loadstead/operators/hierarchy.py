@@ -68,7 +68,8 @@ def _loop_nodes(state: DataFrame) -> DataFrame:
 def _loops_are_named(state: DataFrame) -> bool:
     """Whether the nodes of each loop agree on its smallest node, as they do once the stride spans the loop."""
     loops = _loop_nodes(state)
-    return loops.join(loops.select(F.col("node").alias("parent"), "_lowest"), ["parent", "_lowest"], "left_anti").isEmpty()
+    parents = loops.select(F.col("node").alias("parent"), "_lowest")
+    return loops.join(parents, ["parent", "_lowest"], "left_anti").isEmpty()
 
 
 def resolve_chains(nodes: DataFrame) -> DataFrame:

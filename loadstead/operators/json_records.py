@@ -1,4 +1,8 @@
-"""Turning a column of JSON text, whose types vary from line to line, into typed columns."""
+"""Turning a column of JSON text, whose types vary from line to line, into typed columns.
+
+Each line is parsed exactly once. The parse sits in a generator, because the optimizer would copy a plain expression
+into every filter on it.
+"""
 
 from collections.abc import Sequence
 
@@ -13,35 +17,29 @@ from loadstead.schemas import Field
 IS_OBJECT = "is_object"
 
 
-def with_record(lines: DataFrame, payload: str, names: Sequence[str]) -> DataFrame:
-    """Add `is_object` and `_record`, which holds the named fields. Each line is parsed exactly once.
-
-    The parse sits in a generator, because the optimizer would copy a plain expression into every filter on it.
-    """
-    parsed = spread(lines).withColumn("_record", F.explode_outer(json_text.parse_fields(payload, names)))
-    return parsed.withColumn(IS_OBJECT, F.col("_record").isNotNull())
-
-
 def map_json(lines: DataFrame, payload: str, mapping: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns, the mapped fields in their target names and types, `failed_fields` and `is_object`.
 
     A bad value never fails the job: it becomes null and is counted in `failed_fields`. Other fields are dropped.
     """
-    sources = [source for source, _, _ in mapping]
-    values = [json_text.field_value("_record", source) for source in sources]
-    typed = with_record(lines, payload, sources).select(
-        *keep,
-        IS_OBJECT,
-        *[json_text.typed_value(value, kind).alias(target) for value, (_, target, kind) in zip(values, mapping)],
-        F.array(*map(json_text.is_filled, values)).alias("_filled"),
-    )
+
+    # Done in a projection, a wide mapping would become one generated method that is too long for the JVM to compile.
+    def converted(record: Column) -> Column:
+        values = [json_text.typed_value(record[source], kind).alias(target) for source, target, kind in mapping]
+        filled = F.size(F.array_compact(F.array(*[record[source] for source, _, _ in mapping])))
+        return F.struct(*values, filled.alias("_filled"))
+
+    records = json_text.parse_fields(payload, [source for source, _, _ in mapping])
+    typed = spread(lines).select(*keep, F.inline_outer(F.transform(records, converted)))
     targets = [quoted(target) for _, target, _ in mapping]
-    failures = [f"if(_filled[{place}] and {target} is null, 1, 0)" for place, target in enumerate(targets)]
-    return typed.selectExpr(*map(quoted, keep), *targets, f"{' + '.join(failures)} as failed_fields", IS_OBJECT)
+    failed = " - ".join(["_filled", *[f"int({target} is not null)" for target in targets]])
+    return typed.selectExpr(
+        *map(quoted, keep), *targets, f"{failed} as failed_fields", f"_filled is not null as {IS_OBJECT}"
+    )
 
 
 def _columns_by_type(name: str) -> list[Column]:
-    value = json_text.field_value("_record", name)
+    value = F.col("_record")[name]
     kind, literal = json_text.json_type(value), json_text.literal_text(value)
     whole = F.when(kind == "integer", literal.try_cast("bigint"))
     return [
@@ -58,16 +56,12 @@ def split_by_type(lines: DataFrame, payload: str, names: Sequence[str], keep: Se
     `<name>_int` takes whole numbers that fit 64 bits, `<name>_double` other numbers and `<name>_string` strings;
     `<name>_other` says "boolean", "array" or "object".
     """
-    objects = with_record(lines, payload, names).where(IS_OBJECT)
+    objects = spread(lines).select(*keep, F.explode(json_text.parse_fields(payload, names)).alias("_record"))
     return objects.select(*keep, *[column for name in names for column in _columns_by_type(name)])
 
 
 def field_types(lines: DataFrame, payload: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per top-level field of each line that is an object: `field_name` and `json_type`."""
     objects = spread(lines).select(*keep, F.explode(json_text.parse_all_fields(payload)).alias("_record"))
-    entries = objects.select(*keep, F.inline(json_text.field_entries("_record")))
-    return entries.select(
-        *keep,
-        json_text.string_value(F.col("key")).alias("field_name"),
-        json_text.json_type(F.col("value")).alias("json_type"),
-    )
+    entries = objects.select(*keep, F.inline(json_text.field_entries("_record")).alias("field_name", "_value"))
+    return entries.select(*keep, "field_name", json_text.json_type(F.col("_value")).alias("json_type"))

@@ -38,16 +38,13 @@ def successive_changes(states: DataFrame, key: str, time: str, columns: Sequence
     Returns key, time, `previous_<time>` and `changes`, the `column_name`, `old_value` and `new_value` (as text) of
     each column that differs. A key's first state gives no row.
     """
-    previous = F.lag(F.struct(time, *columns)).over(Window.partitionBy(key).orderBy(time))
-    differences = [
-        f"""if({name} <=> _previous.{name}, array(), array(named_struct(
-            'column_name', '{column}',
-            'old_value', cast(_previous.{name} as string),
-            'new_value', cast({name} as string))))"""
-        for column, name in zip(columns, map(quoted, columns))
-    ]
-    return (
-        states.withColumn("_previous", previous)
-        .where("_previous is not null")
-        .selectExpr(key, time, f"_previous.{time} as previous_{time}", f"concat({', '.join(differences)}) as changes")
+    texts = f"array({', '.join(f'cast({quoted(name)} as string)' for name in columns)}) as _texts"
+    previous = F.lag(F.struct(time, "_texts")).over(Window.partitionBy(key).orderBy(time))
+    pairs = states.selectExpr(key, time, texts).withColumn("_previous", previous).where("_previous is not null")
+    compared = F.arrays_zip(
+        F.lit(list(columns)).alias("column_name"),
+        F.col("_previous._texts").alias("old_value"),
+        F.col("_texts").alias("new_value"),
     )
+    changes = F.filter(compared, lambda each: ~each.old_value.eqNullSafe(each.new_value))
+    return pairs.select(key, time, F.col("_previous")[time].alias(f"previous_{time}"), changes.alias("changes"))

@@ -31,7 +31,7 @@ REPORT_COLUMNS = (
 )
 
 ACE_LOAD = WholeLoad(table="ace", key="ace_config_sha")
-ACE_DELTA_LOAD = DeltaLoad(table="ace", key="ace_config_sha")
+ACE_DELTA_LOAD = DeltaLoad(table="ace", key="ace_config_sha", is_derived=True)
 
 
 def of_types(rows: DataFrame, types: Sequence[str] = REPORTED_TYPES) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from loadstead.functions.clock import time_literal, utc_now
 from loadstead.functions.fingerprint import plain_fingerprint
 from loadstead.operators import delta
+from loadstead.operators.balance import is_small
 from loadstead.operators.extracts import extract_at, extracts_before, latest_time
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE
-from loadstead.sources.staging import Columns, no_rows
+from loadstead.sources.staging import Columns, materialize, no_rows
 from loadstead.sources.store import SchemaMismatch, Store
 from loadstead.sources.warehouse import Warehouse
 
@@ -102,11 +103,15 @@ class AppendLoad(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class DeltaLoad(AppendLoad):
-    """Appends the rows whose fingerprint the target lacks; with `keep_repeats`, as often as the run has them."""
+    """Appends the rows whose fingerprint the target lacks; with `keep_repeats`, as often as the run has them.
+
+    The rows are read more than once. Set `is_derived` if they come from a join, so that it is not done again each time.
+    """
 
     key: str
     fingerprint: Callable[[Sequence[str]], Column] = plain_fingerprint
     keep_repeats: bool = True
+    is_derived: bool = False
 
     def keyed(self, runs: DataFrame) -> DataFrame:
         """Stamped source rows as the target stores them: values, fingerprint, `insert_date`."""
@@ -114,10 +119,13 @@ class DeltaLoad(AppendLoad):
         return runs.select(*values, self.fingerprint(self.compared_columns(runs)).alias(self.key), INSERT_DATE)
 
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
+        keyed = self.keyed(runs)
+        if self.is_derived and not is_small(runs):
+            keyed = materialize(keyed, self.table)
         if not self.keep_repeats:
-            return delta.new_rows_once(self.keyed(runs), stored, self.key)
+            return delta.new_rows_once(keyed, stored, self.key)
         choose = delta.new_rows if single_run else delta.new_rows_of_runs
-        return choose(self.keyed(runs), stored, self.key)
+        return choose(keyed, stored, self.key)
 
     def target_columns(self, source: DataFrame) -> Columns:
         return [*source.drop(EXTRACTED_AT).dtypes, (self.key, "string"), (INSERT_DATE, "timestamp_ntz")]

@@ -53,8 +53,8 @@ def member_nullsafe_delta_load(spark: SparkSession, source: str) -> DataFrame:
     load = MEMBER_NULLSAFE_LOAD
     stored = load.load_afresh(read_raw(spark, source, MEMBER_LIST)).read(load.table)
     keyed = stored.withColumn("plain", plain_fingerprint(MEMBER_LIST.columns))
-    first_seen = keyed.groupBy("plain").agg(F.min(INSERT_DATE).alias("first_seen"), F.max(INSERT_DATE).alias("last_seen"))
-    seen_again = first_seen.where("first_seen < last_seen")
+    spans = keyed.groupBy("plain").agg(F.min(INSERT_DATE).alias("first_seen"), F.max(INSERT_DATE).alias("last_seen"))
+    seen_again = spans.where("first_seen < last_seen")
     missed = F.coalesce(F.col(INSERT_DATE) > F.col("first_seen"), F.lit(False))
     return lookup_join(keyed, seen_again, ["plain"]).select(
         load.key, *MEMBER_LIST.columns, INSERT_DATE, missed.alias("missed_by_plain")

@@ -129,9 +129,13 @@ def column_churn(extracts: DataFrame, key: str) -> DataFrame:
     changes = successive_changes(states, key, EXTRACTED_AT, columns).select(
         key, (F.size("changes") == 1).alias("is_sole"), F.explode("changes.column_name").alias("column_name")
     )
-    per_key = changes.groupBy(key, "column_name").agg(F.count("*").alias("changes"), F.count_if("is_sole").alias("sole"))
+    per_key = changes.groupBy(key, "column_name").agg(
+        F.count("*").alias("changes"), F.count_if("is_sole").alias("sole")
+    )
     counts = per_key.groupBy("column_name").agg(
-        F.sum("changes").alias("change_count"), F.sum("sole").alias("sole_change_count"), F.count("*").alias("key_count")
+        F.sum("changes").alias("change_count"),
+        F.sum("sole").alias("sole_change_count"),
+        F.count("*").alias("key_count"),
     )
     names = small_frame(extracts.sparkSession, [[name] for name in columns], "column_name string")
     return names.join(counts, "column_name", "left").fillna(0)

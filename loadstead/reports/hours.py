@@ -88,15 +88,18 @@ def missing_timesheet_weeks(
         .where("is_active")
     )
     start = F.lit(first_week)
+    week = F.floor(F.datediff("date", start) / 7).cast("int")
     booked = (
         current_entries(spark, source)
-        .select(F.col("member_id").alias("member_recid"), F.floor(F.datediff("date", start) / 7).cast("int").alias("week"))
+        .select(F.col("member_id").alias("member_recid"), week.alias("week"))
         .where(F.col("week").between(0, week_count - 1))
         .groupBy("member_recid")
         .agg(F.sort_array(F.collect_set("week")).alias("weeks"))
     )
     weeks = F.coalesce("weeks", F.array())
-    neighbours = F.arrays_zip(F.array_prepend(weeks, -1).alias("after"), F.array_append(weeks, week_count).alias("before"))
+    neighbours = F.arrays_zip(
+        F.array_prepend(weeks, -1).alias("after"), F.array_append(weeks, week_count).alias("before")
+    )
     gaps = active.join(booked, "member_recid", "left").select("member_recid", "time_approver", F.inline(neighbours))
     return gaps.where("before - after > 1").select(
         "member_recid",

@@ -21,7 +21,9 @@ def member_name_matching(spark: SparkSession, source: str) -> DataFrame:
     `member_recid` is filled only if exactly one member is closest.
     """
     typed = read_raw(spark, source, PROJECT_TIME).select("member_name").dropna().distinct()
-    staff = read_raw(spark, source, MEMBER_LIST).selectExpr("member_recid", "concat_ws(' ', first_name, last_name) as name")
+    staff = read_raw(spark, source, MEMBER_LIST).selectExpr(
+        "member_recid", "concat_ws(' ', first_name, last_name) as name"
+    )
     forms = [
         typed.withColumn("form", normal_name("member_name")),
         staff.distinct().select(normal_name("name").alias("form"), F.col("member_recid").alias("owner")).distinct(),

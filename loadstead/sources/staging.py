@@ -24,7 +24,8 @@ def ddl(columns: Columns) -> str:
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins against it cost nothing."""
-    return spark.range(0).selectExpr(*[f"cast(null as {kind}) as {quoted(name)}" for name, kind in columns]).where("false")
+    nulls = [f"cast(null as {kind}) as {quoted(name)}" for name, kind in columns]
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 def read_folders(spark: SparkSession, columns: Columns, folders: Iterable[str]) -> DataFrame:

@@ -22,7 +22,12 @@ LEDGER_TABLE = "daily_company_hours_ledger"
 
 KEY = "time_entry_id"
 GROUP = ("company_identifier", "date")
-TOTALS_COLUMNS = (("company_identifier", "string"), ("date", "date"), ("entry_count", "bigint"), ("total_hours", AMOUNT))
+TOTALS_COLUMNS = (
+    ("company_identifier", "string"),
+    ("date", "date"),
+    ("entry_count", "bigint"),
+    ("total_hours", AMOUNT),
+)
 
 
 def _newer_versions(batch: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def monitor_landings(entries: DataFrame, routes: Routes, target: Warehouse, interval: str | None = None) -> StreamingQuery:
+def monitor_landings(
+    entries: DataFrame, routes: Routes, target: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table of window counts current. There is no watermark: a window stays open for rows however late."""
     counts = window_counts(entries, routes)
     target.create([MONITOR_TABLE], counts.dtypes)

@@ -14,30 +14,39 @@ EXTRACT_TIMES = [
     datetime(2024, 4, 30, 20, 0, 0, 5),
     datetime(2024, 5, 31, 20),
 ]
-TEXTS = [None, None, "", " ", "a", "a", "A", "a ", "a||a", "||", "é", "e\u0301", "\uffff", "😀", 'x,"y"\r\n', "\t", "\0"]
+TEXTS = [None, None, "", " ", "a", "a", "A", "a ", "a||a", "||"]
+TEXTS += ["é", "e\u0301", "\uffff", "😀", 'x,"y"\r\n', "\t", "\0"]
 IDS = [None, -1, 0, 1, 2, 3, 2**40]
-NUMBERS = [None, "", "1", "2.5", " 7.25 ", "13", "24", "24.01", "0", "-1.00", "1,5", "1e1", "NaN", "3\n", "1.234", "999999.99"]
+NUMBERS = [None, "", "1", "2.5", " 7.25 ", "13", "24", "24.01", "0", "-1.00"]
+NUMBERS += ["1,5", "1e1", "NaN", "3\n", "1.234", "999999.99"]
 AMOUNTS = [*NUMBERS, "$12,500.00", "75%", "$ 5", "40-60", "%", "1234567890123"]
-DATE_TEXTS = [None, "", "2024-03-05", " 2024-04-01 ", "03/06/2024", "02/30/2024", "2024-3-5", "0000-01-01", "TBD", "2024-03-05\n"]
-DATES = [None, date(1, 1, 1), date(2023, 12, 31), date(2024, 1, 1), date(2024, 3, 10), date(2024, 6, 30), date(9999, 12, 31)]
+DATE_TEXTS = [None, "", "2024-03-05", " 2024-04-01 ", "03/06/2024"]
+DATE_TEXTS += ["02/30/2024", "2024-3-5", "0000-01-01", "TBD", "2024-03-05\n"]
+DATES = [None, date(1, 1, 1), date(2023, 12, 31), date(2024, 1, 1)]
+DATES += [date(2024, 3, 10), date(2024, 6, 30), date(9999, 12, 31)]
 LOGINS = [None, "", " ", "ANN", " ann", "Änn", "änn", *(f"user{number}" for number in range(40))]
 NAMES = [None, "", "Ann", "ann", "An", "Anne", "Änn", "A\u0308nn", "Bo", "B", "Bo,", "😀n", "n"]
 VERTICALS = [None, "", " ", "Bank", "Bank", "Bank", "bank", "Bank ", "SOC-ISO", "SOC-ISO", "soc iso", "Other", "?"]
 TYPES = ["ACE", "ACE", "ACE", "ace", "ACE ", None]
 PATHS = [
-    *("a b.csv", "a_b.csv", "t/c.csv", "t/c.CSV", "t/Ü.csv", "t", "t/c.csv/d", "_x/.y", "z.gz", "q:%20*?.csv", "n" * 300),
+    *("a b.csv", "a_b.csv", "t/c.csv", "t/c.CSV", "t/Ü.csv"),
+    *("t", "t/c.csv/d", "_x/.y", "z.gz", "q:%20*?.csv", "n" * 300),
     *("", "/a.csv", "t//c.csv", "../up.csv", "t/./c", "t/", "..."),
 ]
 JSON_VALUES = [
     *("null", "true", "false", "7", "-0", "1.50", "1E2", "9223372036854775807", "9223372036854775808", "1e999"),
-    *('"7"', '" 7 "', '"7.0"', '""', '"null"', '":"', '"7:"', '"a\\"\\\\\\n\\u00e9"', '"[1]"', "[]", '[1,{"date":2}]', '{"hours":1}'),
+    *('"7"', '" 7 "', '"7.0"', '""', '"null"', '":"', '"7:"', '"a\\"\\\\\\n\\u00e9"', '"[1]"'),
+    *("[]", '[1,{"date":2}]', '{"hours":1}'),
     *('"2024-07-01"', '"2024-07-01"', '"2024-02-30"', '" 2024-07-01"', '"0000-01-01"', '"Bank"', '"SOC-ISO"'),
 ]
-NOT_OBJECTS = [None, "", "  ", "\t", "null", "[]", "7", '"{}"', '{"a":1', '{"a":1}x', "{}{}", "{},{}", "{1:2}", '{"a":NaN}']
+NOT_OBJECTS = [None, "", "  ", "\t", "null", "[]", "7", '"{}"']
+NOT_OBJECTS += ['{"a":1', '{"a":1}x', "{}{}", "{},{}", "{1:2}", '{"a":NaN}']
 CSV_FIELDS = ["", " ", '""', '"a,b"', '"a""b"', 'a"b', ' "a"', '"a" ', '"a', "é"]
 
 
-def _extracts(draw: random.Random, table: schemas.RawTable, records: int, pools: dict, key: str | None, conflicts: bool):
+def _extracts(
+    draw: random.Random, table: schemas.RawTable, records: int, pools: dict, key: str | None, conflicts: bool
+):
     """Records that come, go, change, change back and move values into null neighbours."""
     by_type = {"string": TEXTS, "bigint": IDS, "date": DATES}
     pools = {field.target: pools.get(field.target, by_type[field.type]) for field in table.mapping}
@@ -69,11 +78,12 @@ def _entries(draw: random.Random) -> list[dict]:
         "member_id": [None, *range(-1, 8)],
     }
     by_type = {"string": TEXTS, "bigint": IDS, "date": DATES}
+    mapping = schemas.TIMESHEET_ENTRIES.mapping
     landings = [*EXTRACT_TIMES, datetime(2024, 3, 31, 23, 59, 59), datetime(2024, 4, 1), datetime(2024, 6, 1)]
     rows = []
     for entry in range(200):
         for landed_at in draw.sample(landings, draw.choice([1, 1, 2, 4])):
-            row = {name: draw.choice(pools.get(name, by_type[kind])) for _, name, kind in schemas.TIMESHEET_ENTRIES.mapping}
+            row = {name: draw.choice(pools.get(name, by_type[kind])) for _, name, kind in mapping}
             rows += [row | {"time_entry_id": entry * 2**30, "landed_at": landed_at}] * draw.choice([1, 1, 3])
     return rows
 
@@ -97,7 +107,8 @@ def _feed(draw: random.Random) -> list[dict]:
 
 def _files(draw: random.Random) -> list[dict]:
     def line() -> bytes:
-        fields = [draw.choice(LOGINS[1:15]), draw.choice(CSV_FIELDS), "2024-0%d-10" % draw.randint(1, 4), draw.choice(NUMBERS[1:8])]
+        fields = [draw.choice(LOGINS[1:15]), draw.choice(CSV_FIELDS)]
+        fields += [f"2024-0{draw.randint(1, 4)}-10", draw.choice(NUMBERS[1:8])]
         if draw.random() < 0.3:
             fields[draw.randrange(4)] = draw.choice([*CSV_FIELDS, '" 2024-01-01"', '"5 "', "1,2"])
         return ",".join(fields).encode().replace("é".encode(), draw.choice(["é".encode(), b"\xe2\x82", b"\xff"]))
@@ -136,7 +147,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         + [{"extracted_at": moment} for moment in draw.choices(EXTRACT_TIMES, k=9)],
         "project_scorecards": _extracts(draw, schemas.PROJECT_SCORECARDS, 70, scorecard_pools, "id", conflicts=False),
         "configurations": _extracts(draw, schemas.CONFIGURATIONS, 25, configuration_pools, None, conflicts=True),
-        "configuration_questions": _extracts(draw, schemas.CONFIGURATION_QUESTIONS, 40, {"config_type": TYPES}, None, True),
+        "configuration_questions": _extracts(
+            draw, schemas.CONFIGURATION_QUESTIONS, 40, {"config_type": TYPES}, None, True
+        ),
         "timesheet_entries": _entries(draw),
         "timesheet_feed": _feed(draw),
         "site_files": _files(draw),

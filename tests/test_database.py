@@ -15,9 +15,11 @@ def filled(database, rows):
     return database.read("things")
 
 
-@pytest.mark.parametrize("column", ["sha2(string(id), 256) as row_sha", "date_add(date'2024-01-01', nullif(int(id), 3))"])
+@pytest.mark.parametrize(
+    "column", ["sha2(string(id), 256) as row_sha", "date_add(date'2024-01-01', nullif(int(id), 3)) as day"]
+)
 def test_tables_are_read_whole_in_even_parts(spark, database, column):
-    rows = spark.range(400).selectExpr(column if " as " in column else f"{column} as day")
+    rows = spark.range(400).selectExpr(column)
     stored = filled(database, rows)
     assert_same_rows(stored, rows)
     sizes = [row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()]

@@ -38,7 +38,7 @@ def test_growth_estimates_are_within_five_percent(spark, source):
 
 def test_a_new_extract_is_sketched_without_the_earlier_ones(spark, warehouse):
     def extract(start, month):
-        return spark.range(start, start + 200_000).withColumn("extracted_at", F.expr(f"timestamp_ntz '2024-{month}-01'"))
+        return spark.range(start, start + 200_000).selectExpr("id", f"timestamp_ntz '2024-{month}-01' as extracted_at")
 
     for rows in (extract(0, 1), extract(100_000, 2), extract(100_000, 2)):
         target_growth.add_sketches({"numbers": rows}, warehouse)
@@ -57,7 +57,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, source):
         values = sorted(groups.pop(row[:2]))
         assert row.entry_count == len(values) and row.p50 <= row.p90 <= row.p99
         for name, share in entry_lengths.QUANTILES.items():
-            first, last, slack = bisect_left(values, row[name]) + 1, bisect_right(values, row[name]), len(values) / 100 + 1
+            first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
+            slack = len(values) / 100 + 1
             assert row[name] in values and first - slack <= share * len(values) <= last + slack
     assert not groups
 

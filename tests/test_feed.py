@@ -92,8 +92,9 @@ def test_schema_drift(spark, source):
         for name, value in record.items():
             arrivals[name, json_type(value)].append(line["arrived_at"])
             types[name].add(json_type(value))
+    mixed = {name for name, kinds in types.items() if len(kinds - {"null"}) > 1}
     expected = [
-        (name, kind, len(times), min(times), max(times), name in TIMESHEET_ENTRIES.columns, len(types[name] - {"null"}) > 1)
+        (name, kind, len(times), min(times), max(times), name in TIMESHEET_ENTRIES.columns, name in mixed)
         for (name, kind), times in arrivals.items()
     ]
     assert_same_rows(feed_schema_drift(spark, source), expected)
@@ -101,10 +102,13 @@ def test_schema_drift(spark, source):
 
 def test_randomly_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
     draw = random.Random(3)
-    pieces = [*'{}[]:,"\\ \t\n\f01.e-+a', "true", "null", '"a"', '"end"', "\\u00", "'", "/*", "NaN", '],"x":[', "\0", "\ufeff"]
+    pieces = [*'{}[]:,"\\ \t\n\f01.e-+a', "true", "null", '"a"', '"end"', "\\u00"]
+    pieces += ["'", "/*", "NaN", '],"x":[', "\0", "\ufeff", "=", '"=end"', ',{"a":"=end","end":"=end"}]}']
+    intact = ['{"a":1.50,"b":"x\\"y"}', '{"a":[1,{"a":true}],"a":"1"}', '{"b":{},"a":-0e1}', "{}"]
+    intact += ['{"a":"=1:","b":":1,"}', '{"\\u0061":"\\u005b]"}', '{"b":"\\":1,","a" : "{}"}']
     payloads = []
-    for _ in range(30_000):
-        text = draw.choice(['{"a":1.50,"b":"x\\"y"}', '{"a":[1,{"a":true}],"a":"1"}', '{"b":{},"a":-0e1}', "{}"])
+    for _ in range(50_000):
+        text = draw.choice(intact)
         for _ in range(draw.randrange(4)):
             place = draw.randrange(len(text) + 1)
             text = text[:place] + draw.choice(["", *pieces]) + text[place + draw.randrange(2) :]
@@ -113,7 +117,8 @@ def test_randomly_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark)
     records = {payload: record for payload in payloads if (record := json_object(payload)) is not None}
 
     mapped = map_json(lines, "payload", [Field("a", "a", "string")], ["payload"]).where("is_object")
-    assert_same_rows(mapped.select("payload", "a"), [(text, typed(r.get("a"), "string")) for text, r in records.items()])
+    values = [(text, typed(record.get("a"), "string")) for text, record in records.items()]
+    assert_same_rows(mapped.select("payload", "a"), values)
     fields = [(text, name, json_type(value)) for text, record in records.items() for name, value in record.items()]
     assert_same_rows(field_types(lines, "payload", ["payload"]), fields)
 
@@ -137,7 +142,7 @@ def test_refresh_from_files_counts_skipped_lines_and_replaces_the_tables(tmp_pat
     }.items():
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "lines.json").write_text(lines)
-        with caplog.at_level(logging.INFO):
+        with caplog.at_level(logging.INFO, "loadstead"):
             refresh_tables(feed.read_feed_files(warehouse.spark, str(tmp_path / folder)), ROUTES, warehouse)
 
     assert "skipped 2 of 4 lines" in caplog.text

@@ -45,10 +45,18 @@ def test_only_the_plain_fingerprint_confuses_rows(spark):
 @pytest.mark.parametrize(
     ("read", "readable", "unreadable"),
     [
-        (text.read_quantity, {" 2.50 ": Decimal("2.5"), "-1": -1}, ["1,5", "NaN", ".5", "1e1", "1\n", "\t1", "1234567"]),
+        (
+            text.read_quantity,
+            {" 2.50 ": Decimal("2.5"), "-1": -1},
+            ["1,5", "NaN", ".5", "1e1", "1\n", "\t1", "1234567"],
+        ),
         (text.read_amount, {"$12,500.00": 12500, "75%": 75}, ["40-60", "$ 5", "%", "1.234"]),
         (text.read_integer, {" 007 ": 7, str(-(2**63)): -(2**63)}, [str(2**63), "1.0", "+1", "٣"]),
-        (text.read_iso_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", " 2024-02-29", "0000-01-01"]),
+        (
+            text.read_iso_date,
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "2024-2-9", " 2024-02-29", "0000-01-01"],
+        ),
         (text.read_date, {" 03/05/2024": date(2024, 3, 5)}, ["13/05/2024", "3/5/2024", "TBD", "0000-00-00"]),
         (text.folded, {" FALSE ": "false", "ÄKK": "ÄkK"}, []),
         (text.loose_form, {" US Tech / BPO": "ustechbpo", "Ü-1": "1"}, []),
@@ -64,4 +72,5 @@ def test_readers_take_exactly_their_format(spark, read, readable, unreadable):
 def test_a_clock_keeps_its_instant_and_knows_its_local_day(spark):
     clock = time_literal(datetime(2024, 3, 10, 8, 0, tzinfo=ZoneInfo("Asia/Kolkata")))
     late = time_literal(datetime(2024, 1, 31, 18, 30))
-    assert tuple(spark.range(1).select(clock, local_day(late)).first()) == (datetime(2024, 3, 10, 2, 30), date(2024, 2, 1))
+    row = spark.range(1).select(clock, local_day(late)).first()
+    assert tuple(row) == (datetime(2024, 3, 10, 2, 30), date(2024, 2, 1))

@@ -81,7 +81,8 @@ def edit_distance(one, other):
 def test_near_matches_among_all_short_words(spark):
     draw = random.Random(2)
     words = ["".join(letters) for length in range(1, 7) for letters in product("ab😀", repeat=length)]
-    owners = {(word, owner) for word in draw.sample(words, 90) + ["a"] for owner in draw.sample(range(9), draw.randint(1, 3))}
+    known = [*draw.sample(words, 90), "a"]
+    owners = {(word, owner) for word in known for owner in draw.sample(range(9), draw.randint(1, 3))}
     expected = []
     for word in words:
         distances = [(edit_distance(word, form), owner) for form, owner in owners]
@@ -89,5 +90,6 @@ def test_near_matches_among_all_short_words(spark):
         closest = {owner for distance, owner in distances if distance == least}
         if least <= 1:
             expected.append((word, least, len(closest), min(closest) if len(closest) == 1 else None))
-    found = closest_owners(small_frame(spark, zip(words), "form string"), small_frame(spark, owners, "form string, owner int"))
+    wanted = small_frame(spark, zip(words), "form string")
+    found = closest_owners(wanted, small_frame(spark, owners, "form string, owner int"))
     assert_same_rows(found, expected)

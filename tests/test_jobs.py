@@ -24,13 +24,15 @@ def new_run(spark, source, folder):
 
 def test_a_resumed_run_skips_finished_jobs_and_ends_like_an_unbroken_one(spark, awkward, tmp_path):
     broken = shutil.copytree(awkward, tmp_path / "broken")
-    pq.write_table(pq.read_table(f"{awkward}/member_list.parquet").drop_columns("title"), broken / "member_list.parquet")
+    members = broken / "member_list.parquet"
+    pq.write_table(pq.read_table(members).drop_columns("title"), members)
     progress = str(tmp_path / "progress")
     with pytest.raises(MissingColumns, match="title"):
         run_jobs(NAMES, new_run(spark, broken, tmp_path / "resumed"), progress)
 
     resumed, unbroken = new_run(spark, awkward, tmp_path / "resumed"), new_run(spark, awkward, tmp_path / "unbroken")
-    assert run_jobs(NAMES, resumed, progress) == dict.fromkeys(NAMES, "skipped") | {"member_list_delta_load": "finished"}
+    statuses = run_jobs(NAMES, resumed, progress)
+    assert statuses == dict.fromkeys(NAMES, "skipped") | {"member_list_delta_load": "finished"}
     run_jobs(NAMES, unbroken)
     counts = target_counts(NAMES, unbroken).collect()
     assert_same_rows(target_counts(NAMES, resumed), counts)
@@ -48,7 +50,8 @@ def test_an_unknown_name_is_refused_before_any_job_starts(spark, awkward, tmp_pa
 
 def test_an_extract_without_ace_rows_does_not_load_an_older_report(spark, tmp_path, warehouse):
     rows = [{"config_type": "ACE", "extracted_at": JAN}, {"config_type": "Portal", "extracted_at": FEB}]
-    run_jobs(["ace_report_load"], Run(write_source(tmp_path, configurations=rows), warehouse, run_time=FEB, create=True))
+    source = write_source(tmp_path, configurations=rows)
+    run_jobs(["ace_report_load"], Run(source, warehouse, run_time=FEB, create=True))
     assert warehouse.read("ace").count() == 0
 
 

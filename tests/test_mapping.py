@@ -10,7 +10,9 @@ from tests.support import assert_same_rows
 
 @pytest.fixture
 def raw(spark):
-    return spark.sql("select * from values ('7', map('k', 1), 'x'), ('seven', null, 'y') as t(Count, details, unlisted)")
+    return spark.sql(
+        "select * from values ('7', map('k', 1), 'x'), ('seven', null, 'y') as t(Count, details, unlisted)"
+    )
 
 
 def test_mapping_orders_renames_casts_and_drops(raw):

@@ -10,8 +10,9 @@ from loadstead.operators import balance, delta, joins, ordering
 from loadstead.operators.versions import latest_rows, one_row_each
 from loadstead.plans.ace_report import configuration_report, read_configurations
 from loadstead.plans.delta_loads import MEMBER_LOAD, member_list_delta_load
+from loadstead.queries import QUERIES
 from loadstead.reports.hours import missing_timesheet_weeks
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, settings
 
 ROWS = 90_000
 
@@ -25,7 +26,8 @@ def skewed(spark, as_if_large):
 
 
 def largest_partition(rows):
-    return rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("id")).agg(F.max("rows")).first()[0]
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("id"))
+    return sizes.agg(F.max("rows")).first()[0]
 
 
 @pytest.mark.parametrize("choose", [delta.new_rows, delta.new_rows_of_runs])
@@ -44,7 +46,7 @@ def salting_alone(spark, monkeypatch):
 
 @pytest.mark.parametrize("choose", [delta.new_rows, delta.new_rows_of_runs])
 @pytest.mark.parametrize(("stored_key", "skipped"), [("1", 1), ("hot", ROWS // 3)])
-def test_copies_are_spread_without_help_from_adaptive_execution(spark, skewed, salting_alone, choose, stored_key, skipped):
+def test_copies_are_spread_without_adaptive_execution(spark, skewed, salting_alone, choose, stored_key, skipped):
     owed = choose(skewed, spark.range(2).select(F.lit(stored_key).alias("key")), "key")
     assert owed.columns == skewed.columns
     assert owed.count() == ROWS - skipped
@@ -58,6 +60,23 @@ def test_the_children_of_one_parent_are_spread_likewise(spark, skewed, salting_a
     assert largest_partition(joined) < joined.count() / 4
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "project_time_delta_load",
+        "ace_report_load",
+        "ace_report_delta_load",
+        "scorecard_latest_versions",
+        "vertical_incremental_upsert",
+    ],
+)
+def test_the_plans_for_large_tables_give_the_same_rows(spark, awkward, as_if_large, monkeypatch, name):
+    for threshold, value in {"SMALL_INPUT_BYTES": 0, "PROBED_SHARE": 0.5, "HOT_ROWS": 4}.items():
+        monkeypatch.setattr(balance, threshold, value)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    assert_matches_sql(spark, QUERIES[name], awkward)
+
+
 def test_evenly_spread_keys_are_not_salted(spark, salting_alone):
     assert balance.hot_key_test(spark.range(ROWS), ["id"]) is None
 

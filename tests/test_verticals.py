@@ -122,15 +122,18 @@ def test_any_csv_reader_finds_the_members_where_the_index_says(spark, awkward, t
     names = [record[0] for record in records]
 
     assert len(files) > 1 and ascends(names)
-    assert_same_rows(records, rows.where("vertical = 'Bank'").selectExpr(*[f"string({name})" for name in VERTICAL_COLUMNS]))
+    as_text = [f"string({name})" for name in VERTICAL_COLUMNS]
+    assert_same_rows(records, rows.where("vertical = 'Bank'").selectExpr(*as_text))
     places = [(name, names.index(name) + 1, names.index(name) + names.count(name)) for name in set(names)]
     assert_same_rows(member_index(export).where("table_name = 'bank_timesheet'").drop("table_name"), places)
     assert not Path(export.folder(), "table_name=us_csp_timesheet").exists()
 
 
 def test_random_text_survives_the_export(spark, tmp_path):
-    draw, pieces = random.Random(1), [*'a ",\n\r\\\0\t#é😀\'', "\r\n", "﻿", " "]
-    values = [None if draw.random() < 0.1 else "".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(30_000)]
+    draw, pieces = random.Random(1), [*'a ",\n\r\\\0\t#é😀\'', "\r\n", "\ufeff", "\u2028"]
+    values = [
+        None if draw.random() < 0.1 else "".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(30_000)
+    ]
     rows = small_frame(spark, zip(values[::2], values[1::2], "t" * 15_000), "a string, b string, folder string")
     export = CsvExport(spark, str(tmp_path))
     export.replace(rows, folder_per="folder")
