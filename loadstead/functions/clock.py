@@ -26,9 +26,14 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
-def local_day(utc_time: ColumnOrName, zone: str = OPERATIONS_ZONE) -> Column:
+def utc_time(instant: ColumnOrName) -> Column:
+    """A `timestamp`, such as a file's modification time, as the UTC time that is stored."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), F.expr("timestamp_ntz '1970-01-01'"))
+
+
+def local_day(moment: ColumnOrName, zone: str = OPERATIONS_ZONE) -> Column:
     """The calendar day on which a UTC time falls in `zone`."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time).cast("date")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment).cast("date")
 
 
 def month_number(day: ColumnOrName) -> Column:

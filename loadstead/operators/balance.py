@@ -54,7 +54,8 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if is_small(rows):
         return None
     key = F.xxhash64(*keys)
-    counts = rows.sample(PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()
+    # The fraction is named because PySpark ignores a named seed that follows an unnamed fraction.
+    counts = rows.sample(fraction=PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()
     threshold = F.greatest(counts.agg(F.sum("count")).scalar() * HOT_SHARE, F.lit(HOT_ROWS * PROBED_SHARE))
     hot = [row.key for row in counts.where(F.col("count") >= threshold).collect()]
     return key.isin(hot) if hot else None

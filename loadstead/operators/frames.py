@@ -16,7 +16,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def collect_small(rows: DataFrame, what: str, at_most: int = 10_000) -> list[Row]:
     """Fetch a list that steers a job, such as its routes or run times. One that is too long is an error."""
-    fetched = rows.repartition(1).take(at_most + 1)
+    fetched = rows.take(at_most + 1)
     if len(fetched) > at_most:
         raise ValueError(f"expected at most {at_most} {what}")
     return fetched

@@ -57,19 +57,19 @@ class AppendLoad(ABC):
                 raise SchemaMismatch(f"table {self.table!r} lacks the columns {', '.join(sorted(lacking))}")
             return self.owed(runs, stored, single_run)
 
-        target.append_missing(self.table, missing_from)
+        appended = target.append_missing(self.table, missing_from)
+        if log.isEnabledFor(logging.INFO):
+            log.info("appended %d rows to %s", appended.read().count(), self.table)
 
     def run(self, extract: DataFrame, target: Store, run_time: datetime) -> None:
         """Do one run over one extract."""
-        rows = extract.withColumn(INSERT_DATE, time_literal(run_time))
-        self._append(rows, target, single_run=True)
-        log.info("loaded the run of %s into %s", run_time, self.table)
+        log.info("loading the run of %s into %s", run_time, self.table)
+        self._append(extract.withColumn(INSERT_DATE, time_literal(run_time)), target, single_run=True)
 
     def catch_up(self, extracts: DataFrame, target: Store) -> None:
         """Do one run per stacked extract, oldest first and each at its `extracted_at`, in a single pass."""
-        rows = extracts.withColumnRenamed(EXTRACTED_AT, INSERT_DATE)
-        self._append(rows, target, single_run=False)
-        log.info("caught up earlier extracts in %s", self.table)
+        log.info("catching up on earlier extracts in %s", self.table)
+        self._append(extracts.withColumnRenamed(EXTRACTED_AT, INSERT_DATE), target, single_run=False)
 
     def load(
         self, source: DataFrame, target: Store, run_time: datetime | None = None, calendar: DataFrame | None = None

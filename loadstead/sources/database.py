@@ -104,7 +104,7 @@ class Database(Store):
     def _new_folder(self) -> str:
         return work_folder(self.spark, "database")
 
-    def _try_append(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> None:
+    def _try_append(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> Staged:
         """Executors fill a staging table; one database transaction then moves its rows into the target."""
         stored = self.read(table)
         rows_before = self.count(table)
@@ -112,7 +112,7 @@ class Database(Store):
             rows = self.stage(missing_from(stored))
         expected = rows.read().count()
         if not expected:
-            return
+            return rows
         staging_table = f"{table}_{uuid.uuid4().hex[:12]}"
         names = self._quoted(name for name, _ in rows.columns)
         spelling = {name.lower(): name for name in stored.columns}
@@ -130,6 +130,7 @@ class Database(Store):
                     raise WriteConflict(f"{table} has another writer, or a task stored its rows twice")
         finally:
             self._execute(f"drop table {staging_table}")
+        return rows
 
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options, dbtable=_checked(table))

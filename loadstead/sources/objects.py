@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstead.functions.clock import utc_time
 from loadstead.sources.files import Folder
 
 # The task code below travels with the job, so executors need not have this package installed.
@@ -123,10 +124,9 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = Folder(spark, folder).uri
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    since_epoch = F.unix_micros("modificationTime")
     return files.select(
-        F.xxhash64("path", since_epoch).alias("version_id"),
+        F.xxhash64("path", "modificationTime").alias("version_id"),
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.timestamp_add("microsecond", since_epoch, F.expr("timestamp_ntz '1970-01-01'")).alias("modified_at"),
+        utc_time("modificationTime").alias("modified_at"),
         "content",
     )

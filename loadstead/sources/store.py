@@ -52,7 +52,7 @@ class Store(ABC):
         """An unused path for staged rows."""
 
     @abstractmethod
-    def _try_append(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> None:
+    def _try_append(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> Staged:
         """One attempt of `append_missing`; raises `WriteConflict` if the table changed meanwhile."""
 
     def reader(self) -> Callable[[str], DataFrame]:
@@ -67,8 +67,8 @@ class Store(ABC):
         """Write rows for several tables or segments in one pass."""
         return staging.stage_segments(rows, self._new_folder())
 
-    def append_missing(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> None:
-        """Append `missing_from(stored rows)`, all or nothing.
+    def append_missing(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> Staged:
+        """Append `missing_from(stored rows)`, all or nothing, and return what was appended.
 
         If another writer gets in between the read and the append, the missing rows are worked out again.
         """

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadstead.functions.clock import time_literal, utc_now
 from loadstead.operators.delta import new_rows_once
 from loadstead.operators.joins import narrowed_to
+from loadstead.operators.ordering import with_rank
 from loadstead.operators.routing import Routes
 from loadstead.operators.versions import one_row_each
 from loadstead.plans.append_loads import DeltaLoad
@@ -30,6 +31,20 @@ def ingest_feed(lines: DataFrame, target: Warehouse, run_no: int) -> StreamingQu
     )
 
 
+def ingest_feed_files(lines: DataFrame, target: Warehouse, run_no: int) -> StreamingQuery:
+    """The same for lines that have no `line_id` yet. They get the next free ones, in their order of arrival."""
+    stamped = lines.withColumn("run_no", F.lit(run_no))
+    target.create([RAW_FEED_TABLE], [("line_id", "bigint"), *stamped.dtypes])
+
+    def append(batch: DataFrame, transaction: Transaction) -> None:
+        last_id = transaction.read(RAW_FEED_TABLE).agg(F.max("line_id")).first()[0] or 0
+        placed = batch.withColumn("place", F.monotonically_increasing_id())
+        numbered = with_rank(placed, ["arrived_at", "file_name", "place"], "line_id").drop("place")
+        transaction.append(RAW_FEED_TABLE, numbered.withColumn("line_id", F.col("line_id") + last_id))
+
+    return start_stream("timesheet_feed_files", stamped, target, append)
+
+
 def stream_delta_load(
     rows: DataFrame, load: DeltaLoad, target: Warehouse, interval: str | None = None
 ) -> StreamingQuery:

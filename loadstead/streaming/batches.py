@@ -7,18 +7,34 @@ remember is therefore kept in warehouse tables, where it is columnar, shared wit
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadstead.functions.clock import utc_time
 from loadstead.schemas import RawTable
 from loadstead.sources.staging import ddl
 from loadstead.sources.warehouse import Transaction, Warehouse
 
+# By default Spark ignores a file that is dated a week before the newest, as a late copy may well be.
+_INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
 
-def arriving(spark: SparkSession, folder: str, table: RawTable, files_per_batch: int = 10_000) -> DataFrame:
+
+def arriving(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     """The Parquet files that appear under a folder, as a stream with the table's declared schema."""
-    # By default Spark ignores a file that is dated a week before the newest, as a late copy may well be.
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(ddl(table.dtypes)).options(**options).parquet(folder)
+    return spark.readStream.schema(ddl(table.dtypes)).options(**_INBOX_OPTIONS).parquet(folder)
+
+
+def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the text files that appear under a folder, as a stream of `file_name`, `arrived_at`, `payload`."""
+    return (
+        spark.readStream.options(**_INBOX_OPTIONS)
+        .text(folder, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            utc_time("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("value").alias("payload"),
+        )
+    )
 
 
 def start_stream(

@@ -13,8 +13,8 @@ from loadstead.schemas import PROJECT_SCORECARDS, TIMESHEET_ENTRIES, TIMESHEET_F
 from loadstead.sources.raw import read_routes
 from loadstead.sources.warehouse import Warehouse
 from loadstead.streaming.ace_report import stream_report
-from loadstead.streaming.appends import ingest_feed, stream_delta_load, stream_fanout
-from loadstead.streaming.batches import arriving
+from loadstead.streaming.appends import ingest_feed, ingest_feed_files, stream_delta_load, stream_fanout
+from loadstead.streaming.batches import arriving, arriving_lines
 from loadstead.streaming.company_hours import stream_company_hours
 from loadstead.streaming.landing_monitor import monitor_landings
 
@@ -33,6 +33,10 @@ class StreamRun:
         """The stream of one table's files."""
         return arriving(self.target.spark, f"{self.inbox}/{table.name}", table)
 
+    def arriving_lines(self, table: RawTable) -> DataFrame:
+        """The stream of one table's files, if they come as text."""
+        return arriving_lines(self.target.spark, f"{self.inbox}/{table.name}")
+
     def routes(self) -> Routes:
         """The routes, which stay fixed while the stream runs."""
         if self.source is None:
@@ -42,6 +46,7 @@ class StreamRun:
 
 STREAMS: dict[str, Callable[[StreamRun], StreamingQuery]] = {
     "bookmarked_feed_ingest": lambda run: ingest_feed(run.arriving(TIMESHEET_FEED), run.target, run.run_no),
+    "feed_file_ingest": lambda run: ingest_feed_files(run.arriving_lines(TIMESHEET_FEED), run.target, run.run_no),
     "stream_scorecard_delta_load": lambda run: stream_delta_load(
         run.arriving(PROJECT_SCORECARDS), SCORECARD_LOAD, run.target, run.interval
     ),

@@ -77,6 +77,12 @@ def test_the_plans_for_large_tables_give_the_same_rows(spark, awkward, as_if_lar
     assert_matches_sql(spark, QUERIES[name], awkward)
 
 
+def test_the_same_rows_always_give_the_same_hot_keys(spark, salting_alone):
+    borderline = spark.range(20 * balance.HOT_ROWS).selectExpr("id % 20 as key")
+    keys = spark.range(20).toDF("key")
+    assert_same_rows(*[keys.where(balance.hot_key_test(borderline, ["key"])) for _ in range(2)])
+
+
 def test_evenly_spread_keys_are_not_salted(spark, salting_alone):
     assert balance.hot_key_test(spark.range(ROWS), ["id"]) is None
 
