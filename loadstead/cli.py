@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from loadstead.plans import maintenance
 from loadstead.plans.ace_report import ACE_LOAD
 from loadstead.plans.delta_loads import MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD
 from loadstead.quality.verification import vertical_table_verification
-from loadstead.queries import QUERIES
+from loadstead.queries import QUERIES, TARGET_AUDITS
 from loadstead.session import build_session
 from loadstead.sources.database import Database, session_options
 from loadstead.sources.objects import ObjectFolder
@@ -84,7 +85,12 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(QUERIES[arguments.query](spark, arguments.source), arguments.output)
+    query = QUERIES[arguments.query]
+    if arguments.target:
+        if query not in TARGET_AUDITS:
+            raise ValueError(f"only {', '.join(audit.__name__ for audit in TARGET_AUDITS)} read a target")
+        query = partial(query, target=_open_target(spark, arguments))
+    _deliver(query(spark, arguments.source), arguments.output)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -138,14 +144,15 @@ def _command(commands, name: str, action: Action, purpose: str) -> argparse.Argu
     return command
 
 
+def _add_source_and_target(command: argparse.ArgumentParser, needs_target: bool = True) -> None:
+    command.add_argument("--source", required=True, help=SOURCE_HELP)
+    command.add_argument("--target", required=needs_target, help="a warehouse folder, or a jdbc: address")
+    command.add_argument("--database-options", type=Path, help="a JSON file of JDBC options, such as user and password")
+
+
 def _add_run(commands) -> None:
     run = _command(commands, "run", _run, "run batch jobs")
-    verify = _command(commands, "verify", _verify, "compare the vertical tables with their source")
-    for option in (run.add_argument, verify.add_argument):
-        option("--source", required=True, help=SOURCE_HELP)
-        option("--target", required=True, help="a warehouse folder, or a jdbc: address")
-        option("--database-options", type=Path, help="a JSON file of JDBC options, such as user and password")
-
+    _add_source_and_target(run)
     option = run.add_argument
     option("jobs", nargs="+", choices=["all", *JOBS], metavar="job", help="any of %(choices)s")
     option("--objects", help="the folder or bucket for landed files and the CSV export")
@@ -171,7 +178,9 @@ def _add_stream(commands) -> None:
 def _add_reading(commands) -> None:
     query = _command(commands, "query", _query, "compute a report or check, or try out a job on an empty target")
     query.add_argument("query", choices=QUERIES, metavar="query", help="one of %(choices)s")
-    query.add_argument("--source", required=True, help=SOURCE_HELP)
+    _add_source_and_target(query, needs_target=False)
+
+    _add_source_and_target(_command(commands, "verify", _verify, "compare the vertical tables with their source"))
 
     sql = _command(commands, "sql", _sql, "run Spark SQL over the mapped raw tables and a warehouse's tables")
     sql.add_argument("statement")

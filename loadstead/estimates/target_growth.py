@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadstead.functions.clock import time_literal
+from loadstead.functions.clock import is_among
 from loadstead.functions.fingerprint import row_text
 from loadstead.operators.frames import collect_small, stack
 from loadstead.schemas import DELTA_SOURCES, EXTRACTED_AT
@@ -28,11 +28,11 @@ def add_sketches(tables: dict[str, DataFrame], target: Store) -> None:
 
     def sketch(table: str, done: list) -> DataFrame:
         extracts = tables[table]
-        times = [time_literal(moment) for name, moment in done if name == table]
+        times = [moment for name, moment in done if name == table]
         # The text is hashed first because a sketch ignores empty text, which is what a row of nulls gives.
         identity = F.xxhash64(row_text(extracts.drop(EXTRACTED_AT).columns))
         return (
-            extracts.where(~F.col(EXTRACTED_AT).isin(times))
+            extracts.where(~is_among(EXTRACTED_AT, times))
             .groupBy(F.lit(table).alias("source_table"), EXTRACTED_AT)
             .agg(F.count("*").alias("source_rows"), F.hll_sketch_agg(identity, REGISTER_BITS).alias("sketch"))
         )

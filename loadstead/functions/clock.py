@@ -1,11 +1,12 @@
 """Run clocks. Every stored time is a `timestamp_ntz` that means UTC, whatever the session's zone is."""
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadstead.functions.columns import ColumnOrName
+from loadstead.functions.columns import ColumnOrName, quoted
 
 # The zone of the team that operates the loads.
 OPERATIONS_ZONE = "Asia/Kolkata"
@@ -26,6 +27,12 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def is_among(name: str, moments: Iterable[datetime]) -> Column:
+    """Whether the named column holds one of these times. As a filter, this reaches the scan."""
+    literals = ", ".join(f"timestamp_ntz '{as_utc(moment).isoformat()}'" for moment in moments)
+    return F.expr(f"{quoted(name)} in ({literals})" if literals else "false")
+
+
 def utc_time(instant: ColumnOrName) -> Column:
     """A `timestamp`, such as a file's modification time, as the UTC time that is stored."""
     return F.timestamp_add("microsecond", F.unix_micros(instant), F.expr("timestamp_ntz '1970-01-01'"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstead.functions.clock import time_literal
+from loadstead.functions.clock import is_among
 from loadstead.operators.extracts import extract_times, next_extract_time
 from loadstead.plans.delta_loads import PROJECT_TIME_STABLE_LOAD
 from loadstead.schemas import EXTRACTED_AT, PROJECT_TIME
@@ -20,7 +20,7 @@ def project_time_extract_diff(spark: SparkSession, source: str) -> DataFrame:
     compared_at = F.posexplode(F.array(EXTRACTED_AT, next_extract_time(times))).alias("is_before", EXTRACTED_AT)
     counts = (
         extracts.select(*line, compared_at)
-        .where(F.col(EXTRACTED_AT).isin([time_literal(moment) for moment in times[1:]]))
+        .where(is_among(EXTRACTED_AT, times[1:]))
         .groupBy(EXTRACTED_AT, *line)
         .agg(F.sum(1 - F.col("is_before")).alias("now"), F.sum("is_before").alias("before"))
     )

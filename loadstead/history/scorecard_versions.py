@@ -1,5 +1,7 @@
 """The current state of each project scorecard, and the trail of changes that led to it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,28 +9,32 @@ from loadstead.operators.versions import one_row_each, successive_changes
 from loadstead.plans.delta_loads import SCORECARD_LOAD
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, PROJECT_SCORECARDS
 from loadstead.sources.raw import read_raw
-
-
-def current_versions(stored: DataFrame, key: str) -> DataFrame:
-    """Read an append-only target as a current table: each key's last stored row, its first date and its versions."""
-    versions = Window.partitionBy(key)
-    return (
-        one_row_each(stored, [key, INSERT_DATE])
-        .withColumns(
-            {
-                "first_insert_date": F.min(INSERT_DATE).over(versions),
-                "version_count": F.count("*").over(versions),
-                "_last": F.max(INSERT_DATE).over(versions),
-            }
-        )
-        .where(F.col(INSERT_DATE) == F.col("_last"))
-        .drop("_last")
+from loadstead.sources.store import Store
+
+
+def current_versions(versions: DataFrame, key: str) -> DataFrame:
+    """Given one row per key and `insert_date`, each key's last row with its first date and its number of versions."""
+    of_key = Window.partitionBy(key)
+    counted = versions.withColumns(
+        {
+            "first_insert_date": F.min(INSERT_DATE).over(of_key),
+            "version_count": F.count("*").over(of_key),
+            "_last": F.max(INSERT_DATE).over(of_key),
+        }
     )
+    return counted.where(F.col(INSERT_DATE) == F.col("_last")).drop("_last")
+
 
+def scorecard_latest_versions(spark: SparkSession, source: str, target: Store | None = None) -> DataFrame:
+    """The version of each scorecard that the delta load stored last. After a revert, that is not the source's.
 
-def scorecard_latest_versions(spark: SparkSession, source: str) -> DataFrame:
-    """The version of each scorecard that the delta load stored last. After a revert, that is not the source's."""
-    return current_versions(SCORECARD_LOAD.preview(read_raw(spark, source, PROJECT_SCORECARDS)), "id")
+    Without a target, the versions are those that loading every extract would store.
+    """
+    if target:
+        versions = one_row_each(target.read(SCORECARD_LOAD.table), ["id", INSERT_DATE])
+    else:
+        versions = replace(SCORECARD_LOAD, keep_repeats=False).preview(read_raw(spark, source, PROJECT_SCORECARDS))
+    return current_versions(versions, "id")
 
 
 def scorecard_field_changes(spark: SparkSession, source: str) -> DataFrame:

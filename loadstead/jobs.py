@@ -241,11 +241,19 @@ JOBS: dict[str, Job] = {
 }
 
 
+def _execute(name: str, run: Run) -> str:
+    try:
+        return "finished" if JOBS[name].execute(run) else "incomplete"
+    except Exception as error:
+        log.error("job %s failed: %s", name, error)
+        raise
+
+
 def run_jobs(names: Sequence[str], run: Run, progress_folder: str | None = None) -> dict[str, str]:
     """Run the named jobs side by side, and say of each whether it "finished", is "incomplete" or was "skipped".
 
     Each job that finishes is recorded in `progress_folder`, and is skipped by any later call with that folder.
-    A job that fails does not hold up the others; its error is raised once they have ended.
+    A job that fails does not hold up the others; every error is logged, and the first is raised at the end.
     """
     unknown = [name for name in names if name not in JOBS]
     if unknown:
@@ -256,7 +264,7 @@ def run_jobs(names: Sequence[str], run: Run, progress_folder: str | None = None)
         if progress and progress.has_record(name):
             status = "skipped"
         else:
-            status = "finished" if JOBS[name].execute(run) else "incomplete"
+            status = _execute(name, run)
         if progress and status == "finished":
             progress.publish_record(name, {"finished_at": utc_now().isoformat()})
         log.info("job %s: %s", name, status)

@@ -61,13 +61,13 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key.isin(hot) if hot else None
 
 
-def salted(rows: DataFrame, partners: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+def salted(rows: DataFrame, partners: DataFrame, is_hot: Column, name: str = SALT) -> tuple[DataFrame, DataFrame]:
     """Add a salt column to join on: hot rows get one of many values, and their partners are repeated for each.
 
     The salt is the input partition, so a task that is retried sends its rows to the same places again.
     """
     salts = 4 * task_count(rows)
     return (
-        rows.withColumn(SALT, F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)),
-        partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))),
+        rows.withColumn(name, F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)),
+        partners.withColumn(name, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))),
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstead.functions.clock import time_literal
+from loadstead.functions.clock import is_among
 from loadstead.operators.balance import task_count
 from loadstead.operators.frames import collect_small, stack
 from loadstead.operators.joins import salted_lookup_join, unmatched
@@ -22,7 +22,7 @@ COPIES_PER_TASK = 50_000
 def rows_of_new_runs(runs: DataFrame, stored: DataFrame) -> DataFrame:
     """All rows of the runs whose clock the target does not hold. The rows are filtered, not shuffled."""
     done = collect_small(stored.select(INSERT_DATE).dropna().distinct(), "stored runs")
-    return runs.where(~F.col(INSERT_DATE).isin([time_literal(row[0]) for row in done]))
+    return runs.where(~is_among(INSERT_DATE, [row[0] for row in done]))
 
 
 def new_rows(run: DataFrame, stored: DataFrame, key: str) -> DataFrame:

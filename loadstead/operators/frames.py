@@ -14,7 +14,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def collect_small(rows: DataFrame, what: str, at_most: int = 10_000) -> list[Row]:
+def collect_small(rows: DataFrame, what: str, at_most: int = 1_000_000) -> list[Row]:
     """Fetch a list that steers a job, such as its routes or run times. One that is too long is an error."""
     fetched = rows.take(at_most + 1)
     if len(fetched) > at_most:

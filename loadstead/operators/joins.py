@@ -55,13 +55,16 @@ def narrowed_to(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Da
     return history.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
 
 
-def pair_with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which one parent may have a large share of the children."""
-    is_hot = hot_key_test(children, keys)
-    if is_hot is None:
-        return parents.join(children, list(keys))
-    children, parents = salted(children, parents, is_hot)
-    return parents.join(children, [*keys, SALT]).drop(SALT)
+def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which one key may have a large share of the rows of either side."""
+    hot_left, hot_right, salts = hot_key_test(left, keys), hot_key_test(right, keys), []
+    if hot_left is not None:
+        left, right = salted(left, right, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right is not None:
+        right, left = salted(right, left, hot_right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,7 +73,7 @@ def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> D
     A parent's children cannot be split over tasks in an outer join, because each task must know whether there are
     any. So the pairs and the childless parents are found separately.
     """
-    return stack([pair_with_children(parents, children, keys), unmatched(parents, children, keys)])
+    return stack([inner_join(parents, children, keys), unmatched(parents, children, keys)])
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:

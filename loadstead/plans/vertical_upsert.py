@@ -110,7 +110,7 @@ def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[T
         staged = target.stage_segments(found.withColumn(SEGMENT, _segment(routes)))
         newer = read_folders(target.spark, found.dtypes, [rows.folder for rows in staged.values()])
         ways = newer.groupBy(F.col(DISPLACED_FROM).alias("origin"), _segment(routes).alias("destination"))
-        moves = collect_small(ways.agg(F.count("*").alias("entries")), "pairs of segments", at_most=1_000_000)
+        moves = collect_small(ways.agg(F.count("*").alias("entries")), "pairs of segments")
 
         _remove_displaced(transaction, routes, newer, moves)
         for segment, rows in staged.items():

@@ -13,6 +13,7 @@ from loadstead.operators.versions import successive_changes
 from loadstead.plans.delta_loads import MEMBER_LOAD
 from loadstead.schemas import DELTA_SOURCES, EXTRACTED_AT, INSERT_DATE, MEMBER_LIST
 from loadstead.sources.raw import read_raw
+from loadstead.sources.store import Store
 
 
 def _delta_sources(spark: SparkSession, source: str, **derived: Callable[[Sequence[str]], Column]) -> DataFrame:
@@ -107,10 +108,14 @@ def reconcile(stored: DataFrame, extract: DataFrame, key: str) -> DataFrame:
     return keys.select(key, status.alias("status"), "stored_rows", "last_insert_date")
 
 
-def target_source_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each member's newest stored row still matches the source; the load misses deletions and reverts."""
+def target_source_reconciliation(spark: SparkSession, source: str, target: Store | None = None) -> DataFrame:
+    """Whether each member's newest stored row still matches the source; the load misses deletions and reverts.
+
+    Without a target, the stored rows are those that loading every extract would give.
+    """
     extracts = read_raw(spark, source, MEMBER_LIST)
-    return reconcile(MEMBER_LOAD.preview(extracts), latest_extract(extracts).drop(EXTRACTED_AT), "member_recid")
+    stored = target.read(MEMBER_LOAD.table) if target else MEMBER_LOAD.preview(extracts)
+    return reconcile(stored, latest_extract(extracts).drop(EXTRACTED_AT), "member_recid")
 
 
 def column_churn(extracts: DataFrame, key: str) -> DataFrame:

@@ -91,3 +91,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         vertical_prediction.unrouted_vertical_prediction,
     )
 }
+
+# The queries that can examine a real target, passed as `target`, in place of the one that the source implies.
+TARGET_AUDITS = (
+    loads.target_source_reconciliation,
+    scorecard_versions.scorecard_latest_versions,
+    verification.vertical_table_verification,
+)

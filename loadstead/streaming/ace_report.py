@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstead.operators.frames import stack
-from loadstead.operators.joins import narrowed_to, pair_with_children, unmatched
+from loadstead.operators.joins import inner_join, narrowed_to, unmatched
 from loadstead.plans.ace_report import CONFIGURATION_KEY, REPORT_COLUMNS, of_types
 from loadstead.schemas import EXTRACTED_AT
 from loadstead.sources.staging import SEGMENT, read_folders
@@ -43,10 +43,7 @@ def _extend_report(batch: DataFrame, transaction: Transaction) -> None:
     (new_configurations, new_questions), (old_configurations, old_questions) = _sides(new), _sides(old)
     questions = stack([old_questions, new_questions])
     pairs = stack(
-        [
-            pair_with_children(new_configurations, questions, KEYS),
-            pair_with_children(old_configurations, new_questions, KEYS),
-        ]
+        [inner_join(new_configurations, questions, KEYS), inner_join(old_configurations, new_questions, KEYS)]
     )
     waiting = unmatched(stack([transaction.read(REPORT_TABLE, segments=arrived), new_configurations]), questions, KEYS)
     report = target.stage_segments(stack([pairs.withColumn(SEGMENT, F.lit(PAIRS)), _by_extract(waiting)]))

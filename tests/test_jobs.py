@@ -70,6 +70,22 @@ def test_a_job_stores_what_its_trial_run_returns(spark, awkward, warehouse):
     assert_same_rows(warehouse.read("member_history"), QUERIES["member_history"](spark, awkward))
 
 
+@pytest.mark.parametrize(
+    ("job", "audit"),
+    [("scorecard_delta_load", "scorecard_latest_versions"), ("member_list_delta_load", "target_source_reconciliation")],
+)
+def test_an_audit_of_a_loaded_target_equals_that_of_its_source(spark, awkward, warehouse, job, audit):
+    run_jobs([job], Run(awkward, warehouse, create=True))
+    assert_same_rows(QUERIES[audit](spark, awkward, warehouse), QUERIES[audit](spark, awkward))
+
+
+def test_the_error_of_every_failed_job_is_logged(awkward, warehouse, caplog):
+    failing = ["member_list_delta_load", "scorecard_delta_load"]
+    with pytest.raises(MissingTable):
+        run_jobs(failing, Run(awkward, warehouse))
+    assert all(f"job {name} failed" in caplog.text for name in failing)
+
+
 def test_a_job_that_replaces_tables_at_once_refuses_a_database(awkward, database):
     with pytest.raises(ValueError, match="needs a warehouse"):
         run_jobs(["vertical_refresh_safe_publish"], Run(awkward, database))
@@ -95,6 +111,15 @@ def test_load_back_up_and_restore_from_the_command_line(spark, two_extracts, war
     assert_same_rows(warehouse.read("memberlist").select("member_recid", "insert_date"), [(1, JAN)])
 
 
+def test_reconciling_a_real_target_finds_the_run_that_was_never_made(spark, two_extracts, warehouse, tmp_path):
+    places = ["--source", two_extracts, "--target", warehouse.root]
+    main(["run", "member_list_delta_load", *places, "--create", "--run-time", JAN.isoformat()], spark)
+    main(["query", "target_source_reconciliation", *places, "--output", str(tmp_path / "found")], spark)
+    assert sorted(pq.read_table(tmp_path / "found")["status"].to_pylist()) == ["deleted", "missing"]
+    with pytest.raises(ValueError, match="read a target"):
+        main(["query", "route_report", *places], spark)
+
+
 def test_queries_and_sql_from_the_command_line(spark, two_extracts, tmp_path, capsys):
     main(["query", "load_run_audit", "--source", two_extracts, "--output", str(tmp_path / "audit")], spark)
     assert pq.read_table(tmp_path / "audit")["target_rows"].to_pylist() == [1, 2]

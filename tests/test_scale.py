@@ -60,6 +60,15 @@ def test_the_children_of_one_parent_are_spread_likewise(spark, skewed, salting_a
     assert largest_partition(joined) < joined.count() / 4
 
 
+def test_an_inner_join_spreads_the_hot_keys_of_both_sides(spark, skewed, salting_alone):
+    other = spark.range(ROWS, numPartitions=16).selectExpr(
+        "case when id = 0 then 'hot' when id % 3 = 1 then '1' else string(id) end as key", "id as other_id"
+    )
+    joined = joins.inner_join(skewed, other, ["key"])
+    assert_same_rows(joined, skewed.join(other, "key"))
+    assert largest_partition(joined) < ROWS / 6
+
+
 @pytest.mark.parametrize(
     "name",
     [
