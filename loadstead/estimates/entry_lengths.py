@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstead.functions.text import AMOUNT, read_quantity
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.operators.ordering import with_rank
 from loadstead.sources.raw import current_entries, read_routes
 from loadstead.sources.staging import materialize
@@ -57,7 +57,7 @@ def score_entries(entries: DataFrame) -> DataFrame:
         quartiles[1].alias("norm"),
         F.greatest((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE, F.lit(LEAST_SPREAD)).alias("spread"),
     )
-    deviations = lookup_join(bookings, materialize(norms, "norms"), ["worktype"]).withColumn(
+    deviations = salted_lookup_join(bookings, materialize(norms, "norms"), ["worktype"]).withColumn(
         "deviation", F.expr("(length - norm) / spread")
     )
 
@@ -70,7 +70,7 @@ def score_entries(entries: DataFrame) -> DataFrame:
         .agg(habit.alias("habit"), F.sqrt((F.sum(capped**2) + PRIOR_ENTRIES) / weight - habit**2).alias("leeway"))
     )
     return (
-        lookup_join(deviations, habits, ["member_id"])
+        salted_lookup_join(deviations, habits, ["member_id"], probed=bookings)
         .fillna({"habit": 0.0, "leeway": 1.0})
         .selectExpr(
             "time_entry_id",

@@ -1,15 +1,21 @@
 """Telling which incoming rows are certainly new from a summary of the target that is a small fraction of its size."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstead.functions.clock import is_among
 from loadstead.functions.fingerprint import plain_fingerprint
 from loadstead.operators import bloom
-from loadstead.operators.extracts import earlier_extracts, latest_extract
+from loadstead.operators.extracts import extract_times
 from loadstead.plans.delta_loads import PROJECT_TIME_LOAD
 from loadstead.schemas import EXTRACTED_AT, PROJECT_TIME
 from loadstead.sources.raw import read_raw
-from loadstead.sources.warehouse import Warehouse
+from loadstead.sources.warehouse import Transaction, Warehouse
+
+# A summary that lets more of the new rows pass for loaded ones is built again, larger.
+MOST_FALSE_ALARMS = 0.01
 
 
 def summary_table(key: str) -> str:
@@ -17,12 +23,32 @@ def summary_table(key: str) -> str:
     return f"{key}_summary"
 
 
-def store_summary(loaded: DataFrame, key: str, target: Warehouse) -> None:
+def build_summary(loaded: DataFrame, key: str, transaction: Transaction) -> None:
     """Replace the summary by a Bloom filter of the loaded fingerprints, of about 2.5 bytes for each."""
     blocks = bloom.blocks_for(loaded.agg(F.approx_count_distinct(key)).first()[0])
+    transaction.replace(summary_table(key), bloom.build_filter(loaded, key, blocks))
+    transaction.set_mark(summary_table(key), blocks)
+
+
+def _extend_summary(added: DataFrame, key: str, transaction: Transaction) -> bool:
+    """Add fingerprints to the summary, and say whether it had room for them."""
+    table = summary_table(key)
+    blocks = transaction.mark(table)
+    transaction.replace(table, bloom.merge_filters(transaction.read(table), bloom.build_filter(added, key, blocks)))
+    return bloom.false_alarm_share(transaction.read(table), blocks) <= MOST_FALSE_ALARMS
+
+
+def update_summary(extracts: DataFrame, loaded_times: list[datetime], key: str, target: Warehouse) -> None:
+    """Make the summary cover these extracts. Those that it covers already are read only if it has to grow."""
+    mark = f"{summary_table(key)}/extracts"
     with target.transaction() as transaction:
-        transaction.replace(summary_table(key), bloom.build_filter(loaded, key, blocks))
-        transaction.set_mark(summary_table(key), blocks)
+        covered = transaction.mark(mark)
+        added = [moment for moment in loaded_times if moment.isoformat() not in (covered or [])]
+        if covered is not None and not added:
+            return
+        if covered is None or not _extend_summary(extracts.where(is_among(EXTRACTED_AT, added)), key, transaction):
+            build_summary(extracts.where(is_among(EXTRACTED_AT, loaded_times)), key, transaction)
+        transaction.set_mark(mark, [moment.isoformat() for moment in loaded_times])
 
 
 def screen(incoming: DataFrame, key: str, target: Warehouse) -> DataFrame:
@@ -37,5 +63,6 @@ def approx_new_row_screen(spark: SparkSession, source: str, target: Warehouse |
     key, target = PROJECT_TIME_LOAD.key, target or Warehouse.scratch(spark, "screen")
     extracts = read_raw(spark, source, PROJECT_TIME)
     fingerprints = extracts.select(plain_fingerprint(PROJECT_TIME.columns).alias(key), EXTRACTED_AT)
-    store_summary(earlier_extracts(fingerprints), key, target)
-    return screen(latest_extract(fingerprints), key, target)
+    times = extract_times(extracts)
+    update_summary(fingerprints, times[:-1], key, target)
+    return screen(fingerprints.where(is_among(EXTRACTED_AT, times[-1:])), key, target)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from loadstead.functions.clock import time_literal
 from loadstead.operators import nested_means
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.operators.routing import Routes
 from loadstead.schemas import LANDED_AT
 from loadstead.sources.raw import current_entries, read_routes
+from loadstead.sources.staging import materialize
 from loadstead.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,8 @@ TABLES = (MODEL_TABLE, PREDICTIONS_TABLE, ACCURACY_TABLE)
 # Routed entries that land from this time on are held out to measure the model.
 HOLDOUT_FROM = datetime(2024, 6, 1)
 
+INPUTS = ("board", "company_identifier", "member_identifier", "ticket_id")
+
 # From coarse to fine. The party is the client, or for internal time the member.
 LEVELS = ("board", "party", "ticket_id")
 PRIOR_ROWS = 3.0
@@ -48,21 +52,27 @@ def _best(weights: Column) -> Column:
 
 
 def predict(entries: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted_vertical`, its `confidence`, and `baseline_vertical`, the commonest of the entry's board."""
+    """Add `predicted_vertical`, its `confidence`, and `baseline_vertical`, the commonest of the entry's board.
+
+    Each combination of inputs is scored once, however many entries have it.
+    """
+    featured = _with_features(entries)
+    kinds = nested_means.with_groups(featured.select(*LEVELS).distinct(), model, LEVELS).where("group_0 is not null")
     chances = F.transform_values("group_0.sums", lambda value, _: nested_means.estimate(value, LEVELS, PRIOR_ROWS))
-    scored = nested_means.with_groups(_with_features(entries), model, LEVELS).where("group_0 is not null")
-    return scored.withColumn("best", _best(chances)).select(
-        *entries.columns,
+    scored = kinds.withColumn("best", _best(chances)).select(
+        *LEVELS,
         F.col("best.vertical").alias("predicted_vertical"),
         (-F.col("best.cost")).alias("confidence"),
         _best(F.coalesce("group_1.sums", "group_0.sums")).vertical.alias("baseline_vertical"),
     )
+    return salted_lookup_join(featured, scored, LEVELS, "inner").drop("party")
 
 
 def train_and_predict(
     entries: DataFrame, routes: Routes, target: Warehouse, holdout_from: datetime = HOLDOUT_FROM
 ) -> DataFrame:
     """Store the model, its predictions for all other entries and its holdout accuracy; return the predictions."""
+    entries = materialize(entries.select("time_entry_id", LANDED_AT, routes.column, *INPUTS), "entries")
     is_training = routes.is_routed() & (F.col(LANDED_AT) < time_literal(holdout_from))
     model = target.replace(MODEL_TABLE, fit_model(entries.where(is_training), routes))
     scored = predict(entries.where(~is_training), model).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.plans.ace_report import of_types, read_configurations
 from loadstead.schemas import EXTRACTED_AT
 
@@ -17,7 +17,7 @@ def ace_answer_changes(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.sort_array(F.collect_set("answer")).alias("set"))
     )
     listed = configurations.select("config_id", EXTRACTED_AT).dropna().distinct()
-    answers = lookup_join(answers, listed, listed.columns, "left_semi")
+    answers = salted_lookup_join(answers, listed, listed.columns, "left_semi", probed=questions)
     in_time = Window.partitionBy("config_id", "question").orderBy(EXTRACTED_AT)
     return answers.select(
         "config_id",

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstead.operators.extracts import extract_times, next_extract_time
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.operators.versions import latest_rows
-from loadstead.schemas import EXTRACTED_AT, MEMBER_LIST
+from loadstead.schemas import EXTRACTED_AT, MEMBER_LIST, TIMESHEET_ENTRIES
 from loadstead.sources.raw import current_entries, read_raw
 from loadstead.sources.warehouse import Warehouse
 
@@ -54,4 +54,5 @@ def timesheet_member_as_of(spark: SparkSession, source: str) -> DataFrame:
     )
     entries = current_entries(spark, source).select("time_entry_id", "member_id", "date")
     in_force = F.expr("date >= since and (until is null or date < until)")
-    return lookup_join(entries, positions, ["member_id"], also=in_force).drop("since", "until")
+    versions = read_raw(spark, source, TIMESHEET_ENTRIES)
+    return salted_lookup_join(entries, positions, ["member_id"], also=in_force, probed=versions).drop("since", "until")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.operators.ordering import with_previous
 from loadstead.operators.versions import earliest_rows
 from loadstead.plans.landing import VERSION_ORDER
@@ -33,7 +33,7 @@ def file_manifest(versions: DataFrame) -> DataFrame:
     originals = firsts.selectExpr("content_sha", "version_id as original")
     ordered = with_previous(digests, "file_path", VERSION_ORDER, "content_sha", "previous_sha")
     kind = F.when(F.col("previous_sha").isNull(), "new").when(F.expr("previous_sha = content_sha"), "unchanged")
-    return lookup_join(ordered, originals, ["content_sha"]).select(
+    return salted_lookup_join(ordered, originals, ["content_sha"], probed=digests).select(
         "version_id",
         "file_path",
         "size_bytes",

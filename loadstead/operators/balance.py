@@ -1,8 +1,8 @@
 """Dividing work evenly where adaptive execution cannot.
 
-Adaptive execution balances tasks by their compressed shuffle bytes. Exact copies of one row compress to almost
-nothing, so it takes millions of them for a small partition. Operators that must keep every copy therefore find
-such groups beforehand, and fix their number of tasks themselves. Neither choice can change a result.
+Adaptive execution balances tasks by their compressed shuffle bytes. Copies of one row, and narrow rows of one key,
+compress to almost nothing, so it takes millions of them for a small partition. Operators that must keep every such row
+therefore find these groups beforehand, and fix their number of tasks themselves. Neither choice can change a result.
 """
 
 import math
@@ -55,9 +55,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     key = F.xxhash64(*keys)
     # The fraction is named because PySpark ignores a named seed that follows an unnamed fraction.
-    counts = rows.sample(fraction=PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()
-    threshold = F.greatest(counts.agg(F.sum("count")).scalar() * HOT_SHARE, F.lit(HOT_ROWS * PROBED_SHARE))
-    hot = [row.key for row in counts.where(F.col("count") >= threshold).collect()]
+    sample = rows.sample(fraction=PROBED_SHARE, seed=0).select(key.alias("key"))
+    commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + math.ceil(1 / HOT_SHARE)))
+    sampled_rows = commonest.pop(None, 0)
+    threshold = max(sampled_rows * HOT_SHARE, HOT_ROWS * PROBED_SHARE)
+    hot = [value for value, count in commonest.items() if count >= threshold]
     return key.isin(hot) if hot else None
 
 

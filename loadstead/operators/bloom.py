@@ -40,6 +40,17 @@ def build_filter(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     return rows.groupBy(_block(key, blocks)).agg(*[F.bit_or(mask).alias(word) for word, mask in _masks(key).items()])
 
 
+def merge_filters(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The filter of the keys of two filters of the same size."""
+    return first.unionByName(second).groupBy("block").agg(*[F.bit_or(word).alias(word) for word in WORDS])
+
+
+def false_alarm_share(bloom: DataFrame, blocks: int) -> float:
+    """The share of other keys that the filter lets through, which follows from how many of its bits are set."""
+    chance = math.prod((F.bit_count(word) / 64) ** 2 for word in WORDS)
+    return (bloom.agg(F.sum(chance)).first()[0] or 0.0) / blocks
+
+
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, blocks: int, name: str) -> DataFrame:
     """Add `name`: false if the key is certainly not in the filter, else true. `rows` has one row per key."""
     has_bits = F.lit(True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstead.operators.frames import stack
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import lookup_join, salted_lookup_join
 from loadstead.sources.staging import materialize
 
 # Hardly any hierarchy is shallower than this, so checking for the end at a smaller stride would be wasted.
@@ -31,7 +31,7 @@ def _start(nodes: DataFrame) -> DataFrame:
 def _look_ahead(state: DataFrame, stride: int) -> DataFrame:
     """The state at twice the stride."""
     ahead = state.select(F.col("node").alias("_jump"), F.struct("_jump", "top", "depth", "_lowest").alias("_ahead"))
-    walking = lookup_join(state.where("_jump is not null"), ahead, ["_jump"]).withColumns(
+    walking = salted_lookup_join(state.where("_jump is not null"), ahead, ["_jump"]).withColumns(
         {
             "_jump": F.col("_ahead._jump"),
             "top": F.col("_ahead.top"),

@@ -31,12 +31,22 @@ def lookup_join(
     return joined.drop(*renamed.values())
 
 
-def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A `lookup_join` for rows among which there may be very many exact copies. See `balance`."""
-    is_hot = hot_key_test(rows, keys)
+def salted_lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    also: Column | None = None,
+    probed: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup_join` for rows whose hot key may be too repetitive for adaptive execution to notice. See `balance`.
+
+    Finding such keys reads the rows once more. If that is costly, pass the table they came from as `probed`.
+    """
+    is_hot = hot_key_test(rows if probed is None else probed, keys)
     if is_hot is None:
-        return lookup_join(rows, lookup, keys, how)
-    return lookup_join(*salted(rows, lookup, is_hot), [*keys, SALT], how).drop(SALT)
+        return lookup_join(rows, lookup, keys, how, also)
+    return lookup_join(*salted(rows, lookup, is_hot), [*keys, SALT], how, also).drop(SALT)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,7 +90,8 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str) -> Dat
     """Add to each fact the other columns of its key's version with the greatest day not after the fact's.
 
     `versions` has one row per key and day. Facts without such a version get nulls. Only the distinct days of a key
-    are sorted together, never its facts, and no fact is compared with more than one version.
+    are sorted together, never its facts, and no fact is compared with more than one version. The facts are read
+    several times, so they should be stored.
     """
     values = [name for name in versions.columns if name not in (key, day)]
     timeline = stack(
@@ -94,4 +105,4 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str) -> Dat
     in_force = timeline.select(
         key, day, is_asked.alias("_asked"), F.last("_version", ignorenulls=True).over(so_far).alias("_version")
     )
-    return lookup_join(facts, in_force.where("_asked").select(key, day, "_version.*"), [key, day])
+    return salted_lookup_join(facts, in_force.where("_asked").select(key, day, "_version.*"), [key, day])

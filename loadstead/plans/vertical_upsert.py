@@ -7,23 +7,25 @@ side table, so that an older version that arrives again cannot bring them back.
 
 from collections import Counter
 from collections.abc import Mapping
-from datetime import date, datetime, time, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loadstead.functions.clock import month_number, time_literal
+from loadstead.functions.clock import month_number
 from loadstead.operators.frames import collect_small, small_frame
 from loadstead.operators.joins import BROADCAST_KEYS, narrowed_to
 from loadstead.operators.routing import Routes
 from loadstead.operators.versions import latest_rows
 from loadstead.schemas import LANDED_AT, TIMESHEET_ENTRIES, VERTICAL_COLUMNS
+from loadstead.session import work_folder
 from loadstead.sources.raw import read_raw, read_routes
-from loadstead.sources.staging import SEGMENT, read_folders
+from loadstead.sources.staging import SEGMENT, read_folders, stage_segments
 from loadstead.sources.warehouse import Transaction, Warehouse
 
 KEY = "time_entry_id"
+COLUMNS = (KEY, LANDED_AT, *VERTICAL_COLUMNS)
 
 # Written beside each new version, but no column of its table: the segment of the version that it displaced.
 DISPLACED_FROM = "displaced_from"
@@ -103,7 +105,7 @@ def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[T
 
     Batches may come in any order, and repeating one changes nothing.
     """
-    batch = batch.select(KEY, LANDED_AT, *VERTICAL_COLUMNS)
+    batch = batch.select(*COLUMNS)
     with target.transaction() as transaction:
         _open_tables(transaction, routes, batch)
         found = _newer_versions(batch, transaction.read(*routes.destinations), routes)
@@ -120,21 +122,21 @@ def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[T
     return changes
 
 
-def _landed_in(entries: DataFrame, month: date) -> DataFrame:
-    start = datetime.combine(month, time())
-    end = (start + timedelta(days=31)).replace(day=1)
-    return entries.where((F.col(LANDED_AT) >= time_literal(start)) & (F.col(LANDED_AT) < time_literal(end)))
+def _monthly_batches(entries: DataFrame) -> list[tuple[date, DataFrame]]:
+    """The entries by the month in which they landed, oldest first. One scan serves all the months."""
+    month = F.trunc(F.col(LANDED_AT).cast("date"), "month")
+    staged = stage_segments(entries.select(*COLUMNS, month.alias(SEGMENT)), work_folder(entries.sparkSession, "months"))
+    return [(date.fromisoformat(name), staged[name].read()) for name in sorted(staged)]
 
 
 def vertical_incremental_upsert(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
     """Merge the timesheet into the vertical tables, a month of arrivals at a time, and report each batch's changes."""
     entries, routes = read_raw(spark, source, TIMESHEET_ENTRIES), read_routes(spark, source)
     target = target or Warehouse.scratch(spark, "upsert")
-    months = collect_small(entries.select(F.trunc(F.col(LANDED_AT).cast("date"), "month")).distinct(), "months")
     report = [
         (month, *change)
-        for (month,) in sorted(months)
-        for change in merge_entries(_landed_in(entries, month), routes, target)
+        for month, batch in _monthly_batches(entries)
+        for change in merge_entries(batch, routes, target)
     ]
     return small_frame(
         spark,

@@ -15,5 +15,7 @@ compared AS (
 SELECT column_name, count(*) FILTER (changed) AS change_count,
     count(*) FILTER (changed AND changes = 1) AS sole_change_count,
     count(DISTINCT member_recid) FILTER (changed) AS member_count
-FROM compared
+FROM (SELECT column_name FROM (DESCRIBE member_list))
+LEFT JOIN compared USING (column_name)
+WHERE column_name NOT IN ('member_recid', 'extracted_at')
 GROUP BY ALL

@@ -11,19 +11,21 @@ from loadstead.plans.cost_rates import valid_rates
 from loadstead.reports.hours import dated_bookings
 from loadstead.schemas import PROJECT_SCORECARDS, SITE_FILES
 from loadstead.sources.raw import read_raw
+from loadstead.sources.staging import materialize
 
 # Hours times a rate, unrounded.
 COST = "decimal(28,4)"
 
 
 def _priced_bookings(spark: SparkSession, source: str, booked_to: str) -> DataFrame:
-    """Each booking with its member's `rate` on the day worked, if any. Of one day's rates the highest counts."""
+    """The hours per member, day and `booked_to`, with the `rate` then, if any. Of several, the highest counts."""
     rates = (
         valid_rates(read_raw(spark, source, SITE_FILES))
         .groupBy("member_identifier", F.col("effective_from").alias("date"))
         .agg(F.max("cost_per_hour").alias("rate"))
     )
-    bookings = dated_bookings(spark, source).select("member_identifier", "date", booked_to, "hours")
+    days = dated_bookings(spark, source).groupBy("member_identifier", "date", booked_to)
+    bookings = materialize(days.agg(F.sum("hours").alias("hours")), "bookings")
     return as_of_join(bookings, rates, "member_identifier", "date")
 
 

@@ -8,7 +8,7 @@ from loadstead.functions.text import folded
 from loadstead.operators.components import smallest_connected
 from loadstead.operators.frames import stack
 from loadstead.operators.fuzzy import closest_owners
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import lookup_join, salted_lookup_join
 from loadstead.schemas import MEMBER_LIST, PROJECT_TIME
 from loadstead.session import concurrently
 from loadstead.sources.raw import read_raw
@@ -43,7 +43,7 @@ def member_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     login = F.nullif(folded("member_identifier"), F.lit("")).alias("login")
     held = materialize(read_raw(spark, source, MEMBER_LIST).select("member_recid", login).distinct(), "logins")
     first_holders = held.dropna().groupBy("login").agg(F.min("member_recid").alias("holder"))
-    links = lookup_join(held.dropna(), first_holders, ["login"]).select("member_recid", "holder")
+    links = salted_lookup_join(held.dropna(), first_holders, ["login"]).select("member_recid", "holder")
     groups = smallest_connected(links).toDF("member_recid", "group_id")
 
     # A login is counted at its first holder, so that the counts of a group's records add up.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadstead.functions.text import folded, or_zero, read_quantity
 from loadstead.operators.extracts import latest_extract
 from loadstead.operators.hierarchy import resolve_chains, sum_up_chains
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.schemas import MEMBER_LIST
 from loadstead.sources.raw import current_entries, read_raw
 
@@ -19,7 +19,8 @@ def reporting_lines(staff: DataFrame) -> DataFrame:
         .agg(F.max("reports_to").alias("reports_to"))
     )
     listed = members.selectExpr("node as reports_to", "node as parent")
-    return lookup_join(members, listed, ["reports_to"]).selectExpr("node", "nullif(parent, node) as parent")
+    lines = salted_lookup_join(members, listed, ["reports_to"])
+    return lines.selectExpr("node", "nullif(parent, node) as parent")
 
 
 def _current_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -73,5 +74,5 @@ def approver_gaps(spark: SparkSession, source: str) -> DataFrame:
         .when(F.col("is_active").isNull(), "unknown")
         .when(~F.col("is_active"), "inactive")
     )
-    judged = lookup_join(duties, approvers, ["approver"]).select(*duties.columns, problem.alias("problem"))
+    judged = salted_lookup_join(duties, approvers, ["approver"]).select(*duties.columns, problem.alias("problem"))
     return judged.where("problem is not null")

@@ -4,6 +4,7 @@ The jobs must not drop a row for being late, so no watermark could ever bound a
 remember is therefore kept in warehouse tables, where it is columnar, shared with the batch jobs and easy to inspect.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from loadstead.schemas import RawTable
 from loadstead.sources.staging import ddl
 from loadstead.sources.warehouse import Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 # By default Spark ignores a file that is dated a week before the newest, as a late copy may well be.
 _INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
 
@@ -56,12 +59,14 @@ def start_stream(
         mark = f"{name}/{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         with target.transaction() as transaction:
             last = transaction.mark(mark)
-            if last is None or number > last:
+            is_replay = last is not None and number <= last
+            if not is_replay:
                 apply_batch(batch, transaction)
                 transaction.set_mark(mark, number)
             elif output_mode != "append":
                 # An aggregation advances its own state only if its output is computed.
                 batch.write.format("noop").mode("append").save()
+        log.info("stream %s: batch %d %s", name, number, "was already stored" if is_replay else "is stored")
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstead.estimates import entry_lengths, hours_forecast, new_row_screen, target_growth, vertical_prediction
+from loadstead.functions.clock import time_literal
 from loadstead.schemas import DELTA_SOURCES, PROJECT_SCORECARDS, TIMESHEET_ENTRIES
 from loadstead.sources.raw import current_entries, read_raw, read_routes
 from tests import brute_force
-from tests.support import FEB, JAN, ROUTES, assert_same_rows, frame, raw_rows, run_sql, write_source
+from tests.support import FEB, JAN, MAR, ROUTES, assert_same_rows, frame, raw_rows, run_sql, write_source
 
 JUNE = datetime(2024, 6, 1)
 
@@ -82,13 +83,30 @@ def test_the_summary_is_small_and_selective(spark, warehouse):
     def keys(start):
         return spark.range(start, start + 300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("sha"))
 
-    new_row_screen.store_summary(keys(0).union(keys(0)), "sha", warehouse)
+    with warehouse.transaction() as transaction:
+        new_row_screen.build_summary(keys(0).union(keys(0)), "sha", transaction)
     files = warehouse.read(new_row_screen.summary_table("sha")).inputFiles()
     assert sum(Path(urlparse(file).path).stat().st_size for file in files) < 3 * 300_000
     assert new_row_screen.screen(keys(0), "sha", warehouse).where("not maybe_loaded").count() == 0
     assert new_row_screen.screen(keys(300_000), "sha", warehouse).where("maybe_loaded").count() < 0.005 * 300_000
 
 
+def test_the_summary_takes_a_new_extract_alone_until_it_has_to_grow(spark, warehouse):
+    def extract(start, end, moment):
+        return spark.range(start, end).withColumn("extracted_at", time_literal(moment))
+
+    def suspected_share(rows):
+        return new_row_screen.screen(rows, "id", warehouse).where("maybe_loaded").count() / rows.count()
+
+    first, small, large = extract(0, 20_000, JAN), extract(20_000, 22_000, FEB), extract(22_000, 90_000, MAR)
+    new_row_screen.update_summary(first, [JAN], "id", warehouse)
+    new_row_screen.update_summary(small, [JAN, FEB], "id", warehouse)
+    assert suspected_share(first.union(small)) == 1 and suspected_share(large) < 0.01
+    everything = first.union(small).union(large)
+    new_row_screen.update_summary(everything, [JAN, FEB, MAR], "id", warehouse)
+    assert suspected_share(everything) == 1 and suspected_share(spark.range(90_000, 150_000)) < 0.01
+
+
 def test_the_vertical_model_beats_the_commonest_vertical_of_the_board(spark, sample, warehouse):
     routes = read_routes(spark, sample)
     entries = brute_force.current_entries(raw_rows(sample, TIMESHEET_ENTRIES))

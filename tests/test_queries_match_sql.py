@@ -2,23 +2,10 @@
 
 import pytest
 
-from loadstead.quality.loads import volatile_column_churn
-from loadstead.quality.raw_tables import raw_column_profile
 from loadstead.queries import QUERIES
 from tests.support import assert_matches_sql, sql_file
 
-WITH_SQL = [name for name, query in QUERIES.items() if sql_file(query).exists()]
 
-# These list a table's columns even if it has no rows, which their SQL does not.
-ROWS_PER_COLUMN = {raw_column_profile: 85, volatile_column_churn: 20}
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_the_rows_of_its_sql(spark, source, empty, name):
-    query = QUERIES[name]
-    if source == empty and query in ROWS_PER_COLUMN:
-        rows = query(spark, source).collect()
-        assert len(rows) == ROWS_PER_COLUMN[query]
-        assert {value for row in rows for column, value in row.asDict().items() if column.endswith("_count")} == {0}
-    else:
-        assert_matches_sql(spark, query, source)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_file(query).exists()])
+def test_query_returns_the_rows_of_its_sql(spark, source, name):
+    assert_matches_sql(spark, QUERIES[name], source)
