@@ -53,11 +53,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    target = _open_target(spark, arguments)
+    objects = arguments.objects or (target.root if isinstance(target, Warehouse) else None)
     run = Run(
         source=arguments.source,
-        target=_open_target(spark, arguments),
-        objects=ObjectFolder(spark, arguments.objects) if arguments.objects else None,
+        target=target,
+        objects=ObjectFolder(spark, objects) if objects else None,
         files=arguments.files,
+        routes_source=arguments.routes,
         run_time=arguments.run_time,
         ignored=arguments.ignore,
         create=arguments.create,
@@ -155,7 +158,8 @@ def _add_run(commands) -> None:
     _add_source_and_target(run)
     option = run.add_argument
     option("jobs", nargs="+", choices=["all", *JOBS], metavar="job", help="any of %(choices)s")
-    option("--objects", help="the folder or bucket for landed files and the CSV export")
+    option("--objects", help="the folder or bucket for landed files and the CSV export, if not the target folder")
+    option("--routes", help="another source from which to take the table of routes")
     option("--files", help="a folder of raw files: a synced document site, or the JSON-lines feed")
     option("--run-time", type=_clock, help='the clock of the loads: "now", or a time in UTC or with an offset')
     option("--ignore", action="append", default=[], metavar="COLUMN", help="leave a column out of the fingerprint")
@@ -211,8 +215,8 @@ def _add_upkeep(commands) -> None:
     unused = upkeep("unused", _unused, "list the data folders that no table or backup needs")
     unused.add_argument("--days", type=float, default=7, help="leave out folders that changed within this many days")
 
-    compact = upkeep("compact", _compact, "archive an append-only table as one row per distinct row")
-    compact.add_argument("table", choices=LOADS_BY_TABLE)
+    compact = upkeep("compact", _compact, "shrink a table of whole reports to one row per distinct row")
+    compact.add_argument("table", choices=[ACE_LOAD.table])
 
     migrate = upkeep("migrate", _migrate, "re-key an append-only table for runs that ignore other columns")
     migrate.add_argument("table", choices=LOADS_BY_TABLE)

@@ -37,15 +37,19 @@ log = logging.getLogger(__name__)
 class Run:
     """What the jobs of one run read and write.
 
-    `objects` takes the landed files and the export, and `files` is a folder of raw files for the jobs that read those.
-    `run_time` is the clock of the append-only loads (see `AppendLoad.load`), and `ignored` names further columns that
-    they leave out of their fingerprints. A missing target of a load or refresh is an error unless `create` is set.
+    - `objects` takes the landed files and the export.
+    - `files` is a folder of raw files, for the jobs that read those.
+    - `routes_source` holds the table of routes, if `source` does not.
+    - `run_time` is the clock of the append-only loads; see `AppendLoad.load`.
+    - `ignored` names further columns that those loads leave out of their fingerprints.
+    - `create` lets a load or refresh create a missing target table, which is otherwise an error.
     """
 
     source: str
     target: Store
     objects: ObjectFolder | None = None
     files: str | None = None
+    routes_source: str | None = None
     run_time: datetime | None = None
     ignored: Sequence[str] = ()
     create: bool = False
@@ -68,8 +72,8 @@ class Run:
 
     @cached_property
     def routes(self) -> Routes:
-        """The routes of the run's source."""
-        return read_routes(self.spark, self.source)
+        """The reporting table of each vertical."""
+        return read_routes(self.spark, self.routes_source or self.source)
 
     def needs(self, setting: str):
         """The value of an optional setting, for a job that cannot do without it."""

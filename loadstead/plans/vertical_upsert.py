@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadstead.functions.clock import month_number
 from loadstead.operators.frames import collect_small, small_frame
 from loadstead.operators.joins import BROADCAST_KEYS, narrowed_to
-from loadstead.operators.routing import Routes
+from loadstead.operators.routing import UNROUTED, Routes
 from loadstead.operators.versions import latest_rows
 from loadstead.schemas import LANDED_AT, TIMESHEET_ENTRIES, VERTICAL_COLUMNS
 from loadstead.session import work_folder
@@ -97,7 +97,10 @@ def _changes(moves: list[Row], routes: Routes, sizes_before: Mapping[str, int])
             inserted[new_table] += move.entries
             deleted[old_table] += move.entries
     sizes = Counter(sizes_before) + inserted - deleted
-    return [TableChange(name, inserted[name], updated[name], deleted[name], sizes[name]) for name in routes.tables]
+    return [
+        TableChange(table, inserted[table], updated[table], deleted[table], sizes[table])
+        for table in routes.destinations
+    ]
 
 
 def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[TableChange]:
@@ -119,7 +122,7 @@ def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[T
             transaction.append(_table_of(segment, routes), rows.only(batch.columns), segment)
         changes = _changes(moves, routes, transaction.mark(SIZES_MARK) or {})
         transaction.set_mark(SIZES_MARK, {change.table_name: change.rows_after for change in changes})
-    return changes
+    return [change for change in changes if change.table_name != UNROUTED]
 
 
 def _monthly_batches(entries: DataFrame) -> list[tuple[date, DataFrame]]:

@@ -14,7 +14,7 @@ from tests.support import settings, write_source
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    settings = {
+    options = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

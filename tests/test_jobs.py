@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -144,6 +145,14 @@ def test_verification_fails_until_the_tables_are_refreshed(spark, awkward, empty
         assert main(["verify", "--source", awkward, "--target", warehouse.root], spark) == status
 
 
+def test_routes_may_lie_elsewhere_and_files_land_in_the_target_by_default(spark, awkward, warehouse, tmp_path):
+    routes = write_source(tmp_path / "routes", vertical_routes=[{"report_vertical": "Other", "table_name": "others"}])
+    places = ["--source", awkward, "--routes", routes, "--target", warehouse.root]
+    main(["run", "timesheet_vertical_refresh", "cost_file_landing", *places, "--create"], spark)
+    assert warehouse.snapshot().tables() == ["others"]
+    assert Path(warehouse.root, "landing/a_b.csv").is_file()
+
+
 def test_other_tools_can_read_the_folders_that_are_listed_for_a_table(spark, warehouse, capsys):
     warehouse.replace("numbers", spark.range(4))
     warehouse.append_missing("numbers", lambda stored: spark.range(4, 6))

@@ -17,7 +17,7 @@ from loadstead.schemas import TIMESHEET_ENTRIES, VERTICAL_COLUMNS
 from loadstead.sources.csv_export import CsvExport
 from loadstead.sources.database import DatabaseError
 from loadstead.sources.raw import read_raw
-from loadstead.sources.store import MissingTable
+from loadstead.sources.store import MissingTable, WriteConflict
 from tests.support import FEB, JAN, MAR, ROUTES, assert_same_rows, frame
 
 
@@ -159,6 +159,24 @@ def test_a_corrected_entry_moves_and_an_old_batch_cannot_bring_it_back(spark, wa
     assert_same_rows(warehouse.read("soc_iso_timesheet").select("time_entry_id"), [(1,)])
 
 
+def test_overlapping_merges_cannot_store_an_entry_twice(spark, warehouse, monkeypatch):
+    def version(vertical, landed_at):
+        return frame(spark, TIMESHEET_ENTRIES, [{"time_entry_id": 1, "vertical": vertical, "landed_at": landed_at}])
+
+    merge_entries(entries(spark), ROUTES, warehouse)
+    write = warehouse.stage_segments
+
+    def merge_meanwhile(rows):
+        monkeypatch.undo()
+        merge_entries(version("no such vertical", FEB), ROUTES, warehouse)
+        return write(rows)
+
+    monkeypatch.setattr(warehouse, "stage_segments", merge_meanwhile)
+    with pytest.raises(WriteConflict):
+        merge_entries(version("Bank", JAN), ROUTES, warehouse)
+    assert contents(warehouse).isEmpty()
+
+
 def test_merging_refuses_changed_routes(spark, warehouse):
     merge_entries(entries(spark), ROUTES, warehouse)
     with pytest.raises(ValueError, match="routes have changed"):
