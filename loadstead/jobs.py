@@ -100,18 +100,17 @@ def _count(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class AppendJob(Job):
-    """Appends a raw table, or what `derive` makes of several. The first table says which extracts exist."""
+    """Appends a raw table, or what its load derives from several. The first table says which extracts exist."""
 
     load: AppendLoad
     tables: Sequence[RawTable]
-    derive: Callable[..., DataFrame] = lambda rows: rows
 
     def execute(self, run: Run) -> bool:
-        raw = [run.read(table) for table in self.tables]
-        rows, load = self.derive(*raw), replace(self.load, ignored=(*self.load.ignored, *run.ignored))
+        source, *joined = map(run.read, self.tables)
+        load = replace(self.load, ignored=(*self.load.ignored, *run.ignored))
         if run.create:
-            load.create_target(rows, run.target)
-        load.load(rows, run.target, run.run_time, calendar=raw[0])
+            load.create_target(source, run.target, joined)
+        load.load(source, run.target, run.run_time, joined)
         return True
 
     def count_targets(self, run: Run) -> DataFrame:
@@ -207,7 +206,7 @@ class LandingJob(Job):
 
 # The jobs of a regular run. They are independent of each other.
 REGULAR_JOBS: dict[str, Job] = {
-    "ace_report_load": AppendJob(ace_report.ACE_LOAD, ace_report.SOURCES, ace_report.configuration_report),
+    "ace_report_load": AppendJob(ace_report.ACE_LOAD, ace_report.SOURCES),
     "member_list_delta_load": AppendJob(delta_loads.MEMBER_LOAD, [MEMBER_LIST]),
     "project_time_delta_load": AppendJob(delta_loads.PROJECT_TIME_LOAD, [PROJECT_TIME]),
     "scorecard_delta_load": AppendJob(delta_loads.SCORECARD_LOAD, [PROJECT_SCORECARDS]),
@@ -233,8 +232,8 @@ _DERIVED_TABLES = {
 
 JOBS: dict[str, Job] = {
     **REGULAR_JOBS,
-    "ace_report_delta_load": AppendJob(ace_report.ACE_DELTA_LOAD, ace_report.SOURCES, ace_report.configuration_report),
-    "ace_compacted_load": AppendJob(ACE_COMPACTED_LOAD, ace_report.SOURCES, ace_report.configuration_report),
+    "ace_report_delta_load": AppendJob(ace_report.ACE_DELTA_LOAD, ace_report.SOURCES),
+    "ace_compacted_load": AppendJob(ACE_COMPACTED_LOAD, ace_report.SOURCES),
     "member_nullsafe_delta_load": AppendJob(delta_loads.MEMBER_NULLSAFE_LOAD, [MEMBER_LIST]),
     "project_time_stable_delta_load": AppendJob(delta_loads.PROJECT_TIME_STABLE_LOAD, [PROJECT_TIME]),
     "feed_vertical_refresh": RefreshJob(lambda run: feed.read_feed_files(run.spark, run.needs("files"))),

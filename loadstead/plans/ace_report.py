@@ -30,9 +30,6 @@ REPORT_COLUMNS = (
     "config_type",
 )
 
-ACE_LOAD = WholeLoad(table="ace", key="ace_config_sha")
-ACE_DELTA_LOAD = DeltaLoad(table="ace", key="ace_config_sha", is_derived=True)
-
 
 def of_types(rows: DataFrame, types: Sequence[str] = REPORTED_TYPES) -> DataFrame:
     """The configurations or questions of exactly these types, with the configuration's name as reported."""
@@ -51,6 +48,10 @@ def configuration_report(
     return pairs.select(*REPORT_COLUMNS, *stamp)
 
 
+ACE_LOAD = WholeLoad(table="ace", key="ace_config_sha", derive=configuration_report)
+ACE_DELTA_LOAD = DeltaLoad(table="ace", key="ace_config_sha", derive=configuration_report)
+
+
 def read_configurations(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     """The raw configurations and their questions."""
     return read_raw(spark, source, CONFIGURATIONS), read_raw(spark, source, CONFIGURATION_QUESTIONS)
@@ -59,7 +60,7 @@ def read_configurations(spark: SparkSession, source: str) -> tuple[DataFrame, Da
 def load_reports_afresh(spark: SparkSession, source: str, load: DeltaLoad) -> Warehouse:
     """Load the report of every extract into an empty target."""
     configurations, questions = read_configurations(spark, source)
-    return load.load_afresh(configuration_report(configurations, questions), calendar=configurations)
+    return load.load_afresh(configurations, joined=[questions])
 
 
 def ace_report_load(spark: SparkSession, source: str) -> DataFrame:

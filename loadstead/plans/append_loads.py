@@ -25,11 +25,13 @@ log = logging.getLogger(__name__)
 class AppendLoad(ABC):
     """Stamps extracts with their run's clock and appends what the target is owed. Repeating a run adds nothing.
 
-    `ignored` names volatile columns whose change alone should not make a row new.
+    `ignored` names volatile columns whose change alone should not make a row new. `derive` makes the rows to load
+    from several raw tables; without it, they are the source's own.
     """
 
     table: str
     ignored: Sequence[str] = ()
+    derive: Callable[..., DataFrame] | None = None
 
     @abstractmethod
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
@@ -46,9 +48,16 @@ class AppendLoad(ABC):
             raise ValueError(f"cannot ignore unknown columns: {', '.join(sorted(unknown))}")
         return [name for name in source.columns if name not in (*self.ignored, EXTRACTED_AT, INSERT_DATE)]
 
-    def create_target(self, source: DataFrame, target: Store) -> None:
+    def _rows_of(self, tables: Sequence[DataFrame]) -> DataFrame:
+        if self.derive:
+            return self.derive(*tables)
+        (source,) = tables
+        return source
+
+    def create_target(self, source: DataFrame, target: Store, joined: Sequence[DataFrame] = ()) -> None:
         """Create the target table unless it exists. No run does this, lest a wrong address reload everything."""
-        target.create([self.table], self.target_columns(source))
+        no_source_rows = self._rows_of([no_rows(target.spark, table.dtypes) for table in (source, *joined)])
+        target.create([self.table], self.target_columns(no_source_rows))
 
     def _append(self, runs: DataFrame, target: Store, single_run: bool) -> None:
         def missing_from(stored: DataFrame) -> DataFrame:
@@ -72,27 +81,27 @@ class AppendLoad(ABC):
         self._append(extracts.withColumnRenamed(EXTRACTED_AT, INSERT_DATE), target, single_run=False)
 
     def load(
-        self, source: DataFrame, target: Store, run_time: datetime | None = None, calendar: DataFrame | None = None
+        self, source: DataFrame, target: Store, run_time: datetime | None = None, joined: Sequence[DataFrame] = ()
     ) -> None:
-        """Bring the target up to date with a source table.
+        """Bring the target up to date with a source table, and with the tables that `derive` joins to it.
 
         A source without `extracted_at` is one extract, loaded at `run_time` or now. Of a stacked source, a run at
-        `run_time` reads the extract that was the latest then. Without a run time, the earlier extracts are caught
-        up and the latest is loaded against the result. If the source is derived from a raw table, pass that as
-        `calendar`: it also knows the extracts from which nothing is derived.
+        `run_time` reads the extract that was the latest then, and no other. Without a run time, the earlier extracts
+        are caught up and the latest is loaded against the result.
         """
+        tables = [source, *joined]
         if EXTRACTED_AT not in source.columns:
-            self.run(source, target, run_time or utc_now())
-        elif latest := latest_time(source if calendar is None else calendar, not_after=run_time):
+            self.run(self._rows_of(tables), target, run_time or utc_now())
+        elif latest := latest_time(source, not_after=run_time):
             if run_time is None:
-                self.catch_up(extracts_before(source, latest), target)
-            self.run(extract_at(source, latest), target, run_time or latest)
+                self.catch_up(self._rows_of([extracts_before(table, latest) for table in tables]), target)
+            self.run(self._rows_of([extract_at(table, latest) for table in tables]), target, run_time or latest)
 
-    def load_afresh(self, source: DataFrame, calendar: DataFrame | None = None) -> Warehouse:
+    def load_afresh(self, source: DataFrame, joined: Sequence[DataFrame] = ()) -> Warehouse:
         """Load the whole source into an empty target in the shared work folder."""
         target = Warehouse.scratch(source.sparkSession, self.table)
-        self.create_target(source, target)
-        self.load(source, target, calendar=calendar)
+        self.create_target(source, target, joined)
+        self.load(source, target, joined=joined)
         return target
 
     def preview(self, extracts: DataFrame) -> DataFrame:
@@ -103,15 +112,11 @@ class AppendLoad(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class DeltaLoad(AppendLoad):
-    """Appends the rows whose fingerprint the target lacks; with `keep_repeats`, as often as the run has them.
-
-    The rows are read more than once. Set `is_derived` if they come from a join, so that it is not done again each time.
-    """
+    """Appends the rows whose fingerprint the target lacks; with `keep_repeats`, as often as the run has them."""
 
     key: str
     fingerprint: Callable[[Sequence[str]], Column] = plain_fingerprint
     keep_repeats: bool = True
-    is_derived: bool = False
 
     def keyed(self, runs: DataFrame) -> DataFrame:
         """Stamped source rows as the target stores them: values, fingerprint, `insert_date`."""
@@ -120,7 +125,8 @@ class DeltaLoad(AppendLoad):
 
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
         keyed = self.keyed(runs)
-        if self.is_derived and not is_small(runs):
+        if self.derive and not is_small(runs):
+            # The rows are read more than once below, and their join should not be done again each time.
             keyed = materialize(keyed, self.table)
         if not self.keep_repeats:
             return delta.new_rows_once(keyed, stored, self.key)

@@ -125,7 +125,7 @@ class CompactedLoad(AppendLoad):
         return [*source.drop(EXTRACTED_AT, *self.ignored).dtypes, *TALLY_COLUMNS.items()]
 
 
-ACE_COMPACTED_LOAD = CompactedLoad(table=ACE_LOAD.table)
+ACE_COMPACTED_LOAD = CompactedLoad(table=ACE_LOAD.table, derive=ACE_LOAD.derive)
 
 
 def compact(load: DeltaLoad, target: Warehouse) -> None:

@@ -9,12 +9,14 @@ import pytest
 
 from loadstead.cli import main
 from loadstead.jobs import JOBS, REGULAR_JOBS, Run, run_jobs, target_counts
+from loadstead.operators import balance
 from loadstead.operators.mapping import MissingColumns
 from loadstead.queries import QUERIES
+from loadstead.schemas import CONFIGURATION_QUESTIONS, CONFIGURATIONS
 from loadstead.sources.objects import ObjectFolder
 from loadstead.sources.store import MissingTable
 from loadstead.sources.warehouse import Warehouse
-from tests.support import FEB, JAN, assert_same_rows, write_source
+from tests.support import FEB, JAN, assert_same_rows, frame, write_source
 
 NAMES = list(REGULAR_JOBS)
 
@@ -56,6 +58,20 @@ def test_an_extract_without_ace_rows_does_not_load_an_older_report(spark, tmp_pa
     assert warehouse.read("ace").count() == 0
 
 
+@pytest.mark.parametrize("job", ["ace_report_load", "ace_report_delta_load"])
+def test_a_run_opens_no_other_extract_of_a_partitioned_table(spark, tmp_path, warehouse, monkeypatch, job):
+    for threshold, value in {"SMALL_INPUT_BYTES": 0, "PROBED_SHARE": 1.0, "HOT_ROWS": 1}.items():
+        monkeypatch.setattr(balance, threshold, value)
+    rows = [{"config_id": 1, "config_type": "ACE", "question": "?", "extracted_at": moment} for moment in (JAN, FEB)]
+    frame(spark, CONFIGURATIONS, rows).write.parquet(f"{tmp_path}/configurations.parquet")
+    questions = tmp_path / "configuration_questions.parquet"
+    frame(spark, CONFIGURATION_QUESTIONS, rows).write.partitionBy("extracted_at").parquet(str(questions))
+    (february,) = questions.glob("extracted_at=2024-02*/*.parquet")
+    february.write_text("made unreadable, so that opening it would fail")
+    run_jobs([job], Run(str(tmp_path), warehouse, run_time=JAN, create=True))
+    assert_same_rows(warehouse.read("ace").select("question", "insert_date"), [("?", JAN)])
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in (*NAMES, "feed_vertical_refresh")])
 def test_a_job_fills_the_target_it_is_given_and_can_be_repeated(spark, awkward, tmp_path, name):
     run, counts = new_run(spark, awkward, tmp_path), []
@@ -138,6 +154,16 @@ def test_a_migrated_target_takes_runs_that_ignore_the_same_column(spark, tmp_pat
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["row_count"] == 1
 
 
+def test_the_report_goes_on_being_loaded_after_a_compaction(spark, tmp_path, warehouse):
+    rows = [{"config_id": 1, "config_type": "ACE", "question": "?", "extracted_at": moment} for moment in (JAN, FEB)]
+    source = write_source(tmp_path / "raw", configurations=rows, configuration_questions=rows)
+    target = ["--target", warehouse.root]
+    for job, moment in (("ace_report_load", JAN), ("ace_compacted_load", FEB)):
+        main(["run", job, "--source", source, *target, "--create", "--run-time", moment.isoformat()], spark)
+        main(["compact", "ace", *target], spark)
+    assert_same_rows(warehouse.read("ace"), QUERIES["ace_target_compaction"](spark, source))
+
+
 def test_verification_fails_until_the_tables_are_refreshed(spark, awkward, empty, warehouse):
     refresh = ["run", "timesheet_vertical_refresh", "--create", "--target", warehouse.root, "--source"]
     for loaded_from, status in ((empty, 1), (awkward, 0)):
