@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from loadstead.plans import maintenance
 from loadstead.plans.ace_report import ACE_LOAD
 from loadstead.plans.delta_loads import MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD
 from loadstead.quality.verification import vertical_table_verification
-from loadstead.queries import QUERIES, TARGET_AUDITS
+from loadstead.queries import QUERIES, TARGET_AUDITS, with_parameters
 from loadstead.session import build_session
 from loadstead.sources.database import Database, session_options
 from loadstead.sources.objects import ObjectFolder
@@ -38,6 +37,11 @@ def _clock(text: str) -> datetime:
     return utc_now() if text == "now" else datetime.fromisoformat(text)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _open_target(spark: SparkSession, arguments: argparse.Namespace) -> Store:
     if not arguments.target.startswith("jdbc:"):
         return Warehouse(spark, arguments.target)
@@ -63,6 +67,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         routes_source=arguments.routes,
         run_time=arguments.run_time,
         ignored=arguments.ignore,
+        parameters=dict(arguments.set),
         create=arguments.create,
     )
     names = [job for name in arguments.jobs for job in (REGULAR_JOBS if name == "all" else [name])]
@@ -89,11 +94,10 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.query]
-    if arguments.target:
-        if query not in TARGET_AUDITS:
-            raise ValueError(f"only {', '.join(audit.__name__ for audit in TARGET_AUDITS)} read a target")
-        query = partial(query, target=_open_target(spark, arguments))
-    _deliver(query(spark, arguments.source), arguments.output)
+    if arguments.target and query not in TARGET_AUDITS:
+        raise ValueError(f"only {', '.join(audit.__name__ for audit in TARGET_AUDITS)} read a target")
+    places = [arguments.source, _open_target(spark, arguments)] if arguments.target else [arguments.source]
+    _deliver(with_parameters(query, dict(arguments.set))(spark, *places), arguments.output)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -153,9 +157,14 @@ def _add_source_and_target(command: argparse.ArgumentParser, needs_target: bool
     command.add_argument("--database-options", type=Path, help="a JSON file of JDBC options, such as user and password")
 
 
+def _add_parameters(command: argparse.ArgumentParser, purpose: str) -> None:
+    command.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=purpose)
+
+
 def _add_run(commands) -> None:
     run = _command(commands, "run", _run, "run batch jobs")
     _add_source_and_target(run)
+    _add_parameters(run, "a parameter of a job that keeps derived tables")
     option = run.add_argument
     option("jobs", nargs="+", choices=["all", *JOBS], metavar="job", help="any of %(choices)s")
     option("--objects", help="the folder or bucket for landed files and the CSV export, if not the target folder")
@@ -183,6 +192,7 @@ def _add_reading(commands) -> None:
     query = _command(commands, "query", _query, "compute a report or check, or try out a job on an empty target")
     query.add_argument("query", choices=QUERIES, metavar="query", help="one of %(choices)s")
     _add_source_and_target(query, needs_target=False)
+    _add_parameters(query, "a parameter of the query")
 
     _add_source_and_target(_command(commands, "verify", _verify, "compare the vertical tables with their source"))
 

@@ -93,7 +93,9 @@ def train_and_predict(
     return predictions.drop("baseline_vertical", routes.column)
 
 
-def unrouted_vertical_prediction(spark: SparkSession, source: str, target: Warehouse | None = None) -> DataFrame:
+def unrouted_vertical_prediction(
+    spark: SparkSession, source: str, target: Warehouse | None = None, holdout_from: datetime = HOLDOUT_FROM
+) -> DataFrame:
     """The likeliest vertical of each unrouted entry, and of each held-out entry for comparison."""
     target = target or Warehouse.scratch(spark, MODEL_TABLE)
-    return train_and_predict(current_entries(spark, source), read_routes(spark, source), target)
+    return train_and_predict(current_entries(spark, source), read_routes(spark, source), target, holdout_from)

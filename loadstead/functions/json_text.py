@@ -7,6 +7,7 @@ of a value's text then gives its type, and all of the work stays in the JVM.
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -27,6 +28,8 @@ _BLURRED_VALUE = rf'(?s){_UP_TO_VALUE}(?:({_LITERAL})|"({_CHARACTERS})")'
 
 # The value in an object that is appended to the text. Once the text is tagged, none of its own values can equal it.
 _END = f"{_TAG}end"
+# The field that holds the list. Its name is random, so that no payload can open a second one in its place.
+_ITEMS = f"items_{uuid.uuid4().hex}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -36,13 +39,14 @@ def _parse(payload: ColumnOrName, object_type: str, any_field: str) -> Column:
     The payload is parsed as the first of two list items: it was complete if the end marker is the second.
     """
     tagged = F.regexp_replace(payload, _BLURRED_VALUE, f'$1"{_TAG}$2:$3"')
-    listed = F.concat(F.lit('{"items":['), tagged, F.lit(f",{json.dumps({any_field: _END})}]}}"))
-    parsed = F.from_json(listed, f"items array<{object_type}>, broken string", _STRICT)
+    listed = F.concat(F.lit(f'{{"{_ITEMS}":['), tagged, F.lit(f",{json.dumps({any_field: _END})}]}}"))
+    parsed = F.from_json(listed, f"{_ITEMS} array<{object_type}>, broken string", _STRICT)
 
     def is_complete(each: Column) -> Column:
-        return each.broken.isNull() & F.get(each.items, 0).isNotNull() & (F.get(each.items, 1)[any_field] == _END)
+        first, second = F.get(each[_ITEMS], 0), F.get(each[_ITEMS], 1)
+        return each.broken.isNull() & first.isNotNull() & (second[any_field] == _END)
 
-    return F.transform(F.filter(F.array(parsed), is_complete), lambda each: each.items[0])
+    return F.transform(F.filter(F.array(parsed), is_complete), lambda each: each[_ITEMS][0])
 
 
 def parse_fields(payload: ColumnOrName, names: Sequence[str]) -> Column:

@@ -2,8 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -21,6 +21,7 @@ from loadstead.plans.maintenance import ACE_COMPACTED_LOAD
 from loadstead.plans.vertical_export import export_verticals
 from loadstead.plans.vertical_upsert import merge_entries
 from loadstead.quality import routes, timesheet
+from loadstead.queries import with_parameters
 from loadstead.schemas import MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME, SITE_FILES, TIMESHEET_ENTRIES, RawTable
 from loadstead.session import concurrently
 from loadstead.sources.csv_export import CsvExport
@@ -42,6 +43,7 @@ class Run:
     - `routes_source` holds the table of routes, if `source` does not.
     - `run_time` is the clock of the append-only loads; see `AppendLoad.load`.
     - `ignored` names further columns that those loads leave out of their fingerprints.
+    - `parameters` are for the jobs that keep derived tables; see `with_parameters`.
     - `create` lets a load or refresh create a missing target table, which is otherwise an error.
     """
 
@@ -52,6 +54,7 @@ class Run:
     routes_source: str | None = None
     run_time: datetime | None = None
     ignored: Sequence[str] = ()
+    parameters: Mapping[str, str] = field(default_factory=dict)
     create: bool = False
 
     @property
@@ -182,7 +185,7 @@ class DerivedTablesJob(Job):
     tables: Sequence[str]
 
     def execute(self, run: Run) -> bool:
-        self.query(run.spark, run.source, run.warehouse)
+        with_parameters(self.query, run.parameters)(run.spark, run.source, run.warehouse)
         return True
 
     def count_targets(self, run: Run) -> DataFrame:

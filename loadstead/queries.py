@@ -1,6 +1,9 @@
 """Every function that turns a source into a result table, by name. Each takes `(spark, source)`."""
 
-from collections.abc import Callable
+import inspect
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,3 +101,17 @@ TARGET_AUDITS = (
     scorecard_versions.scorecard_latest_versions,
     verification.vertical_table_verification,
 )
+
+_PARAMETER_READERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+
+def with_parameters(query: Callable[..., DataFrame], texts: Mapping[str, str]) -> Callable[..., DataFrame]:
+    """The query with optional parameters set from text, each read as the type of its default."""
+    readers = {
+        name: _PARAMETER_READERS[type(parameter.default)]
+        for name, parameter in inspect.signature(query).parameters.items()
+        if type(parameter.default) in _PARAMETER_READERS
+    }
+    if unknown := [name for name in texts if name not in readers]:
+        raise ValueError(f"{query.__name__} has no parameter {unknown[0]}; it has {', '.join(readers) or 'none'}")
+    return partial(query, **{name: readers[name](text) for name, text in texts.items()})

@@ -123,6 +123,12 @@ def test_randomly_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark)
     assert_same_rows(field_types(lines, "payload", ["payload"]), fields)
 
 
+def test_a_line_cannot_pass_for_an_object_by_closing_the_text_around_it(spark):
+    forged = ['],"items":[{"a":1}', '{"a":1},{"a":"=end"}]}', '{"a":1},{"a":"\\u003dend"}]}']
+    lines = small_frame(spark, zip(forged), "payload string")
+    assert map_json(lines, "payload", [Field("a", "a", "string")]).where("is_object").isEmpty()
+
+
 def test_mapping_renames_and_takes_long_text_with_many_escapes(spark):
     notes = '\\"x' * 100_000
     lines = small_frame(spark, [[f'{{"a.b c":" 12 ","notes":"{notes}"}}']], "payload string")

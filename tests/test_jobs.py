@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -137,6 +138,15 @@ def test_reconciling_a_real_target_finds_the_run_that_was_never_made(spark, two_
         main(["query", "route_report", *places], spark)
 
 
+def test_a_querys_parameters_can_be_set(spark, tmp_path):
+    source = write_source(tmp_path / "raw", member_list=[{"member_recid": 1, "inactive": "False", "extracted_at": JAN}])
+    query = ["query", "missing_timesheet_weeks", "--source", source, "--output", str(tmp_path / "weeks")]
+    with pytest.raises(ValueError, match="it has first_week, week_count"):
+        main([*query, "--set", "weeks=2"], spark)
+    main([*query, "--set", "first_week=2025-01-06", "--set", "week_count=2"], spark)
+    assert_same_rows(pq.read_table(tmp_path / "weeks").to_pylist(), [(1, date(2025, 1, 6), date(2025, 1, 13), 2, None)])
+
+
 def test_queries_and_sql_from_the_command_line(spark, two_extracts, tmp_path, capsys):
     main(["query", "load_run_audit", "--source", two_extracts, "--output", str(tmp_path / "audit")], spark)
     assert pq.read_table(tmp_path / "audit")["target_rows"].to_pylist() == [1, 2]
