@@ -66,7 +66,13 @@ def parse_all_fields(payload: ColumnOrName) -> Column:
 def field_entries(record: ColumnOrName) -> Column:
     """The `key` and `value` of each field of a `parse_all_fields` map, the last of a repeated name."""
     names, entries = F.map_keys(record), F.map_entries(record)
-    last_only = F.filter(entries, lambda entry, at: F.array_position(F.reverse(names), entry.key) == F.size(names) - at)
+    by_name = F.sort_array(F.transform(names, lambda name, at: F.struct(name.alias("key"), at.alias("at"))))
+    following = F.slice(by_name, 2, F.size(names))
+    last_places = F.zip_with(by_name, following, lambda this, after: F.when(~this.key.eqNullSafe(after.key), this.at))
+    values = F.map_values(record)
+    last_only = F.transform(
+        F.array_compact(last_places), lambda at: F.struct(names[at].alias("key"), values[at].alias("value"))
+    )
     return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_only)
 
 

@@ -136,6 +136,12 @@ def test_mapping_renames_and_takes_long_text_with_many_escapes(spark):
     assert_same_rows(map_json(lines, "payload", mapping), [(12, None, '"x' * 100_000, 1, True)])
 
 
+def test_the_last_of_very_many_repeated_fields_counts(spark):
+    members = [f'"f{number}":{value}' for value in ("1", "null") for number in range(100_000)]
+    lines = small_frame(spark, [[f"{{{','.join(members)}}}"]], "payload string")
+    assert_same_rows(field_types(lines, "payload").groupBy("json_type").count(), [("null", 100_000)])
+
+
 def test_each_line_is_parsed_once(spark, sample):
     assert final_plan(feed.feed_split_mixed_types(spark, sample)).count("from_json") == 1
 
