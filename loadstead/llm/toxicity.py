@@ -11,17 +11,18 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from loadstead.llm.chunks import map_chunks, text_runs, utf8_bytes
+from loadstead.llm.chunks import gram_hashes, map_chunks, text_runs, utf8_bytes
 from loadstead.llm.folding import FoldedTexts, Folding, plain_character
-from loadstead.llm.frames import stored, text_or_empty
+from loadstead.llm.frames import stored
+from loadstead.operators.versions import earliest_rows
 
 # For each Latin letter, the digits, signs and Cyrillic or Greek letters that are written in its place.
 # `1` stands for both `i` and `l`, so these two letters are not told apart.
@@ -61,7 +62,8 @@ PADDING_WORDS = 50
 _CAUTION = 2.0
 # A written weight counts as much as this many labelled texts.
 _WRITTEN_WEIGHT_TEXTS = 5
-_TERMS_NAMED_PER_TEXT = 8
+# Near copies among the examples are told by one min-hash for each of these shingle lengths.
+_SHINGLE_WORDS = (3, 4, 5)
 
 
 def _latin_character(character: str) -> str:
@@ -160,17 +162,32 @@ class _Matcher:
         return 100 * np.bincount(rows, self.weights[terms], len(texts)) / (word_counts + PADDING_WORDS)
 
 
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    def least(text: bytes) -> list[int]:
+        words = np.fromiter(map(xxh3_64_intdigest, text.split() or [b""]), np.uint64)
+        return [gram_hashes(words, min(length, len(words))).view(np.int64).min() for length in _SHINGLE_WORDS]
+
+    return pa.array(map(least, texts.to_pylist()), pa.list_(pa.int64()), size=len(texts))
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> DataFrame:
-    """The distinct `text` and `toxic` (0 or 1) of the documents that `labels` marks, for `fit_lexicon`.
+    """The `text` and `toxic` (0 or 1) of the documents that `labels` marks, for `fit_lexicon`.
 
     At most `max_examples` labels are used, chosen by the hash of their id. That bounds what is sent to the executors,
-    so the corpus is not shuffled. Null labels are ignored, and an id that has both labels is toxic.
+    so no text is shuffled. Null labels are ignored, and an id that has both labels is toxic. Every word of a much-copied
+    toxic text would look guilty, so of the examples that share a label and a min-hash only the first stays.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     chosen = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = texts.join(F.broadcast(chosen.limit(max_examples)), "doc_id")
-    return stored(examples.select("text", "toxic").distinct(), "toxicity-examples")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(max_examples)), "doc_id")
+    hashes = F.arrow_udf(_min_hashes, "array<bigint>")(utf8_bytes(F.col("text")))
+    examples = stored(labelled.withColumn("hashes", hashes), "toxicity-examples")
+
+    originals = examples.drop("text")
+    for place in range(len(_SHINGLE_WORDS)):
+        originals = earliest_rows(originals.withColumn("hash", F.col("hashes")[place]), ["toxic", "hash"], ["doc_id"])
+    kept = F.broadcast(stored(originals.select("doc_id").distinct(), "toxicity-originals"))
+    return examples.join(kept, "doc_id", "left_semi").select("text", "toxic")
 
 
 def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,15 +204,6 @@ def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": list(in_all), "n": list(in_all.values()), "toxic": toxic_counts})
 
 
-def _strongest_terms(lexicon: Lexicon, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    matcher, named = _Matcher(lexicon), set()
-    for chunk in chunks:
-        # The lexicon lists its terms by falling weight, so each text's first distinct terms are its strongest.
-        rows, terms = np.unique(np.stack(matcher.find(chunk["text"])[:2]), axis=1)
-        named.update(terms[np.arange(len(rows)) - np.searchsorted(rows, rows) < _TERMS_NAMED_PER_TEXT].tolist())
-    yield pa.record_batch({"term": pa.array([matcher.terms[term] for term in named], pa.string())})
-
-
 def _learn_weights(examples: DataFrame, base_rate: float, start: Lexicon, max_terms: int) -> dict[str, float]:
     """Weigh each word by how far its share of toxic texts, cautiously estimated, lies above the base rate."""
     partial_counts = map_chunks(examples, _count_words, "term string, n bigint, toxic bigint", ["toxic"])
@@ -210,10 +218,7 @@ def _learn_weights(examples: DataFrame, base_rate: float, start: Lexicon, max_te
     telling = weighed.where(is_written | (F.col("weight") >= 1 / 3))
     counted = telling.orderBy(F.desc(is_written), F.desc("weight"), "term").take(max_terms + len(written))
 
-    # Every word of a much-copied toxic text looks guilty. Those that never lead in any text only kept bad company.
-    suspects = {row.term: row.weight for row in sorted(counted, key=lambda row: (-row.weight, row.term))}
-    leading = map_chunks(examples.where("toxic = 1"), partial(_strongest_terms, Lexicon(suspects)), "term string", [])
-    weights = {term: suspects[term] for (term,) in leading.distinct().collect()} | written
+    weights = written | {row.term: row.weight for row in counted}
     for row in counted:
         if row.term in written:
             observed = (row.toxic - base_rate * row.n) / (1 - base_rate)
