@@ -1,4 +1,8 @@
-"""A numbered sequence of records, of which the newest says what is current."""
+"""A numbered sequence of records, of which the newest says what is current.
+
+A record is stored as its difference from an earlier one: record n from the one whose number is n without its lowest
+set bit. So reading takes a logarithmic number of files, and each change is written a logarithmic number of times.
+"""
 
 from bisect import bisect_left
 
@@ -7,12 +11,33 @@ from pyspark.sql import SparkSession
 from loadstead.sources.files import Folder
 
 
+def _difference(old, new) -> dict:
+    if isinstance(old, dict) and isinstance(new, dict):
+        changed = {key: _difference(old.get(key), new[key]) for key in new if key not in old or old[key] != new[key]}
+        return {"change": changed, "drop": [key for key in old if key not in new]}
+    if isinstance(old, list) and isinstance(new, list) and new[: len(old)] == old:
+        return {"extend": new[len(old) :]}
+    return {"set": new}
+
+
+def _patched(old, difference: dict):
+    if "change" in difference:
+        dropped = set(difference["drop"])
+        changed = {key: _patched(old.get(key), inner) for key, inner in difference["change"].items()}
+        return {key: value for key, value in old.items() if key not in dropped} | changed
+    if "extend" in difference:
+        return old + difference["extend"]
+    # A journal's first records may have been stored whole.
+    return difference.get("set", difference)
+
+
 class Journal:
     """Records numbered from 1 without gaps. Writers that race for a number cannot both get it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._seen: tuple[int, dict] = (0, {})
+        # The newest known record, after the records that it builds on.
+        self._chain: list[tuple[int, dict]] = [(0, {})]
 
     @staticmethod
     def _name(number: int) -> str:
@@ -21,21 +46,26 @@ class Journal:
     def _is_free(self, number: int) -> bool:
         return not self._folder.has_record(self._name(number))
 
+    def _chain_to(self, number: int) -> list[tuple[int, dict]]:
+        known = [link for link in self._chain if link[0] <= number]
+        if known[-1][0] == number:
+            return known
+        chain = self._chain_to(number & (number - 1))
+        return [*chain, (number, _patched(chain[-1][1], self._folder.read_record(self._name(number))))]
+
     def latest(self) -> tuple[int, dict]:
         """The newest number and record, or 0 and an empty record. A search spares listing a long journal."""
-        number, record = self._seen
-        ahead = 1
+        number, ahead = self._chain[-1][0], 1
         while not self._is_free(number + ahead):
             ahead *= 2
-        if ahead > 1:
-            number += bisect_left(range(number + 1, number + ahead), True, key=self._is_free)
-            record = self._folder.read_record(self._name(number))
-            self._seen = (number, record)
-        return number, record
+        number += bisect_left(range(number + 1, number + ahead), True, key=self._is_free)
+        self._chain = chain = self._chain_to(number)
+        return chain[-1]
 
     def add(self, number: int, record: dict) -> bool:
         """Write the record under `number`, and say whether that number was still free."""
-        added = self._folder.publish_record(self._name(number), record)
+        chain = self._chain_to(number & (number - 1))
+        added = self._folder.publish_record(self._name(number), _difference(chain[-1][1], record))
         if added:
-            self._seen = (number, record)
+            self._chain = [*chain, (number, record)]
         return added
