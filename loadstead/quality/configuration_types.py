@@ -8,10 +8,10 @@ from loadstead.plans.ace_report import read_configurations
 _UNREPORTED = """
     WITH listed AS (
         SELECT extracted_at, config_id,
-            bool_or(config_type <=> :reported) AS is_reported,
-            bool_or(loose_type <=> lower(:reported)) AS is_misspelled
+            bool_or(config_type <=> :reported AND config_id IS NOT NULL) AS is_reported,
+            bool_or(loose_type <=> lower(:reported) AND config_type != :reported) AS is_misspelled
         FROM {configurations}
-        WHERE config_id IS NOT NULL AND coalesce(loose_type, '') IN (lower(:reported), '')
+        WHERE coalesce(loose_type, '') IN (lower(:reported), '')
         GROUP BY ALL
     ),
     asked AS (
@@ -33,6 +33,7 @@ def unreported_configurations(spark: SparkSession, source: str, reported_type: s
     """Per extract, each configuration that belongs in the report but is not in it, and its question rows.
 
     Its type is either misspelled, in case or surrounding spaces, or missing although it has questions of that type.
+    Misspelled rows without an id cannot be told apart, and are listed as one.
     """
     configurations, questions = (
         rows.withColumn("loose_type", folded("config_type")) for rows in read_configurations(spark, source)

@@ -6,8 +6,10 @@ WITH entries AS (
     QUALIFY row_number() OVER (PARTITION BY time_entry_id ORDER BY landed_at DESC) = 1
 )
 SELECT time_entry_id,
-    min(time_entry_id) OVER (PARTITION BY member_id, date, ticket_id, admin_charge_code, worktype, hours)
-        AS original_entry_id,
+    min(time_entry_id) OVER (
+        PARTITION BY member_id, date, company_identifier, site_id, ticket_id, admin_charge_code, worktype, summary,
+            notes, hours
+    ) AS original_entry_id,
     member_id, date, hours
 FROM entries
 WHERE member_id IS NOT NULL AND date IS NOT NULL AND hours IS NOT NULL

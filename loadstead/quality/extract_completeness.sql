@@ -25,6 +25,16 @@ counts AS (
         count(*) FILTER (trim(text, ' ') <> '') AS filled_rows
     FROM cells
     GROUP BY ALL
+    UNION ALL
+    SELECT 'configurations', extracted_at, column_name, 0, 0
+    FROM (SELECT extracted_at FROM configuration_questions EXCEPT SELECT extracted_at FROM configurations),
+        (DESCRIBE configurations)
+    WHERE column_name <> 'extracted_at'
+    UNION ALL
+    SELECT 'configuration_questions', extracted_at, column_name, 0, 0
+    FROM (SELECT extracted_at FROM configurations EXCEPT SELECT extracted_at FROM configuration_questions),
+        (DESCRIBE configuration_questions)
+    WHERE column_name <> 'extracted_at'
 )
 SELECT *, lag(filled_rows) OVER (PARTITION BY source_table, column_name ORDER BY extracted_at) AS previous_filled_rows,
     coalesce(100 * filled_rows < 80 * previous_filled_rows, false) AS is_suspect

@@ -1,16 +1,20 @@
 """Noticing an extract that was cut off, or has lost a column, before a load takes it for the truth."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstead.functions.columns import quoted
 from loadstead.operators.frames import stack
-from loadstead.schemas import EXTRACTED_AT, RAW_TABLES
+from loadstead.schemas import CONFIGURATION_QUESTIONS, CONFIGURATIONS, EXTRACTED_AT, RAW_TABLES
 from loadstead.sources.raw import read_raw
 
 # A column that keeps less than this percentage of its filled values from one extract to the next is suspect.
 LEAST_KEPT_PERCENT = 80
 
+EXTRACTED_TOGETHER = (CONFIGURATIONS, CONFIGURATION_QUESTIONS)
+
 
 def filled_values(extracts: DataFrame) -> DataFrame:
     """Per extract and column, the extract's `row_count` and its `filled_rows`, whose value is not null or blank."""
@@ -28,12 +32,23 @@ def extract_completeness(spark: SparkSession, source: str, least_kept_percent: i
     """How many values each column of each extract holds, against the extract before.
 
     An emptied column changes every fingerprint, so a delta load would append the whole table again, and a merge
-    would mark everybody missing from a cut-off extract as gone. Both show here as `is_suspect`.
+    would mark everybody missing from a cut-off extract as gone. Both show here as `is_suspect`. Configurations and
+    their questions are extracted together, so an extract that only one of them has is reported as empty for the other.
     """
-    counts = stack(
-        filled_values(read_raw(spark, source, table)).withColumn("source_table", F.lit(table.name))
-        for table in RAW_TABLES
-        if table.stamp == EXTRACTED_AT
+    tables = {table: read_raw(spark, source, table) for table in RAW_TABLES if table.stamp == EXTRACTED_AT}
+    found = [filled_values(rows).withColumn("source_table", F.lit(table.name)) for table, rows in tables.items()]
+    expected = [
+        tables[partner]
+        .select(EXTRACTED_AT)
+        .distinct()
+        .withColumns({"source_table": F.lit(table.name), "column_name": F.explode(F.lit(table.columns))})
+        for table, partner in permutations(EXTRACTED_TOGETHER, 2)
+    ]
+    counts = (
+        stack([*found, *expected])
+        .fillna(0)
+        .groupBy("source_table", EXTRACTED_AT, "column_name")
+        .agg(F.max("row_count").alias("row_count"), F.max("filled_rows").alias("filled_rows"))
     )
     before = F.lag("filled_rows").over(Window.partitionBy("source_table", "column_name").orderBy(EXTRACTED_AT))
     return counts.select(

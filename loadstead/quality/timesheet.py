@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstead.functions.fingerprint import nullsafe_fingerprint
 from loadstead.functions.text import AMOUNT, read_quantity
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.sources.raw import current_entries
 from loadstead.sources.staging import SEGMENT, materialize
 from loadstead.sources.warehouse import Warehouse
@@ -25,7 +26,18 @@ RULES = {
 }
 
 # Entries that agree in all of these are taken to describe the same work.
-SAME_WORK = ("member_id", "date", "ticket_id", "admin_charge_code", "worktype", "hours")
+SAME_WORK = (
+    "member_id",
+    "date",
+    "company_identifier",
+    "site_id",
+    "ticket_id",
+    "admin_charge_code",
+    "worktype",
+    "summary",
+    "notes",
+    "hours",
+)
 
 
 def with_broken_rules(entries: DataFrame) -> DataFrame:
@@ -35,7 +47,8 @@ def with_broken_rules(entries: DataFrame) -> DataFrame:
     # Stored first, so that Spark sees how few these days are and need not shuffle whole entries to mark them.
     overbooked = materialize(days.agg(F.sum("booked").alias("booked_that_day")).where(RULES["overbooked_day"]), "days")
     broken = F.array_compact(F.array(*[F.when(F.expr(condition), name) for name, condition in RULES.items()]))
-    return lookup_join(booked, overbooked, ["member_id", "date"]).select(*entries.columns, broken.alias("rule_names"))
+    marked = salted_lookup_join(booked, overbooked, ["member_id", "date"])
+    return marked.select(*entries.columns, broken.alias("rule_names"))
 
 
 def validate_entries(entries: DataFrame, target: Warehouse) -> None:
@@ -60,9 +73,11 @@ def double_bookings(spark: SparkSession, source: str) -> DataFrame:
     No load can tell these from separate bookings. Each is linked to the first of its kind, not to all the others.
     """
     entries = current_entries(spark, source).withColumn("hours", read_quantity("hours"))
-    bookings = entries.select("time_entry_id", *SAME_WORK).dropna(subset=["member_id", "date", "hours"])
-    kinds = bookings.groupBy(*SAME_WORK).agg(F.min("time_entry_id").alias("original"), F.count("*").alias("entries"))
-    repeats = lookup_join(bookings, kinds.where("entries > 1"), SAME_WORK, "inner").where("time_entry_id != original")
+    complete = entries.dropna(subset=["member_id", "date", "hours"]).withColumn("work", nullsafe_fingerprint(SAME_WORK))
+    bookings = materialize(complete.select("time_entry_id", "member_id", "date", "hours", "work"), "bookings")
+    kinds = bookings.groupBy("work").agg(F.min("time_entry_id").alias("original"), F.count("*").alias("entries"))
+    linked = salted_lookup_join(bookings, kinds.where("entries > 1"), ["work"], "inner")
+    repeats = linked.where("time_entry_id != original")
     return repeats.selectExpr(
         "time_entry_id", "original as original_entry_id", "member_id", "date", f"cast(hours as {AMOUNT}) as hours"
     )

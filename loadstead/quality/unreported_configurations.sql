@@ -6,7 +6,7 @@ WITH candidates AS (
             WHERE q.config_id = c.config_id AND q.extracted_at = c.extracted_at
                 AND regexp_full_match(q.config_type, ' *[Aa][Cc][Ee] *')) AS question_rows
     FROM configurations AS c
-    WHERE config_id IS NOT NULL AND regexp_full_match(coalesce(config_type, ''), ' *([Aa][Cc][Ee])? *')
+    WHERE config_type IS DISTINCT FROM 'ACE' AND regexp_full_match(coalesce(config_type, ''), ' *([Aa][Cc][Ee])? *')
 )
 SELECT extracted_at, config_id, max(reason) AS reason, question_rows
 FROM candidates

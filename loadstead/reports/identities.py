@@ -8,7 +8,7 @@ from loadstead.functions.text import folded
 from loadstead.operators.components import smallest_connected
 from loadstead.operators.frames import stack
 from loadstead.operators.fuzzy import closest_owners
-from loadstead.operators.joins import lookup_join, salted_lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.schemas import MEMBER_LIST, PROJECT_TIME
 from loadstead.session import concurrently
 from loadstead.sources.raw import read_raw
@@ -30,7 +30,7 @@ def member_name_matching(spark: SparkSession, source: str) -> DataFrame:
     ]
     names, owners = concurrently(spark, lambda rows: materialize(rows, "names"), forms)
     matches = closest_owners(names.where("form != ''"), owners.where("form != ''"))
-    return lookup_join(names, matches, ["form"]).selectExpr(
+    return salted_lookup_join(names, matches, ["form"]).selectExpr(
         "member_name", "distance", "coalesce(candidates, 0) as candidate_count", "owner as member_recid"
     )
 
@@ -55,4 +55,4 @@ def member_identity_groups(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("group_id", F.coalesce("group_id", "member_recid"))
     )
     sizes = records.groupBy("group_id").agg(F.count("*").alias("record_count"), F.sum("logins").alias("login_count"))
-    return lookup_join(records.drop("logins"), sizes, ["group_id"])
+    return salted_lookup_join(records.drop("logins"), sizes, ["group_id"], probed=groups)

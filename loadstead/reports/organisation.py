@@ -7,6 +7,7 @@ from loadstead.functions.text import folded, or_zero, read_quantity
 from loadstead.operators.extracts import latest_extract
 from loadstead.operators.hierarchy import resolve_chains, sum_up_chains
 from loadstead.operators.joins import salted_lookup_join
+from loadstead.operators.versions import latest_rows
 from loadstead.schemas import MEMBER_LIST
 from loadstead.sources.raw import current_entries, read_raw
 
@@ -52,26 +53,27 @@ def manager_team_hours(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approver_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Active members whose time or expenses nobody can approve.
+    """Active members whose time or expenses may have nobody to approve them, one row per `member_recid` and duty.
 
-    `problem` says whether the approver is "missing", the member's own login ("self"), "unknown" or "inactive".
+    `problem` says whether the approver is "missing", the member's own login ("self"), "unknown", "inactive" in all
+    records that have the login, or of "unknown_state" because none is active but a flag cannot be read. Of a member's
+    conflicting active rows, the greatest counts.
     """
-    members = (
-        latest_extract(read_raw(spark, source, MEMBER_LIST))
-        .where("member_identifier != ''")
-        .groupBy("member_identifier")
-        .agg(
-            F.bool_or(folded("inactive").eqNullSafe("false")).alias("is_active"),
-            F.max("time_approver").alias("time"),
-            F.max("exp_approver").alias("expenses"),
-        )
+    state = F.when(folded("inactive") == "false", "active").when(folded("inactive") == "true", "inactive")
+    staff = latest_extract(read_raw(spark, source, MEMBER_LIST)).withColumn("state", state)
+    described = ["member_identifier", "time_approver", "exp_approver"]
+    members = latest_rows(staff.where("state = 'active'"), ["member_recid"], described)
+    duties = members.withColumnsRenamed({"time_approver": "time", "exp_approver": "expenses"}).unpivot(
+        ["member_recid", "member_identifier"], ["time", "expenses"], "approval_of", "approver"
+    )
+    approvers = staff.groupBy(F.col("member_identifier").alias("approver")).agg(
+        F.expr("bool_or(state <=> 'active') as is_active"), F.expr("bool_or(state is null) as is_unreadable")
     )
-    duties = members.where("is_active").unpivot("member_identifier", ["time", "expenses"], "approval_of", "approver")
-    approvers = members.selectExpr("member_identifier as approver", "is_active")
     problem = (
         F.when(F.expr("coalesce(approver, '') = ''"), "missing")
         .when(F.expr("approver = member_identifier"), "self")
         .when(F.col("is_active").isNull(), "unknown")
+        .when(~F.col("is_active") & F.col("is_unreadable"), "unknown_state")
         .when(~F.col("is_active"), "inactive")
     )
     judged = salted_lookup_join(duties, approvers, ["approver"]).select(*duties.columns, problem.alias("problem"))
