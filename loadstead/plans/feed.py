@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadstead.functions.text import is_blank
 from loadstead.operators.json_records import IS_OBJECT, map_json, split_by_type
 from loadstead.schemas import TIMESHEET_ENTRIES, TIMESHEET_FEED, VERTICAL_COLUMNS, Field, fields
+from loadstead.sources.files import Folder
 from loadstead.sources.raw import read_raw
 from loadstead.sources.staging import SEGMENT, materialize
 from loadstead.sources.warehouse import Warehouse
@@ -71,6 +72,7 @@ def feed_quarantine(spark: SparkSession, source: str, target: Warehouse | None =
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting columns of a folder of JSON-lines files. Lines that are not one object are counted and skipped."""
+    Folder(spark, folder).warn_of_hidden_files()
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     mapping = [field for field in TIMESHEET_ENTRIES.mapping if field.target in VERTICAL_COLUMNS]
     # Stored once, so that counting, finding the sort's ranges and sorting do not each parse the files.

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstead.operators.balance import input_bytes
 from loadstead.operators.versions import latest_rows
 from loadstead.schemas import SITE_FILES
 from loadstead.session import work_folder
-from loadstead.sources.objects import ObjectFolder
+from loadstead.sources.objects import ObjectFolder, dealt_out
 from loadstead.sources.raw import read_raw
 
 log = logging.getLogger(__name__)
@@ -16,14 +17,26 @@ log = logging.getLogger(__name__)
 LANDING_PREFIX = "landing"
 VERSION_ORDER = ("modified_at", "version_id")
 
+# The most version ids that are sent to every executor, about 160 MB. A site with more files is joined by a shuffle.
+BROADCAST_IDS = 10_000_000
+
 # An empty, "." or ".." segment could lead out of the landing folder.
 _UNSAFE_SEGMENT = r"(\A|/)\.{0,2}(/|\z)"
 
 
+def _winners(versions: DataFrame, key: str) -> tuple[DataFrame, int]:
+    winners = latest_rows(versions.drop("content"), [key], VERSION_ORDER)
+    return winners, winners.count()
+
+
+def _with_ids_of(versions: DataFrame, winners: DataFrame, count: int) -> DataFrame:
+    ids = winners.select("version_id")
+    return versions.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "version_id", "left_semi")
+
+
 def latest_versions(versions: DataFrame, key: str) -> DataFrame:
-    """The latest version per key. It is chosen from the metadata, so that no file's bytes are sorted for it."""
-    winners = latest_rows(versions.select(key, *VERSION_ORDER), [key], VERSION_ORDER)
-    return versions.join(winners.select("version_id"), "version_id", "left_semi")
+    """The latest version per key. It is chosen from the metadata, and the others are dropped as they are scanned."""
+    return _with_ids_of(versions, *_winners(versions, key))
 
 
 def with_object_keys(versions: DataFrame) -> DataFrame:
@@ -34,15 +47,18 @@ def with_object_keys(versions: DataFrame) -> DataFrame:
 
 def land_files(versions: DataFrame, folder: ObjectFolder) -> int:
     """Make each key hold its latest version, and return how many objects were new or had changed."""
-    written = folder.put(latest_versions(with_object_keys(versions), "object_key"))
+    keyed = with_object_keys(versions)
+    winners, count = _winners(keyed, "object_key")
+    written = folder.put(dealt_out(_with_ids_of(keyed, winners, count), count, input_bytes(versions)))
     log.info("landed %d new or changed files", written)
     return written
 
 
 def landed_files(versions: DataFrame, folder: ObjectFolder) -> DataFrame:
     """The objects that the folder holds for these versions, with the size and SHA-256 of the bytes read back."""
-    latest = latest_rows(with_object_keys(versions), ["object_key"], VERSION_ORDER)
-    return folder.measure(latest.select("object_key", "version_id", "file_path")).where("size_bytes is not null")
+    winners, count = _winners(with_object_keys(versions), "object_key")
+    keys = dealt_out(winners.select("object_key", "version_id", "file_path"), count, input_bytes(versions))
+    return folder.measure(keys).where("size_bytes is not null")
 
 
 def cost_file_landing(spark: SparkSession, source: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Small bookkeeping files, on any file system that the session's Hadoop configuration can reach."""
 
 import json
+import logging
+import re
 import uuid
 from datetime import datetime, timedelta
 from functools import cache
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+# What writers leave beside their data: markers, checksums and unfinished output.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(common_)?metadata|\..*\.crc")
 _RECORD = "record.json"
 _EPOCH = datetime(1970, 1, 1)
 
@@ -16,6 +22,11 @@ def _java_class(jvm, name: str):
     return getattr(jvm, name)
 
 
+def literal_path(path: str) -> str:
+    """The path as a pattern that matches nothing else."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+
+
 class Folder:
     """A folder in which records can be published once and are then never changed."""
 
@@ -38,6 +49,16 @@ class Folder:
             if child.isDirectory()
         }
 
+    def warn_of_hidden_files(self) -> None:
+        """Name the files and folders in here that Spark's readers skip, because they start with "_" or "."."""
+        level = literal_path(self.uri)
+        while len(self._system.globStatus(self._path_class(f"{level}/*")) or []):
+            # Hadoop's local file system hides checksum files itself, so few matches cross over from the JVM.
+            for found in self._system.globStatus(self._path_class(f"{level}/[_.]*")) or []:
+                if not _BOOKKEEPING.fullmatch(found.getPath().getName()):
+                    log.warning("%s is not read, because of how its name starts; rename it", found.getPath().toString())
+            level += "/[^_.]*"
+
     def has_record(self, name: str) -> bool:
         """Whether a record was published under this name."""
         return self._system.exists(self._path(f"{name}/{_RECORD}"))

@@ -2,6 +2,8 @@
 
 import errno
 import hashlib
+import logging
+import math
 import posixpath
 import sys
 import uuid
@@ -15,12 +17,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstead.functions.clock import utc_time
+from loadstead.operators.frames import small_frame, stack
 from loadstead.sources.files import Folder
+from loadstead.sources.staging import materialize
+
+log = logging.getLogger(__name__)
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What one task reads or writes at most, on average.
+FILES_PER_TASK = 1_000
+BYTES_PER_TASK = 2**26
+
 # Stores in which an upload appears whole or not at all.
 _ATOMIC_UPLOADS = ("s3", "gcs")
 
@@ -28,6 +37,18 @@ _ATOMIC_UPLOADS = ("s3", "gcs")
 _UNUSABLE_PATH = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.ENOTEMPTY)
 
 
+def arrow_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """A task's access to the folder or file that Hadoop spells this way, and its path there."""
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def dealt_out(files: DataFrame, count: int, size: int) -> DataFrame:
+    """Rows that stand for `count` files of `size` bytes in all, on every core and in tasks of bounded work."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(count / FILES_PER_TASK), math.ceil(size / BYTES_PER_TASK))
+    return files.repartition(max(1, min(count, tasks)))
+
+
 def _is_unusable_path(error: Exception) -> bool:
     return isinstance(error, pa.ArrowInvalid) or getattr(error, "errno", None) in _UNUSABLE_PATH
 
@@ -36,7 +57,8 @@ class _Client:
     """One task's access to the objects. A key that cannot be a path is kept under `_by_digest/` instead."""
 
     def __init__(self, uri: str):
-        self.system, self.root = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+        self.system, self.root = arrow_folder(uri)
+        self.diverted = 0
 
     def _places(self, key: str) -> tuple[str, str]:
         return f"{self.root}/{key}", f"{self.root}/_by_digest/{hashlib.sha256(key.encode()).hexdigest()}"
@@ -66,6 +88,7 @@ class _Client:
             if not _is_unusable_path(error):
                 raise
             self._move(draft, fallback)
+            self.diverted += 1
 
     def _write(self, path: str, content: bytes) -> None:
         with self.system.open_output_stream(path, compression=None) as stream:
@@ -83,7 +106,7 @@ def _put_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             if client.get(key) != content:
                 client.put(key, content)
                 written += 1
-    yield pa.record_batch({"written": pa.array([written], pa.int64())})
+    yield pa.record_batch({"written": [written], "diverted": [client.diverted]})
 
 
 def _measure_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +131,12 @@ class ObjectFolder:
 
         An object appears whole or not at all, and equal bytes are left alone, so tasks and jobs can be repeated.
         """
-        counts = objects.select("object_key", "content").mapInArrow(partial(_put_batches, self.uri), "written bigint")
-        return counts.agg(F.sum("written")).first()[0] or 0
+        put = partial(_put_batches, self.uri)
+        counts = objects.select("object_key", "content").mapInArrow(put, "written bigint, diverted bigint")
+        written, diverted = counts.agg(F.sum("written"), F.sum("diverted")).first()
+        if diverted:
+            log.warning("%d keys cannot be paths in %s, and are stored under _by_digest/", diverted, self.uri)
+        return written or 0
 
     def measure(self, keys: DataFrame) -> DataFrame:
         """Read each row's `object_key` back, adding `size_bytes` and `content_sha`; both are null if it is absent."""
@@ -117,16 +144,57 @@ class ObjectFolder:
         return keys.mapInArrow(partial(_measure_batches, self.uri), schema)
 
 
+_ENTRY = "file_path string, is_folder boolean, size bigint, modified_at timestamp_ntz"
+
+
+def _list_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = arrow_folder(uri)
+    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+        listed = system.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+        entries = [entry for entry in listed if entry.type in (fs.FileType.File, fs.FileType.Directory)]
+        yield pa.record_batch(
+            {
+                "file_path": pa.array([posixpath.join(folder, entry.base_name) for entry in entries], pa.string()),
+                "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
+                "size": pa.array([entry.size for entry in entries], pa.int64()),
+                "modified_at": pa.array([(entry.mtime_ns or 0) // 1000 for entry in entries], pa.timestamp("us")),
+            }
+        )
+
+
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Every file under a folder. Tasks list one level of folders at a time."""
+    folders, count, levels = small_frame(spark, [[""]], "file_path string"), 1, []
+    while count:
+        entries = dealt_out(folders, count, 0).mapInArrow(partial(_list_batches, uri), _ENTRY)
+        levels.append(materialize(entries, "files"))
+        folders = levels[-1].where("is_folder").select("file_path")
+        count = folders.count()
+    return stack(levels).where("not is_folder")
+
+
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, such as a synced document site, with the columns of the raw `site_files` table.
+    """All files under a folder, such as a synced document site, with the columns of the raw `site_files` table.
 
-    Spark's file source leaves out empty files and names that start with "." or "_".
+    Spark's own file source would leave out empty files and names that start with "." or "_". A file is opened only
+    if its `content` is used.
     """
-    root = Folder(spark, folder).uri
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("version_id"),
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        utc_time("modificationTime").alias("modified_at"),
-        "content",
+    uri = Folder(spark, folder).uri
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        system, root = arrow_folder(uri)
+        contents = []
+        for path in paths.to_pylist():
+            with system.open_input_file(f"{root}/{path}") as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    files = _list_files(spark, uri)
+    count, size = files.agg(F.count("*"), F.sum("size")).first()
+    return dealt_out(files, count, size or 0).select(
+        F.xxhash64("file_path", "modified_at").alias("version_id"),
+        "file_path",
+        "modified_at",
+        content("file_path").alias("content"),
     )

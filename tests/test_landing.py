@@ -3,7 +3,8 @@ from hashlib import sha256
 from loadstead.plans.landing import land_files, landed_files
 from loadstead.schemas import SITE_FILES
 from loadstead.sources.objects import ObjectFolder, read_drop_folder
-from tests.support import FEB, JAN, assert_same_rows, frame
+from loadstead.sources.raw import read_raw
+from tests.support import FEB, JAN, assert_same_rows, final_plan, frame
 
 # Made-up bytes with a byte order mark, a CRLF and invalid UTF-8.
 BYTES = b"\xef\xbb\xbfa,b\r\n\xff\x00"
@@ -43,7 +44,7 @@ def test_a_rerun_writes_only_what_is_missing_or_has_changed(spark, tmp_path):
     assert files_under(tmp_path / "landing") == {"kept": b"1", "changed": b"new", "added": b"3"}
 
 
-def test_keys_that_a_file_system_cannot_hold_are_still_stored(spark, tmp_path):
+def test_keys_that_a_file_system_cannot_hold_are_still_stored(spark, tmp_path, caplog):
     folder, paths = ObjectFolder(spark, str(tmp_path)), ["a", "a/b", "c/d/e", "c", "n" * 300, "nul\0"]
     for salt in (b"first", b"second"):
         for path in paths:
@@ -51,6 +52,7 @@ def test_keys_that_a_file_system_cannot_hold_are_still_stored(spark, tmp_path):
     stored = landed_files(versions(spark, *[(path, JAN, b"") for path in paths]), folder)
     expected = [(path, sha256(b"second" + path.encode()).hexdigest()) for path in paths]
     assert_same_rows(stored.select("file_path", "content_sha"), expected)
+    assert "stored under _by_digest/" in caplog.text
 
 
 def test_a_synced_folder_serves_as_the_site(spark, tmp_path):
@@ -60,3 +62,27 @@ def test_a_synced_folder_serves_as_the_site(spark, tmp_path):
     assert rows.dtypes == SITE_FILES.dtypes
     land_files(rows, ObjectFolder(spark, str(tmp_path / "objects")))
     assert files_under(tmp_path / "objects") == {"landing/Team_A/Hourly_Cost_100%.csv": BYTES}
+
+
+def test_empty_and_hidden_files_of_a_synced_folder_land_too(spark, tmp_path):
+    files = {"empty.csv": b"", "_rates.csv": b"1", ".h.csv": b"2", "_archive/b.csv": b"3", "emptied.csv": b"4"}
+    (tmp_path / "site/_archive/nothing").mkdir(parents=True)
+    for contents in (files, files | {"emptied.csv": b""}):
+        for name, content in contents.items():
+            (tmp_path / "site" / name).write_bytes(content)
+        land_files(read_drop_folder(spark, str(tmp_path / "site")), ObjectFolder(spark, str(tmp_path / "objects")))
+        assert files_under(tmp_path / "objects/landing") == contents
+
+
+def test_only_the_winners_bytes_are_shuffled_and_many_tasks_share_the_objects(spark, sample, tmp_path, as_if_large):
+    class Watched(ObjectFolder):
+        def put(self, objects):
+            seen.append(objects)
+            return super().put(objects)
+
+    rows, folder, seen = read_raw(spark, sample, SITE_FILES), Watched(spark, str(tmp_path)), []
+    land_files(rows, folder)
+    plan = final_plan(seen[0])
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
+    cores = spark.sparkContext.defaultParallelism
+    assert seen[0].rdd.getNumPartitions() == landed_files(rows, folder).rdd.getNumPartitions() >= min(cores, 8)
