@@ -3,8 +3,8 @@
     spark-submit corpus_pipeline.py SOURCE TOKEN_FOLDER
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the source folder that also holds `labels` and `benchmark`.
-Its result is written to the shared folder and read back for the next stage, so a lost executor costs at most part of one
-stage. All stages but the last return the columns they were given, whatever those are named, and no rows for no rows.
+Its result is written to the shared folder and read back for the next stage, so a lost executor costs at most part of
+one stage. All stages but the last return the columns they were given, whatever their names, and no rows for no rows.
 """
 
 import argparse
