@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstead.llm.frames import spread_join, stored
+from loadstead.operators.balance import shuffle_partitions
 from loadstead.sources.staging import no_rows
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
+_COPIES_PER_PIECE = 100_000
 _MINED_COLUMNS = [
     ("tokens", "array<string>"),
     ("verdict", "string"),
@@ -59,6 +61,7 @@ def url_path(url: Column) -> Column:
 
 def url_tokens(url: Column) -> Column:
     """The sorted set of a URL's runs of letters, each marked by where it stands, such as `host:bets` or `path:en`."""
+
     def marked(place: str, number: int) -> Column:
         runs = F.regexp_extract_all(F.lower(_part(url, number)), F.lit(r"\p{L}+"), 0)
         return F.transform(runs, lambda run: F.concat(F.lit(f"{place}:"), run))
@@ -81,6 +84,14 @@ def _best_rules(token_sets: DataFrame, mined: DataFrame) -> DataFrame:
     return matches.groupBy("tokens").agg(F.max("best").alias("best"))
 
 
+def _each_copy(baskets: DataFrame) -> DataFrame:
+    """Each row's `items`, `n` times. They are expanded in pieces, so that no one task makes all copies of a basket."""
+    pieces = baskets.withColumn("first", F.explode(F.sequence(F.lit(1), "n", F.lit(_COPIES_PER_PIECE))))
+    copies = F.sequence("first", F.least(F.col("first") + (_COPIES_PER_PIECE - 1), "n"))
+    dealt = pieces.repartition(shuffle_partitions(baskets), "items", "first")
+    return dealt.withColumn("copy", F.explode(copies)).select("items")
+
+
 def mine_rules(
     examples: DataFrame,
     min_support: float = 0.002,
@@ -92,7 +103,7 @@ def mine_rules(
     """Rules from token combinations to a verdict, mined by FP-growth from `url` and the boolean `unwanted`.
 
     A rule must hold for `min_support` of the examples and for `min_examples` of them, with `min_confidence`, and beat
-    the verdict's base rate by `min_lift`. One that is no more confident than a rule on a subset of its tokens is pruned.
+    the verdict's base rate by `min_lift`. One that is no more confident than a rule on some of its tokens is pruned.
     n tokens that always come together make 2^n combinations, so an example with more than `basket_tokens` frequent
     tokens is mined by those that say most about the label. Examples without a label are ignored, repeated ones count
     each time, and too few give no rules. The columns are `tokens`, `verdict`, `confidence`, `support` and `rarest`.
@@ -118,8 +129,7 @@ def mine_rules(
         .agg(telling["token"].alias("items"))
     )
     items = F.array_append(F.coalesce("items", F.array()), F.col("verdict")).alias("items")
-    numbered = labelled.withColumn("origin", F.spark_partition_id())
-    transactions = stored(spread_join(numbered, baskets, ["tokens", "verdict"], ["origin"]).select(items), "baskets")
+    transactions = stored(_each_copy(kinds.join(baskets, ["tokens", "verdict"], "left").select(items, "n")), "baskets")
 
     found = FPGrowth(minSupport=least / total, minConfidence=min_confidence).fit(transactions).associationRules
     verdicts = found.select(
