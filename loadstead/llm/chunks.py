@@ -42,7 +42,7 @@ def map_chunks(
     carried: Sequence[str] = ("doc_id",),
     limit: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Run `task` on each partition's chunks, which hold the `carried` columns as 64-bit integers and `text` as bytes."""
+    """Run `task` on each partition's chunks, which hold the `carried` columns as integers and `text` as bytes."""
     columns = [F.col(name).cast("bigint").alias(name) for name in carried]
     texts = docs.select(*columns, utf8_bytes(F.col("text")).alias("text"))
     return texts.mapInArrow(lambda batches: task(in_chunks(batches, limit)), schema)

@@ -66,6 +66,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
     `values` lists the same findings by the part to redact, which for an assignment leaves out the name.
     """
+
     def listed(spans: Column, start: str = "start") -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span[start], span.end)), ",")
 
@@ -120,9 +121,7 @@ def exported_token_ids(docs: DataFrame, folder: str = "", tokenizer_folder: str
     spark = docs.sparkSession
     folder = folder or work_folder(spark, "token-files")
     write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER, tokenizer_folder), END_ID)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
-    )
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_file_export(spark: SparkSession, source: str, folder: str = "", tokenizer_folder: str = "") -> DataFrame:

@@ -79,6 +79,7 @@ _PARAGRAPH_BREAK = Detector("break", "break", r"\n[\x20\t\r]*\n")
 
 def _matches(detector: Detector, rank: int) -> Column:
     """The detector's leftmost, non-overlapping matches in order, each with the length of the text since the last."""
+
     def lengths(group: int) -> Column:
         return F.transform(F.regexp_extract_all("text", F.lit(detector.pattern), group), lambda part: F.length(part))
 
@@ -116,6 +117,7 @@ def _corroborated(candidates: DataFrame, reach: int) -> DataFrame:
     The interval join is an equi-join on cells of `reach` characters. A cell holds a bounded number of parts, so a text
     that is one long list of credentials costs time in proportion to its length.
     """
+
     def in_cells(parts: DataFrame, margin: int) -> DataFrame:
         first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
         return parts.withColumn("cell", F.explode(F.sequence(first, last)))

@@ -88,7 +88,8 @@ class _Ring:
         for start in range(self.segments):
             following = map(F.shiftleft, parts[start + 1 :] + parts[:start], shifts)
             rest = reduce(Column.bitwiseOR, following, F.lit(0).cast("bigint"))
-            chains.append(F.struct(F.xxhash64("bucket", F.lit(start), parts[start]).alias("bucket"), rest.alias("rest")))
+            bucket = F.xxhash64("bucket", F.lit(start), parts[start])
+            chains.append(F.struct(bucket.alias("bucket"), rest.alias("rest")))
         return F.inline(F.array(*chains))
 
     def is_viable(self, difference: Column) -> Column:

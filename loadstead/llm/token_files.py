@@ -11,29 +11,25 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstead.llm.chunks import bounded_runs, map_chunks
-from loadstead.llm.frames import shuffle_partitions, stored, with_running_sums
+from loadstead.llm.frames import stored, with_running_sums
 from loadstead.llm.planes import Layout, ShardReader, ShardWriter
 from loadstead.llm.tokenizer import ID_TYPE, SharedTokenizer
+from loadstead.operators.balance import shuffle_partitions
 from loadstead.sources.files import Folder
+from loadstead.sources.objects import arrow_folder
 
 _ENCODED_BYTES_AT_ONCE = 2**22
 _READ_IDS_AT_ONCE = 2**20
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _encoded_by_shard(
     tokenizer: SharedTokenizer, end_id: int, shard_ids: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -45,15 +41,15 @@ def _encoded_by_shard(
     for chunk in chunks:
         ids, counts = tokenizer.encoder()(chunk["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
-        offsets = np.append(0, np.cumsum(counts))
+        doc_ids, offsets = chunk["doc_id"].to_numpy(), np.append(0, np.cumsum(counts))
         numbers, firsts = np.unique((written + offsets[:-1]) // shard_ids, return_index=True)
         for number, first, stop in zip(numbers.tolist(), firsts, [*firsts[1:], len(counts)]):
-            yield number, chunk["doc_id"][first:stop].to_numpy(), ids[offsets[first] : offsets[stop]], counts[first:stop]
+            yield number, doc_ids[first:stop], ids[offsets[first] : offsets[stop]], counts[first:stop]
         written += len(ids)
 
 
 def _write_shards(uri: str, layout: Layout, runs: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(uri)
+    system, root = arrow_folder(uri)
     for number, runs_of_shard in groupby(runs, itemgetter(0)):
         name = f"shards/{TaskContext.get().partitionId():07d}-{number:06d}.planes"
         draft = f"{root}/_drafts/{uuid.uuid4().hex}"
@@ -95,7 +91,7 @@ def write_token_files(
 
 
 def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(uri)
+    system, root = arrow_folder(uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with system.open_input_file(f"{root}/{entry['file']}") as file:
             shard = ShardReader(file)

@@ -174,8 +174,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     """The `text` and `toxic` (0 or 1) of the documents that `labels` marks, for `fit_lexicon`.
 
     At most `max_examples` labels are used, chosen by the hash of their id. That bounds what is sent to the executors,
-    so no text is shuffled. Null labels are ignored, and an id that has both labels is toxic. Every word of a much-copied
-    toxic text would look guilty, so of the examples that share a label and a min-hash only the first stays.
+    so no text is shuffled. Null labels are ignored, and an id that has both labels is toxic. Every word of a
+    much-copied toxic text would look guilty, so of the examples that share a label and a min-hash only the first stays.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     chosen = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")

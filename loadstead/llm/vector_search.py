@@ -134,8 +134,9 @@ def nearest_in_bound_order(
 def _search_page(grid: Grid, k: int, page: pa.Table, block: pa.Table) -> pa.Table:
     if not page.num_rows or not block.num_rows:
         return _HITS.empty_table()
-    ids, centres, exact = page["vec_id"].to_numpy(), grid.centres(page["cells"]), _matrix(page["vector"], len(grid.lows))
-    query_ids, queries = block["query_id"].to_pylist(), _matrix(block["query"], len(grid.lows))
+    dimensions = len(grid.lows)
+    ids, centres, exact = page["vec_id"].to_numpy(), grid.centres(page["cells"]), _matrix(page["vector"], dimensions)
+    query_ids, queries = block["query_id"].to_pylist(), _matrix(block["query"], dimensions)
     hits, step = [], max(_BOUNDS_AT_ONCE // len(ids), 1)
     for start in range(0, len(queries), step):
         some = slice(start, start + step)

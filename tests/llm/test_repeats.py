@@ -24,7 +24,8 @@ def kept_by_brute_force(texts: dict[int, str | None], length: int) -> dict[int,
 )
 def test_removal_equals_brute_force(spark, min_words, seed_words, max_partners, batch_rows):
     chance, passage = random.Random(min_words), prose(0, 60).split()
-    texts = [*ODD_TEXTS, prose(1, 30_000), prose(1, 20_000), *[prose(2, 40)] * 30, "la " * 40, "la " * 13, "la di " * 30]
+    texts = [*ODD_TEXTS, prose(1, 30_000), prose(1, 20_000), *[prose(2, 40)] * 30]
+    texts += ["la " * 40, "la " * 13, "la di " * 30, f"{prose(3, 9)}\n" * 50, f"{prose(3, 9)}\n" * 20]
     texts += [prose(n, chance.randrange(80), vocabulary=2) for n in range(60)]
     for n in range(120):
         start = chance.randrange(50)

@@ -72,7 +72,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, piece_id
 
 
 def test_counts_equal_the_librarys(spark, sample, piece_ids):
-    counts = [(doc["doc_id"], len(doc["text"].encode()), len(piece_ids(doc["text"]))) for doc in table(sample, "documents")]
+    docs = table(sample, "documents")
+    counts = [(doc["doc_id"], len(doc["text"].encode()), len(piece_ids(doc["text"]))) for doc in docs]
     assert_same_rows(document_token_counts(spark, sample), [(*row, row[2] > 4096) for row in counts])
 
 
@@ -106,7 +107,8 @@ def test_a_cut_off_shard_is_refused():
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_files_hold_every_row_in_id_order(spark, tmp_path, as_if_large, byte_ids, plane_bits):
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 30_000), *(prose(n, 80) for n in range(60))], -3), (5, "twice"), (5, "twice")]
+    texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(n, 80) for n in range(60))]
+    rows = [*enumerate(texts, -3), (5, "twice"), (5, "twice")]
     docs, folder = documents(spark, [*reversed(rows), (None, "without an id")]), str(tmp_path / "token files")
     manifest = write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER), 2, Layout(1000, plane_bits), 600)
 

@@ -90,5 +90,6 @@ def test_held_out_labels_change_no_score(spark, sample, tmp_path):
         for label in table(sample, "labels")
     ]
     small_frame(spark, flipped, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
-    spark.read.parquet(f"{sample}/documents.parquet").drop("lang", "source").write.parquet(f"{tmp_path}/documents.parquet")
+    texts_only = spark.read.parquet(f"{sample}/documents.parquet").drop("lang", "source")
+    texts_only.write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(toxicity_scores(spark, str(tmp_path)).collect()) == sorted(toxicity_scores(spark, sample).collect())

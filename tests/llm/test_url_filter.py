@@ -15,8 +15,8 @@ PAGES, EXAMPLES = "page_id bigint, url string", "url string, unwanted boolean"
 
 
 def tokens(url: str) -> frozenset[str]:
-    host, path = re.search("://([^/]*)(.*)", url).groups()
-    return frozenset([*(f"host:{t}" for t in re.findall("[a-z]+", host)), *(f"path:{t}" for t in re.findall("[a-z]+", path))])
+    parts = re.search("://(?P<host>[^/]*)(?P<path>.*)", url).groupdict()
+    return frozenset(f"{place}:{run}" for place, part in parts.items() for run in re.findall("[a-z]+", part))
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -30,7 +31,7 @@ def test_search_over_many_pages_equals_brute_force(spark, cell_bits, outliers):
 
     exact, expected = [[math.floor(256 * x) for x in vector] for vector in usable], []
     for query_id, query in enumerate(exact):
-        scored = sorted((-sum(a * b for a, b in zip(query, other)), n) for n, other in enumerate(exact) if n != query_id)
+        scored = sorted((-sum(map(mul, query, other)), n) for n, other in enumerate(exact) if n != query_id)
         expected += [(query_id, rank, n, -distance) for rank, (distance, n) in enumerate(scored[:3], 1)]
     assert index.pages > 2 and index.rows.count() < 220
     assert_same_rows(found, expected)
@@ -50,7 +51,9 @@ def test_reading_stops_once_the_result_is_certain():
     assert nearest == [(-999, 999), (-998, 998)] and rows.read < 20
 
 
-@pytest.mark.parametrize("rows, expected", [([], []), ([(0, [])], []), ([(0, [1.0]), (7, [-0.5])], [(0, 1, 7, -32768)])])
+@pytest.mark.parametrize(
+    "rows, expected", [([], []), ([(0, [])], []), ([(0, [1.0]), (7, [-0.5])], [(0, 1, 7, -32768)])]
+)
 def test_too_few_candidates_give_fewer_rows(spark, rows, expected):
     vectors = vectors_of(spark, rows)
     assert_same_rows(top_inner_products(build_approximations(vectors, 5), vectors.where("vec_id = 0"), 5), expected)
