@@ -15,13 +15,15 @@ from loadstead.functions.clock import utc_now
 from loadstead.jobs import JOBS, REGULAR_JOBS, Run, run_jobs, target_counts
 from loadstead.plans import maintenance
 from loadstead.plans.ace_report import ACE_LOAD
+from loadstead.plans.append_loads import DeltaLoad
 from loadstead.plans.delta_loads import MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD
+from loadstead.plans.sql_reports import load_report
 from loadstead.quality.verification import vertical_table_verification
 from loadstead.queries import QUERIES, TARGET_AUDITS, with_parameters
 from loadstead.session import build_session
 from loadstead.sources.database import Database, session_options
 from loadstead.sources.objects import ObjectFolder
-from loadstead.sources.raw import register_views
+from loadstead.sources.raw import read_raw, register_views
 from loadstead.sources.store import Store
 from loadstead.sources.warehouse import Warehouse
 from loadstead.streaming.runner import STREAMS, StreamRun
@@ -29,6 +31,11 @@ from loadstead.streaming.runner import STREAMS, StreamRun
 SOURCE_HELP = "a folder of <table>.parquet, or catalog:<database>"
 
 LOADS_BY_TABLE = {load.table: load for load in (ACE_LOAD, MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD)}
+SOURCES_BY_TABLE = {
+    MEMBER_LOAD.table: schemas.MEMBER_LIST,
+    PROJECT_TIME_LOAD.table: schemas.PROJECT_TIME,
+    SCORECARD_LOAD.table: schemas.PROJECT_SCORECARDS,
+}
 
 Action = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -69,6 +76,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         ignored=arguments.ignore,
         parameters=dict(arguments.set),
         create=arguments.create,
+        source_tables=dict(arguments.source_table),
+        target_tables=dict(arguments.target_table),
+        single_extract=arguments.single_extract,
+        on_error=arguments.on_error,
     )
     names = [job for name in arguments.jobs for job in (REGULAR_JOBS if name == "all" else [name])]
     statuses = run_jobs(names, run, arguments.progress)
@@ -103,12 +114,19 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     statement = arguments.statement.lower()
     if arguments.source:
-        register_views(spark, arguments.source, [table for table in schemas.RAW_TABLES if table.name in statement])
+        used = [table for table in schemas.RAW_TABLES if table.name in statement]
+        register_views({table.name: read_raw(spark, arguments.source, table) for table in used})
     if arguments.target:
         Warehouse(spark, arguments.target).register_views(lambda table: table.lower() in statement)
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    target, statement = _open_target(spark, arguments), arguments.sql_file.read_text(encoding="utf-8")
+    views, run_time = dict(arguments.view), arguments.run_time
+    load_report(arguments.source, views, statement, target, arguments.table, run_time, arguments.create)
+
+
 def _read(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(Warehouse(spark, arguments.target).read(arguments.table), arguments.output)
 
@@ -136,15 +154,25 @@ def _merge_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     maintenance.merge_files(Warehouse(spark, arguments.target), arguments.table)
 
 
+def _named_load(arguments: argparse.Namespace) -> DeltaLoad:
+    return replace(LOADS_BY_TABLE[arguments.table], table=arguments.stored_as or arguments.table)
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    maintenance.compact(LOADS_BY_TABLE[arguments.table], Warehouse(spark, arguments.target))
+    maintenance.compact(_named_load(arguments), Warehouse(spark, arguments.target))
 
 
 def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    load = replace(LOADS_BY_TABLE[arguments.table], ignored=arguments.ignore)
+    load = replace(_named_load(arguments), ignored=arguments.ignore)
     maintenance.migrate_fingerprints(load, Warehouse(spark, arguments.target))
 
 
+def _retract(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    raw = SOURCES_BY_TABLE[arguments.table]
+    extracts = read_raw(spark, arguments.source, replace(raw, name=arguments.source_table or raw.name))
+    maintenance.retract(_named_load(arguments), extracts, Warehouse(spark, arguments.target), arguments.extract)
+
+
 def _command(commands, name: str, action: Action, purpose: str) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=purpose, description=purpose)
     command.set_defaults(action=action)
@@ -157,27 +185,42 @@ def _add_source_and_target(command: argparse.ArgumentParser, needs_target: bool
     command.add_argument("--database-options", type=Path, help="a JSON file of JDBC options, such as user and password")
 
 
-def _add_parameters(command: argparse.ArgumentParser, purpose: str) -> None:
-    command.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=purpose)
+def _add_pairs(command: argparse.ArgumentParser, flag: str, form: str, purpose: str) -> None:
+    command.add_argument(flag, type=_assignment, action="append", default=[], metavar=form, help=purpose)
 
 
 def _add_run(commands) -> None:
     run = _command(commands, "run", _run, "run batch jobs")
     _add_source_and_target(run)
-    _add_parameters(run, "a parameter of a job that keeps derived tables")
+    _add_pairs(run, "--set", "NAME=VALUE", "a parameter of a job that keeps derived tables")
+    _add_pairs(run, "--source-table", "USUAL=YOURS", "the name that a raw table has in your source")
+    _add_pairs(run, "--target-table", "USUAL=YOURS", "the name that an append-only table has in your target")
     option = run.add_argument
     option("jobs", nargs="+", choices=["all", *JOBS], metavar="job", help="any of %(choices)s")
     option("--objects", help="the folder or bucket for landed files and the CSV export, if not the target folder")
     option("--routes", help="another source from which to take the table of routes")
     option("--files", help="a folder of raw files: a synced document site, or the JSON-lines feed")
     option("--run-time", type=_clock, help='the clock of the loads: "now", or a time in UTC or with an offset')
-    option("--ignore", action="append", default=[], metavar="COLUMN", help="leave a column out of the fingerprint")
+    option("--ignore", action="append", default=[], metavar="COLUMN", help="leave a column out of a new fingerprint")
+    option("--single-extract", action="store_true", help="the raw tables hold one extract and no extracted_at")
+    option("--on-error", choices=["fail", "null"], default="fail", help="what an unreadable raw value leads to")
     option("--progress", help="a folder of this run's own, with which a second start skips finished jobs")
     option("--create", action="store_true", help="create target tables that do not exist")
     option("--count", action="store_true", help="afterwards, print how many rows each target holds")
     option("--strict", action="store_true", help="exit with status 1 if the load of any route failed")
 
 
+def _add_report(commands) -> None:
+    report = _command(commands, "report", _report, "append the new rows of your own SQL report to a table")
+    _add_source_and_target(report)
+    _add_pairs(report, "--view", "VIEW=TABLE", "a table of the source, under the name by which the report knows it")
+    option = report.add_argument
+    option("sql_file", type=Path)
+    option("table")
+    option("--run-time", type=_clock, default="now", help="the time with which new rows are stamped")
+    option("--create", action="store_true", help="create the table if it does not exist")
+
+
 def _add_stream(commands) -> None:
     option = _command(commands, "stream", _stream, "start or resume a stream").add_argument
     option("stream", choices=STREAMS, metavar="stream", help="one of %(choices)s")
@@ -192,7 +235,7 @@ def _add_reading(commands) -> None:
     query = _command(commands, "query", _query, "compute a report or check, or try out a job on an empty target")
     query.add_argument("query", choices=QUERIES, metavar="query", help="one of %(choices)s")
     _add_source_and_target(query, needs_target=False)
-    _add_parameters(query, "a parameter of the query")
+    _add_pairs(query, "--set", "NAME=VALUE", "a parameter of the query")
 
     _add_source_and_target(_command(commands, "verify", _verify, "compare the vertical tables with their source"))
 
@@ -230,14 +273,23 @@ def _add_upkeep(commands) -> None:
 
     migrate = upkeep("migrate", _migrate, "re-key an append-only table for runs that ignore other columns")
     migrate.add_argument("table", choices=LOADS_BY_TABLE)
-    migrate.add_argument("--ignore", action="append", default=[], metavar="COLUMN", help="as later runs will pass it")
+    migrate.add_argument("--ignore", action="append", default=[], metavar="COLUMN", help="a column to leave out")
+
+    retract = upkeep("retract", _retract, "take a faulty extract out of a delta table")
+    retract.add_argument("table", choices=SOURCES_BY_TABLE)
+    retract.add_argument("extract", type=datetime.fromisoformat, help="its extracted_at")
+    retract.add_argument("--source", required=True, help=SOURCE_HELP)
+    retract.add_argument("--source-table", help="the name that the raw table has in your source")
+
+    for command in (compact, migrate, retract):
+        command.add_argument("--stored-as", help="the name that the table has in your target")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their arguments."""
     parser = argparse.ArgumentParser(prog="loadstead", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for add_commands in (_add_run, _add_stream, _add_reading, _add_upkeep):
+    for add_commands in (_add_run, _add_report, _add_stream, _add_reading, _add_upkeep):
         add_commands(commands)
     return parser
 

@@ -37,7 +37,7 @@ def add_sketches(tables: dict[str, DataFrame], target: Store) -> None:
             .agg(F.count("*").alias("source_rows"), F.hll_sketch_agg(identity, REGISTER_BITS).alias("sketch"))
         )
 
-    def missing_from(stored: DataFrame) -> DataFrame:
+    def missing_from(stored: DataFrame, state: dict) -> DataFrame:
         done = collect_small(stored.select("source_table", EXTRACTED_AT), "sketches")
         return stack(sketch(table, done) for table in tables)
 

@@ -14,6 +14,7 @@ from loadstead.estimates import hours_forecast, new_row_screen, target_growth, v
 from loadstead.functions.clock import utc_now
 from loadstead.history import member_periods, site_files
 from loadstead.operators.frames import stack
+from loadstead.operators.mapping import OnError
 from loadstead.operators.routing import Routes, summarise_tables
 from loadstead.plans import ace_report, cost_rates, delta_loads, feed, landing, members, scorecards, verticals
 from loadstead.plans.append_loads import AppendLoad
@@ -22,7 +23,16 @@ from loadstead.plans.vertical_export import export_verticals
 from loadstead.plans.vertical_upsert import merge_entries
 from loadstead.quality import routes, timesheet
 from loadstead.queries import with_parameters
-from loadstead.schemas import MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME, SITE_FILES, TIMESHEET_ENTRIES, RawTable
+from loadstead.schemas import (
+    MEMBER_LIST,
+    PROJECT_SCORECARDS,
+    PROJECT_TIME,
+    RAW_TABLES,
+    SITE_FILES,
+    TIMESHEET_ENTRIES,
+    VERTICAL_ROUTES,
+    RawTable,
+)
 from loadstead.session import concurrently
 from loadstead.sources.csv_export import CsvExport
 from loadstead.sources.files import Folder
@@ -42,7 +52,10 @@ class Run:
     - `files` is a folder of raw files, for the jobs that read those.
     - `routes_source` holds the table of routes, if `source` does not.
     - `run_time` is the clock of the append-only loads; see `AppendLoad.load`.
-    - `ignored` names further columns that those loads leave out of their fingerprints.
+    - `ignored` names further columns that those of the loads which have them leave out of a new table's fingerprints.
+    - `source_tables` and `target_tables` give other names to raw tables and to the tables of those loads.
+    - `single_extract` declares that the tables of extracts hold just one, and have no `extracted_at`.
+    - `on_error` says whether a raw value that its declared type cannot hold fails the load or becomes null.
     - `parameters` are for the jobs that keep derived tables; see `with_parameters`.
     - `create` lets a load or refresh create a missing target table, which is otherwise an error.
     """
@@ -56,6 +69,10 @@ class Run:
     ignored: Sequence[str] = ()
     parameters: Mapping[str, str] = field(default_factory=dict)
     create: bool = False
+    source_tables: Mapping[str, str] = field(default_factory=dict)
+    target_tables: Mapping[str, str] = field(default_factory=dict)
+    single_extract: bool = False
+    on_error: OnError = "fail"
 
     @property
     def spark(self) -> SparkSession:
@@ -69,14 +86,18 @@ class Run:
             raise ValueError("this job needs a warehouse folder as its target")
         return self.target
 
+    def named(self, table: RawTable) -> RawTable:
+        """A raw table under the name that it has in the run's source."""
+        return replace(table, name=self.source_tables.get(table.name, table.name))
+
     def read(self, table: RawTable) -> DataFrame:
         """A mapped table of the run's source."""
-        return read_raw(self.spark, self.source, table)
+        return read_raw(self.spark, self.source, self.named(table), self.single_extract, self.on_error)
 
     @cached_property
     def routes(self) -> Routes:
         """The reporting table of each vertical."""
-        return read_routes(self.spark, self.routes_source or self.source)
+        return read_routes(self.spark, self.routes_source or self.source, self.named(VERTICAL_ROUTES))
 
     def needs(self, setting: str):
         """The value of an optional setting, for a job that cannot do without it."""
@@ -107,17 +128,33 @@ class AppendJob(Job):
 
     load: AppendLoad
     tables: Sequence[RawTable]
+    derived_columns: Sequence[str] = ()
+
+    @property
+    def columns(self) -> Sequence[str]:
+        """The columns of the rows that are loaded."""
+        return self.derived_columns or self.tables[0].columns
+
+    def load_for(self, run: Run) -> AppendLoad:
+        """The load with the run's table names and ignored columns."""
+        return replace(
+            self.load,
+            table=run.target_tables.get(self.load.table, self.load.table),
+            ignored=(*self.load.ignored, *(name for name in run.ignored if name in self.columns)),
+            source_name=run.named(self.tables[0]).name,
+        )
 
     def execute(self, run: Run) -> bool:
         source, *joined = map(run.read, self.tables)
-        load = replace(self.load, ignored=(*self.load.ignored, *run.ignored))
+        load = self.load_for(run)
         if run.create:
             load.create_target(source, run.target, joined)
         load.load(source, run.target, run.run_time, joined)
         return True
 
     def count_targets(self, run: Run) -> DataFrame:
-        return _count(run.target.read(self.load.table), self.load.table)
+        table = self.load_for(run).table
+        return _count(run.target.read(table), table)
 
 
 class VerticalJob(Job):
@@ -140,6 +177,17 @@ class RefreshJob(VerticalJob):
         return all(outcome.status == "loaded" for outcome in outcomes)
 
 
+class MixedTypesJob(VerticalJob):
+    """The refresh from a raw timesheet whose files disagree about column types."""
+
+    def execute(self, run: Run) -> bool:
+        if run.create:
+            verticals.create_tables(run.routes, run.target)
+        name = run.named(TIMESHEET_ENTRIES).name
+        outcomes = verticals.refresh_from_mixed_files(run.source, name, run.routes, run.target)
+        return all(outcome.status == "loaded" for outcome in outcomes)
+
+
 class PublishJob(VerticalJob):
     """Replaces the reporting tables of all verticals at one instant."""
 
@@ -185,6 +233,8 @@ class DerivedTablesJob(Job):
     tables: Sequence[str]
 
     def execute(self, run: Run) -> bool:
+        if run.source_tables or run.single_extract or run.on_error != "fail":
+            raise ValueError("this job reads the raw tables only under their own names and as they are declared")
         with_parameters(self.query, run.parameters)(run.spark, run.source, run.warehouse)
         return True
 
@@ -207,9 +257,11 @@ class LandingJob(Job):
         return _count(landing.landed_files(self._versions(run), run.needs("objects")), landing.LANDING_PREFIX)
 
 
+_ACE_JOB = AppendJob(ace_report.ACE_LOAD, ace_report.SOURCES, ace_report.REPORT_COLUMNS)
+
 # The jobs of a regular run. They are independent of each other.
 REGULAR_JOBS: dict[str, Job] = {
-    "ace_report_load": AppendJob(ace_report.ACE_LOAD, ace_report.SOURCES),
+    "ace_report_load": _ACE_JOB,
     "member_list_delta_load": AppendJob(delta_loads.MEMBER_LOAD, [MEMBER_LIST]),
     "project_time_delta_load": AppendJob(delta_loads.PROJECT_TIME_LOAD, [PROJECT_TIME]),
     "scorecard_delta_load": AppendJob(delta_loads.SCORECARD_LOAD, [PROJECT_SCORECARDS]),
@@ -235,11 +287,12 @@ _DERIVED_TABLES = {
 
 JOBS: dict[str, Job] = {
     **REGULAR_JOBS,
-    "ace_report_delta_load": AppendJob(ace_report.ACE_DELTA_LOAD, ace_report.SOURCES),
-    "ace_compacted_load": AppendJob(ACE_COMPACTED_LOAD, ace_report.SOURCES),
+    "ace_report_delta_load": replace(_ACE_JOB, load=ace_report.ACE_DELTA_LOAD),
+    "ace_compacted_load": replace(_ACE_JOB, load=ACE_COMPACTED_LOAD),
     "member_nullsafe_delta_load": AppendJob(delta_loads.MEMBER_NULLSAFE_LOAD, [MEMBER_LIST]),
     "project_time_stable_delta_load": AppendJob(delta_loads.PROJECT_TIME_STABLE_LOAD, [PROJECT_TIME]),
     "feed_vertical_refresh": RefreshJob(lambda run: feed.read_feed_files(run.spark, run.needs("files"))),
+    "mixed_type_table_load": MixedTypesJob(),
     "vertical_refresh_safe_publish": PublishJob(),
     "vertical_incremental_upsert": UpsertJob(),
     "vertical_sorted_export": ExportJob(),
@@ -255,15 +308,26 @@ def _execute(name: str, run: Run) -> str:
         raise
 
 
+def _refuse_unknown_names(names: Sequence[str], run: Run) -> None:
+    appends = [JOBS[name] for name in names if isinstance(JOBS.get(name), AppendJob)]
+    choices = {
+        "jobs": (names, JOBS),
+        "columns to ignore": (run.ignored, [column for job in appends for column in job.columns]),
+        "raw tables": (run.source_tables, [table.name for table in RAW_TABLES]),
+        "target tables": (run.target_tables, [job.load.table for job in appends]),
+    }
+    for what, (given, known) in choices.items():
+        if unknown := [name for name in given if name not in known]:
+            raise ValueError(f"unknown {what}: {', '.join(unknown)}; choose from {', '.join(known)}")
+
+
 def run_jobs(names: Sequence[str], run: Run, progress_folder: str | None = None) -> dict[str, str]:
     """Run the named jobs side by side, and say of each whether it "finished", is "incomplete" or was "skipped".
 
     Each job that finishes is recorded in `progress_folder`, and is skipped by any later call with that folder.
     A job that fails does not hold up the others; every error is logged, and the first is raised at the end.
     """
-    unknown = [name for name in names if name not in JOBS]
-    if unknown:
-        raise ValueError(f"unknown jobs: {', '.join(unknown)}; the jobs are {', '.join(JOBS)}")
+    _refuse_unknown_names(names, run)
     progress = Folder(run.spark, progress_folder) if progress_folder else None
 
     def run_one(name: str) -> str:

@@ -2,11 +2,13 @@
 
 Adaptive execution balances tasks by their compressed shuffle bytes. Copies of one row, and narrow rows of one key,
 compress to almost nothing, so it takes millions of them for a small partition. Operators that must keep every such row
-therefore find these groups beforehand, and fix their number of tasks themselves. Neither choice can change a result.
+therefore count these groups beforehand, and fix their number of tasks themselves. Neither choice can change a result.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +19,8 @@ SALT = "_salt"
 LEAST_BYTES_PER_TASK = 2**20
 # What one task reads of a file. A Parquet file cannot be cut finer than its row groups, which are about this large.
 SPLIT_BYTES = 2**27
-# Up to this much input, one task copes with any hot key sooner than a search would find it.
-SMALL_INPUT_BYTES = 2**23
-
-PROBED_SHARE = 0.001
-# A key is hot from about this many rows on, if it also has this share of all rows. There are at most 1,000 of those.
-HOT_ROWS = 20_000
-HOT_SHARE = 0.001
+# Fewer rows than this are not worth a task of their own.
+LEAST_ROWS_PER_TASK = 2_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -32,15 +29,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the input is so small that the plan with the fewest steps is the fastest."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer if the input is too small for them."""
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, math.ceil(input_bytes(rows) / LEAST_BYTES_PER_TASK)))
+    return max(1, min(shuffle_partitions(rows), math.ceil(input_bytes(rows) / LEAST_BYTES_PER_TASK)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -49,27 +45,53 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if LEAST_BYTES_PER_TASK <= size < cores * SPLIT_BYTES / 2 else rows
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the keys that very many of the rows have, or None if there is no such key."""
-    if is_small(rows):
-        return None
-    key = F.xxhash64(*keys)
-    # The fraction is named because PySpark ignores a named seed that follows an unnamed fraction.
-    sample = rows.sample(fraction=PROBED_SHARE, seed=0).select(key.alias("key"))
-    commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + math.ceil(1 / HOT_SHARE)))
-    sampled_rows = commonest.pop(None, 0)
-    threshold = max(sampled_rows * HOT_SHARE, HOT_ROWS * PROBED_SHARE)
-    hot = [value for value, count in commonest.items() if count >= threshold]
-    return key.isin(hot) if hot else None
-
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that outweigh a task, by their hashes, each listed under the number of salts that it needs.
 
-def salted(rows: DataFrame, partners: DataFrame, is_hot: Column, name: str = SALT) -> tuple[DataFrame, DataFrame]:
-    """Add a salt column to join on: hot rows get one of many values, and their partners are repeated for each.
-
-    The salt is the input partition, so a task that is retried sends its rows to the same places again.
+    There are at most as many as the shuffle has tasks, and all their salts together are at most twice as many.
     """
-    salts = 4 * task_count(rows)
-    return (
-        rows.withColumn(name, F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)),
-        partners.withColumn(name, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))),
-    )
+
+    keys: Sequence[str]
+    hashes_by_salts: Mapping[int, Sequence[int]]
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the rows of each key. Only the key columns are read, and only their hashes are shuffled."""
+        return cls._of_hashes(rows.groupBy(F.xxhash64(*keys).alias("hash")).count(), keys)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """The same from a table that has the `count` of each key already."""
+        return cls._of_hashes(counts.select(F.xxhash64(*keys).alias("hash"), "count"), keys)
+
+    @classmethod
+    def _of_hashes(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        tasks = shuffle_partitions(counts)
+        sizable = counts.withColumn("hash", F.when(F.col("count") > LEAST_ROWS_PER_TASK, F.col("hash")))
+        # The grand total is the first of these; the small keys together are another row without a hash.
+        largest = sizable.rollup("hash").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows")).take(tasks + 2)
+        hashes_by_salts = defaultdict(list)
+        for key_hash, rows in largest:
+            tasks_filled = rows / max(largest[0].rows / tasks, LEAST_ROWS_PER_TASK)
+            if key_hash is not None and tasks_filled > 1:
+                hashes_by_salts[2 ** math.ceil(math.log2(tasks_filled))].append(key_hash)
+        return cls(keys, hashes_by_salts)
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes_by_salts)
+
+    def salts(self) -> Column:
+        """The number of salts of a row's key: 1 unless it is hot."""
+        sized = [F.when(F.xxhash64(*self.keys).isin(hashes), salts) for salts, hashes in self.hashes_by_salts.items()]
+        return F.coalesce(*sized, F.lit(1))
+
+    def salted(self, rows: DataFrame, partners: DataFrame, name: str = SALT) -> tuple[DataFrame, DataFrame]:
+        """Add a salt column to join on: hot rows get one of their key's salts, and partners are repeated for each.
+
+        The salt follows from the input partition, so a task that is retried sends its rows to the same places again.
+        """
+        return (
+            rows.withColumn(name, F.pmod(F.spark_partition_id(), self.salts())),
+            partners.withColumn(name, F.explode(F.sequence(F.lit(0), self.salts() - 1))),
+        )

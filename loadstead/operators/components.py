@@ -7,7 +7,7 @@ never grows, and the number of passes grows with the logarithm of a component's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.sources.staging import materialize
 
 
@@ -18,12 +18,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour instead, if it has a smaller one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup_join(edges, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
+    return salted_lookup_join(edges, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    relinked = lookup_join(edges, _lowest_neighbours(edges), ["high"])
+def _small_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them. `stored` edges have the same larger ends."""
+    relinked = salted_lookup_join(edges, _lowest_neighbours(edges), ["high"], probed=stored)
     return relinked.selectExpr("if(low = lowest, high, low) as high", "lowest as low").distinct()
 
 
@@ -42,5 +42,5 @@ def smallest_connected(pairs: DataFrame) -> DataFrame:
     oriented = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(oriented.where("high != low").distinct(), "components")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
+        edges = materialize(_small_star(_large_star(edges), edges), "components")
     return edges.toDF("node", "component")

@@ -9,32 +9,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstead.functions.clock import is_among
-from loadstead.operators.balance import task_count
-from loadstead.operators.frames import collect_small, stack
-from loadstead.operators.joins import salted_lookup_join, unmatched
+from loadstead.operators.balance import LEAST_ROWS_PER_TASK, HotKeys, task_count
+from loadstead.operators.frames import stack
+from loadstead.operators.joins import spread_lookup_join
 from loadstead.operators.versions import earliest_rows
 from loadstead.schemas import INSERT_DATE
+from loadstead.sources.staging import materialize
 
 COPIES_PER_TASK = 50_000
 
 
-def rows_of_new_runs(runs: DataFrame, stored: DataFrame) -> DataFrame:
-    """All rows of the runs whose clock the target does not hold. The rows are filtered, not shuffled."""
-    done = collect_small(stored.select(INSERT_DATE).dropna().distinct(), "stored runs")
-    return runs.where(~is_among(INSERT_DATE, [row[0] for row in done]))
+def key_census(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The runs' keys that are new or frequent, with their `count` and, if new, the `first_run` that has them.
 
+    Only the key column of the target is read, and only keys are shuffled.
+    """
+    both = stack([runs.select(key, INSERT_DATE), stored.select(key)])
+    first_run = F.when(F.bool_and(F.col(INSERT_DATE).isNotNull()), F.min(INSERT_DATE))
+    census = both.groupBy(key).agg(first_run.alias("first_run"), F.count(INSERT_DATE).alias("count"))
+    return census.where(F.col("first_run").isNotNull() | (F.col("count") > LEAST_ROWS_PER_TASK))
 
-def new_rows(run: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of one run, repeats included, whose key is not stored. Only that column of the target is read."""
-    return unmatched(run, stored, [key])
 
+def new_rows(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows, repeats included, whose key is neither stored nor in an earlier run.
 
-def new_rows_of_runs(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows, repeats included, whose key is neither stored nor in an earlier run."""
-    first_seen = runs.groupBy(key).agg(F.min(INSERT_DATE).alias(INSERT_DATE))
-    owed = first_seen.join(stored.select(key).distinct(), key, "left_anti")
-    return salted_lookup_join(runs, owed, [key, INSERT_DATE], "left_semi")
+    The census is stored, so Spark knows its size. If few keys are new, as usual, the rows themselves are not shuffled.
+    """
+    census = materialize(key_census(runs, stored, key), "keys")
+    owed = census.where("first_run is not null").select(key, "first_run")
+    in_first_run = F.col(INSERT_DATE) == F.col("first_run")
+    return spread_lookup_join(runs, owed, HotKeys.of_counts(census, [key]), "left_semi", in_first_run)
 
 
 def new_rows_once(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:

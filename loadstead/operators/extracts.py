@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 
 from loadstead.functions.clock import time_literal
 from loadstead.operators.frames import collect_small
+from loadstead.operators.mapping import MissingColumns
 from loadstead.schemas import EXTRACTED_AT
 
 
+def is_stacked(*tables: DataFrame) -> bool:
+    """Whether tables that are read together have `extracted_at`. It is an error if only some of them do."""
+    stamped = {EXTRACTED_AT in table.columns for table in tables}
+    if len(stamped) > 1:
+        raise MissingColumns(f"some of the tables lack {EXTRACTED_AT}, so their extracts cannot be paired")
+    return stamped.pop()
+
+
 def extract_times(rows: DataFrame) -> list[datetime]:
     """The times of all extracts, oldest first."""
     return sorted(row[0] for row in collect_small(rows.select(EXTRACTED_AT).distinct(), "extracts"))
 
 
-def latest_time(rows: DataFrame, not_after: datetime | None = None) -> datetime | None:
-    """The time of the latest extract, or of the latest that existed at a given time; None if there is none."""
-    if not_after:
-        rows = rows.where(F.col(EXTRACTED_AT) <= time_literal(not_after))
+def latest_time(rows: DataFrame) -> datetime | None:
+    """The time of the latest extract; None if there is none."""
     return rows.agg(F.max(EXTRACTED_AT)).first()[0]
 
 

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstead.functions.columns import quoted
-from loadstead.operators.balance import SALT, hot_key_test, input_bytes, salted
+from loadstead.operators import bloom
+from loadstead.operators.balance import SALT, HotKeys, input_bytes
 from loadstead.operators.frames import stack
 
 # A history of this size is worth a search for the few rows that a batch concerns.
 LONG_HISTORY_BYTES = 2**28
 # The most rows whose keys are sent to every executor. A key is a few ids or one fingerprint: about 100 MB in all.
 BROADCAST_KEYS = 1_000_000
+# The most blocks of a Bloom filter that are sent to every executor, about 50 MB. They serve some 40 million keys.
+BROADCAST_BLOCKS = 1_000_000
 
 
 def lookup_join(
@@ -41,12 +44,19 @@ def salted_lookup_join(
 ) -> DataFrame:
     """A `lookup_join` for rows whose hot key may be too repetitive for adaptive execution to notice. See `balance`.
 
-    Finding such keys reads the rows once more. If that is costly, pass the table they came from as `probed`.
+    Counting the keys reads the rows once more. If that is costly, pass the table they came from as `probed`.
     """
-    is_hot = hot_key_test(rows if probed is None else probed, keys)
-    if is_hot is None:
-        return lookup_join(rows, lookup, keys, how, also)
-    return lookup_join(*salted(rows, lookup, is_hot), [*keys, SALT], how, also).drop(SALT)
+    hot = HotKeys.of_rows(rows if probed is None else probed, keys)
+    return spread_lookup_join(rows, lookup, hot, how, also)
+
+
+def spread_lookup_join(
+    rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "left", also: Column | None = None
+) -> DataFrame:
+    """A `lookup_join` that spreads the rows of keys that are known to be hot."""
+    if not hot:
+        return lookup_join(rows, lookup, hot.keys, how, also)
+    return lookup_join(*hot.salted(rows, lookup), [*hot.keys, SALT], how, also).drop(SALT)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,33 +67,48 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 def narrowed_to(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of the history whose keys occur in the batch, ready to be joined with it.
 
-    For a small batch, a long history is filtered as it is scanned, so that only its matches are ever shuffled.
-    A larger batch gets the whole history.
+    A long history is filtered as it is scanned, so that little but its matches is ever shuffled: by the keys of a
+    small batch, and by a Bloom filter of bounded size for a large one.
     """
-    if input_bytes(history) < LONG_HISTORY_BYTES or batch.count() > BROADCAST_KEYS:
+    if input_bytes(history) < LONG_HISTORY_BYTES:
         return history
-    return history.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    batch_rows = batch.count()
+    if batch_rows <= BROADCAST_KEYS:
+        return history.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    key, blocks = F.xxhash64(*keys).alias("_key"), min(bloom.blocks_for(batch_rows), BROADCAST_BLOCKS)
+    summary = F.broadcast(bloom.build_filter(batch.select(key), "_key", blocks))
+    probed = bloom.probe_filter(history.select("*", key), "_key", summary, blocks, "_maybe")
+    return probed.where("_maybe").drop("_key", "_maybe")
 
 
-def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which one key may have a large share of the rows of either side."""
-    hot_left, hot_right, salts = hot_key_test(left, keys), hot_key_test(right, keys), []
-    if hot_left is not None:
-        left, right = salted(left, right, hot_left, "_left_salt")
+def _salted_join(
+    left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys, how: str = "inner"
+) -> DataFrame:
+    salts = []
+    if hot_left:
+        left, right = hot_left.salted(left, right, "_left_salt")
         salts.append("_left_salt")
-    if hot_right is not None:
-        right, left = salted(right, left, hot_right, "_right_salt")
+    if hot_right:
+        right, left = hot_right.salted(right, left, "_right_salt")
         salts.append("_right_salt")
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    return left.join(right, [*hot_left.keys, *salts], how).drop(*salts)
+
+
+def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which one key may have a large share of the rows of either side."""
+    return _salted_join(left, right, HotKeys.of_rows(left, keys), HotKeys.of_rows(right, keys))
 
 
 def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left outer join in which one parent may have a large share of the children.
+    """A left outer join in which one key may have a large share of the rows of either side.
 
-    A parent's children cannot be split over tasks in an outer join, because each task must know whether there are
-    any. So the pairs and the childless parents are found separately.
+    A parent whose children are spread may find none of them under some salt. It is known to have children, so the
+    row of nulls that it gets there is dropped.
     """
-    return stack([inner_join(parents, children, keys), unmatched(parents, children, keys)])
+    children = children.dropna(subset=list(keys)).withColumn("_is_child", F.lit(True))
+    hot_children = HotKeys.of_rows(children, keys)
+    joined = _salted_join(parents, children, HotKeys.of_rows(parents, keys), hot_children, "left")
+    return joined.where(F.col("_is_child").isNotNull() | (hot_children.salts() == 1)).drop("_is_child")
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:

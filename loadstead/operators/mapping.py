@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from loadstead.functions.columns import quoted
 from loadstead.schemas import Field
 
+OnError = Literal["fail", "null"]
+
 
 class MissingColumns(ValueError):
     """A table lacks columns that its mapping names."""
 
 
-def apply_mapping(rows: DataFrame, mapping: Sequence[Field], on_error: Literal["fail", "null"] = "fail") -> DataFrame:
+def apply_mapping(rows: DataFrame, mapping: Sequence[Field], on_error: OnError = "fail") -> DataFrame:
     """Keep the mapped columns in the mapping's order, under their target names and types.
 
     A value that its type cannot hold fails the job or becomes null, as `on_error` says. A nested value that is

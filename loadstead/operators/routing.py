@@ -47,6 +47,10 @@ class Routes:
         """The routes' tables, followed by the one for unrouted rows."""
         return [*self.tables, UNROUTED]
 
+    def only(self, table: str) -> "Routes":
+        """The one route that leads to this table."""
+        return Routes(self.column, {value: name for value, name in self.table_by_value.items() if name == table})
+
     def is_routed(self) -> Column:
         """Whether the row has a route. As a filter, this reaches the scan."""
         return F.col(self.column).isNotNull() & F.col(self.column).isin(list(self.table_by_value))

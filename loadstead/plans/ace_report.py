@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstead.operators.extracts import is_stacked
 from loadstead.operators.joins import left_join
 from loadstead.plans.append_loads import DeltaLoad, WholeLoad
 from loadstead.schemas import CONFIGURATION_QUESTIONS, CONFIGURATIONS, EXTRACTED_AT
@@ -43,7 +44,7 @@ def configuration_report(
 
     Stacked extracts are paired extract by extract and keep their stamp.
     """
-    stamp = [EXTRACTED_AT] if EXTRACTED_AT in configurations.columns else []
+    stamp = [EXTRACTED_AT] if is_stacked(configurations, questions) else []
     pairs = left_join(of_types(configurations, types), of_types(questions, types), [*CONFIGURATION_KEY, *stamp])
     return pairs.select(*REPORT_COLUMNS, *stamp)
 

@@ -3,16 +3,20 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loadstead.functions.clock import time_literal, utc_now
+from loadstead.functions.clock import as_utc, is_among, time_literal, utc_now
+from loadstead.functions.columns import quoted
 from loadstead.functions.fingerprint import plain_fingerprint
 from loadstead.operators import delta
-from loadstead.operators.balance import is_small
-from loadstead.operators.extracts import extract_at, extracts_before, latest_time
+from loadstead.operators.extracts import extract_times, is_stacked
+from loadstead.operators.frames import collect_small
+from loadstead.plans.bookmarks import Bookmarks
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE
 from loadstead.sources.staging import Columns, materialize, no_rows
 from loadstead.sources.store import SchemaMismatch, Store
@@ -21,17 +25,29 @@ from loadstead.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def stamped_by_run(extracts: DataFrame, extract_by_clock: dict[datetime, datetime]) -> DataFrame:
+    """The rows with `insert_date`, the clock of the run that loads their extract, in place of `extracted_at`."""
+    moved = [
+        F.when(F.col(EXTRACTED_AT) == time_literal(time), time_literal(clock))
+        for clock, time in extract_by_clock.items()
+        if clock != time
+    ]
+    return extracts.withColumn(INSERT_DATE, F.coalesce(*moved, F.col(EXTRACTED_AT))).drop(EXTRACTED_AT)
+
+
 @dataclass(frozen=True, kw_only=True)
 class AppendLoad(ABC):
     """Stamps extracts with their run's clock and appends what the target is owed. Repeating a run adds nothing.
 
-    `ignored` names volatile columns whose change alone should not make a row new. `derive` makes the rows to load
-    from several raw tables; without it, they are the source's own.
+    `ignored` names volatile columns whose change alone should not make a row new; the table remembers them for later
+    loads. `derive` makes the rows to load from several raw tables; without it, they are the source's own. The extracts
+    that were loaded are bookmarked under `source_name`, so that several sources can fill one table.
     """
 
     table: str
     ignored: Sequence[str] = ()
     derive: Callable[..., DataFrame] | None = None
+    source_name: str = ""
 
     @abstractmethod
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
@@ -59,43 +75,75 @@ class AppendLoad(ABC):
         no_source_rows = self._rows_of([no_rows(target.spark, table.dtypes) for table in (source, *joined)])
         target.create([self.table], self.target_columns(no_source_rows))
 
-    def _append(self, runs: DataFrame, target: Store, single_run: bool) -> None:
-        def missing_from(stored: DataFrame) -> DataFrame:
-            needed = {name.lower() for name, _ in self.target_columns(runs.drop(INSERT_DATE))}
+    def as_stored(self, bookmarks: Bookmarks) -> Self:
+        """This load with the ignored columns of its table, which a table that does not name any takes from the load."""
+        if bookmarks.ignored() is None:
+            bookmarks.set_ignored(self.ignored)
+        if unexpected := set(self.ignored) - set(bookmarks.ignored()):
+            raise SchemaMismatch(f"table {self.table!r} compares {', '.join(sorted(unexpected))}; migrate it first")
+        return replace(self, ignored=bookmarks.ignored())
+
+    def repeated_runs(self, clocks: set[datetime], stored: DataFrame, bookmarks: Bookmarks) -> set[datetime]:
+        """The clocks of runs that have been done, for a load that cannot tell so from the rows that they bring."""
+        return set()
+
+    def _append(
+        self, tables: Sequence[DataFrame], target: Store, due: Callable[[Bookmarks], dict[datetime, datetime]]
+    ) -> None:
+        """Do in one pass and one commit the runs that are `due`, given as the extract to load at each clock."""
+        shape = self._rows_of([no_rows(target.spark, table.dtypes) for table in tables])
+        self.compared_columns(shape)
+
+        def missing_from(stored: DataFrame, state: dict) -> DataFrame | None:
+            bookmarks = Bookmarks(state)
+            load = self.as_stored(bookmarks)
+            needed = {name.lower() for name, _ in load.target_columns(shape)}
             if lacking := needed - {name.lower() for name in stored.columns}:
                 raise SchemaMismatch(f"table {self.table!r} lacks the columns {', '.join(sorted(lacking))}")
-            return self.owed(runs, stored, single_run)
+            runs = due(bookmarks)
+            for clock in load.repeated_runs(set(runs), stored, bookmarks):
+                del runs[clock]
+            if not runs:
+                return None
+            log.info("loading the runs of %s into %s", ", ".join(map(str, runs)), self.table)
+            bookmarks.add_runs(runs)
+            rows = self._rows_of([table.where(is_among(EXTRACTED_AT, runs.values())) for table in tables])
+            return load.owed(stamped_by_run(rows, runs), stored, single_run=len(runs) == 1)
 
         appended = target.append_missing(self.table, missing_from)
         if log.isEnabledFor(logging.INFO):
             log.info("appended %d rows to %s", appended.read().count(), self.table)
 
-    def run(self, extract: DataFrame, target: Store, run_time: datetime) -> None:
-        """Do one run over one extract."""
-        log.info("loading the run of %s into %s", run_time, self.table)
-        self._append(extract.withColumn(INSERT_DATE, time_literal(run_time)), target, single_run=True)
-
-    def catch_up(self, extracts: DataFrame, target: Store) -> None:
-        """Do one run per stacked extract, oldest first and each at its `extracted_at`, in a single pass."""
-        log.info("catching up on earlier extracts in %s", self.table)
-        self._append(extracts.withColumnRenamed(EXTRACTED_AT, INSERT_DATE), target, single_run=False)
+    def run(self, extract: DataFrame, target: Store, run_time: datetime, joined: Sequence[DataFrame] = ()) -> None:
+        """Do one run over one extract that has no `extracted_at`."""
+        clock = as_utc(run_time)
+        tables = [table.withColumn(EXTRACTED_AT, time_literal(clock)) for table in (extract, *joined)]
+        self._append(tables, target, lambda bookmarks: {clock: clock})
 
     def load(
         self, source: DataFrame, target: Store, run_time: datetime | None = None, joined: Sequence[DataFrame] = ()
     ) -> None:
         """Bring the target up to date with a source table, and with the tables that `derive` joins to it.
 
-        A source without `extracted_at` is one extract, loaded at `run_time` or now. Of a stacked source, a run at
-        `run_time` reads the extract that was the latest then, and no other. Without a run time, the earlier extracts
-        are caught up and the latest is loaded against the result.
+        Tables without `extracted_at` are one extract, loaded at `run_time` or now. Of stacked tables, every extract up
+        to `run_time` that is not bookmarked yet is taken, however late it came, as if by one run each, oldest first.
+        Each is stamped with its `extracted_at`, but the newest that the table has seen with `run_time`, if given.
         """
-        tables = [source, *joined]
-        if EXTRACTED_AT not in source.columns:
-            self.run(self._rows_of(tables), target, run_time or utc_now())
-        elif latest := latest_time(source, not_after=run_time):
-            if run_time is None:
-                self.catch_up(self._rows_of([extracts_before(table, latest) for table in tables]), target)
-            self.run(self._rows_of([extract_at(table, latest) for table in tables]), target, run_time or latest)
+        if not is_stacked(source, *joined):
+            self.run(source, target, run_time or utc_now(), joined)
+            return
+        visible = source.where(F.col(EXTRACTED_AT) <= time_literal(run_time)) if run_time else source
+
+        def due(bookmarks: Bookmarks) -> dict[datetime, datetime]:
+            taken = bookmarks.extracts(self.source_name)
+            times = extract_times(visible.where(~is_among(EXTRACTED_AT, taken)))
+            if not times:
+                log.warning("%s has no extract to load up to %s", self.table, run_time or "now")
+            bookmarks.add_extracts(self.source_name, times)
+            newest = max([*taken, *times], default=None)
+            return {as_utc(run_time) if run_time and time == newest else time: time for time in times}
+
+        self._append([source, *joined], target, due)
 
     def load_afresh(self, source: DataFrame, joined: Sequence[DataFrame] = ()) -> Warehouse:
         """Load the whole source into an empty target in the shared work folder."""
@@ -120,17 +168,15 @@ class DeltaLoad(AppendLoad):
 
     def keyed(self, runs: DataFrame) -> DataFrame:
         """Stamped source rows as the target stores them: values, fingerprint, `insert_date`."""
-        values = [name for name in runs.columns if name != INSERT_DATE]
+        values = [quoted(name) for name in runs.columns if name != INSERT_DATE]
         return runs.select(*values, self.fingerprint(self.compared_columns(runs)).alias(self.key), INSERT_DATE)
 
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
         keyed = self.keyed(runs)
-        if self.derive and not is_small(runs):
+        if self.derive:
             # The rows are read more than once below, and their join should not be done again each time.
             keyed = materialize(keyed, self.table)
-        if not self.keep_repeats:
-            return delta.new_rows_once(keyed, stored, self.key)
-        choose = delta.new_rows if single_run else delta.new_rows_of_runs
+        choose = delta.new_rows if self.keep_repeats else delta.new_rows_once
         return choose(keyed, stored, self.key)
 
     def target_columns(self, source: DataFrame) -> Columns:
@@ -139,10 +185,17 @@ class DeltaLoad(AppendLoad):
 
 @dataclass(frozen=True, kw_only=True)
 class WholeLoad(DeltaLoad):
-    """Appends every fingerprinted row of a run. A run whose clock the target holds is a retry and adds nothing."""
+    """Appends every fingerprinted row of a run. A run whose clock the target knows is a retry and adds nothing."""
+
+    def repeated_runs(self, clocks: set[datetime], stored: DataFrame, bookmarks: Bookmarks) -> set[datetime]:
+        if bookmarks.runs() is None:
+            # A table that was filled by other means is searched for its runs this once.
+            found = collect_small(stored.select(INSERT_DATE).dropna().distinct(), "stored runs")
+            bookmarks.add_runs({clock: clock for (clock,) in found})
+        return clocks & set(bookmarks.runs())
 
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
-        return self.keyed(delta.rows_of_new_runs(runs, stored))
+        return self.keyed(runs)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,24 +1,27 @@
-"""Upkeep of the append-only targets: backup and restore, merging small files, compaction and a change of fingerprint.
+"""Upkeep of the append-only targets: backup and restore, merging files, compaction, re-keying and retraction.
 
 Each of these replaces a table in one commit, so a stop leaves the table as it was, and a load that slips in
 meanwhile makes the replacement fail instead of losing that load's rows.
 """
 
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstead.operators.extracts import extract_at, extracts_before, latest_time
+from loadstead.functions.clock import as_utc, is_among
+from loadstead.operators.extracts import extract_times, extracts_before, latest_time
 from loadstead.operators.frames import stack
-from loadstead.operators.joins import lookup_join
-from loadstead.plans.ace_report import ACE_LOAD, load_reports_afresh
-from loadstead.plans.append_loads import AppendLoad, DeltaLoad
-from loadstead.plans.delta_loads import MEMBER_LOAD, SCORECARD_LOAD
-from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, MEMBER_LIST, PROJECT_SCORECARDS
+from loadstead.operators.joins import lookup_join, salted_lookup_join
+from loadstead.plans.ace_report import ACE_LOAD, load_reports_afresh, read_configurations
+from loadstead.plans.append_loads import AppendLoad, DeltaLoad, stamped_by_run
+from loadstead.plans.bookmarks import Bookmarks
+from loadstead.plans.delta_loads import MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD
+from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME
 from loadstead.sources.raw import read_raw
 from loadstead.sources.staging import Columns
-from loadstead.sources.warehouse import Warehouse
+from loadstead.sources.warehouse import Warehouse, stream_mark
 
 # The staff list's load once a new login no longer counts as a change.
 MEMBER_LOAD_WITHOUT_LOGINS = replace(MEMBER_LOAD, ignored=("last_login",))
@@ -38,7 +41,7 @@ def backup_table(table: str, label: str) -> str:
 
 
 def back_up(target: Warehouse, table: str, label: str) -> None:
-    """Keep the table's present contents under a new label. Stored files never change, so none is copied."""
+    """Keep the table's present rows and bookmarks under a new label. Stored files never change, so none is copied."""
     with target.transaction() as transaction:
         if transaction.exists(backup_table(table, label)):
             raise ValueError(f"{table} already has a backup labelled {label!r}")
@@ -46,8 +49,13 @@ def back_up(target: Warehouse, table: str, label: str) -> None:
 
 
 def restore(target: Warehouse, table: str, label: str) -> None:
-    """Roll the table back to a backup, which stays available."""
+    """Roll the table and its bookmarks back to a backup, which stays available.
+
+    A table that a stream writes is refused: the stream's checkpoint would not deliver the lost rows again.
+    """
     with target.transaction() as transaction:
+        if stream := transaction.mark(stream_mark(table)):
+            raise ValueError(f"{table} is written by the stream {stream}, so it cannot be rolled back")
         transaction.clone(backup_table(table, label), table)
 
 
@@ -78,10 +86,9 @@ def target_backup_restore(spark: SparkSession, source: str) -> DataFrame:
     load.create_target(extracts, target)
     latest = latest_time(extracts)
     if latest:
-        load.catch_up(extracts_before(extracts, latest), target)
+        load.load(extracts_before(extracts, latest), target)
     back_up(target, load.table, label)
-    if latest:
-        load.run(extract_at(extracts, latest), target, latest)
+    load.load(extracts, target)
     loaded = target.read(load.table)
     restore(target, load.table, label)
 
@@ -114,12 +121,16 @@ def _add_up(tallies: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, kw_only=True)
 class CompactedLoad(AppendLoad):
-    """Carries on loading a compacted table: appends the tally of the runs that came after its last one."""
+    """Carries on loading a compacted table: appends the tally of the runs that it has not counted yet."""
+
+    def repeated_runs(self, clocks: set[datetime], stored: DataFrame, bookmarks: Bookmarks) -> set[datetime]:
+        if bookmarks.runs() is None:
+            last_run = stored.agg(F.max("last_insert_date")).first()[0]
+            bookmarks.add_runs({clock: clock for clock in clocks if last_run and clock <= last_run})
+        return clocks & set(bookmarks.runs())
 
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
-        last_run = stored.agg(F.max("last_insert_date")).scalar()
-        later = runs.where(F.coalesce(F.col(INSERT_DATE) > last_run, F.lit(True)))
-        return _tally(later.select(*self.compared_columns(runs), INSERT_DATE))
+        return _tally(runs.select(*self.compared_columns(runs), INSERT_DATE))
 
     def target_columns(self, source: DataFrame) -> Columns:
         return [*source.drop(EXTRACTED_AT, *self.ignored).dtypes, *TALLY_COLUMNS.items()]
@@ -147,16 +158,30 @@ def ace_target_compaction(spark: SparkSession, source: str) -> DataFrame:
     return target.read(ACE_LOAD.table)
 
 
+def ace_compacted_load(spark: SparkSession, source: str, compacted_at: datetime = datetime(2024, 4, 1)) -> DataFrame:
+    """The ACE table if it is compacted once on the way, loaded on, and compacted again: as if compacted at the end."""
+    configurations, questions = read_configurations(spark, source)
+    target = ACE_LOAD.load_afresh(extracts_before(configurations, compacted_at), [questions])
+    compact(ACE_LOAD, target)
+    # The second load is a retry, and finds every extract bookmarked.
+    for _ in range(2):
+        ACE_COMPACTED_LOAD.load(configurations, target, joined=[questions])
+    compact(ACE_LOAD, target)
+    return target.read(ACE_LOAD.table)
+
+
 def migrate_fingerprints(load: DeltaLoad, target: Warehouse) -> DataFrame:
     """Re-key a target for a load whose fingerprint has changed, so that its next run does not insert everything.
 
     Values and insert dates stay. Returns the stored table from old to new fingerprints, in which `is_redundant`
-    marks the old versions that the new fingerprint no longer tells from an earlier one. Migrating again changes
-    nothing.
+    marks the old versions that the new fingerprint no longer tells from an earlier one. The table remembers its new
+    ignored columns, so later loads need not be told. Migrating again changes nothing.
     """
     mapping_table = f"{load.table}_fingerprint_map"
     with target.transaction() as transaction:
-        stored = transaction.read(load.table)
+        stored, state = transaction.read(load.table), transaction.state(load.table)
+        Bookmarks(state).set_ignored(load.ignored)
+        transaction.set_state(load.table, state)
         new_fingerprint = load.fingerprint(load.compared_columns(stored.drop(load.key)))
         if transaction.exists(mapping_table) and stored.where(~new_fingerprint.eqNullSafe(F.col(load.key))).isEmpty():
             return transaction.read(mapping_table)
@@ -175,3 +200,46 @@ def fingerprint_migration(spark: SparkSession, source: str) -> DataFrame:
     """Load the staff list, take `last_login` out of its fingerprint, and return the old and new fingerprints."""
     target = MEMBER_LOAD.load_afresh(read_raw(spark, source, MEMBER_LIST))
     return migrate_fingerprints(MEMBER_LOAD_WITHOUT_LOGINS, target)
+
+
+def retract(load: DeltaLoad, extracts: DataFrame, target: Warehouse, faulty: datetime) -> None:
+    """Leave a delta target as if the `faulty` extract had never been delivered, and keep later loads from taking it.
+
+    Later runs skipped the rows that the faulty one had stored. Those come back from the earliest of these runs that
+    had them; extracts that were loaded before the faulty one are not read. Retracting again changes nothing.
+    """
+    faulty = as_utc(faulty)
+    with target.transaction() as transaction:
+        state = transaction.state(load.table)
+        bookmarks, stored = Bookmarks(state), transaction.read(load.table)
+        load, runs = load.as_stored(bookmarks), list((bookmarks.runs() or {}).items())
+        if faulty in bookmarks.retracted():
+            return
+        loaded = [time for _, time in runs]
+        if faulty not in loaded:
+            raise ValueError(f"{load.table} has no record of loading an extract of {faulty}")
+        (faulty_clock, _), *later = runs[loaded.index(faulty) :]
+        later = {clock: time for clock, time in later if time not in bookmarks.retracted()}
+
+        is_faulty = is_among(INSERT_DATE, [faulty_clock])
+        removed = stored.where(is_faulty).select(load.key).distinct()
+        resent = load.keyed(stamped_by_run(extracts.where(is_among(EXTRACTED_AT, later.values())), later))
+        skipped = salted_lookup_join(resent, removed, [load.key], "left_semi").drop(load.key)
+        restored = load.owed(skipped, stored.where("false"), single_run=False)
+        transaction.replace(load.table, stored.where(~is_faulty).unionByName(restored))
+        bookmarks.retract(faulty)
+        transaction.set_state(load.table, state)
+
+
+def delta_run_retraction(spark: SparkSession, source: str, extract_no: int = 2) -> DataFrame:
+    """Load project time, retract one extract (counted from the oldest), and compare each fingerprint's stored rows."""
+    load, extracts = PROJECT_TIME_LOAD, read_raw(spark, source, PROJECT_TIME)
+    target = load.load_afresh(extracts)
+
+    def held(date: str, rows: str) -> DataFrame:
+        return target.read(load.table).groupBy(load.key).agg(F.min(INSERT_DATE).alias(date), F.count("*").alias(rows))
+
+    before = held("old_insert_date", "rows_before")
+    for faulty in extract_times(extracts)[extract_no - 1 : extract_no]:
+        retract(load, extracts, target, faulty)
+    return before.join(held("new_insert_date", "rows_after"), load.key, "left").fillna(0, "rows_after")

@@ -1,12 +1,12 @@
 """Keeping the vertical tables current by merging batches of new and corrected entries, instead of reloading them.
 
-Each table is cut into segments by the month in which a row landed. A batch appends its new versions, and rewrites
-only the segments that hold a version it displaces. Entries whose latest version has no route are remembered in a
-side table, so that an older version that arrives again cannot bring them back.
+Each table is cut into segments by id range and by the month in which a row landed. A batch looks only into the ranges
+in which it has an entry, appends its new versions, and rewrites only the segments that hold a version it displaces.
+Entries whose latest version has no route are remembered in a side table, so that an older version that arrives again
+cannot bring them back.
 """
 
 from collections import Counter
-from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loadstead.functions.clock import month_number
 from loadstead.operators.frames import collect_small, small_frame
+from loadstead.operators.id_ranges import id_range, touched_ranges
 from loadstead.operators.joins import BROADCAST_KEYS, narrowed_to
 from loadstead.operators.routing import UNROUTED, Routes
 from loadstead.operators.versions import latest_rows
@@ -30,8 +31,9 @@ COLUMNS = (KEY, LANDED_AT, *VERTICAL_COLUMNS)
 # Written beside each new version, but no column of its table: the segment of the version that it displaced.
 DISPLACED_FROM = "displaced_from"
 
-ROUTES_MARK = "vertical_upsert/routes"
-SIZES_MARK = "vertical_upsert/sizes"
+ROUTES_MARK = "vertical_upsert/routes_by_id_range"
+# Every merge that stores a version changes this, so two that overlap conflict even if they write different tables.
+VERSIONS_MARK = "vertical_upsert/versions"
 
 
 class TableChange(NamedTuple):
@@ -45,13 +47,20 @@ class TableChange(NamedTuple):
 
 
 def _segment(routes: Routes) -> Column:
-    return F.concat(routes.number(), F.lit("_"), month_number(LANDED_AT))
+    return F.concat_ws("_", routes.number(), id_range(KEY), month_number(LANDED_AT))
 
 
 def _table_of(segment: str, routes: Routes) -> str:
     return routes.destinations[int(segment.partition("_")[0])]
 
 
+def _rows_near(batch: DataFrame, transaction: Transaction, routes: Routes) -> DataFrame:
+    """The stored rows of the id ranges that the batch touches. No other segment is opened."""
+    ranges = touched_ranges(batch, KEY)
+    segments = {name for table in routes.destinations for name in transaction.segments(table)}
+    return transaction.read(*routes.destinations, segments={name for name in segments if name.split("_")[1] in ranges})
+
+
 def _open_tables(transaction: Transaction, routes: Routes, batch: DataFrame) -> None:
     """Create the tables for a first batch. Later batches rely on finding every row where this job put it."""
     listed = [list(route) for route in routes.table_by_value.items()]
@@ -87,7 +96,7 @@ def _remove_displaced(transaction: Transaction, routes: Routes, newer: DataFrame
         transaction.put(_table_of(segment, routes), segment, staged[segment])
 
 
-def _changes(moves: list[Row], routes: Routes, sizes_before: Mapping[str, int]) -> list[TableChange]:
+def _changes(moves: list[Row], routes: Routes, sizes_before: Counter) -> list[TableChange]:
     inserted, updated, deleted = Counter(), Counter(), Counter()
     for move in moves:
         old_table, new_table = move.origin and _table_of(move.origin, routes), _table_of(move.destination, routes)
@@ -96,7 +105,7 @@ def _changes(moves: list[Row], routes: Routes, sizes_before: Mapping[str, int])
         else:
             inserted[new_table] += move.entries
             deleted[old_table] += move.entries
-    sizes = Counter(sizes_before) + inserted - deleted
+    sizes = sizes_before + inserted - deleted
     return [
         TableChange(table, inserted[table], updated[table], deleted[table], sizes[table])
         for table in routes.destinations
@@ -111,7 +120,7 @@ def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[T
     batch = batch.select(*COLUMNS)
     with target.transaction() as transaction:
         _open_tables(transaction, routes, batch)
-        found = _newer_versions(batch, transaction.read(*routes.destinations), routes)
+        found = _newer_versions(batch, _rows_near(batch, transaction, routes), routes)
         staged = target.stage_segments(found.withColumn(SEGMENT, _segment(routes)))
         newer = read_folders(target.spark, found.dtypes, [rows.folder for rows in staged.values()])
         ways = newer.groupBy(F.col(DISPLACED_FROM).alias("origin"), _segment(routes).alias("destination"))
@@ -120,8 +129,11 @@ def merge_entries(batch: DataFrame, routes: Routes, target: Warehouse) -> list[T
         _remove_displaced(transaction, routes, newer, moves)
         for segment, rows in staged.items():
             transaction.append(_table_of(segment, routes), rows.only(batch.columns), segment)
-        changes = _changes(moves, routes, transaction.mark(SIZES_MARK) or {})
-        transaction.set_mark(SIZES_MARK, {change.table_name: change.rows_after for change in changes})
+        sizes = Counter({table: transaction.mark(f"{table}/rows") or 0 for table in routes.destinations})
+        changes = _changes(moves, routes, sizes)
+        transaction.set_mark(VERSIONS_MARK, sum((move.entries for move in moves), transaction.mark(VERSIONS_MARK) or 0))
+        for change in changes:
+            transaction.set_mark(f"{change.table_name}/rows", change.rows_after)
     return [change for change in changes if change.table_name != UNROUTED]
 
 

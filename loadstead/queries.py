@@ -18,6 +18,7 @@ from loadstead.plans import (
     maintenance,
     members,
     scorecards,
+    sql_reports,
     vertical_export,
     vertical_upsert,
     verticals,
@@ -43,7 +44,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         landing.cost_file_landing,
         maintenance.target_backup_restore,
         maintenance.ace_target_compaction,
+        maintenance.ace_compacted_load,
         maintenance.fingerprint_migration,
+        maintenance.delta_run_retraction,
+        sql_reports.sql_report_load,
         members.member_merge,
         scorecards.scorecard_typed_load,
         vertical_export.vertical_sorted_export,

@@ -2,11 +2,15 @@
 
 Spark commits a JDBC write partition by partition, so a stopped job leaves part of its rows behind and a retried task
 can store its rows twice. Every write here is therefore counted against staged rows before it is accepted.
+
+Beside a table that is appended to lies `<table>_state`, whose one row holds the table's state and a version number.
+An append raises that number in the transaction that adds its rows, which is how it notices a rival writer.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from itertools import pairwise
 
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 
 from loadstead.session import work_folder
 from loadstead.sources.staging import Columns, Staged, no_rows
-from loadstead.sources.store import WRITE_ATTEMPTS, Store, WriteConflict
+from loadstead.sources.store import WRITE_ATTEMPTS, MissingRows, Store, WriteConflict
 
 # Session settings under this prefix are JDBC options: url, user, password and any other that Spark knows.
 SETTINGS_PREFIX = "spark.loadstead.database."
@@ -26,6 +30,7 @@ _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "5000", "fetchsize": "500
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 _SECRET_OPTION = re.compile("url|user|password|secret|token", re.IGNORECASE)
 _SERIALIZABLE = 8
+_STATE_COLUMNS = [("version", "bigint"), ("state", "string")]
 
 
 class DatabaseError(RuntimeError):
@@ -82,6 +87,9 @@ class Database(Store):
         """The number of rows, counted by the database."""
         return int(self._first_row(f"select count(*) from {_checked(table)}")[0])
 
+    def state(self, table: str) -> dict:
+        return self._versioned_state(table)[1]
+
     def truncate(self, table: str) -> None:
         # Spark's own "truncate" option silently drops and recreates the table on databases that it does not know.
         self.columns(table)
@@ -104,15 +112,15 @@ class Database(Store):
     def _new_folder(self) -> str:
         return work_folder(self.spark, "database")
 
-    def _try_append(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> Staged:
+    def _try_append(self, table: str, missing_from: MissingRows) -> Staged:
         """Executors fill a staging table; one database transaction then moves its rows into the target."""
         stored = self.read(table)
-        rows_before = self.count(table)
+        version, state = self._versioned_state(table)
         with self._redacted():
-            rows = self.stage(missing_from(stored))
-        expected = rows.read().count()
-        if not expected:
-            return rows
+            missing = missing_from(stored, state)
+            if missing is None:
+                return Staged(self.spark, stored.dtypes)
+            rows = self.stage(missing)
         staging_table = f"{table}_{uuid.uuid4().hex[:12]}"
         names = self._quoted(name for name, _ in rows.columns)
         spelling = {name.lower(): name for name in stored.columns}
@@ -120,18 +128,40 @@ class Database(Store):
         self.create([staging_table], rows.columns)
         try:
             self._insert(rows, staging_table)
+            if self.count(staging_table) != rows.read().count():
+                raise WriteConflict(f"a task stored its rows for {table} twice")
             with self._transaction() as statement:
-                added = statement.executeLargeUpdate(
+                self._advance_state(statement.getConnection(), table, version, state)
+                statement.executeLargeUpdate(
                     f"insert into {table} ({target_names}) select {names} from {staging_table}"
                 )
-                counted = statement.executeQuery(f"select count(*) from {table}")
-                counted.next()
-                if added != expected or counted.getLong(1) != rows_before + expected:
-                    raise WriteConflict(f"{table} has another writer, or a task stored its rows twice")
         finally:
             self._execute(f"drop table {staging_table}")
         return rows
 
+    def _versioned_state(self, table: str) -> tuple[int, dict]:
+        """An empty table has no state, so one that somebody else has emptied or made anew is loaded afresh."""
+        with self._transaction() as statement:
+            statement.setMaxRows(1)
+            has_rows = statement.executeQuery(f"select 1 from {_checked(table)}").next()
+        self.create([f"{table}_state"], _STATE_COLUMNS)
+        names = self._quoted(name for name, _ in _STATE_COLUMNS)
+        with self._transaction() as statement:
+            saved = statement.executeQuery(f"select {names} from {table}_state")
+            if saved.next():
+                return saved.getLong(1), json.loads(saved.getString(2)) if has_rows else {}
+            statement.execute(f"insert into {table}_state ({names}) values (0, '{{}}')")
+        return 0, {}
+
+    def _advance_state(self, connection, table: str, version: int, state: dict) -> None:
+        number, text = (self._quoted([name]) for name, _ in _STATE_COLUMNS)
+        update = connection.prepareStatement(
+            f"update {table}_state set {number} = {version + 1}, {text} = ? where {number} = {version}"
+        )
+        update.setString(1, json.dumps(state))
+        if not update.executeUpdate():
+            raise WriteConflict(f"{table} has another writer")
+
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options, dbtable=_checked(table))
 

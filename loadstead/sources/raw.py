@@ -1,13 +1,14 @@
 """The raw zone. A *source* is a folder that holds `<table>.parquet`, or `catalog:<database>`."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadstead.operators.mapping import apply_mapping
+from loadstead.functions.columns import quoted
+from loadstead.operators.mapping import OnError, apply_mapping
 from loadstead.operators.routing import Routes
 from loadstead.operators.versions import latest_rows
-from loadstead.schemas import LANDED_AT, TIMESHEET_ENTRIES, VERTICAL_ROUTES, RawTable
+from loadstead.schemas import EXTRACTED_AT, LANDED_AT, TIMESHEET_ENTRIES, VERTICAL_ROUTES, RawTable
 
 CATALOG_PREFIX = "catalog:"
 
@@ -19,19 +20,26 @@ def scan(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
-def read_raw(spark: SparkSession, source: str, table: RawTable) -> DataFrame:
-    """A raw table's mapped columns in their declared order and types. A missing one is an error.
+def read_raw(
+    spark: SparkSession, source: str, table: RawTable, single_extract: bool = False, on_error: OnError = "fail"
+) -> DataFrame:
+    """A raw table's mapped columns in their declared order and types, then its stamp. A missing column is an error.
 
-    The delivery stamp follows if the table has it; a table that holds a single delivery needs none.
+    A table of extracts has no `extracted_at` exactly if the caller declares it a `single_extract`. The timesheet may
+    lack `landed_at`, which only the jobs that choose among versions ask for.
     """
     rows = scan(spark, str(source), table.name)
     is_stamped = table.stamp in map(str.lower, rows.columns)
-    return apply_mapping(rows, table.stamped_mapping if is_stamped else table.mapping)
+    if table.stamp == EXTRACTED_AT:
+        if single_extract and is_stamped:
+            raise ValueError(f"{table.name} has {EXTRACTED_AT}, so it cannot be read as a single extract")
+        is_stamped = not single_extract
+    return apply_mapping(rows, table.stamped_mapping if is_stamped else table.mapping, on_error)
 
 
-def read_routes(spark: SparkSession, source: str) -> Routes:
+def read_routes(spark: SparkSession, source: str, table: RawTable = VERTICAL_ROUTES) -> Routes:
     """The reporting table of each vertical."""
-    return Routes.from_rows(read_raw(spark, source, VERTICAL_ROUTES), "vertical")
+    return Routes.from_rows(read_raw(spark, source, table), "vertical")
 
 
 def current_entries(spark: SparkSession, source: str) -> DataFrame:
@@ -39,7 +47,7 @@ def current_entries(spark: SparkSession, source: str) -> DataFrame:
     return latest_rows(read_raw(spark, source, TIMESHEET_ENTRIES), ["time_entry_id"], [LANDED_AT])
 
 
-def register_views(spark: SparkSession, source: str, tables: Iterable[RawTable]) -> None:
-    """Make mapped raw tables available to `spark.sql` under their names."""
-    for table in tables:
-        read_raw(spark, source, table).createOrReplaceTempView(table.name)
+def register_views(views: Mapping[str, DataFrame]) -> None:
+    """Make tables available to `spark.sql` under these names."""
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(quoted(name))

@@ -13,6 +13,9 @@ log = logging.getLogger(__name__)
 
 WRITE_ATTEMPTS = 4
 
+# From a table's rows and its state to the rows that it lacks, or None if there is nothing to do. See `append_missing`.
+MissingRows = Callable[[DataFrame, dict], DataFrame | None]
+
 
 class MissingTable(LookupError):
     """The target has no table of that name."""
@@ -39,9 +42,13 @@ class Store(ABC):
     def read(self, table: str) -> DataFrame:
         """The table's rows. A table that cannot be read is an error, never an empty result."""
 
+    @abstractmethod
+    def state(self, table: str) -> dict:
+        """What the table's appends have saved with it."""
+
     @abstractmethod
     def truncate(self, table: str) -> None:
-        """Empty the table and keep its definition."""
+        """Empty the table and its state, and keep its definition."""
 
     @abstractmethod
     def fill(self, table: str, rows: Staged) -> None:
@@ -52,7 +59,7 @@ class Store(ABC):
         """An unused path for staged rows."""
 
     @abstractmethod
-    def _try_append(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> Staged:
+    def _try_append(self, table: str, missing_from: MissingRows) -> Staged:
         """One attempt of `append_missing`; raises `WriteConflict` if the table changed meanwhile."""
 
     def reader(self) -> Callable[[str], DataFrame]:
@@ -67,9 +74,10 @@ class Store(ABC):
         """Write rows for several tables or segments in one pass."""
         return staging.stage_segments(rows, self._new_folder())
 
-    def append_missing(self, table: str, missing_from: Callable[[DataFrame], DataFrame]) -> Staged:
-        """Append `missing_from(stored rows)`, all or nothing, and return what was appended.
+    def append_missing(self, table: str, missing_from: MissingRows) -> Staged:
+        """Append `missing_from(stored rows, state)`, all or nothing, and return what was appended.
 
+        The state is a small JSON object, such as a load's bookmarks. Changes made to it are saved with the rows.
         If another writer gets in between the read and the append, the missing rows are worked out again.
         """
         for attempt in range(1, WRITE_ATTEMPTS):

@@ -11,6 +11,7 @@ from loadstead.operators.ordering import with_rank
 from loadstead.operators.routing import Routes
 from loadstead.operators.versions import one_row_each
 from loadstead.plans.append_loads import DeltaLoad
+from loadstead.plans.bookmarks import Bookmarks
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, LANDED_AT, VERTICAL_COLUMNS
 from loadstead.sources.staging import SEGMENT
 from loadstead.sources.warehouse import Transaction, Warehouse
@@ -52,7 +53,9 @@ def stream_delta_load(
     target.create([load.table], load.target_columns(rows))
 
     def append(batch: DataFrame, transaction: Transaction) -> None:
-        keyed = load.keyed(batch.withColumn(INSERT_DATE, time_literal(utc_now())))
+        state = transaction.state(load.table)
+        keyed = load.as_stored(Bookmarks(state)).keyed(batch.withColumn(INSERT_DATE, time_literal(utc_now())))
+        transaction.set_state(load.table, state)
         stored = narrowed_to(keyed, transaction.read(load.table), [load.key])
         transaction.append(load.table, new_rows_once(keyed, stored, load.key))
 

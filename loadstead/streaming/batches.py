@@ -10,25 +10,45 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from loadstead.functions.clock import utc_time
 from loadstead.schemas import RawTable
+from loadstead.sources.files import Folder
 from loadstead.sources.staging import ddl
-from loadstead.sources.warehouse import Transaction, Warehouse
+from loadstead.sources.warehouse import Transaction, Warehouse, stream_mark
 
 log = logging.getLogger(__name__)
 
 # By default Spark ignores a file that is dated a week before the newest, as a late copy may well be.
 _INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
 
+# Spark reads a column that a file lacks as null unless it has a default. These defaults occur in no real data.
+_ABSENT = {
+    "string": "'absent-4f1d7c0e9b6a4d52a3e8c5b7f0916d2e'",
+    "bigint": "-9223371954618307429L",
+    "date": "date '+4711023-05-17'",
+    "timestamp_ntz": "timestamp_ntz '+247110-05-17 04:03:02.010203'",
+}
+
 
 def arriving(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
-    """The Parquet files that appear under a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(ddl(table.dtypes)).options(**_INBOX_OPTIONS).parquet(folder)
+    """The Parquet files that appear under a folder, as a stream with the table's declared schema.
+
+    A file that lacks a column which the job uses fails its batch.
+    """
+    Folder(spark, folder).warn_of_hidden_files()
+    schema, checked = StructType.fromDDL(ddl(table.dtypes)), []
+    for name, kind in table.dtypes:
+        schema[name].metadata["EXISTS_DEFAULT"] = _ABSENT[kind]
+        error = F.raise_error(F.concat("_metadata.file_path", F.lit(f" lacks the column {name}")))
+        checked.append(F.when(F.col(name) == F.expr(_ABSENT[kind]), error).otherwise(F.col(name)).alias(name))
+    return spark.readStream.schema(schema).options(**_INBOX_OPTIONS).parquet(folder).select(*checked)
 
 
 def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that appear under a folder, as a stream of `file_name`, `arrived_at`, `payload`."""
+    Folder(spark, folder).warn_of_hidden_files()
     return (
         spark.readStream.options(**_INBOX_OPTIONS)
         .text(folder, lineSep="\n")
@@ -63,6 +83,8 @@ def start_stream(
             if not is_replay:
                 apply_batch(batch, transaction)
                 transaction.set_mark(mark, number)
+                for table in transaction.changed_tables():
+                    transaction.set_mark(stream_mark(table), name)
             elif output_mode != "append":
                 # An aggregation advances its own state only if its output is computed.
                 batch.write.format("noop").mode("append").save()

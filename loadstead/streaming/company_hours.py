@@ -1,7 +1,8 @@
 """Daily hours per client, kept current while corrections replace what was counted before.
 
 A streaming aggregation cannot take back an earlier version of an entry. So a ledger logs each version that was
-counted together with the one it displaced, and the totals move by the difference.
+counted together with the one it displaced, and the totals move by the difference. The ledger is cut into
+segments by id range, and a batch opens only those in which it has an entry.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadstead.functions.text import AMOUNT, read_quantity, total
 from loadstead.operators.frames import collect_small, stack
+from loadstead.operators.id_ranges import id_range, touched_ranges
 from loadstead.operators.joins import narrowed_to
 from loadstead.operators.versions import latest_rows
 from loadstead.schemas import LANDED_AT
-from loadstead.sources.staging import SEGMENT
+from loadstead.sources.staging import SEGMENT, read_folders
 from loadstead.sources.warehouse import Transaction, Warehouse
 from loadstead.streaming.batches import start_stream
 
@@ -69,8 +71,11 @@ def stream_company_hours(entries: DataFrame, target: Warehouse, interval: str |
     target.create([TOTALS_TABLE], TOTALS_COLUMNS)
 
     def update(batch: DataFrame, transaction: Transaction) -> None:
-        newer = target.stage(_newer_versions(batch, transaction.read(LEDGER_TABLE)))
-        transaction.append(LEDGER_TABLE, newer)
-        _update_totals(newer.read(), transaction)
+        # The unnamed segment holds whatever was logged before the ledger had ranges.
+        newer = _newer_versions(batch, transaction.read(LEDGER_TABLE, segments={"", *touched_ranges(batch, KEY)}))
+        staged = target.stage_segments(newer.withColumn(SEGMENT, id_range(KEY)))
+        for segment, rows in staged.items():
+            transaction.append(LEDGER_TABLE, rows, segment)
+        _update_totals(read_folders(target.spark, newer.dtypes, [rows.folder for rows in staged.values()]), transaction)
 
     return start_stream(TOTALS_TABLE, versions, target, update, interval)

@@ -1,8 +1,5 @@
 """Watching arriving timesheet rows for volume, late bookings and rows without a route."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,16 +30,14 @@ def window_counts(entries: DataFrame, routes: Routes) -> DataFrame:
     return counts.select(F.col("window.start").alias("window_start"), *counts.columns[1:])
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies this setting when it starts, and keeps one state store per partition."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session like this one, in which to read the monitor's input: a stream keeps a state store per partition."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, spark.conf.get(name, value))
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return session
 
 
 def monitor_landings(
@@ -55,5 +50,4 @@ def monitor_landings(
     def publish(all_counts: DataFrame, transaction: Transaction) -> None:
         transaction.replace(MONITOR_TABLE, all_counts)
 
-    with _shuffle_partitions(entries.sparkSession, STATE_PARTITIONS):
-        return start_stream(MONITOR_TABLE, counts, target, publish, interval, output_mode="complete")
+    return start_stream(MONITOR_TABLE, counts, target, publish, interval, output_mode="complete")

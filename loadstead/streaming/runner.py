@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstead.operators.routing import Routes
@@ -16,7 +16,7 @@ from loadstead.streaming.ace_report import stream_report
 from loadstead.streaming.appends import ingest_feed, ingest_feed_files, stream_delta_load, stream_fanout
 from loadstead.streaming.batches import arriving, arriving_lines
 from loadstead.streaming.company_hours import stream_company_hours
-from loadstead.streaming.landing_monitor import monitor_landings
+from loadstead.streaming.landing_monitor import monitor_landings, monitor_session
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,9 @@ class StreamRun:
     interval: str | None = None
     run_no: int = 1
 
-    def arriving(self, table: RawTable) -> DataFrame:
-        """The stream of one table's files."""
-        return arriving(self.target.spark, f"{self.inbox}/{table.name}", table)
+    def arriving(self, table: RawTable, spark: SparkSession | None = None) -> DataFrame:
+        """The stream of one table's files, in the target's session unless another is given."""
+        return arriving(spark or self.target.spark, f"{self.inbox}/{table.name}", table)
 
     def arriving_lines(self, table: RawTable) -> DataFrame:
         """The stream of one table's files, if they come as text."""
@@ -57,7 +57,7 @@ STREAMS: dict[str, Callable[[StreamRun], StreamingQuery]] = {
         run.arriving(TIMESHEET_ENTRIES), run.target, run.interval
     ),
     "stream_landing_monitor": lambda run: monitor_landings(
-        run.arriving(TIMESHEET_ENTRIES), run.routes(), run.target, run.interval
+        run.arriving(TIMESHEET_ENTRIES, monitor_session(run.target.spark)), run.routes(), run.target, run.interval
     ),
     "stream_ace_report": lambda run: stream_report(*map(run.arriving, SOURCES), run.target, run.interval),
 }

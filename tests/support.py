@@ -93,6 +93,12 @@ def assert_matches_sql(spark: SparkSession, query: Callable, source: str) -> Non
     assert_same_rows(actual, expected.fetchall())
 
 
+def make_unreadable(rows: DataFrame) -> None:
+    """Spoil the files behind the rows, to show that they are not opened again."""
+    for file in rows.inputFiles():
+        Path.from_uri(file).write_text("made unreadable for the test")
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it ran."""
     rows.collect()

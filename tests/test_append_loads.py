@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from loadstead.functions.clock import utc_now
+from loadstead.functions.clock import time_literal, utc_now
 from loadstead.functions.fingerprint import nullsafe_fingerprint
 from loadstead.operators import delta
 from loadstead.operators.extracts import extract_at
@@ -68,9 +68,36 @@ def test_catching_up_in_one_pass_equals_run_after_run(spark, kind, rows):
     assert_same_rows(load.preview(source), target.read(load.table))
 
 
-def test_a_run_reads_the_extract_of_its_time_and_stamps_its_own_clock(spark, warehouse):
+def test_a_run_stamps_the_extract_of_its_time_with_its_clock_and_takes_missed_ones_too(spark, warehouse, caplog):
     rows, run_time = extracts(spark, ("x", "", JAN), ("y", "", FEB), ("z", "", MAR)), FEB + timedelta(hours=2)
-    assert_same_rows(loaded(DELTA, rows, warehouse, run_time=run_time), [("y", "", run_time)])
+    assert loaded(DELTA, rows, warehouse, run_time=JAN - timedelta(days=1)) == []
+    assert "no extract to load" in caplog.text
+    assert_same_rows(loaded(DELTA, rows, warehouse, run_time=run_time), [("x", "", JAN), ("y", "", run_time)])
+
+
+@pytest.mark.parametrize("kind", ["delta", "whole"])
+def test_a_late_extract_is_taken_and_a_loaded_one_is_not_opened_again(spark, store, tmp_path, kind):
+    def load_after(*rows):
+        extracts(spark, *rows).write.mode("append").partitionBy("extracted_at").parquet(f"{tmp_path}/raw")
+        return loaded(LOADS[kind], spark.read.schema(extracts(spark).schema).parquet(f"{tmp_path}/raw"), store)
+
+    load_after(("x", "", JAN), ("z", "", MAR))
+    for file in (tmp_path / "raw").rglob("*.parquet"):
+        file.write_text("made unreadable, so that opening it would fail")
+    assert_same_rows(load_after(("y", "", FEB)), [("x", "", JAN), ("y", "", FEB), ("z", "", MAR)])
+
+
+def test_bookmarks_belong_to_one_source_and_go_when_the_table_is_emptied(spark, store):
+    loaded(DELTA, extracts(spark, ("x", "", JAN)), store)
+    assert len(loaded(replace(DELTA, source_name="other"), extracts(spark, ("y", "", JAN)), store)) == 2
+    store.truncate(DELTA.table)
+    assert_same_rows(loaded(DELTA, extracts(spark, ("x", "", JAN)), store), [("x", "", JAN)])
+
+
+def test_a_whole_load_finds_the_runs_of_a_table_that_has_no_bookmarks(spark, warehouse):
+    rows = extracts(spark, ("x", "", JAN), ("x", "", FEB))
+    warehouse.replace("lines", LOADS["whole"].preview(rows.limit(1)))
+    assert_same_rows(loaded(LOADS["whole"], rows, warehouse), rows)
 
 
 def test_a_source_without_stamps_is_loaded_now(spark, warehouse):
@@ -95,7 +122,7 @@ def test_copies_are_numbered_across_pieces(spark, warehouse, monkeypatch):
 
 def test_a_null_fingerprint_in_the_target_hides_nothing(spark):
     run, stored = (small_frame(spark, keys, "sha string") for keys in ([["a"], ["b"]], [[None], ["b"]]))
-    assert_same_rows(delta.new_rows(run, stored, "sha"), [("a",)])
+    assert_same_rows(delta.new_rows(run.withColumn("insert_date", time_literal(JAN)), stored, "sha"), [("a", JAN)])
 
 
 def test_a_missing_target_fails_the_run(spark, store):

@@ -55,7 +55,7 @@ def test_rows_that_a_retried_task_stored_twice_are_not_accepted(spark, database,
     if how == "fill":
         database.fill("things", database.stage(spark.range(5)))
     else:
-        database.append_missing("things", lambda stored: spark.range(5))
+        database.append_missing("things", lambda stored, state: spark.range(5))
     assert_same_rows(database.read("things"), spark.range(5))
 
 
@@ -80,3 +80,11 @@ def test_options_come_from_the_session(spark):
     # This password is made up for the test.
     session.conf.set(f"{SETTINGS_PREFIX}password", "made-up")
     assert session_options(session) == {"url": "jdbc:nowhere:x", "password": "made-up"}
+
+
+def test_an_append_does_not_count_the_target(spark, database, monkeypatch):
+    count, counted = database.count, []
+    monkeypatch.setattr(database, "count", lambda table: counted.append(table) or count(table))
+    database.create(["things"], [("id", "bigint")])
+    database.append_missing("things", lambda stored, state: spark.range(5))
+    assert counted and "things" not in counted and count("things") == 5

@@ -2,16 +2,19 @@
 
 import json
 import shutil
+from dataclasses import replace
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from loadstead.cli import main
 from loadstead.jobs import JOBS, REGULAR_JOBS, Run, run_jobs, target_counts
-from loadstead.operators import balance
 from loadstead.operators.mapping import MissingColumns
+from loadstead.plans.ace_report import SOURCES
 from loadstead.queries import QUERIES
 from loadstead.schemas import CONFIGURATION_QUESTIONS, CONFIGURATIONS
 from loadstead.sources.objects import ObjectFolder
@@ -52,17 +55,15 @@ def test_an_unknown_name_is_refused_before_any_job_starts(spark, awkward, tmp_pa
     assert not any(tmp_path.iterdir())
 
 
-def test_an_extract_without_ace_rows_does_not_load_an_older_report(spark, tmp_path, warehouse):
+def test_an_extract_without_ace_rows_does_not_pass_an_older_report_off_as_its_own(spark, tmp_path, warehouse):
     rows = [{"config_type": "ACE", "extracted_at": JAN}, {"config_type": "Portal", "extracted_at": FEB}]
     source = write_source(tmp_path, configurations=rows)
     run_jobs(["ace_report_load"], Run(source, warehouse, run_time=FEB, create=True))
-    assert warehouse.read("ace").count() == 0
+    assert_same_rows(warehouse.read("ace").select("insert_date"), [(JAN,)])
 
 
 @pytest.mark.parametrize("job", ["ace_report_load", "ace_report_delta_load"])
-def test_a_run_opens_no_other_extract_of_a_partitioned_table(spark, tmp_path, warehouse, monkeypatch, job):
-    for threshold, value in {"SMALL_INPUT_BYTES": 0, "PROBED_SHARE": 1.0, "HOT_ROWS": 1}.items():
-        monkeypatch.setattr(balance, threshold, value)
+def test_a_run_opens_no_other_extract_of_a_partitioned_table(spark, tmp_path, warehouse, job):
     rows = [{"config_id": 1, "config_type": "ACE", "question": "?", "extracted_at": moment} for moment in (JAN, FEB)]
     frame(spark, CONFIGURATIONS, rows).write.parquet(f"{tmp_path}/configurations.parquet")
     questions = tmp_path / "configuration_questions.parquet"
@@ -154,14 +155,15 @@ def test_queries_and_sql_from_the_command_line(spark, two_extracts, tmp_path, ca
     assert "333" in capsys.readouterr().out
 
 
-def test_a_migrated_target_takes_runs_that_ignore_the_same_column(spark, tmp_path, warehouse, capsys):
+@pytest.mark.parametrize("told_again", [False, True])
+def test_a_migrated_target_remembers_what_its_runs_ignore(spark, tmp_path, warehouse, told_again):
     logins = [{"member_recid": 1, "last_login": str(moment), "extracted_at": moment} for moment in (JAN, FEB)]
     target, ignore = ["--target", warehouse.root], ["--ignore", "last_login"]
-    load = ["run", "member_list_delta_load", "--source", write_source(tmp_path / "raw", member_list=logins), *target]
+    load = ["run", "all", "--source", write_source(tmp_path / "raw", member_list=logins), *target]
     main([*load, "--create", "--run-time", JAN.isoformat()], spark)
     main(["migrate", "memberlist", *ignore, *target], spark)
-    main([*load, "--run-time", "now", "--count", *ignore], spark)
-    assert json.loads(capsys.readouterr().out.splitlines()[-1])["row_count"] == 1
+    main([*load, "--run-time", "now", *(ignore if told_again else [])], spark)
+    assert warehouse.read("memberlist").count() == 1
 
 
 def test_the_report_goes_on_being_loaded_after_a_compaction(spark, tmp_path, warehouse):
@@ -191,7 +193,7 @@ def test_routes_may_lie_elsewhere_and_files_land_in_the_target_by_default(spark,
 
 def test_other_tools_can_read_the_folders_that_are_listed_for_a_table(spark, warehouse, capsys):
     warehouse.replace("numbers", spark.range(4))
-    warehouse.append_missing("numbers", lambda stored: spark.range(4, 6))
+    warehouse.append_missing("numbers", lambda stored, state: spark.range(4, 6))
     main(["merge-files", "numbers", "--target", warehouse.root], spark)
     main(["tables", "--target", warehouse.root], spark)
     (folder,) = json.loads(capsys.readouterr().out)["folders"]
@@ -207,3 +209,54 @@ def test_a_stream_from_the_command_line(spark, tmp_path, warehouse):
     places = ["--inbox", str(tmp_path / "inbox"), "--source", source, "--target", warehouse.root]
     main(["stream", "stream_landing_monitor", *places], spark)
     assert warehouse.read("landing_monitor").count() == 4
+
+
+@pytest.mark.parametrize("unstamped", [[CONFIGURATIONS], [CONFIGURATION_QUESTIONS], SOURCES])
+def test_tables_without_their_stamp_load_only_as_declared_single_extracts(spark, tmp_path, warehouse, unstamped):
+    rows = [{"config_id": 1, "config_type": "ACE", "question": "?", "extracted_at": JAN}]
+    for table in SOURCES:
+        written = frame(spark, table, rows).drop("extracted_at" if table in unstamped else "nothing")
+        written.write.parquet(f"{tmp_path}/{table.name}.parquet")
+    run = Run(str(tmp_path), warehouse, run_time=FEB, create=True)
+    with pytest.raises(MissingColumns, match="extracted_at"):
+        run_jobs(["ace_report_load"], run)
+    if len(unstamped) == 1:
+        with pytest.raises(ValueError, match="cannot be read as a single extract"):
+            run_jobs(["ace_report_load"], replace(run, single_extract=True))
+    else:
+        run_jobs(["ace_report_load"], replace(run, single_extract=True))
+        assert_same_rows(warehouse.read("ace").select("question", "insert_date"), [("?", FEB)])
+
+
+def test_the_caller_names_the_catalog_table_and_the_target_table(spark, two_extracts, store):
+    spark.read.parquet(f"{two_extracts}/member_list.parquet").write.saveAsTable("people", mode="ignore")
+    names = {"source_tables": {"member_list": "people"}, "target_tables": {"memberlist": "staff_log"}}
+    run, jobs = Run("catalog:default", store, create=True, **names), ["member_list_delta_load"]
+    run_jobs(jobs, run)
+    assert_same_rows(target_counts(jobs, run), [(*jobs, "staff_log", 2)])
+    with pytest.raises(ValueError, match="unknown target tables: typo"):
+        run_jobs(jobs, replace(run, target_tables={"typo": "staff_log"}))
+
+
+def test_an_extract_is_retracted_from_a_renamed_table_on_the_command_line(spark, two_extracts, warehouse, capsys):
+    places = ["--source", two_extracts, "--target", warehouse.root]
+    load = ["run", "member_list_delta_load", *places, "--create", "--target-table", "memberlist=staff_log"]
+    main(load, spark)
+    main(["retract", "memberlist", JAN.isoformat(), "--stored-as", "staff_log", *places], spark)
+    main([*load, "--count"], spark)
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["row_count"] == 1
+
+
+def test_a_callers_sql_report_is_loaded_and_a_wrong_one_stores_nothing(spark, two_extracts, warehouse, tmp_path):
+    def report(statement, run_time):
+        (tmp_path / "report.sql").write_text(statement)
+        places = ["--source", two_extracts, "--view", "staff=member_list", "--target", warehouse.root, "--create"]
+        main(["report", str(tmp_path / "report.sql"), "ids", *places, "--run-time", run_time.isoformat()], spark)
+
+    with pytest.raises(AnalysisException):
+        report("select no_such_column from staff", JAN)
+    assert warehouse.snapshot().tables() == []
+    report("select member_recid, title, 'x' as mark from staff where member_recid = 1", JAN)
+    report("select member_recid, title, 'x' as mark from staff", FEB)
+    expected = [(n, None, "x", sha256(f"{n}||x".encode()).hexdigest(), time) for n, time in ((1, JAN), (2, FEB))]
+    assert_same_rows(warehouse.read("ids"), expected)

@@ -5,8 +5,10 @@ import pytest
 from loadstead.operators.frames import small_frame
 from loadstead.plans import maintenance
 from loadstead.plans.append_loads import DeltaLoad, WholeLoad
+from loadstead.plans.members import merge_extracts
+from loadstead.schemas import MEMBER_LIST
 from loadstead.sources.store import SchemaMismatch, WriteConflict
-from tests.support import APR, FEB, JAN, MAR, assert_same_rows
+from tests.support import APR, FEB, JAN, MAR, assert_same_rows, frame
 
 DELTA = DeltaLoad(table="staff", key="sha")
 WHOLE = WholeLoad(table="staff", key="sha")
@@ -90,3 +92,30 @@ def test_merging_files_keeps_the_rows_in_their_segments(spark, warehouse):
     assert len(merged.read("numbers", segments=["many"]).inputFiles()) == 1
     assert_same_rows(merged.read("numbers", segments=["many"]), [(0,), (1,), (2,)])
     assert merged.segments("numbers")["one"] == transaction.segments("numbers")["one"]
+
+
+def test_a_table_refuses_a_load_that_would_ignore_more_than_it_does(spark):
+    target = DELTA.load_afresh(staff(spark, ("ann", "1", JAN)))
+    with pytest.raises(SchemaMismatch, match="migrate it first"):
+        replace(DELTA, ignored=["seen"]).load(staff(spark, ("ann", "1", FEB)), target)
+
+
+def test_merging_again_after_a_restore_equals_merging_once(spark, warehouse):
+    rows = [{"member_recid": 1, "title": title, "extracted_at": time} for title, time in (("a", JAN), ("b", FEB))]
+    merge_extracts(frame(spark, MEMBER_LIST, rows[:1]), warehouse)
+    maintenance.back_up(warehouse, "members", "january")
+    once = merge_extracts(frame(spark, MEMBER_LIST, rows), warehouse)
+    maintenance.restore(warehouse, "members", "january")
+    assert_same_rows(merge_extracts(frame(spark, MEMBER_LIST, rows), warehouse), once)
+
+
+def test_a_retraction_restores_what_later_runs_skipped_and_is_final(spark):
+    sound = [("ann", "1", JAN), ("ann", "1", MAR), ("bo", None, MAR), ("bo", None, MAR), ("bo", None, APR)]
+    rows = staff(spark, *sound, ("ann", "1", FEB), (None, "bo", FEB), ("faulty", "1", FEB))
+    target = DELTA.load_afresh(rows)
+    for _ in range(2):
+        maintenance.retract(DELTA, rows.where("month(extracted_at) > 2"), target, FEB)
+        replace(DELTA, source_name="delivered again").load(rows, target)
+        assert_same_rows(target.read("staff").drop("sha"), [sound[0], *sound[2:4]])
+    with pytest.raises(ValueError, match="no record of loading"):
+        maintenance.retract(DELTA, rows, target, FEB.replace(day=1))

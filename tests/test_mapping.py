@@ -39,7 +39,7 @@ def test_a_catalog_database_serves_as_a_source(spark, awkward):
 
 
 def test_the_report_equals_a_plain_outer_join_over_the_views(spark, awkward):
-    register_views(spark, awkward, SOURCES)
+    register_views({table.name: read_raw(spark, awkward, table) for table in SOURCES})
     expected = spark.sql(
         """select config_id, dash_config_name, site_id, site_name, status, additional_data, question, answer,
             config_type, extracted_at

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadstead.operators import balance, delta, joins, ordering
+from loadstead.operators.frames import small_frame
 from loadstead.operators.versions import latest_rows, one_row_each
 from loadstead.plans.ace_report import configuration_report, read_configurations
 from loadstead.plans.delta_loads import MEMBER_LOAD, member_list_delta_load
@@ -30,24 +31,26 @@ def largest_partition(rows):
     return sizes.agg(F.max("rows")).first()[0]
 
 
-@pytest.mark.parametrize("choose", [delta.new_rows, delta.new_rows_of_runs])
-def test_delta_loads_split_a_hot_fingerprint(spark, skewed, choose):
-    owed = choose(skewed, spark.range(1, 3).selectExpr("string(id) as key"), "key")
-    assert "skew=true" in final_plan(owed)
-    assert owed.count() == ROWS - 2
+@pytest.fixture
+def adaptive_execution_alone(monkeypatch):
+    monkeypatch.setattr(balance, "LEAST_ROWS_PER_TASK", ROWS)
 
 
 @pytest.fixture
-def salting_alone(spark, monkeypatch):
-    monkeypatch.setattr(balance, "SMALL_INPUT_BYTES", 0)
+def salting_alone(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         yield
 
 
-@pytest.mark.parametrize("choose", [delta.new_rows, delta.new_rows_of_runs])
+def test_delta_loads_split_a_hot_fingerprint(spark, skewed, adaptive_execution_alone):
+    owed = delta.new_rows(skewed, spark.range(1, 3).selectExpr("string(id) as key"), "key")
+    assert "skew=true" in final_plan(owed)
+    assert owed.count() == ROWS - 2
+
+
 @pytest.mark.parametrize(("stored_key", "skipped"), [("1", 1), ("hot", ROWS // 3)])
-def test_copies_are_spread_without_adaptive_execution(spark, skewed, salting_alone, choose, stored_key, skipped):
-    owed = choose(skewed, spark.range(2).select(F.lit(stored_key).alias("key")), "key")
+def test_copies_are_spread_without_adaptive_execution(spark, skewed, salting_alone, stored_key, skipped):
+    owed = delta.new_rows(skewed, spark.range(2).select(F.lit(stored_key).alias("key")), "key")
     assert owed.columns == skewed.columns
     assert owed.count() == ROWS - skipped
     assert largest_partition(owed) < ROWS / 8
@@ -80,40 +83,57 @@ def test_an_inner_join_spreads_the_hot_keys_of_both_sides(spark, skewed, salting
     ],
 )
 def test_the_plans_for_large_tables_give_the_same_rows(spark, awkward, as_if_large, monkeypatch, name):
-    for threshold, value in {"SMALL_INPUT_BYTES": 0, "PROBED_SHARE": 0.5, "HOT_ROWS": 4}.items():
-        monkeypatch.setattr(balance, threshold, value)
+    monkeypatch.setattr(balance, "LEAST_ROWS_PER_TASK", 1)
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "LONG_HISTORY_BYTES", 0)
     assert_matches_sql(spark, QUERIES[name], awkward)
 
 
-def test_the_same_rows_always_give_the_same_hot_keys(spark, salting_alone):
-    borderline = spark.range(20 * balance.HOT_ROWS).selectExpr("id % 20 as key")
-    keys = spark.range(20).toDF("key")
-    assert_same_rows(*[keys.where(balance.hot_key_test(borderline, ["key"])) for _ in range(2)])
+def test_a_key_is_salted_by_how_many_tasks_it_would_fill(spark):
+    counts = small_frame(spark, [(1, 100_000), (2, 10_001), (3, 9_999), (4, 199_880_000)], "key int, count bigint")
+    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        hot = balance.HotKeys.of_counts(counts, ["key"])
+    assert_same_rows(counts.select("key", hot.salts()), [(1, 16), (2, 2), (3, 1), (4, 32_768)])
+
+
+def test_evenly_spread_keys_are_not_salted(spark):
+    assert not balance.HotKeys.of_rows(spark.range(ROWS), ["id"])
+    assert not balance.HotKeys.of_rows(spark.range(ROWS).selectExpr("id % 20 as key"), ["key"])
 
 
-def test_evenly_spread_keys_are_not_salted(spark, salting_alone):
-    assert balance.hot_key_test(spark.range(ROWS), ["id"]) is None
+def test_a_key_that_is_hot_on_both_sides_is_copied_no_more_than_its_size_calls_for(spark, as_if_large):
+    rows = spark.range(ROWS).selectExpr("if(id < 5000, 0, id) as key")
+    _, partners = balance.HotKeys.of_rows(rows, ["key"]).salted(rows, rows)
+    assert partners.count() == ROWS + 5000
 
 
 def test_a_lookup_that_was_grouped_by_the_key_still_lets_it_split(skewed):
     assert "skew=true" in final_plan(joins.lookup_join(skewed, skewed.groupBy("key").count(), ["key"]))
 
 
-def test_an_outer_join_splits_a_parent_with_very_many_children(spark, skewed):
-    parents = spark.range(4).selectExpr("if(id = 0, 'hot', string(id)) as key")
-    joined = joins.left_join(parents, skewed, ["key"])
-    assert "skew=true" in final_plan(joined)
+def test_an_outer_join_is_one_join_and_keeps_hot_parents_without_children(spark, skewed):
+    parents = spark.range(9000).selectExpr("case when id = 0 then 'hot' when id % 2 = 0 then 'childless' end as key")
+    joined = joins.left_join(parents, skewed.coalesce(3).replace("1", None), ["key"])
+    assert final_plan(joined).count("Join") == 1
     assert_same_rows(joined, parents.join(skewed, "key", "left"))
 
 
-def test_a_small_batch_does_not_shuffle_a_long_history_and_a_large_one_is_not_broadcast(spark, skewed, monkeypatch):
+def test_a_small_batch_does_not_shuffle_a_long_history(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "LONG_HISTORY_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 5)
     narrowed = joins.narrowed_to(spark.range(5), skewed, ["id"])
     assert "Exchange hashpartitioning" not in final_plan(narrowed)
     assert_same_rows(narrowed, skewed.where("id < 5"))
-    assert joins.narrowed_to(spark.range(6), skewed, ["id"]) is skewed
+
+
+def test_a_large_batch_does_not_shuffle_a_long_history_either(spark, skewed, monkeypatch):
+    for threshold, value in {"LONG_HISTORY_BYTES": 0, "BROADCAST_KEYS": 5, "BROADCAST_BLOCKS": 40}.items():
+        monkeypatch.setattr(joins, threshold, value)
+    narrowed = joins.narrowed_to(spark.range(1000), skewed, ["id"])
+    (shuffled,) = re.findall(r"Exchange hashpartitioning.*\n(.*)", final_plan(narrowed))
+    assert "partial_bit_or" in shuffled
+    assert_same_rows(narrowed.where("id < 1000"), skewed.where("id < 1000"))
+    assert narrowed.count() < ROWS / 20
 
 
 def test_versions_are_thinned_out_before_the_shuffle(skewed):
@@ -135,8 +155,8 @@ def test_block_wise_lag_and_rank_equal_their_windows(skewed):
 
 
 def test_a_delta_run_reads_only_the_targets_fingerprints(spark, sample):
-    run = spark.range(3).selectExpr(f"string(id) as {MEMBER_LOAD.key}")
-    plan = final_plan(delta.new_rows(run, member_list_delta_load(spark, sample), MEMBER_LOAD.key))
+    run = spark.range(3).selectExpr(f"string(id) as {MEMBER_LOAD.key}", "localtimestamp() as insert_date")
+    plan = final_plan(delta.key_census(run, member_list_delta_load(spark, sample), MEMBER_LOAD.key))
     assert "ReadSchema: struct<memberlist_sha:string>" in plan
 
 

@@ -2,12 +2,17 @@
 
 import csv
 import random
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from loadstead.jobs import Run, run_jobs
 from loadstead.operators.frames import small_frame
+from loadstead.operators.mapping import MissingColumns
 from loadstead.operators.routing import Routes, labelled_tables
 from loadstead.plans import verticals
 from loadstead.plans.vertical_export import export_verticals, member_index
@@ -18,7 +23,7 @@ from loadstead.sources.csv_export import CsvExport
 from loadstead.sources.database import DatabaseError
 from loadstead.sources.raw import read_raw
 from loadstead.sources.store import MissingTable, WriteConflict
-from tests.support import FEB, JAN, MAR, ROUTES, assert_same_rows, frame
+from tests.support import FEB, JAN, MAR, ROUTES, assert_same_rows, frame, make_unreadable, write_source
 
 
 def entries(spark, *rows):
@@ -60,6 +65,43 @@ def test_a_failed_load_is_logged_and_stops_no_other_route(spark, store, old, mon
     assert_same_rows(contents(store), [("us_csp_timesheet", "new")])
 
 
+def test_an_unreadable_value_fails_only_its_own_route_or_becomes_null(spark, store, old, tmp_path, caplog):
+    dated = old.withColumn("date", F.when(F.col("vertical") == "Bank", "TBD").otherwise("2024-01-02"))
+    dated.withColumn("member_name", F.lit("new")).write.parquet(f"{tmp_path}/raw/timesheet_entries.parquet")
+    verticals.create_tables(ROUTES, store)
+    verticals.refresh_tables(old, ROUTES, store)
+    job = "timesheet_vertical_refresh"
+    run = Run(f"{tmp_path}/raw", store, routes_source=write_source(tmp_path / "routes"))
+
+    assert run_jobs([job], run) == {job: "incomplete"}
+    assert "the load of bank_timesheet failed" in caplog.text
+    assert_same_rows(contents(store), [("soc_iso_timesheet", "new"), ("us_csp_timesheet", "new")])
+    assert run_jobs([job], replace(run, on_error="null")) == {job: "finished"}
+    assert_same_rows(store.read("bank_timesheet").select("member_name", "date"), [("new", None)])
+
+
+def test_files_that_disagree_about_types_load_and_their_bad_values_are_kept_aside(spark, store, old, tmp_path):
+    folder, name = str(tmp_path / "mixed files"), f"mixed_{type(store).__name__}"
+    old.write.parquet(folder)
+    spark.catalog.createTable(name, folder, "parquet", old.schema)
+    texts = [("Bank", " 7 ", "2024-02-29", "9"), ("Bank", "8", "2024-2-1", ""), ("nowhere", "9" * 20, None, None)]
+    some = small_frame(spark, texts, "vertical string, time_entry_id string, date string, site_id string")
+    rest = {column: F.lit(None).cast("string") for column in TIMESHEET_ENTRIES.columns if column not in some.columns}
+    some.withColumns(rest).write.mode("append").parquet(folder)
+
+    verticals.create_tables(ROUTES, store)
+    verticals.refresh_from_mixed_files("catalog:default", name, ROUTES, store)
+    assert_same_rows(store.read("bank_timesheet").select("date"), [(None,), (date(2024, 2, 29),), (None,)])
+    failed = [("bank_timesheet", 8, "date", "2024-2-1"), ("bank_timesheet", 8, "site_id", "")]
+    failed.append(("_unrouted", None, "time_entry_id", "9" * 20))
+    assert_same_rows(store.read(verticals.FAILED_VALUES_TABLE), failed)
+
+    some.write.mode("append").parquet(folder)
+    spark.catalog.refreshTable(name)
+    with pytest.raises(MissingColumns):
+        verticals.refresh_from_mixed_files("catalog:default", name, ROUTES, store)
+
+
 def test_a_table_that_cannot_be_emptied_fails_the_job(store, old):
     with pytest.raises((MissingTable, DatabaseError)):
         verticals.refresh_tables(old, ROUTES, store)
@@ -159,6 +201,16 @@ def test_a_corrected_entry_moves_and_an_old_batch_cannot_bring_it_back(spark, wa
     assert_same_rows(warehouse.read("soc_iso_timesheet").select("time_entry_id"), [(1,)])
 
 
+def test_a_merge_opens_no_id_range_that_its_batch_does_not_touch(spark, warehouse):
+    def merge(entry):
+        rows = [{"time_entry_id": entry, "vertical": "Bank", "landed_at": JAN}]
+        return merge_entries(frame(spark, TIMESHEET_ENTRIES, rows), ROUTES, warehouse)[0].rows_after
+
+    merge(1)
+    make_unreadable(warehouse.read("bank_timesheet"))
+    assert merge(10**9) == 2
+
+
 def test_overlapping_merges_cannot_store_an_entry_twice(spark, warehouse, monkeypatch):
     def version(vertical, landed_at):
         return frame(spark, TIMESHEET_ENTRIES, [{"time_entry_id": 1, "vertical": vertical, "landed_at": landed_at}])

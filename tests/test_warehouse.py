@@ -47,10 +47,10 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, wareh
 
 def test_appends_match_columns_by_name_and_refuse_other_columns(spark, warehouse):
     warehouse.replace("a", spark.sql("select 1 as x, 2 as y"))
-    warehouse.append_missing("a", lambda stored: spark.sql("select 4 as y, 3 as x"))
+    warehouse.append_missing("a", lambda stored, state: spark.sql("select 4 as y, 3 as x"))
     assert_same_rows(warehouse.read("a"), [(1, 2), (3, 4)])
     with pytest.raises(SchemaMismatch):
-        warehouse.append_missing("a", lambda stored: spark.sql("select 5 as x"))
+        warehouse.append_missing("a", lambda stored, state: spark.sql("select 5 as x"))
 
 
 def test_a_copy_of_the_folder_is_a_warehouse_of_its_own(spark, warehouse, tmp_path):
@@ -76,3 +76,14 @@ def test_unused_folders_are_those_of_replaced_rows_and_of_writes_that_never_fini
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
     assert work_folder(spark, "x") != work_folder(spark, "x")
+
+
+def test_the_journal_grows_with_what_is_committed_and_not_with_all_that_came_before(spark, tmp_path):
+    journal, sizes = Journal(spark, str(tmp_path)), {}
+    for number in range(1, 129):
+        record = {"folders": [f"data/{each:032x}" for each in range(number)], f"only now {number}": None}
+        journal.add(number, record)
+        sizes[number] = sum(file.stat().st_size for file in tmp_path.glob("*/record.json"))
+        if number in (1, 6, 127, 128):
+            assert Journal(spark, str(tmp_path)).latest() == (number, record)
+    assert sizes[128] < 5 * sizes[32]
