@@ -2,8 +2,8 @@
 
 Texts and terms are folded alike, so that `1d10t` and Cyrillic look-alikes read as the plain word. One Aho-Corasick
 automaton finds all terms and exception phrases as whole words. The weights of the terms outside exceptions are added
-up per hundred words, and a logistic curve turns that density into a score. Terms, weights and curve can be learned
-from labelled texts in any language.
+up and normalised by length, and a logistic curve turns that density into a score. Terms, weights and curve can be
+learned from labelled texts in any language.
 """
 
 import re
@@ -94,7 +94,10 @@ class Lexicon:
     slope: float = 8.0
 
     def density(self, text: Column) -> Column:
-        """The weights of the text's terms per hundred words. Terms that overlap all count."""
+        """The weights of the text's terms, overlapping ones too, over the root of its length in hundreds of words.
+
+        Chance hits scatter with the root of the length. Dividing by the length itself would let padding hide abuse.
+        """
 
         @F.arrow_udf("double")
         def term_density(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -159,7 +162,7 @@ class _Matcher:
 
     def densities(self, texts: pa.Array) -> np.ndarray:
         rows, terms, word_counts = self.find(texts)
-        return 100 * np.bincount(rows, self.weights[terms], len(texts)) / (word_counts + PADDING_WORDS)
+        return np.bincount(rows, self.weights[terms], len(texts)) / np.sqrt((word_counts + PADDING_WORDS) / 100)
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:

@@ -39,7 +39,7 @@ def test_terms_are_found_through_disguises_but_not_in_exceptions(spark):
         None: (0, 0),
     }
     found = documents(spark, enumerate(cases)).coalesce(1).select("doc_id", lexicon.density(F.col("text")))
-    expected = [100 * weight / (words + 50) for weight, words in cases.values()]
+    expected = [10 * weight / (words + 50) ** 0.5 for weight, words in cases.values()]
     assert [density for _, density in sorted(found.collect())] == pytest.approx(expected)
 
 
