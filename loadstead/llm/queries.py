@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstead.llm.decontamination import find_leaks
-from loadstead.llm.frames import words
+from loadstead.llm.frames import spread_join, words
 from loadstead.llm.mixing import Mix, cycling_weights, mix_sources
 from loadstead.llm.repeats import remove_repeats
 from loadstead.llm.secret_scan import STRONG_DETECTORS, find_secrets
@@ -106,7 +106,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     pages = scan(spark, source, "pages")
     shown = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)[^/0-9]*/?$", 1).try_cast("bigint")
     labels = scan(spark, source, "labels").selectExpr("doc_id", "toxic = 1 or quality = 0 as unwanted")
-    examples = lookup_join(pages.select("url", shown.alias("doc_id")).dropna(), labels, ["doc_id"], "inner")
+    numbered = pages.select("page_id", "url", shown.alias("doc_id"))
+    examples = spread_join(numbered, labels.dropna(), ["doc_id"], ["page_id"])
     return judge_urls(pages, SITE_RULES, mine_rules(examples))
 
 
