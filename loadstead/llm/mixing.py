@@ -3,7 +3,8 @@
 Each source is a queue that holds its documents `max_epochs` times, shuffled anew for each epoch. A document's virtual
 finish time is its source's words up to and including it, divided by the source's weight. The mix is all queues sorted
 by that time and cut at the budget. Every prefix of it therefore has the wanted proportions, and when a small source
-runs dry, the others share the rest by their weights.
+runs dry, the others share the rest by their weights. A queue closes once its source has reached its target, so every
+source ends within one of its own documents of that, even if a huge document of another does not fit the budget.
 """
 
 from collections.abc import Sequence
@@ -60,10 +61,11 @@ def _with_targets(sources: DataFrame, budget: int, total_weight: float, max_epoc
 
 def _fair_queue(sizes: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
     epochs = F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("epoch")
-    uses = sizes.where("size > 0 and weight > 0").select("doc_id", "source", "size", "weight", epochs)
+    uses = sizes.where("size > 0 and weight > 0").select("doc_id", "source", "size", "weight", "target", epochs)
     shuffled = uses.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
     queued = with_running_sums(shuffled, ["epoch", "draw", "doc_id"], per=["source"], served="size")
-    timed = stored(queued.withColumn("finish", F.col("served") / F.col("weight")), "finish-times")
+    admitted = queued.where("served - size < target")
+    timed = stored(admitted.withColumn("finish", F.col("served") / F.col("weight")), "finish-times")
     merged = with_running_sums(timed, ["finish", "draw", "doc_id", "epoch"], mixed="size")
     position = (F.col("mixed") - F.col("size")).alias("position")
     return merged.where(F.col("mixed") <= budget).select("doc_id", "source", "size", "epoch", "finish", position)

@@ -21,7 +21,7 @@ def reshared_targets(sizes: dict, weights: dict, budget: int, epochs: int = 3) -
         targets = {s: epochs * sizes[s] if s in capped else Fraction(rest * weights[s], open_weight) for s in sizes}
         above = {source for source in sizes if targets[source] > epochs * sizes[source]}
         if not above:
-            return {source: pytest.approx(float(target)) for source, target in targets.items()}
+            return {source: float(target) for source, target in targets.items()}
         capped |= above
 
 
@@ -45,10 +45,11 @@ def test_schedule_is_that_of_a_fair_queue_simulated_by_hand(spark, as_if_large):
     drawn = small_frame(spark, uses, "epoch int, doc_id bigint, source string").select(
         "epoch", F.xxhash64(F.lit(0), "epoch", "doc_id"), "doc_id", "source"
     )
-    served, timed = Counter(), []
+    targets, served, timed = reshared_targets(source_sizes, weights, budget), Counter(), []
     for epoch, draw, n, source in sorted(drawn.collect()):
-        served[source] += sizes[n]
-        timed.append((served[source] / weights[source], draw, n, epoch))
+        if served[source] < targets[source]:
+            served[source] += sizes[n]
+            timed.append((served[source] / weights[source], draw, n, epoch))
     expected, position = [], 0
     for _, _, n, epoch in sorted(timed):
         if position + sizes[n] > budget:
@@ -59,7 +60,7 @@ def test_schedule_is_that_of_a_fair_queue_simulated_by_hand(spark, as_if_large):
     assert sorted(mix.schedule.select("position", "doc_id", "epoch").collect()) == expected
     copies, report = Counter(n for _, n, _ in expected), mix.report().collect()
     assert {row.doc_id: (row.size, row.taken) for row in report} == {n: (s, s * copies[n]) for n, s in sizes.items()}
-    assert {row.source: row.target for row in report} == reshared_targets(source_sizes, weights, budget)
+    assert {row.source: row.target for row in report} == pytest.approx(targets)
     assert copies[60] == copies[61] == 3
     assert mix.documents().columns == docs.columns
     assert Counter(row.doc_id for row in mix.documents().collect()) == copies
@@ -72,6 +73,12 @@ def test_sources_without_weight_are_left_out_and_supply_limits_the_budget(spark)
     assert sorted(report.select("doc_id", "target", "taken").collect()) == [(1, 4.0, 4), (2, 0.0, 0), (3, 0.0, 0)]
 
 
+def test_a_document_that_does_not_fit_makes_no_other_source_overshoot(spark):
+    rows = [(n, prose(n, 10), "a") for n in range(100)] + [(100, prose(100, 1100), "b")]
+    taken = weighted_mix(documents(spark, rows, SCHEMA)).report().groupBy("source", "target").sum("taken")
+    assert sorted(taken.collect()) == [("a", 1500.0, 1500), ("b", 600.0, 0)]
+
+
 def test_empty_corpus_gives_an_empty_mix(spark):
     mix = weighted_mix(documents(spark, [], SCHEMA))
     assert mix.report().isEmpty() and mix.documents().isEmpty()
@@ -88,6 +95,6 @@ def test_each_source_comes_within_a_document_of_its_target(spark, sample):
         sizes[doc["source"]] += len(split_words(doc["text"]))
     targets = reshared_targets(sizes, cycled(sizes), sum(sizes.values()))
     for source, rows in by_source.items():
-        assert (rows[0].source_size, rows[0].target) == (sizes[source], targets[source])
+        assert (rows[0].source_size, rows[0].target) == (sizes[source], pytest.approx(targets[source]))
         assert abs(sum(row.taken for row in rows) - rows[0].target) <= max(row.size for row in rows)
         assert all(row.taken <= 3 * row.size for row in rows)
