@@ -250,7 +250,7 @@ class LandingJob(Job):
         return read_drop_folder(run.spark, run.files) if run.files else run.read(SITE_FILES)
 
     def execute(self, run: Run) -> bool:
-        landing.land_files(self._versions(run), run.needs("objects"))
+        landing.land_files(self._versions(run), run.needs("objects"), is_dealt_out=bool(run.files))
         return True
 
     def count_targets(self, run: Run) -> DataFrame:

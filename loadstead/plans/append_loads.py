@@ -102,6 +102,7 @@ class AppendLoad(ABC):
                 raise SchemaMismatch(f"table {self.table!r} lacks the columns {', '.join(sorted(lacking))}")
             runs = due(bookmarks)
             for clock in load.repeated_runs(set(runs), stored, bookmarks):
+                log.warning("%s already holds a run of %s, so this one is taken for a retry", self.table, clock)
                 del runs[clock]
             if not runs:
                 return None
@@ -141,7 +142,9 @@ class AppendLoad(ABC):
                 log.warning("%s has no extract to load up to %s", self.table, run_time or "now")
             bookmarks.add_extracts(self.source_name, times)
             newest = max([*taken, *times], default=None)
-            return {as_utc(run_time) if run_time and time == newest else time: time for time in times}
+            # A retry may find an extract that came after its first attempt, which has used up the clock.
+            has_clock = run_time and as_utc(run_time) not in (bookmarks.runs() or {})
+            return {as_utc(run_time) if has_clock and time == newest else time: time for time in times}
 
         self._append([source, *joined], target, due)
 

@@ -45,11 +45,15 @@ def with_object_keys(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("file_path").rlike(_UNSAFE_SEGMENT)).withColumn("object_key", key)
 
 
-def land_files(versions: DataFrame, folder: ObjectFolder) -> int:
-    """Make each key hold its latest version, and return how many objects were new or had changed."""
+def land_files(versions: DataFrame, folder: ObjectFolder, is_dealt_out: bool = False) -> int:
+    """Make each key hold its latest version, and return how many objects were new or had changed.
+
+    If the versions are divided by file count and size already, as those of `read_drop_folder` are, no byte is shuffled.
+    """
     keyed = with_object_keys(versions)
     winners, count = _winners(keyed, "object_key")
-    written = folder.put(dealt_out(_with_ids_of(keyed, winners, count), count, input_bytes(versions)))
+    latest = _with_ids_of(keyed, winners, count)
+    written = folder.put(latest if is_dealt_out else dealt_out(latest, count, input_bytes(versions)))
     log.info("landed %d new or changed files", written)
     return written
 

@@ -87,6 +87,12 @@ def test_a_late_extract_is_taken_and_a_loaded_one_is_not_opened_again(spark, sto
     assert_same_rows(load_after(("y", "", FEB)), [("x", "", JAN), ("y", "", FEB), ("z", "", MAR)])
 
 
+def test_a_retry_takes_an_extract_that_came_after_its_first_attempt(spark, warehouse):
+    rows = extracts(spark, ("x", "", JAN), ("y", "", FEB))
+    loaded(LOADS["whole"], rows.limit(1), warehouse, run_time=MAR)
+    assert_same_rows(loaded(LOADS["whole"], rows, warehouse, run_time=MAR), [("x", "", MAR), ("y", "", FEB)])
+
+
 def test_bookmarks_belong_to_one_source_and_go_when_the_table_is_emptied(spark, store):
     loaded(DELTA, extracts(spark, ("x", "", JAN)), store)
     assert len(loaded(replace(DELTA, source_name="other"), extracts(spark, ("y", "", JAN)), store)) == 2
