@@ -162,3 +162,20 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     scores = score_toxicity(docs, learned_lexicon(docs, source))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        source_mix,
+        simhash_groups,
+        secret_findings,
+        document_token_counts,
+        nearest_embeddings,
+        url_verdicts,
+        repeated_passage_removal,
+        token_file_export,
+        benchmark_leaks,
+        toxicity_scores,
+    )
+}

@@ -3,6 +3,8 @@
 import pytest
 
 from loadstead.llm import queries
+from loadstead.llm.__main__ import main
+from loadstead.llm.token_counts import cached_counts
 from loadstead.operators.frames import small_frame
 from tests.llm.corpus import with_clashing_columns
 
@@ -38,6 +40,13 @@ def hollow(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", LAST_ROWS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", queries.QUERIES.values(), ids=queries.QUERIES)
 def test_nulls_everywhere_have_a_defined_result(spark, hollow, query):
     assert sorted(query(spark, hollow).collect())[1:] == LAST_ROWS[query]
+
+
+def test_a_query_runs_from_the_command_line_with_its_parameters(spark, hollow, tmp_path):
+    places = ["--source", hollow, "--output", f"{tmp_path}/counts", "--set", f"cache={tmp_path}/cache"]
+    main(["document_token_counts", *places], spark)
+    assert spark.read.parquet(f"{tmp_path}/counts").count() == 2
+    assert cached_counts(spark, f"{tmp_path}/cache").count() == 1
