@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstead.operators.frames import stack
-from loadstead.operators.joins import lookup_join, salted_lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.sources.staging import materialize
 
 # Hardly any hierarchy is shallower than this, so checking for the end at a smaller stride would be wasted.
@@ -101,7 +101,8 @@ def sum_up_chains(nodes: DataFrame, totals: Mapping[str, str]) -> DataFrame:
     arriving = state.groupBy(F.col("_jump").alias("node")).agg(*sums)
     per_loop = arriving.join(loops, "node").groupBy("_lowest").agg(F.struct(*sums).alias("_loop"))
     types = dict(nodes.dtypes)
-    return state.join(lookup_join(loops, per_loop, ["_lowest"]).drop("_lowest"), "node", "left").select(
+    with_sums = salted_lookup_join(loops, per_loop, ["_lowest"], probed=state).drop("_lowest")
+    return state.join(with_sums, "node", "left").select(
         *nodes.columns,
         *[F.coalesce(f"_loop.{own}", total).cast(types[own]).alias(total) for total, own in totals.items()],
     )

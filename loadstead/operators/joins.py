@@ -9,6 +9,7 @@ from loadstead.functions.columns import quoted
 from loadstead.operators import bloom
 from loadstead.operators.balance import SALT, HotKeys, input_bytes
 from loadstead.operators.frames import stack
+from loadstead.session import concurrently
 
 # A history of this size is worth a search for the few rows that a batch concerns.
 LONG_HISTORY_BYTES = 2**28
@@ -81,6 +82,10 @@ def narrowed_to(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Da
     return probed.where("_maybe").drop("_key", "_maybe")
 
 
+def _hot_keys_of_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HotKeys]:
+    return concurrently(left.sparkSession, lambda side: HotKeys.of_rows(side, keys), [left, right])
+
+
 def _salted_join(
     left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys, how: str = "inner"
 ) -> DataFrame:
@@ -96,7 +101,7 @@ def _salted_join(
 
 def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which one key may have a large share of the rows of either side."""
-    return _salted_join(left, right, HotKeys.of_rows(left, keys), HotKeys.of_rows(right, keys))
+    return _salted_join(left, right, *_hot_keys_of_both(left, right, keys))
 
 
 def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,8 +111,8 @@ def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> D
     row of nulls that it gets there is dropped.
     """
     children = children.dropna(subset=list(keys)).withColumn("_is_child", F.lit(True))
-    hot_children = HotKeys.of_rows(children, keys)
-    joined = _salted_join(parents, children, HotKeys.of_rows(parents, keys), hot_children, "left")
+    hot_parents, hot_children = _hot_keys_of_both(parents, children, keys)
+    joined = _salted_join(parents, children, hot_parents, hot_children, "left")
     return joined.where(F.col("_is_child").isNotNull() | (hot_children.salts() == 1)).drop("_is_child")
 
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 
 
 def fit(rows: DataFrame, levels: Sequence[str], targets: Mapping[str, Column]) -> DataFrame:
@@ -34,9 +34,10 @@ def with_groups(rows: DataFrame, model: DataFrame, levels: Sequence[str]) -> Dat
         at_depth = model.where(F.col("depth") == depth)
         return at_depth.select(*levels[:depth], F.struct("rows", "sums").alias(f"group_{depth}"))
 
+    joined = rows
     for depth in range(1, len(levels) + 1):
-        rows = lookup_join(rows, groups(depth), levels[:depth])
-    return rows.withColumn("group_0", groups(0).scalar())
+        joined = salted_lookup_join(joined, groups(depth), levels[:depth], probed=rows)
+    return joined.withColumn("group_0", groups(0).scalar())
 
 
 def estimate(target: Column | str, levels: Sequence[str], prior_rows: float) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadstead.functions.fingerprint import nullsafe_fingerprint, plain_fingerprint
 from loadstead.operators.extracts import extract_at
 from loadstead.operators.frames import collect_small, small_frame
-from loadstead.operators.joins import lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.plans.append_loads import CountedLoad, DeltaLoad
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME
 from loadstead.sources.database import session_database
@@ -56,7 +56,7 @@ def member_nullsafe_delta_load(spark: SparkSession, source: str) -> DataFrame:
     spans = keyed.groupBy("plain").agg(F.min(INSERT_DATE).alias("first_seen"), F.max(INSERT_DATE).alias("last_seen"))
     seen_again = spans.where("first_seen < last_seen")
     missed = F.coalesce(F.col(INSERT_DATE) > F.col("first_seen"), F.lit(False))
-    return lookup_join(keyed, seen_again, ["plain"]).select(
+    return salted_lookup_join(keyed, seen_again, ["plain"]).select(
         load.key, *MEMBER_LIST.columns, INSERT_DATE, missed.alias("missed_by_plain")
     )
 

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from loadstead.functions.clock import as_utc, is_among
 from loadstead.operators.extracts import extract_times, extracts_before, latest_time
 from loadstead.operators.frames import stack
-from loadstead.operators.joins import lookup_join, salted_lookup_join
+from loadstead.operators.joins import salted_lookup_join
 from loadstead.plans.ace_report import ACE_LOAD, load_reports_afresh, read_configurations
 from loadstead.plans.append_loads import AppendLoad, DeltaLoad, stamped_by_run
 from loadstead.plans.bookmarks import Bookmarks
 from loadstead.plans.delta_loads import MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME
 from loadstead.sources.raw import read_raw
-from loadstead.sources.staging import Columns
+from loadstead.sources.staging import Columns, materialize
 from loadstead.sources.warehouse import Warehouse, stream_mark
 
 # The staff list's load once a new login no longer counts as a change.
@@ -185,12 +185,13 @@ def migrate_fingerprints(load: DeltaLoad, target: Warehouse) -> DataFrame:
         new_fingerprint = load.fingerprint(load.compared_columns(stored.drop(load.key)))
         if transaction.exists(mapping_table) and stored.where(~new_fingerprint.eqNullSafe(F.col(load.key))).isEmpty():
             return transaction.read(mapping_table)
-        pairs = stored.groupBy(F.col(load.key).alias("old_sha"), new_fingerprint.alias("new_sha")).agg(
-            F.min(INSERT_DATE).alias(INSERT_DATE), F.count("*").alias("stored_rows")
+        rekeyed = stored.groupBy(F.col(load.key).alias("old_sha"), new_fingerprint.alias("new_sha"))
+        pairs = materialize(
+            rekeyed.agg(F.min(INSERT_DATE).alias(INSERT_DATE), F.count("*").alias("stored_rows")), "fingerprints"
         )
         rank = F.struct(INSERT_DATE, "old_sha")
         firsts = pairs.groupBy("new_sha").agg(F.min(rank).alias("first"))
-        mapping = lookup_join(pairs, firsts, ["new_sha"]).withColumn("is_redundant", rank != F.col("first"))
+        mapping = salted_lookup_join(pairs, firsts, ["new_sha"]).withColumn("is_redundant", rank != F.col("first"))
         transaction.replace(mapping_table, mapping.drop("first"))
         transaction.replace(load.table, stored.withColumn(load.key, new_fingerprint))
     return target.read(mapping_table)
