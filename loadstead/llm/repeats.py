@@ -31,8 +31,8 @@ from loadstead.operators.frames import stack
 # What is known of an occurrence: nothing yet, that its whole context repeats, or that its anchor has many contexts.
 _OPEN, _REPEATED, _CROWDED = 0, 1, 2
 
-# A context has `length` words from word `start` on, of which `lead` come before the anchor.
-_OCCURRENCE = "anchor bigint, context bigint, doc_id bigint, start int, lead int, length int, state int"
+# A context has `length` words, of which `lead` come before the anchor. The document has it at each word of `starts`.
+_OCCURRENCE = "anchor bigint, context bigint, doc_id bigint, starts array<int>, lead int, length int, state int"
 
 
 def _winnow(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> dict[str, np.ndarray] | None:
@@ -57,23 +57,37 @@ def _winnow(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> dict[str,
     }
 
 
-def _settle_in_chunk(occurrences: dict[str, np.ndarray], max_partners: int) -> dict[str, np.ndarray]:
+def _opens_run(*columns: np.ndarray) -> np.ndarray:
+    return np.append(True, np.any([values[1:] != values[:-1] for values in columns], axis=0))
+
+
+def _settle_in_chunk(occurrences: dict[str, np.ndarray], max_partners: int) -> pa.RecordBatch:
     """Decide what one chunk can decide alone, so that it sends at most `max_partners` rows to any anchor's task.
 
-    Decided occurrences travel under their document's id in place of the anchor. One of each crowded anchor keeps it,
-    to tell that anchor's occurrences in other chunks.
+    A context that one document has several times is one row. Decided rows travel under their document's id in place of
+    the anchor. One of each crowded anchor keeps it, to tell that anchor's occurrences in other chunks.
     """
-    order = np.lexsort((occurrences["doc_id"], occurrences["context"], occurrences["anchor"]))
-    rows = {name: values[order] for name, values in occurrences.items()}
-    anchor, context, doc_id = rows["anchor"], rows["context"], rows["doc_id"]
-    opens_anchor = np.append(True, anchor[1:] != anchor[:-1])
-    opens_context = opens_anchor | np.append(True, context[1:] != context[:-1])
+    keys = [occurrences[name] for name in ("anchor", "context", "doc_id")]
+    order = np.lexsort(keys[::-1])
+    firsts = np.flatnonzero(_opens_run(*(values[order] for values in keys)))
+    anchor, context, doc_id = (values[order[firsts]] for values in keys)
+
+    opens_anchor, opens_context = _opens_run(anchor), _opens_run(anchor, context)
     repeated = doc_id > doc_id[opens_context][np.cumsum(opens_context) - 1]
     group = np.cumsum(opens_anchor) - 1
     crowded = np.bincount(group, ~repeated)[group] > max_partners
     decided = repeated | (crowded & ~opens_anchor)
-    state = np.select([repeated, crowded], [_REPEATED, _CROWDED], _OPEN).astype(np.int32)
-    return rows | {"anchor": np.where(decided, doc_id, anchor), "context": np.where(decided, 0, context), "state": state}
+    return pa.record_batch(
+        {
+            "anchor": np.where(decided, doc_id, anchor),
+            "context": np.where(decided, 0, context),
+            "doc_id": doc_id,
+            "starts": pa.ListArray.from_arrays(np.append(firsts, len(order)), occurrences["start"][order]),
+            "lead": occurrences["lead"][order[firsts]],
+            "length": occurrences["length"][order[firsts]],
+            "state": np.select([repeated, crowded], [_REPEATED, _CROWDED], _OPEN).astype(np.int32),
+        }
+    )
 
 
 def _anchor_chunks(
@@ -81,7 +95,7 @@ def _anchor_chunks(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
         if occurrences := _winnow(chunk, min_words, seed_words):
-            yield pa.record_batch(_settle_in_chunk(occurrences, max_partners))
+            yield _settle_in_chunk(occurrences, max_partners)
 
 
 def _shared_occurrences(occurrences: DataFrame, max_partners: int) -> DataFrame:
@@ -97,18 +111,18 @@ def _shared_occurrences(occurrences: DataFrame, max_partners: int) -> DataFrame:
     )
     settled = marked.withColumn("state", state).where("state is not null")
     anchor = F.when(F.col("state") == _OPEN, F.col("anchor")).alias("anchor")
-    return settled.select(anchor, "doc_id", "start", "lead", "length", "state")
+    return settled.select(anchor, "doc_id", "starts", "lead", "length", "state")
 
 
 def _with_contexts(seeds: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add each seed's `context`, as words joined by spaces. A document is split once, however many seeds it has."""
     per_document = seeds.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "lead", "length", "state")).alias("seeds")
+        F.collect_list(F.struct("anchor", "starts", "lead", "length", "state")).alias("seeds")
     )
     split = corpus.join(per_document, "doc_id").select("doc_id", "seeds", words(F.col("text")).alias("words"))
 
     def with_context(seed: Column) -> Column:
-        return seed.withField("context", F.array_join(F.slice("words", seed["start"] + 1, seed["length"]), " "))
+        return seed.withField("context", F.array_join(F.slice("words", seed["starts"][0] + 1, seed["length"]), " "))
 
     return split.select("doc_id", F.inline(F.transform("seeds", with_context)))
 
@@ -120,6 +134,7 @@ def _common_prefix(ours: Column, theirs: Column) -> Column:
 
 def _extend_pairs(seeds: DataFrame) -> DataFrame:
     """The match of each seed with each seed of its anchor in an earlier document, extended both ways."""
+
     def leftwards(side: str) -> Column:
         return F.reverse(F.slice(F.split(f"{side}.context", " "), 1, F.col(f"{side}.lead")))
 
@@ -127,12 +142,13 @@ def _extend_pairs(seeds: DataFrame) -> DataFrame:
         return F.slice(F.split(f"{side}.context", " "), F.col(f"{side}.lead") + 1, F.col(f"{side}.length"))
 
     on_anchor = F.expr("later.anchor = earlier.anchor and later.doc_id > earlier.doc_id")
-    place = F.col("later.start") + F.col("later.lead")
+    place = F.col("later.lead")
     return (
         seeds.alias("later")
         .join(seeds.alias("earlier"), on_anchor)
         .select(
             "later.doc_id",
+            "later.starts",
             (place - _common_prefix(leftwards("later"), leftwards("earlier"))).alias("start"),
             (place + _common_prefix(rightwards("later"), rightwards("earlier"))).alias("end"),
         )
@@ -143,23 +159,23 @@ def _extend_groups(seeds: DataFrame, min_words: int) -> DataFrame:
     """The extensions to `min_words` words that a seed in an earlier document has too. No pairs are formed."""
     skips = F.sequence(F.lit(0), F.col("length") - min_words)
     digests = F.transform(skips, lambda skip: F.unhex(F.md5(F.array_join(F.slice("words", skip + 1, min_words), " "))))
-    extensions = (
-        seeds.withColumn("words", F.split("context", " "))
-        .select("doc_id", "start", F.posexplode(digests).alias("skip", "digest"))
-        .select("doc_id", (F.col("start") + F.col("skip")).alias("start"), "digest")
-    )
+    split = seeds.withColumn("words", F.split("context", " "))
+    extensions = stored(split.select("doc_id", "starts", F.posexplode(digests).alias("start", "digest")), "extensions")
     holders = extensions.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     matched = spread_join(extensions, holders.where("first_id < last_id"), ["digest"], ["doc_id"])
-    return matched.where("doc_id > first_id").select("doc_id", "start", (F.col("start") + min_words).alias("end"))
+    return matched.where("doc_id > first_id").selectExpr("doc_id", "starts", "start", f"start + {min_words} as end")
 
 
 def _maximal(matches: DataFrame) -> DataFrame:
-    """Chain each document's overlapping and adjacent matches."""
+    """Place matches, which are counted from the start of their context, and chain those that overlap or touch."""
+    placed = matches.withColumn("at", F.explode("starts")).selectExpr(
+        "doc_id", "at + start as start", "at + end as end"
+    )
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = matches.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
+    opened = placed.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
     chained = opened.withColumn("chain", F.count_if("opens").over(in_order))
-    return chained.groupBy("doc_id", "chain").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("chain")
+    return chained.groupBy("doc_id", "chain").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 5, max_partners: int = 8) -> DataFrame:
@@ -179,7 +195,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 5, ma
     seeds = stored(_with_contexts(shared.where(F.col("state") != _REPEATED), corpus), "seeds")
     matches = stack(
         [
-            shared.where(F.col("state") == _REPEATED).selectExpr("doc_id", "start", "start + length as end"),
+            shared.where(F.col("state") == _REPEATED).selectExpr("doc_id", "starts", "0 as start", "length as end"),
             _extend_pairs(seeds.where(F.col("state") == _OPEN)).where(F.col("end") - F.col("start") >= min_words),
             _extend_groups(seeds.where(F.col("state") == _CROWDED), min_words),
         ]
