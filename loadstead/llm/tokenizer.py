@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from importlib.metadata import version
-from itertools import chain
+from itertools import chain, compress
+from operator import not_
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +26,8 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED_BYTES = 48
 _PIECES_PER_CALL = 256
+# How a byte-level vocabulary writes a space.
+_SPACE_TOKEN = "Ġ"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -53,6 +57,15 @@ def _cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def _as_list(values: pa.Array) -> list[bytes]:
+    # Several times faster than `to_pylist` for short values.
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _split_ids(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return _as_list(_cut_at(ids, offsets * ID_TYPE.itemsize))
+
+
 def _byte_class(test: Callable[[bytes], bool]) -> np.ndarray:
     return np.array([test(bytes([byte])) for byte in range(256)])
 
@@ -62,6 +75,7 @@ _IS_OTHER_ASCII = _byte_class(lambda byte: byte.isascii() and not byte.isalnum()
 _IS_VISIBLE_ASCII = _byte_class(lambda byte: b" " < byte < b"\x7f")
 # All white space beyond ASCII starts with one of these four bytes.
 _STARTS_NO_SPACE = _byte_class(lambda byte: byte > b" " and byte not in b"\xc2\xe1\xe2\xe3")
+_SPACED_WORD = re.compile(rb" [^\x00-\x20\xc2\xe1\xe2\xe3][^ ]*")
 
 
 class _PieceEncoder:
@@ -74,6 +88,9 @@ class _PieceEncoder:
     def __init__(self, tokenizer: tokenizers.Tokenizer):
         self._tokenizer = tokenizer
         self._special_strings = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = tokenizer.get_vocab()
+        self._starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._starts_with_space[[number for token, number in vocabulary.items() if token[:1] == _SPACE_TOKEN]] = True
         self._remembered: dict[bytes, bytes] = {}
 
     @staticmethod
@@ -86,7 +103,7 @@ class _PieceEncoder:
         data, text_offsets = _bytes_and_offsets(texts)
         cuts = self._cuts(texts, data, text_offsets)
         pieces = _cut_at(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(pieces.dictionary.to_pylist()), pa.large_binary())
+        packed = pa.array(self._packed_ids(_as_list(pieces.dictionary)), pa.large_binary())
         id_bytes, id_offsets = _bytes_and_offsets(packed.take(pieces.indices))
         return id_bytes.view(ID_TYPE), np.diff(id_offsets[np.searchsorted(cuts, text_offsets)]) // ID_TYPE.itemsize
 
@@ -108,18 +125,27 @@ class _PieceEncoder:
             self._remembered = {piece: self._remembered[piece] for piece in pieces if piece in self._remembered}
         packed = list(map(self._remembered.get, pieces))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._encode([pieces[place] for place in places])):
-                packed[place] = ids
-                if len(pieces[place]) <= _LONGEST_REMEMBERED_BYTES:
-                    self._remembered[pieces[place]] = ids
+        is_word = list(map(_SPACED_WORD.fullmatch, map(pieces.__getitem__, missing)))
+        for encode, chosen in ((self._encode_words, is_word), (self._encode_apart, map(not_, is_word))):
+            places = list(compress(missing, chosen))
+            for start in range(0, len(places), _PIECES_PER_CALL):
+                some = places[start : start + _PIECES_PER_CALL]
+                for place, ids in zip(some, encode([pieces[place] for place in some])):
+                    packed[place] = ids
+                    if len(pieces[place]) <= _LONGEST_REMEMBERED_BYTES:
+                        self._remembered[pieces[place]] = ids
         return packed
 
-    def _encode(self, pieces: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode words as one text, which is much faster. Each has one space, so the tokens show where it starts."""
+        ids = self._tokenizer.encode(b"".join(words).decode(errors="replace"), add_special_tokens=False).ids
+        ids = np.array(ids, ID_TYPE)
+        starts = np.flatnonzero(self._starts_with_space[ids])
+        return _split_ids(ids, np.append(starts, len(ids))) if len(starts) == len(words) else self._encode_apart(words)
+
+    def _encode_apart(self, pieces: list[bytes]) -> list[bytes]:
         encoded = self._tokenizer.encode(_decoded(pieces), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(pieces) + 1)) * ID_TYPE.itemsize
-        return _cut_at(np.array(encoded.ids, ID_TYPE), offsets).to_pylist()
+        return _split_ids(np.array(encoded.ids, ID_TYPE), np.searchsorted(encoded.word_ids, np.arange(len(pieces) + 1)))
 
 
 def _load(library: str, content: bytes) -> Encoder:
