@@ -5,10 +5,13 @@ Methods in High-Dimensional Spaces" (1998). Each component is quantised to a cel
 distance from a query, here the negated inner product. Exact vectors are read in the order of their lower bounds, until
 the next bound is beyond the kth distance found.
 
-The file is cut into pages and the queries into blocks, both of bounded size. One task searches one page for one block,
-so neither has to fit on any one machine.
+The file is cut into pages and the queries into blocks, both of bounded size, so neither has to fit on any one machine.
+A search has two phases. The *scan* shows every block the cells of every page, and no exact vector. Its upper bounds
+assure each query of a kth distance, which rules out most pages. The *refinement* brings a page's exact vectors together
+with just those queries that it may still serve.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadstead.llm.frames import stored, unique_by_id
+from loadstead.llm.frames import spread_join, stored, unique_by_id
 from loadstead.operators.frames import collect_small
 
 # Two vectors of smaller squared length have an inner product that fits in 64 bits.
@@ -27,6 +31,9 @@ _ROUNDING_MARGIN = 1e-9
 _BOUNDS_AT_ONCE = 2**20
 _EXACT_READS_AT_ONCE = 16
 
+_PAGE_BOUNDS = pa.schema(
+    [("query_id", pa.int64()), ("page", pa.int32()), ("lower", pa.float64()), ("uppers", pa.list_(pa.float64()))]
+)
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -115,11 +122,13 @@ def build_approximations(
 
 
 def nearest_in_bound_order(
-    query: np.ndarray, lower: np.ndarray, upper: np.ndarray, ids: np.ndarray, exact: np.ndarray, k: int
+    query: np.ndarray, lower: np.ndarray, assured: float, ids: np.ndarray, exact: np.ndarray, k: int
 ) -> list[tuple[int, int]]:
-    """The `k` least (distance, id) of a page. Rows of `exact` are read only while their lower bound leaves a chance."""
-    assured = np.partition(upper, k - 1)[k - 1] if len(upper) >= k else np.inf
-    candidates = np.flatnonzero(lower <= assured)
+    """The `k` least (distance, id) of a page, if `k` results are `assured` to lie within that distance somewhere.
+
+    Rows of `exact` are read only while their lower bound leaves them a chance.
+    """
+    candidates = np.flatnonzero((lower <= assured) & (lower < np.inf))
     candidates = candidates[np.argsort(lower[candidates])]
     best, read = [], 0
     while read < len(candidates) and (len(best) < k or lower[candidates[read]] <= best[-1][0]):
@@ -131,44 +140,91 @@ def nearest_in_bound_order(
     return best
 
 
-def _search_page(grid: Grid, k: int, page: pa.Table, block: pa.Table) -> pa.Table:
-    if not page.num_rows or not block.num_rows:
-        return _HITS.empty_table()
-    dimensions = len(grid.lows)
-    ids, centres, exact = page["vec_id"].to_numpy(), grid.centres(page["cells"]), _matrix(page["vector"], dimensions)
-    query_ids, queries = block["query_id"].to_pylist(), _matrix(block["query"], dimensions)
-    hits, step = [], max(_BOUNDS_AT_ONCE // len(ids), 1)
-    for start in range(0, len(queries), step):
-        some = slice(start, start + step)
-        for query_id, query, lower, upper in zip(
-            query_ids[some], queries[some], *grid.distance_bounds(queries[some], centres)
-        ):
-            # One more than asked, because one of them may be the query's own row.
-            nearest = nearest_in_bound_order(query, lower, upper, ids, exact, k + 1)
-            hits += [(query_id, vec_id, -distance) for distance, vec_id in nearest if vec_id != query_id][:k]
+def _tile_bounds(grid: Grid, page: pa.Table, block: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """A few queries at a time, with their lower and upper bounds on the page. A query's own row is infinitely far."""
+    ids, centres = page["vec_id"].to_numpy(), grid.centres(page["cells"])
+    step = max(_BOUNDS_AT_ONCE // len(ids), 1)
+    for start in range(0, block.num_rows, step):
+        some = block.slice(start, step)
+        lower, upper = grid.distance_bounds(_matrix(some["query"], len(grid.lows)), centres)
+        is_own = some["query_id"].to_numpy()[:, None] == ids
+        lower[is_own] = upper[is_own] = np.inf
+        yield some, lower, upper
+
+
+def _scan_cells(grid: Grid, k: int, page: pa.Table, block: pa.Table) -> pa.Table:
+    """For each query, the page's least lower bound and its `k` least upper bounds."""
+    kept, parts = min(k, page.num_rows), []
+    for some, lower, upper in _tile_bounds(grid, page, block):
+        uppers = np.partition(upper, kept - 1)[:, :kept].tolist()
+        number = pa.repeat(page["page"][0], some.num_rows)
+        parts.append(pa.table([some["query_id"], number, lower.min(axis=1), uppers], _PAGE_BOUNDS))
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _read_exact(grid: Grid, k: int, page: pa.Table, block: pa.Table) -> pa.Table:
+    ids, exact, hits = page["vec_id"].to_numpy(), _matrix(page["vector"], len(grid.lows)), []
+    for some, lowers, _ in _tile_bounds(grid, page, block):
+        queries = _matrix(some["query"], len(grid.lows))
+        for asked, query, lower in zip(some.select(["query_id", "assured"]).to_pylist(), queries, lowers):
+            nearest = nearest_in_bound_order(query, lower, asked["assured"], ids, exact, k)
+            hits += [(asked["query_id"], vec_id, -distance) for distance, vec_id in nearest]
     return pa.table(list(np.array(hits, np.int64).reshape(-1, len(_HITS)).T), _HITS)
 
 
+def _in_tiles(
+    pages: DataFrame, blocks: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Run `task` on the vectors and the queries of each `page` and `block` that has both."""
+
+    def on_tile(page: pa.Table, block: pa.Table) -> pa.Table:
+        return task(page, block) if page.num_rows and block.num_rows else schema.empty_table()
+
+    tiles = pages.groupBy("page", "block").cogroup(blocks.groupBy("page", "block"))
+    return tiles.applyInArrow(on_tile, from_arrow_schema(schema))
+
+
+def _each_of(count: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))
+
+
+def _block_of_query(blocks: Column | int) -> Column:
+    return F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
+
+
+def promising_pages(index: ApproximationFile, asked: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """From cells alone: each `page` that may have a vector within the distance `assured` for a query's kth result."""
+    blocks = asked.count() // block_rows + 1
+    cells = index.rows.select("page", "vec_id", "cells", _each_of(blocks).alias("block"))
+    askers = asked.select("*", _block_of_query(blocks).alias("block"), _each_of(index.pages).alias("page"))
+    bounds = stored(_in_tiles(cells, askers, partial(_scan_cells, index.grid, k), _PAGE_BOUNDS), "page-bounds")
+
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("upper"))
+    least = bounds.select("query_id", F.explode("uppers").alias("upper")).withColumn("place", place)
+    kth = F.when(F.count("*") == k, F.max("upper")).otherwise(float("inf")).alias("assured")
+    assured = least.where(F.col("place") <= k).groupBy("query_id").agg(kth)
+    return bounds.join(assured, "query_id").where("lower <= assured").select("query_id", "page", "assured")
+
+
 def top_inner_products(
     index: ApproximationFile, queries: DataFrame, k: int, block_components: int = 2**20
 ) -> DataFrame:
     """For each query's `vec_id` and `vector`, the `k` highest scores: `query_id`, `rank`, `vec_id` and `score`.
 
     The row with the query's own id is no candidate, and ties go to the smaller id. A query gets fewer rows if there
-    are fewer candidates, and none if its vector could not be indexed either.
+    are fewer candidates, and none if its vector could not be indexed either. A page that many queries need is copied
+    for as many blocks as they fill, and no pair of a query and a candidate ever leaves a task unless it is a hit.
     """
     if not 1 <= k <= index.max_k:
         raise ValueError(f"this file serves 1 to {index.max_k} results per query")
     asked = stored(_searchable(queries).toDF("query_id", "query"), "queries")
-    blocks = asked.count() * len(index.grid.lows) // block_components + 1
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    by_block = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-    pages = index.rows.withColumn("block", each_of(blocks)).groupBy("page", "block")
-    tiles = pages.cogroup(by_block.withColumn("page", each_of(index.pages)).groupBy("page", "block"))
-    search = partial(_search_page, index.grid, k)
-    hits = tiles.applyInArrow(lambda page, block: search(page, block), "query_id bigint, vec_id bigint, score bigint")
+    block_rows = max(block_components // max(len(index.grid.lows), 1), 1)
+    visits = stored(promising_pages(index, asked, k, block_rows), "page-visits")
+
+    demand = stored(visits.groupBy("page").agg(F.ceil(F.count("*") / block_rows).alias("blocks")), "page-demand")
+    visitors = spread_join(visits, demand, ["page"], ["query_id"]).join(asked, "query_id")
+    pages = index.rows.join(demand, "page").withColumn("block", _each_of(F.col("blocks"))).drop("blocks")
+    blocks = visitors.withColumn("block", _block_of_query(F.col("blocks"))).drop("blocks")
+    hits = _in_tiles(pages, blocks, partial(_read_exact, index.grid, k), _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -1,5 +1,6 @@
 import math
 import random
+from dataclasses import replace
 from operator import mul
 
 import numpy as np
@@ -7,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstead.llm.queries import nearest_embeddings
-from loadstead.llm.vector_search import build_approximations, fixed_point, nearest_in_bound_order, top_inner_products
+from loadstead.llm.vector_search import (
+    build_approximations,
+    fixed_point,
+    nearest_in_bound_order,
+    promising_pages,
+    top_inner_products,
+)
 from tests.llm.corpus import documents, sql_rows
 from tests.support import assert_same_rows, sql_file
 
@@ -47,10 +54,26 @@ def test_reading_stops_once_the_result_is_certain():
 
     exact, rows = np.arange(1000)[:, None], CountedRows()
     distances = -exact[:, 0].astype(float)
-    nearest = nearest_in_bound_order(np.array([1]), distances - 5, distances + 500, np.arange(1000), rows, 2)
+    nearest = nearest_in_bound_order(np.array([1]), distances - 5, distances[-2] + 500, np.arange(1000), rows, 2)
     assert nearest == [(-999, 999), (-998, 998)] and rows.read < 20
 
 
+def test_the_scan_rules_out_most_pages_without_any_exact_vector(spark):
+    embeddings = np.random.default_rng(0).normal(size=(2000, 8))
+    vectors = vectors_of(spark, enumerate(embeddings.tolist()))
+    index = build_approximations(vectors, 2, cell_bits=8, page_components=400)
+    asked = vectors.where("vec_id < 20").selectExpr("vec_id as query_id", "vector as query")
+
+    visits = promising_pages(replace(index, rows=index.rows.drop("vector")), asked, 2, block_rows=7).collect()
+
+    exact, page_of = np.floor(256 * embeddings), dict(index.rows.select("vec_id", "page").collect())
+    scores = exact[:20] @ exact.T
+    np.fill_diagonal(scores, -np.inf)
+    needed = {(query_id, page_of[best]) for query_id in range(20) for best in np.argsort(-scores[query_id])[:2]}
+    assert needed <= {(visit.query_id, visit.page) for visit in visits}
+    assert index.pages > 40 and len(visits) < 20 * 4
+
+
 @pytest.mark.parametrize(
     "rows, expected", [([], []), ([(0, [])], []), ([(0, [1.0]), (7, [-0.5])], [(0, 1, 7, -32768)])]
 )
