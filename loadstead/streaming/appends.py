@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadstead.functions.clock import time_literal, utc_now
 from loadstead.operators.delta import new_rows_once
+from loadstead.operators.id_ranges import id_range, touched_ranges
 from loadstead.operators.joins import narrowed_to
 from loadstead.operators.ordering import with_rank
 from loadstead.operators.routing import Routes
@@ -49,15 +50,24 @@ def ingest_feed_files(lines: DataFrame, target: Warehouse, run_no: int) -> Strea
 def stream_delta_load(
     rows: DataFrame, load: DeltaLoad, target: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each fingerprint once, whether a batch run or this stream saw it first, stamped with the present time."""
+    """Append each fingerprint once, whether a batch run or this stream saw it first, stamped with the present time.
+
+    The first column is a record id that is never null, so rows with one fingerprint share it. They are stored by its
+    range, and a batch opens only its own ranges, besides the unnamed segment that batch runs write.
+    """
     target.create([load.table], load.target_columns(rows))
+    record_id = rows.columns[0]
 
     def append(batch: DataFrame, transaction: Transaction) -> None:
         state = transaction.state(load.table)
-        keyed = load.as_stored(Bookmarks(state)).keyed(batch.withColumn(INSERT_DATE, time_literal(utc_now())))
+        as_stored = load.as_stored(Bookmarks(state))
         transaction.set_state(load.table, state)
-        stored = narrowed_to(keyed, transaction.read(load.table), [load.key])
-        transaction.append(load.table, new_rows_once(keyed, stored, load.key))
+        keyed = as_stored.keyed(batch.withColumn(INSERT_DATE, time_literal(utc_now())))
+        nearby = None if record_id in as_stored.ignored else {"", *touched_ranges(batch, record_id)}
+        stored = narrowed_to(keyed, transaction.read(load.table, segments=nearby), [load.key])
+        fresh = new_rows_once(keyed, stored, load.key).withColumn(SEGMENT, id_range(record_id))
+        for segment, staged in target.stage_segments(fresh).items():
+            transaction.append(load.table, staged, segment)
 
     return start_stream(load.table, rows.drop(EXTRACTED_AT), target, append, interval)
 
