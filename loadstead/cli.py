@@ -17,13 +17,14 @@ from loadstead.plans import maintenance
 from loadstead.plans.ace_report import ACE_LOAD
 from loadstead.plans.append_loads import DeltaLoad
 from loadstead.plans.delta_loads import MEMBER_LOAD, PROJECT_TIME_LOAD, SCORECARD_LOAD
+from loadstead.plans.erasure import erase_members
 from loadstead.plans.sql_reports import load_report
 from loadstead.quality.verification import vertical_table_verification
 from loadstead.queries import QUERIES, TARGET_AUDITS, with_parameters
 from loadstead.session import build_session
 from loadstead.sources.database import Database, session_options
 from loadstead.sources.objects import ObjectFolder
-from loadstead.sources.raw import read_raw, register_views
+from loadstead.sources.raw import read_raw, read_routes, register_views, scan
 from loadstead.sources.store import Store
 from loadstead.sources.warehouse import Warehouse
 from loadstead.streaming.runner import STREAMS, StreamRun
@@ -173,6 +174,16 @@ def _retract(spark: SparkSession, arguments: argparse.Namespace) -> None:
     maintenance.retract(_named_load(arguments), extracts, Warehouse(spark, arguments.target), arguments.extract)
 
 
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    source, target = arguments.source, Warehouse(spark, arguments.target)
+    members, routes = scan(spark, source, arguments.members), read_routes(spark, source)
+    entries = read_raw(spark, source, replace(schemas.TIMESHEET_ENTRIES, name=arguments.source_table))
+    left_over = erase_members(members, entries, routes, target, arguments.stored_as)
+    for folder in left_over:
+        print(folder)
+    return int(bool(left_over))
+
+
 def _command(commands, name: str, action: Action, purpose: str) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=purpose, description=purpose)
     command.set_defaults(action=action)
@@ -281,6 +292,12 @@ def _add_upkeep(commands) -> None:
     retract.add_argument("--source", required=True, help=SOURCE_HELP)
     retract.add_argument("--source-table", help="the name that the raw table has in your source")
 
+    erase = upkeep("erase", _erase, "blank members' personal values, and list the old folders that must still go")
+    erase.add_argument("members", help="a table of the source with the member_recid of those to erase")
+    erase.add_argument("--source", required=True, help=SOURCE_HELP)
+    erase.add_argument("--source-table", default=schemas.TIMESHEET_ENTRIES.name, help="the timesheet's name there")
+    erase.add_argument("--stored-as", default=MEMBER_LOAD.table, help="the name that the staff log has in your target")
+
     for command in (compact, migrate, retract):
         command.add_argument("--stored-as", help="the name that the table has in your target")
 

@@ -17,6 +17,7 @@ from loadstead.operators import delta
 from loadstead.operators.extracts import extract_times, is_stacked
 from loadstead.operators.frames import collect_small
 from loadstead.plans.bookmarks import Bookmarks
+from loadstead.plans.personal_data import PersonalData
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE
 from loadstead.sources.staging import Columns, materialize, no_rows
 from loadstead.sources.store import SchemaMismatch, Store
@@ -41,13 +42,15 @@ class AppendLoad(ABC):
 
     `ignored` names volatile columns whose change alone should not make a row new; the table remembers them for later
     loads. `derive` makes the rows to load from several raw tables; without it, they are the source's own. The extracts
-    that were loaded are bookmarked under `source_name`, so that several sources can fill one table.
+    that were loaded are bookmarked under `source_name`, so that several sources can fill one table. The `personal`
+    values of members whom the target has erased are not stored.
     """
 
     table: str
     ignored: Sequence[str] = ()
     derive: Callable[..., DataFrame] | None = None
     source_name: str = ""
+    personal: PersonalData | None = None
 
     @abstractmethod
     def owed(self, runs: DataFrame, stored: DataFrame, single_run: bool) -> DataFrame:
@@ -64,6 +67,10 @@ class AppendLoad(ABC):
             raise ValueError(f"cannot ignore unknown columns: {', '.join(sorted(unknown))}")
         return [name for name in source.columns if name not in (*self.ignored, EXTRACTED_AT, INSERT_DATE)]
 
+    def allowed_in(self, target: Store, owed: DataFrame, source: DataFrame) -> DataFrame:
+        """Rows that are owed from the source, without the personal values that the target has erased."""
+        return self.personal.allowed_in(target, owed, source) if self.personal else owed
+
     def _rows_of(self, tables: Sequence[DataFrame]) -> DataFrame:
         if self.derive:
             return self.derive(*tables)
@@ -109,7 +116,8 @@ class AppendLoad(ABC):
             log.info("loading the runs of %s into %s", ", ".join(map(str, runs)), self.table)
             bookmarks.add_runs(runs)
             rows = self._rows_of([table.where(is_among(EXTRACTED_AT, runs.values())) for table in tables])
-            return load.owed(stamped_by_run(rows, runs), stored, single_run=len(runs) == 1)
+            owed = load.owed(stamped_by_run(rows, runs), stored, single_run=len(runs) == 1)
+            return self.allowed_in(target, owed, rows)
 
         appended = target.append_missing(self.table, missing_from)
         if log.isEnabledFor(logging.INFO):

@@ -12,17 +12,22 @@ from loadstead.operators.extracts import extract_at
 from loadstead.operators.frames import collect_small, small_frame
 from loadstead.operators.joins import salted_lookup_join
 from loadstead.plans.append_loads import CountedLoad, DeltaLoad
+from loadstead.plans.personal_data import STAFF_DATA
 from loadstead.schemas import EXTRACTED_AT, INSERT_DATE, MEMBER_LIST, PROJECT_SCORECARDS, PROJECT_TIME
 from loadstead.sources.database import session_database
 from loadstead.sources.raw import read_raw
 from loadstead.sources.store import Store
 
-MEMBER_LOAD = DeltaLoad(table="memberlist", key="memberlist_sha")
+MEMBER_LOAD = DeltaLoad(table="memberlist", key="memberlist_sha", personal=STAFF_DATA)
 PROJECT_TIME_LOAD = DeltaLoad(table="project_time_data", key="project_time_data_sha")
 SCORECARD_LOAD = DeltaLoad(table="project_scorecard_report", key="project_scorecard_sha")
 
 MEMBER_NULLSAFE_LOAD = DeltaLoad(
-    table="memberlist_distinct", key="row_sha", fingerprint=nullsafe_fingerprint, keep_repeats=False
+    table="memberlist_distinct",
+    key="row_sha",
+    fingerprint=nullsafe_fingerprint,
+    keep_repeats=False,
+    personal=STAFF_DATA,
 )
 PROJECT_TIME_STABLE_LOAD = CountedLoad(table="project_time_lines", ignored=("refresh_date_time",))
 

@@ -226,7 +226,7 @@ def retract(load: DeltaLoad, extracts: DataFrame, target: Warehouse, faulty: dat
         removed = stored.where(is_faulty).select(load.key).distinct()
         resent = load.keyed(stamped_by_run(extracts.where(is_among(EXTRACTED_AT, later.values())), later))
         skipped = salted_lookup_join(resent, removed, [load.key], "left_semi").drop(load.key)
-        restored = load.owed(skipped, stored.where("false"), single_run=False)
+        restored = load.allowed_in(target, load.owed(skipped, stored.where("false"), single_run=False), resent)
         transaction.replace(load.table, stored.where(~is_faulty).unionByName(restored))
         bookmarks.retract(faulty)
         transaction.set_state(load.table, state)

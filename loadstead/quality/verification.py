@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadstead.functions.fingerprint import row_shape
 from loadstead.operators.routing import Routes, summarise_tables
+from loadstead.plans.personal_data import TIMESHEET_DATA
 from loadstead.plans.verticals import refresh_afresh, stored_rows
 from loadstead.schemas import TIMESHEET_ENTRIES, VERTICAL_COLUMNS
 from loadstead.sources.raw import read_raw, read_routes
@@ -20,9 +21,10 @@ def verify_tables(entries: DataFrame, routes: Routes, target: Store) -> DataFram
     """Per route, its `source_rows`, its `stored_rows` and a `status`: "verified", "count_differs" or "values_differ".
 
     Each side is read once and reduced to a count and a checksum per table, so no row is shuffled. Cut text, a null
-    that became an empty string and a row stored in place of another all show as "values_differ".
+    that became an empty string and a row stored in place of another all show as "values_differ", as does an erased
+    value that has come back.
     """
-    routed = entries.where(routes.is_routed()).groupBy(routes.destination())
+    routed = TIMESHEET_DATA.allowed_in(target, entries.where(routes.is_routed())).groupBy(routes.destination())
     owed = routed.agg(F.count("*").alias("source_rows"), _checksum().alias("source_sum"))
     stored = summarise_tables(stored_rows(routes, target), routes.tables, _checksum().alias("stored_sum"))
     status = (

@@ -13,6 +13,7 @@ from loadstead.plans import (
     ace_report,
     cost_rates,
     delta_loads,
+    erasure,
     feed,
     landing,
     maintenance,
@@ -38,6 +39,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         delta_loads.database_delta_append,
         delta_loads.member_nullsafe_delta_load,
         delta_loads.project_time_stable_delta_load,
+        erasure.member_data_erasure,
         feed.feed_typed_mapping,
         feed.feed_split_mixed_types,
         feed.feed_quarantine,

@@ -59,6 +59,11 @@ class Folder:
                     log.warning("%s is not read, because of how its name starts; rename it", found.getPath().toString())
             level += "/[^_.]*"
 
+    def remove(self) -> None:
+        """Delete this folder with all that it holds. Only for a folder that the caller has made itself in this run."""
+        if not self._system.delete(self._path(""), True) and self._system.exists(self._path("")):
+            raise OSError(f"{self.uri} could not be removed")
+
     def has_record(self, name: str) -> bool:
         """Whether a record was published under this name."""
         return self._system.exists(self._path(f"{name}/{_RECORD}"))
