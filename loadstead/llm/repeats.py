@@ -33,6 +33,7 @@ _OPEN, _REPEATED, _CROWDED = 0, 1, 2
 
 # A context has `length` words, of which `lead` come before the anchor. The document has it at each word of `starts`.
 _OCCURRENCE = "anchor bigint, context bigint, doc_id bigint, starts array<int>, lead int, length int, state int"
+_ROWS_AT_ONCE = 2**16
 
 
 def _winnow(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> dict[str, np.ndarray] | None:
@@ -61,11 +62,11 @@ def _opens_run(*columns: np.ndarray) -> np.ndarray:
     return np.append(True, np.any([values[1:] != values[:-1] for values in columns], axis=0))
 
 
-def _settle_in_chunk(occurrences: dict[str, np.ndarray], max_partners: int) -> pa.RecordBatch:
-    """Decide what one chunk can decide alone, so that it sends at most `max_partners` rows to any anchor's task.
+def _settle_in_pool(occurrences: dict[str, np.ndarray], max_partners: int) -> pa.RecordBatch:
+    """Decide what one pool can decide alone, so that it sends at most `max_partners` rows to any anchor's task.
 
     A context that one document has several times is one row. Decided rows travel under their document's id in place of
-    the anchor. One of each crowded anchor keeps it, to tell that anchor's occurrences in other chunks.
+    the anchor. One of each crowded anchor keeps it, to tell that anchor's occurrences in other pools.
     """
     keys = [occurrences[name] for name in ("anchor", "context", "doc_id")]
     order = np.lexsort(keys[::-1])
@@ -90,12 +91,23 @@ def _settle_in_chunk(occurrences: dict[str, np.ndarray], max_partners: int) -> p
     )
 
 
-def _anchor_chunks(
-    min_words: int, seed_words: int, max_partners: int, chunks: Iterator[pa.RecordBatch]
+def _pools(parts: Iterator[dict[str, np.ndarray]], pool_rows: int) -> Iterator[dict[str, np.ndarray]]:
+    """The occurrences of consecutive chunks, gathered until there are `pool_rows` of them or no more."""
+    for first in parts:
+        pool, rows = [first], len(first["anchor"])
+        while rows < pool_rows and (part := next(parts, None)):
+            pool.append(part)
+            rows += len(part["anchor"])
+        yield {name: np.concatenate([part.pop(name) for part in pool]) for name in list(first)}
+
+
+def anchor_occurrences(
+    min_words: int, seed_words: int, max_partners: int, pool_rows: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        if occurrences := _winnow(chunk, min_words, seed_words):
-            yield _settle_in_chunk(occurrences, max_partners)
+    """One task's occurrences. However common an anchor is, it gets `max_partners` rows at most of each `pool_rows`."""
+    winnowed = (_winnow(chunk, min_words, seed_words) for chunk in chunks)
+    for pool in _pools(filter(None, winnowed), pool_rows):
+        yield from pa.table(_settle_in_pool(pool, max_partners)).to_batches(_ROWS_AT_ONCE)
 
 
 def _shared_occurrences(occurrences: DataFrame, max_partners: int) -> DataFrame:
@@ -178,19 +190,23 @@ def _maximal(matches: DataFrame) -> DataFrame:
     return chained.groupBy("doc_id", "chain").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 5, max_partners: int = 8) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 13, seed_words: int = 5, max_partners: int = 8, pool_rows: int = 2**19
+) -> DataFrame:
     """Cut out every word that lies in `min_words` consecutive words which a document with a smaller id also has.
 
     The result has `doc_id`, the remaining `text`, `n_words` (before the cut), `n_removed` and `repeats`, the maximal
     cuts as word numbers `start` and `end` (from zero, end exclusive). A word goes with the white space after it. All
-    repeats are judged on the input, and one inside a single document stays. `seed_words` and `max_partners`, the most
-    contexts of an anchor that are compared in pairs, change the cost but never the result. A null text is empty. Ids
-    are made unique as in `unique_by_id`, other columns are ignored, and no rows give no rows.
+    repeats are judged on the input, and one inside a single document stays. `seed_words`, `max_partners` (the most
+    contexts of an anchor that are compared in pairs) and `pool_rows` (the occurrences that are reduced together before
+    the shuffle) change the cost but never the result. A null text is empty. Ids are made unique as in `unique_by_id`,
+    other columns are ignored, and no rows give no rows.
     """
     if not 1 <= seed_words <= min_words or max_partners < 1:
         raise ValueError("a seed has between 1 and min_words words, and max_partners must be positive")
     corpus = unique_by_id(docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")))
-    occurrences = map_chunks(corpus, partial(_anchor_chunks, min_words, seed_words, max_partners), _OCCURRENCE)
+    find_anchors = partial(anchor_occurrences, min_words, seed_words, max_partners, pool_rows)
+    occurrences = map_chunks(corpus, find_anchors, _OCCURRENCE)
     shared = stored(_shared_occurrences(occurrences, max_partners), "shared-anchors")
     seeds = stored(_with_contexts(shared.where(F.col("state") != _REPEATED), corpus), "seeds")
     matches = stack(

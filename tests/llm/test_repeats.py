@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from loadstead.llm.queries import repeated_passage_removal
-from loadstead.llm.repeats import remove_repeats
+from loadstead.llm.repeats import anchor_occurrences, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, sql_rows
 from tests.support import assert_same_rows, settings, sql_file
 
@@ -20,9 +22,10 @@ def kept_by_brute_force(texts: dict[int, str | None], length: int) -> dict[int,
 
 
 @pytest.mark.parametrize(
-    "min_words, seed_words, max_partners, batch_rows", [(13, 5, 8, 10_000), (13, 5, 2, 7), (6, 1, 50, 3), (4, 4, 1, 50)]
+    "min_words, seed_words, max_partners, batch_rows, pool_rows",
+    [(13, 5, 8, 10_000, 2**19), (13, 5, 2, 7, 1), (6, 1, 50, 3, 1), (4, 4, 1, 50, 1), (13, 5, 2, 3, 60)],
 )
-def test_removal_equals_brute_force(spark, min_words, seed_words, max_partners, batch_rows):
+def test_removal_equals_brute_force(spark, min_words, seed_words, max_partners, batch_rows, pool_rows):
     chance, passage = random.Random(min_words), prose(0, 60).split()
     texts = [*ODD_TEXTS, prose(1, 30_000), prose(1, 20_000), *[prose(2, 40)] * 30]
     texts += ["la " * 40, "la " * 13, "la di " * 30, f"{prose(3, 9)}\n" * 50, f"{prose(3, 9)}\n" * 20]
@@ -35,13 +38,21 @@ def test_removal_equals_brute_force(spark, min_words, seed_words, max_partners,
     docs = documents(spark, [*by_id.items(), *list(by_id.items())[10:12], (None, texts[10])])
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        rows = remove_repeats(docs, min_words, seed_words, max_partners).collect()
+        rows = remove_repeats(docs, min_words, seed_words, max_partners, pool_rows).collect()
     expected = kept_by_brute_force(by_id, min_words)
     assert len(rows) == len(expected) and {row.doc_id: split_words(row.text) for row in rows} == expected
     for row in rows:
         assert row.n_words == len(split_words(by_id[row.doc_id])) == row.n_removed + len(expected[row.doc_id])
 
 
+def test_a_phrase_of_every_document_sends_few_rows_to_its_anchors():
+    texts = [f"{prose(n, 8)} {prose(0, 9)} {prose(1000 + n, 8)}".encode() for n in range(1, 500)]
+    chunks = (pa.record_batch({"doc_id": [n], "text": [text]}) for n, text in enumerate(texts))
+    rows = pa.Table.from_batches(anchor_occurrences(13, 5, 8, 2**19, chunks))
+    assert rows.num_rows > len(texts)
+    assert max(Counter(rows["anchor"].to_pylist()).values()) <= 8
+
+
 def test_cuts_are_maximal_and_leave_the_layout_alone(spark):
     texts = ["a b c d e", "x y z", "Title\n\nb c d e x y z\tend\n", "a b X d e", " p q r p q r "]
     rows = sorted(remove_repeats(documents(spark, enumerate(texts)), min_words=3, seed_words=2).collect())
