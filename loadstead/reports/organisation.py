@@ -20,7 +20,7 @@ def reporting_lines(staff: DataFrame) -> DataFrame:
         .agg(F.max("reports_to").alias("reports_to"))
     )
     listed = members.selectExpr("node as reports_to", "node as parent")
-    lines = salted_lookup_join(members, listed, ["reports_to"])
+    lines = salted_lookup_join(members, listed, ["reports_to"], probed=staff)
     return lines.selectExpr("node", "nullif(parent, node) as parent")
 
 
