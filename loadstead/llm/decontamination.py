@@ -1,10 +1,11 @@
 """Finding benchmark passages in a corpus, also where they were reformatted or slightly edited.
 
-Texts are compared in lower case, with every run of other characters than letters and digits read as one space. Each
-benchmark item is cut into overlapping *passages*. By the q-gram lemma, a passage of m characters that occurs with at
-most k edits shares m + 1 - (k + 1) * q of its q-grams with the text, all on k + 1 neighbouring diagonals. So shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned; the filter loses
-no match. See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches" (2006).
+Texts are compared in lower case, with every run of other characters than letters and digits read as one space. A
+*passage* starts at every character of a benchmark item. By the q-gram lemma, a passage of m characters that occurs with
+at most k edits shares m + 1 - (k + 1) * q of its q-grams with the text, all on k + 1 neighbouring diagonals. So shared
+q-grams are counted in overlapping bands of diagonals, over a window that slides along the item, and every passage that
+reaches the bound in a band is aligned there, unless a neighbour's alignment rules it out; neither filter loses a match.
+See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches" (2006).
 
 The corpus is never shuffled. The benchmark goes to it in blocks of bounded size, one scan for each.
 """
@@ -31,6 +32,7 @@ _LEAK_COLUMNS = [(name, "bigint") for name in ("doc_id", "item_id", "start", "en
 _TEXT_BYTES_AT_ONCE = 2**19
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**12
+_NEIGHBOURS = 48
 _MAX_SLOT_BITS = 24
 
 
@@ -38,53 +40,69 @@ _MAX_SLOT_BITS = 24
 class Tolerance:
     """What counts as a leak: one passage of an item, with edits in at most `error_rate` of its characters.
 
-    A passage has `passage_chars` characters, or is a whole shorter item, and one starts every `step` characters. So
-    any quotation of `passage_chars + step` characters is found. Items under `min_chars` prove nothing and are ignored.
+    A passage is any `passage_chars` consecutive characters of an item, or a whole shorter item. Items under `min_chars`
+    prove nothing and are ignored.
     A short item is allowed fewer edits if it could otherwise lose all its q-grams of `gram_chars` characters.
     """
 
     passage_chars: int = 100
-    step: int = 25
     error_rate: float = 0.1
     gram_chars: int = 8
     min_chars: int = 24
 
     def __post_init__(self):
-        if not (1 <= self.gram_chars <= self.min_chars <= self.passage_chars and self.step > 0 <= self.error_rate):
-            raise ValueError("need 1 <= gram_chars <= min_chars <= passage_chars, step > 0 and error_rate >= 0")
-
-    def passages(self, item: str) -> list[str]:
-        """The distinct passages of a folded item."""
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.step), last] if len(item) >= self.min_chars else []
-        return list(dict.fromkeys(item[start : start + self.passage_chars] for start in starts))
+        if not (1 <= self.gram_chars <= self.min_chars <= self.passage_chars and self.error_rate >= 0):
+            raise ValueError("need 1 <= gram_chars <= min_chars <= passage_chars and error_rate >= 0")
 
     def edit_budget(self, length: int) -> int:
         """The most edits with which a passage of this length counts as found."""
         return min(int(length * self.error_rate), length // self.gram_chars - 1)
 
 
+def _batches(indices: np.ndarray) -> list[np.ndarray]:
+    return [indices[first : first + _BANDS_AT_ONCE] for first in range(0, len(indices), _BANDS_AT_ONCE)]
+
+
+def _distinct_starts(item: str, length: int) -> Iterator[int]:
+    """Where the item's passages of this length start, apart from repeats of an earlier passage."""
+    firsts = {}
+    for start in range(len(item) - length + 1):
+        passage = item[start : start + length]
+        first = firsts.setdefault(hash(passage), start)
+        if first == start or not item.startswith(passage, first):
+            yield start
+
+
 class PassageIndex:
-    """The passages of some benchmark items, with a hash table from each q-gram to its places in them."""
+    """Some benchmark items end to end, with a hash table from each q-gram to its places in them.
+
+    A passage is known by the place at which it starts.
+    """
 
     def __init__(self, items: list[tuple[int | None, str]], tolerance: Tolerance):
         self._fold, self._gram, self._longest = Folding(), tolerance.gram_chars, tolerance.passage_chars
-        cut = [tolerance.passages(text) for text in self._fold([text for _, text in items]).texts()]
-        passages = [passage for of_item in cut for passage in of_item]
-        self._item_ids = pa.array([item for (item, _), of_item in zip(items, cut) for _ in of_item], pa.int64())
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
-        self._budgets = np.array([tolerance.edit_budget(len(passage)) for passage in passages], np.int64)
+        folded = zip([item for item, _ in items], self._fold([text for _, text in items]).texts())
+        items = [(item, text) for item, text in folded if len(text) >= tolerance.min_chars]
+        self._item_ids = pa.array([item for item, _ in items], pa.int64())
+        item_lengths = np.array([len(text) for _, text in items], np.int64)
+        self._item_starts = np.cumsum(item_lengths) - item_lengths
+        self._item_at = np.repeat(np.arange(len(items), dtype=np.int32), item_lengths)
+        self._lengths = np.minimum(item_lengths, self._longest)
+        self._last_passages = self._item_starts + item_lengths - self._lengths
+        self._budgets = np.array([tolerance.edit_budget(length) for length in self._lengths.tolist()], np.int64)
         self._least_shared = self._lengths + 1 - (self._budgets + 1) * self._gram
         # A band is two strips wide and the next starts one strip on, so one of them holds any match's diagonals.
         self._strip = int(self._budgets.max(initial=0)) + 1
 
-        padded = "".join(passage.ljust(self._longest) for passage in passages)
-        self._codes = np.frombuffer(padded.encode("utf-32-le"), "<u4").reshape(-1, self._longest)
-        places = concatenated_ranges(np.arange(len(passages)) * self._longest, self._lengths - self._gram + 1)
-        grams = gram_hashes(self._codes.ravel(), self._gram)[places]
+        self._codes = np.frombuffer("".join(text for _, text in items).encode("utf-32-le"), "<u4")
+        self._is_distinct = np.zeros(len(self._codes), bool)
+        for (_, text), start, length in zip(items, self._item_starts, self._lengths.tolist()):
+            self._is_distinct[start + np.fromiter(_distinct_starts(text, length), np.int64)] = True
+        places = concatenated_ranges(self._item_starts, item_lengths - self._gram + 1)
+        grams = gram_hashes(self._codes, self._gram)[places]
         order = np.argsort(grams)
         self._grams, self._places = grams[order], places[order].astype(np.int32)
-        slot_bits = min(len(grams).bit_length() + 3, _MAX_SLOT_BITS)
+        slot_bits = min(len(grams).bit_length() + 5, _MAX_SLOT_BITS)
         self._slot_shift = 32 - slot_bits
         slots, sizes = np.unique(self._grams >> self._slot_shift, return_counts=True)
         self._slot_starts = np.zeros(2**slot_bits + 1, np.int32)
@@ -93,49 +111,79 @@ class PassageIndex:
         np.cumsum(self._slot_starts, out=self._slot_starts)
 
     def matches(self, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The verified occurrences of passages in a chunk of documents."""
+        """The verified occurrences of passages in a chunk of documents, summed up by text and item in each batch."""
         # The border between two texts is wider than any edit budget, so no match spans both.
         texts = self._fold([text.decode(errors="replace") for text in chunk["text"].to_pylist()], self._strip)
-        passages, diagonals = self.promising_bands(texts)
-        for first in range(0, len(passages), _BANDS_AT_ONCE):
-            some = slice(first, first + _BANDS_AT_ONCE)
-            edits, starts, ends = self._align(texts.codes, passages[some], diagonals[some])
-            found = edits <= self._budgets[passages[some]]
+        for passages, diagonals in self.promising_bands(texts):
+            edits, starts, ends = self._align(texts.codes, passages, diagonals)
+            items = self._item_at[passages]
+            found = edits <= self._budgets[items]
             rows = texts.rows_at((starts[found] + ends[found]) // 2)
+            pairs = rows * len(self._item_ids) + items[found]
+            order = np.argsort(pairs)
+            firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "item_id": self._item_ids.take(passages[some][found]),
-                    "start": texts.offsets_at(starts[found], rows),
-                    "end": texts.offsets_at(ends[found], rows),
-                    "edits": edits[found].astype(np.int64),
+                    "doc_id": chunk["doc_id"].take(rows[order[firsts]]),
+                    "item_id": self._item_ids.take(items[found][order[firsts]]),
+                    "start": np.minimum.reduceat(texts.offsets_at(starts[found], rows)[order], firsts),
+                    "end": np.maximum.reduceat(texts.offsets_at(ends[found], rows)[order], firsts),
+                    "edits": np.minimum.reduceat(edits[found][order], firsts).astype(np.int64),
                 }
             )
 
-    def promising_bands(self, texts: FoldedTexts) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the lowest diagonal of each band in which enough q-grams are shared."""
+    def promising_bands(self, texts: FoldedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of passages, each with the lowest diagonal of a band in which it may occur."""
         grams = gram_hashes(texts.codes, self._gram)
         slots = grams >> self._slot_shift
         at = np.flatnonzero(self._is_occupied[slots])
         firsts = self._slot_starts[slots[at]]
         counts = self._slot_starts[slots[at] + 1] - firsts
-        # Diagonals are shifted so that even the band before the lowest strip has no negative number.
-        shift = self._longest + self._strip
-        strips = (len(grams) + shift) // self._strip + 2
-        bands = [np.empty(0, np.int64)]
         for run in bounded_runs(counts, _HITS_AT_ONCE):
             # Runs overlap by the length of the longest match, so each match is counted whole in one of them.
-            run = slice(run.start, run.stop + shift)
+            run = slice(run.start, run.stop + self._longest + self._strip)
             entries, text_places = concatenated_ranges(firsts[run], counts[run]), np.repeat(at[run], counts[run])
             is_shared = self._grams[entries] == grams[text_places]
-            passage, offset = np.divmod(self._places[entries[is_shared]].astype(np.int64), self._longest)
-            strip = passage * strips + (text_places[is_shared] - offset + shift) // self._strip
-            strip, shared = np.unique(strip, return_counts=True)
-            needed = self._least_shared[strip // strips]
-            in_next = np.where(np.roll(strip, -1) == strip + 1, np.roll(shared, -1), 0)
-            bands += [strip[shared + in_next >= needed], strip[shared >= needed] - 1]
-        passage, strip = np.divmod(np.unique(np.concatenate(bands)), strips)
-        return passage, strip * self._strip - shift
+            places = self._places[entries[is_shared]]
+            bands, passages = self._slide((text_places[is_shared] - places) // self._strip, places)
+            diagonals = bands * self._strip + passages
+            for some in _batches(self._within_reach(texts.codes, passages, diagonals)):
+                yield passages[some], diagonals[some]
+
+    def _slide(self, strips: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a band, known by its lower strip, and a passage that holds enough of these hits in it."""
+        size = len(self._codes)
+        hits = strips * size + places
+        hits = np.sort(np.concatenate([hits, hits - size]))
+        places = hits % size
+        items, band_starts = self._item_at[places], hits - places
+        # A passage is listed under its first hit: it starts after the hit before, and reaches the last one it needs.
+        needed = np.arange(len(hits)) + self._least_shared[items] - 1
+        lowest = hits.take(needed, mode="clip") + self._gram - self._lengths[items]
+        lowest[1:] = np.maximum(lowest[1:], hits[:-1] + 1)
+        lowest = np.maximum(lowest, band_starts + self._item_starts[items])
+        counts = np.minimum(hits, band_starts + self._last_passages[items]) + 1 - lowest
+        enough = (needed < len(hits)) & (counts > 0)
+        bands, passages = np.divmod(concatenated_ranges(lowest[enough], counts[enough]), size)
+        is_distinct = self._is_distinct[passages]
+        return bands[is_distinct], passages[is_distinct]
+
+    def _within_reach(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The indices of the passages that the alignment of a neighbour does not prove to be over their budget.
+
+        Sliding a passage by one character inside its band changes its edits by at most one. So it needs at least the
+        edits of the middle one of its neighbours, less the distance between the two.
+        """
+        items = self._item_at[passages]
+        keys = np.stack([diagonals - passages, items, passages // _NEIGHBOURS])
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        sizes = np.diff(firsts, append=len(passages))
+        middles = firsts + sizes // 2
+        edits = np.zeros(len(passages), np.int64)
+        for some in _batches(middles):
+            edits[some] = self._align(codes, passages[some], diagonals[some])[0]
+        middles = np.repeat(middles, sizes)
+        return np.flatnonzero(edits[middles] - np.abs(passages - passages[middles]) <= self._budgets[items])
 
     def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
         """The fewest edits with which each passage fits the text inside its band, and where that starts and ends.
@@ -145,14 +193,18 @@ class PassageIndex:
         width = 2 * self._strip
         places = diagonals + np.arange(self._longest + width)[:, None]
         text = np.where((places >= 0) & (places < len(codes)), codes.take(places, mode="clip"), 0)
-        pattern, lengths = self._codes[passages].T, self._lengths[passages]
+        pattern = self._codes.take(passages + np.arange(self._longest)[:, None], mode="clip")
+        lengths = self._lengths[self._item_at[passages]]
         lanes = np.arange(width, dtype=np.int32)[:, None]
         cells = np.repeat(lanes, len(passages), axis=1)
+        # Gaps that double in length add up to any run of insertions.
+        gaps, shortest = [2**power for power in range((width - 1).bit_length())], lengths.min()
         for row in range(lengths.max()):
             ahead = cells + (text[row : row + width] != pattern[row]) * np.int32(width)
             np.minimum(ahead[:-1], cells[1:] + width, out=ahead[:-1])
-            ahead = np.minimum.accumulate(ahead - lanes * width) + lanes * width
-            cells = np.where(row < lengths, ahead, cells)
+            for gap in gaps:
+                np.minimum(ahead[gap:], ahead[:-gap] + gap * width, out=ahead[gap:])
+            cells = ahead if row < shortest else np.where(row < lengths, ahead, cells)
         edits, first_lane = np.divmod(cells.min(axis=0), width)
         return edits, diagonals + first_lane, diagonals + cells.argmin(axis=0) + lengths
 

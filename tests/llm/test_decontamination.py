@@ -13,14 +13,36 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 ITEMS = "item_id bigint, text string"
 
 
-def fewest_edits(pattern: str, text: str) -> int:
-    """The edit distance to the closest substring, from the full table."""
-    letters, places = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for letter in pattern:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (letters != letter), row[1:] + 1))
-        row = np.minimum.accumulate(row - places) + places
-    return row.min()
+def fewest_edits(patterns: list[str], text: str) -> int:
+    """The least edit distance from one of the equally long patterns to a substring, from the full tables."""
+    letters, places = np.array([ord(letter) for letter in text]), np.arange(len(text) + 1, dtype=np.int16)
+    rows = np.zeros((len(patterns), len(text) + 1), np.int16)
+    for column in np.array([[ord(letter) for letter in pattern] for pattern in patterns]).T:
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, :-1] + (letters != column[:, None]), rows[:, 1:] + 1)])
+        rows = np.minimum.accumulate(rows - places, axis=1) + places
+    return rows.min()
+
+
+def edits_by_brute_force(items: list[str], texts: list[str], tolerance: Tolerance) -> dict[tuple[int, int], int]:
+    fold, expected = Folding(), {}
+    for item_id, item in enumerate(fold(items).texts()):
+        length = min(len(item), tolerance.passage_chars)
+        passages = [item[start : start + length] for start in range(len(item) - length + 1)]
+        for doc_id, text in enumerate(fold(texts).texts()):
+            edits = fewest_edits(passages, f" {text} ")
+            if length >= tolerance.min_chars and edits <= tolerance.edit_budget(length):
+                expected[doc_id, item_id] = edits
+    return expected
+
+
+def edits_by_index(items: list[str], texts: list[str], tolerance: Tolerance) -> dict[tuple[int, int], int]:
+    found = {}
+    chunk = pa.record_batch({"doc_id": list(range(len(texts))), "text": [text.encode() for text in texts]})
+    for batch in PassageIndex(list(enumerate(items)), tolerance).matches(chunk):
+        for match in batch.to_pylist():
+            pair = match["doc_id"], match["item_id"]
+            found[pair] = min(found.get(pair, 999), match["edits"])
+    return found
 
 
 def garbled(text: str, edits: int, chance: random.Random) -> str:
@@ -33,31 +55,34 @@ def garbled(text: str, edits: int, chance: random.Random) -> str:
 
 
 @pytest.mark.parametrize(
-    "tolerance, hits_at_once", [(Tolerance(), 2**20), (Tolerance(40, 15, 0.2, 4, 10), 2**20), (Tolerance(), 30)]
+    "tolerance, hits_at_once", [(Tolerance(), 2**20), (Tolerance(40, 0.2, 4, 10), 2**20), (Tolerance(), 30)]
 )
 def test_filter_and_bands_lose_no_match(monkeypatch, tolerance, hits_at_once):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
-    chance, fold = random.Random(1), Folding()
+    chance = random.Random(1)
     items = [prose(n, words, vocabulary=40) for n, words in enumerate([1, 6, 12, 20, 35])] + ["ab" * 40]
     texts = ["ab" * 90, "", items[3][:50], items[3][50:]]
     for n in range(150):
         quoted = garbled(chance.choice(items[1:]), chance.randrange(20), chance)
         texts.append(prose(n + 50, n % 3 * 5, vocabulary=40) + quoted + prose(n + 250, n % 2 * 5, vocabulary=40))
 
-    found = {}
-    chunk = pa.record_batch({"doc_id": list(range(len(texts))), "text": [text.encode() for text in texts]})
-    for batch in PassageIndex(list(enumerate(items)), tolerance).matches(chunk):
-        for match in batch.to_pylist():
-            pair = match["doc_id"], match["item_id"]
-            found[pair] = min(found.get(pair, 999), match["edits"])
+    expected = edits_by_brute_force(items, texts, tolerance)
+    assert edits_by_index(items, texts, tolerance) == expected and 40 < len(expected) < 140
 
-    expected = {}
-    for item_id, item in enumerate(fold(items).texts()):
-        for doc_id, text in enumerate(fold(texts).texts()):
-            edits = [(fewest_edits(passage, f" {text} "), len(passage)) for passage in tolerance.passages(item)]
-            if within := [count for count, length in edits if count <= tolerance.edit_budget(length)]:
-                expected[doc_id, item_id] = min(within)
-    assert found == expected and 40 < len(expected) < 140
+
+def test_an_edited_passage_is_found_wherever_it_starts():
+    item, texts = prose(1, 20), []
+    for start in range(len(item) - 99):
+        # Deliberately corrupted for the test, with as many edits as a passage may have.
+        texts.append("".join("q" if n % 10 == 5 else letter for n, letter in enumerate(item[start : start + 100])))
+    found = edits_by_index([item], texts, Tolerance())
+    assert len(found) == len(texts) > 50
+    assert found == edits_by_brute_force([item], texts, Tolerance())
+
+
+def test_no_passage_runs_from_one_item_into_the_next():
+    items = [prose(1, 20), prose(2, 20)]
+    assert edits_by_index(items, [items[0][-60:] + items[1][:60]], Tolerance()) == {}
 
 
 def test_reformatted_and_partial_quotations_are_found_block_by_block(spark):
