@@ -1,21 +1,25 @@
 """Judging URLs by a few written rules first, and by association rules mined from labelled URLs otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstead.llm.frames import spread_join, stored
+from loadstead.llm.rule_growth import Tally, Thresholds, grow_rules
 from loadstead.operators.balance import shuffle_partitions
-from loadstead.sources.staging import no_rows
+from loadstead.sources.staging import ddl, no_rows
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
-_COPIES_PER_PIECE = 100_000
+_RULES_AT_ONCE = 10_000
 _MINED_COLUMNS = [
     ("tokens", "array<string>"),
     ("verdict", "string"),
@@ -84,12 +88,41 @@ def _best_rules(token_sets: DataFrame, mined: DataFrame) -> DataFrame:
     return matches.groupBy("tokens").agg(F.max("best").alias("best"))
 
 
-def _each_copy(baskets: DataFrame) -> DataFrame:
-    """Each row's `items`, `n` times. They are expanded in pieces, so that no one task makes all copies of a basket."""
-    pieces = baskets.withColumn("first", F.explode(F.sequence(F.lit(1), "n", F.lit(_COPIES_PER_PIECE))))
-    copies = F.sequence("first", F.least(F.col("first") + (_COPIES_PER_PIECE - 1), "n"))
-    dealt = pieces.repartition(shuffle_partitions(baskets), "items", "first")
-    return dealt.withColumn("copy", F.explode(copies)).select("items")
+def _pattern_bases(kinds: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each frequent `token`, every `path` of commoner tokens that it comes with, and the tally of its baskets."""
+    commonest_first = F.sort_array(F.collect_list(F.struct("frequency", "token")), asc=False)
+    sums = [F.sum(name).alias(name) for name in ("allowed", "blocked")]
+    baskets = (
+        spread_join(kinds.withColumn("token", F.explode("tokens")), frequent, ["token"], ["tokens"])
+        .where("frequency is not null")
+        .groupBy("tokens", "allowed", "blocked")
+        .agg(commonest_first["token"].alias("items"))
+        .groupBy("items")
+        .agg(*sums)
+    )
+    ceilings = F.expr("array(max(allowed / (allowed + blocked)), max(blocked / (allowed + blocked)))")
+    return (
+        baskets.select("*", F.posexplode("items").alias("place", "token"))
+        .groupBy("token", F.slice("items", 1, F.col("place")).alias("path"))
+        .agg(*sums, ceilings.alias("ceilings"))
+    )
+
+
+def _grow(thresholds: Thresholds, total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rules of pattern bases that arrive sorted by token."""
+    for token, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("token")):
+        base = [(row["path"], Tally((row["allowed"], row["blocked"]), tuple(row["ceilings"]))) for row in rows]
+        rules = grow_rules(token, base, thresholds)
+        while some := list(islice(rules, _RULES_AT_ONCE)):
+            yield pa.record_batch(
+                {
+                    "tokens": [rule.tokens for rule in some],
+                    "verdict": [BLOCK if rule.label else ALLOW for rule in some],
+                    "confidence": [rule.confidence for rule in some],
+                    "support": [rule.hits / total for rule in some],
+                    "rarest": [token] * len(some),
+                }
+            )
 
 
 def mine_rules(
@@ -98,50 +131,29 @@ def mine_rules(
     min_examples: int = 10,
     min_confidence: float = 0.7,
     min_lift: float = 1.05,
-    basket_tokens: int = 10,
 ) -> DataFrame:
     """Rules from token combinations to a verdict, mined by FP-growth from `url` and the boolean `unwanted`.
 
     A rule must hold for `min_support` of the examples and for `min_examples` of them, with `min_confidence`, and beat
     the verdict's base rate by `min_lift`. One that is no more confident than a rule on some of its tokens is pruned.
-    n tokens that always come together make 2^n combinations, so an example with more than `basket_tokens` frequent
-    tokens is mined by those that say most about the label. Examples without a label are ignored, repeated ones count
-    each time, and too few give no rules. The columns are `tokens`, `verdict`, `confidence`, `support` and `rarest`.
+    Every token of an example takes part. Examples without a label are ignored, repeated ones count each time, and too
+    few give no rules. The columns are `tokens`, `verdict`, `confidence`, `support` and `rarest`.
     """
-    verdict = F.when(F.col("unwanted").cast("boolean"), BLOCK).otherwise(ALLOW).alias("verdict")
-    labelled = examples.where("unwanted is not null").select(url_tokens(F.col("url")).alias("tokens"), verdict)
-    kinds = stored(labelled.groupBy("tokens", "verdict").agg(F.count("*").alias("n")), "url-examples")
-    blocked = F.sum(F.when(F.col("verdict") == BLOCK, F.col("n")).otherwise(0))
-    total, total_blocked = kinds.agg(F.sum("n"), blocked).first()
+    unwanted, n = F.col("unwanted").cast("boolean"), F.col("allowed") + F.col("blocked")
+    labelled = examples.where("unwanted is not null").select(url_tokens(F.col("url")).alias("tokens"), "unwanted")
+    tallies = (F.count("*") - F.count_if(unwanted)).alias("allowed"), F.count_if(unwanted).alias("blocked")
+    kinds = stored(labelled.groupBy("tokens").agg(*tallies), "url-examples")
+    total, allowed, blocked = kinds.agg(F.sum(n), F.sum("allowed"), F.sum("blocked")).first()
     if not total or total < min_examples:
         return no_rows(examples.sparkSession, _MINED_COLUMNS)
     least = max(min_support * total, min_examples - 0.5)
+    thresholds = Thresholds(least, min_confidence, min_lift, (allowed / total, blocked / total))
 
-    occurrences = kinds.withColumn("token", F.explode("tokens"))
-    surprise = F.abs(blocked - F.sum("n") * (total_blocked / total)) / F.sqrt(F.sum("n"))
-    counts = occurrences.groupBy("token").agg(F.sum("n").alias("frequency"), surprise.alias("surprise"))
+    counts = kinds.withColumn("token", F.explode("tokens")).groupBy("token").agg(F.sum(n).alias("frequency"))
     frequent = stored(counts.where(F.col("frequency") >= least), "url-tokens")
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False), 1, basket_tokens)
-    baskets = (
-        spread_join(occurrences, frequent, ["token"], ["tokens"])
-        .where("frequency is not null")
-        .groupBy("tokens", "verdict")
-        .agg(telling["token"].alias("items"))
-    )
-    items = F.array_append(F.coalesce("items", F.array()), F.col("verdict")).alias("items")
-    transactions = stored(_each_copy(kinds.join(baskets, ["tokens", "verdict"], "left").select(items, "n")), "baskets")
-
-    found = FPGrowth(minSupport=least / total, minConfidence=min_confidence).fit(transactions).associationRules
-    verdicts = found.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-    ).where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("lift") >= min_lift))
-    by_token = stored(verdicts, "url-rules").withColumn("token", F.explode("tokens"))
-    rules = stored(
-        spread_join(by_token, frequent, ["token"], ["tokens"])
-        .groupBy("tokens", "verdict", "confidence", "support")
-        .agg(F.min_by("token", F.struct("frequency", "token")).alias("rarest")),
-        "url-rules",
-    )
+    bases = _pattern_bases(kinds, frequent).repartition(shuffle_partitions(kinds), "token")
+    grown = bases.sortWithinPartitions("token").mapInArrow(partial(_grow, thresholds, total), ddl(_MINED_COLUMNS))
+    rules = stored(grown, "url-rules")
     undominated = _best_rules(rules.select("tokens").distinct(), rules).where("best.tokens = tokens")
     return stored(rules.join(undominated.select("best.tokens", "best.verdict"), ["tokens", "verdict"]), "url-rules")
 

@@ -35,20 +35,36 @@ def mined(spark, examples):
     return mine_rules(documents(spark, [*examples, ("https://unlabelled.test/", None)], EXAMPLES))
 
 
-def test_mined_rules_equal_brute_force(examples, mined):
+def rules_by_brute_force(examples: list[tuple[str, bool]]) -> list[tuple]:
     baskets, passing = [(tokens(url), unwanted) for url, unwanted in examples], {}
-    for body in {frozenset(c) for basket, _ in baskets for size in range(1, 5) for c in combinations(basket, size)}:
+    kinds = {basket for basket, _ in baskets}
+    for body in {frozenset(c) for kind in kinds for size in range(len(kind)) for c in combinations(kind, size + 1)}:
         labels = [unwanted for basket, unwanted in baskets if body <= basket]
         for verdict, label in (("block", True), ("allow", False)):
             hits, base_rate = labels.count(label), sum(unwanted == label for _, unwanted in baskets) / len(baskets)
             if hits >= 10 and hits / len(labels) >= max(0.7, 1.05 * base_rate):
                 passing[body] = (verdict, hits / len(labels), hits / len(baskets))
-    expected = [
+    return [
         (sorted(body), *rule)
         for body, rule in passing.items()
         if not any(other < body and passing[other][1] >= rule[1] for other in passing)
     ]
-    assert_same_rows(mined.drop("rarest"), expected)
+
+
+def test_mined_rules_equal_brute_force(examples, mined):
+    assert_same_rows(mined.drop("rarest"), rules_by_brute_force(examples))
+
+
+def test_rules_of_long_addresses_equal_brute_force(spark):
+    chance, rows = random.Random(1), []
+    for _ in range(90):
+        # Neither `x` nor `y` says anything alone.
+        pair = [word for word in ("x/xx", "y/yy") if chance.random() < 0.5]
+        url = "http://long.test/" + "/".join(pair + [word for word in "abcdefgh" if chance.random() < 0.85])
+        rows += [(url, (len(pair) == 1) != (chance.random() < 0.1)) for _ in range(chance.randint(1, 4))]
+    expected = rules_by_brute_force(rows)
+    assert max(len(tokens(url)) for url, _ in rows) == 14 and ["path:x", "path:yy"] in [rule[0] for rule in expected]
+    assert_same_rows(mine_rules(documents(spark, rows, EXAMPLES)).drop("rarest"), expected)
 
 
 def test_a_combination_blocks_where_its_parts_do_not(spark, mined):
@@ -89,7 +105,16 @@ def test_site_rules_on_odd_addresses(spark):
 def test_copies_of_a_long_address_do_not_explode_the_mining(spark):
     long = "http://spam.test/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     mined = mine_rules(documents(spark, [(long, True)] * 30 + [(None, False)] * 30, EXAMPLES)).collect()
-    assert len(mined) == 10 and all(len(rule.tokens) == 1 and rule.verdict == "block" for rule in mined)
+    assert len(mined) == 66 and all(len(rule.tokens) == 1 and rule.verdict == "block" for rule in mined)
+    assert {rule.tokens[0] for rule in mined} == tokens(long)
+
+
+def test_near_copies_of_a_long_address_do_not_explode_the_mining(spark):
+    words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    urls = ["http://spam.test/" + "/".join(word for word in words if word != left_out) for left_out in words]
+    rows = [(url, n > 0) for url in urls for n in range(5)] + [(None, False)] * 300
+    mined = mine_rules(documents(spark, rows, EXAMPLES)).collect()
+    assert len(mined) == 66 and all(len(rule.tokens) == 1 and rule.confidence == 0.8 for rule in mined)
 
 
 def test_no_pages_give_no_verdicts(spark, mined):
