@@ -7,7 +7,7 @@ q-grams are counted in overlapping bands of diagonals, over a window that slides
 reaches the bound in a band is aligned there, unless a neighbour's alignment rules it out; neither filter loses a match.
 See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches" (2006).
 
-The corpus is never shuffled. The benchmark goes to it in blocks of bounded size, one scan for each.
+The corpus is never shuffled. Its tasks read the benchmark from the shared folder in bounded blocks, one scan for each.
 """
 
 from collections.abc import Iterator
@@ -16,16 +16,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstead.llm.chunks import bounded_runs, concatenated_ranges, gram_hashes, map_chunks
 from loadstead.llm.folding import FoldedTexts, Folding
-from loadstead.llm.frames import stored
+from loadstead.llm.frames import stored, with_running_sums
 from loadstead.operators.frames import stack
 from loadstead.operators.joins import lookup_join
-from loadstead.sources.staging import ddl, no_rows
+from loadstead.session import work_folder
+from loadstead.sources.files import Folder
+from loadstead.sources.objects import arrow_folder
+from loadstead.sources.staging import SEGMENT, ddl, no_rows, stage_segments
 
 _LEAK_COLUMNS = [(name, "bigint") for name in ("doc_id", "item_id", "start", "end", "edits")]
 
@@ -209,21 +212,21 @@ class PassageIndex:
         return edits, diagonals + first_lane, diagonals + cells.argmin(axis=0) + lengths
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text"))
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 1
-    if block:
-        yield block
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> list[str]:
+    """Store the distinct items in blocks of `block_chars` characters and at most one item more; return their URIs."""
+    spark, size = benchmark.sparkSession, F.length("text") + 1
+    columns = F.col("item_id").cast("bigint").alias("item_id"), F.make_valid_utf8("text").alias("text")
+    items = benchmark.where("text is not null").select(*columns).distinct()
+    number = F.floor((F.col("chars") - size) / block_chars).alias(SEGMENT)
+    numbered = with_running_sums(items, ["item_id", "text"], chars=size).select("item_id", "text", number)
+    blocks = stage_segments(numbered.repartition(SEGMENT), work_folder(spark, "benchmark"))
+    return [Folder(spark, block.folder).uri for block in blocks.values()]
 
 
-def _match_chunks(items: Broadcast, tolerance: Tolerance, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = PassageIndex(items.value, tolerance)
+def _match_chunks(block: str, tolerance: Tolerance, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = arrow_folder(block)
+    items = pq.read_table(folder, filesystem=system, partitioning=None, use_threads=False).to_pylist()
+    index = PassageIndex([(item["item_id"], item["text"]) for item in items], tolerance)
     for chunk in chunks:
         yield from index.matches(chunk)
 
@@ -241,9 +244,7 @@ def find_leaks(
     summary = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")]
     found = [no_rows(spark, _LEAK_COLUMNS)]
     for block in _item_blocks(benchmark, block_chars):
-        items = spark.sparkContext.broadcast(block)
-        found.append(stored(map_chunks(docs, partial(_match_chunks, items, tolerance), ddl(_LEAK_COLUMNS)), "leaks"))
-        items.unpersist()
+        found.append(stored(map_chunks(docs, partial(_match_chunks, block, tolerance), ddl(_LEAK_COLUMNS)), "leaks"))
     return stack(found).groupBy("doc_id", "item_id").agg(*summary)
 
 

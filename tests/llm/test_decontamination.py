@@ -108,6 +108,17 @@ def test_reformatted_and_partial_quotations_are_found_block_by_block(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [4, *range(4, len(texts))]
 
 
+def test_the_benchmark_is_neither_collected_nor_broadcast(spark, monkeypatch):
+    items = [(n, prose(n, 20)) for n in range(3)]
+    docs, benchmark = documents(spark, items), documents(spark, items, ITEMS)
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(benchmark), name, lambda *_: pytest.fail("rows were collected"))
+        patch.setattr(spark.sparkContext, "broadcast", lambda *_: pytest.fail("rows were broadcast"))
+        leaks = find_leaks(docs, benchmark, block_chars=300)
+    assert sorted((row.doc_id, row.item_id) for row in leaks.collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_an_empty_side_gives_no_leaks(spark):
     docs = documents(spark, [(1, prose(1, 30))])
     assert find_leaks(documents(spark, []), documents(spark, [(1, prose(1, 30))], ITEMS)).collect() == []
