@@ -34,6 +34,22 @@ def nullsafe_fingerprint(columns: Iterable[str]) -> Column:
     return F.expr(f"sha2(concat({', '.join(parts)}), 256)")
 
 
+def packed(name: str) -> Column:
+    """A fingerprint column as bytes, about half as long as its hex text, which a shuffle's compression cannot shorten.
+
+    The first byte says whether the text was lower-case hex. Any other is kept as it is, so no two texts become one.
+    """
+    text = quoted(name)
+    is_hex = f"lower(hex(unhex({text}))) = {text}"
+    return F.expr(f"if({is_hex}, concat(x'01', unhex({text})), concat(x'00', binary({text})))")
+
+
+def unpacked(name: str) -> Column:
+    """The text that a `packed` column was made from."""
+    mark, rest = f"substr({quoted(name)}, 1, 1)", f"substr({quoted(name)}, 2)"
+    return F.expr(f"if({mark} = x'01', lower(hex({rest})), string({rest}))")
+
+
 def row_shape(columns: Iterable[str]) -> Column:
     """The length of each value. Rows with one plain fingerprint are equal exactly if their shapes are.
 

@@ -9,33 +9,74 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstead.operators.balance import LEAST_ROWS_PER_TASK, HotKeys, task_count
-from loadstead.operators.frames import stack
-from loadstead.operators.joins import spread_lookup_join
+from loadstead.functions.clock import is_among, time_literal
+from loadstead.functions.fingerprint import packed, unpacked
+from loadstead.operators import bloom
+from loadstead.operators.balance import LEAST_ROWS_PER_TASK, HotKeys, input_bytes, task_count
+from loadstead.operators.frames import collect_small, stack
+from loadstead.operators.joins import BROADCAST_BLOCKS, BROADCAST_KEYS, lookup_join, spread_lookup_join
 from loadstead.operators.versions import earliest_rows
 from loadstead.schemas import INSERT_DATE
 from loadstead.sources.staging import materialize
 
 COPIES_PER_TASK = 50_000
+# A census of this size, some 100,000 fingerprints, nears what Spark broadcasts by default. Joining a larger one would
+# shuffle every row of the runs.
+LARGE_CENSUS_BYTES = 2**22
 
 
 def key_census(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The runs' keys that are new or frequent, with their `count` and, if new, the `first_run` that has them.
+    """The runs' keys, `packed`, with their `count`, `first_seen`, `last_seen` and, if they are new, `first_run`.
 
     Only the key column of the target is read, and only keys are shuffled.
     """
-    both = stack([runs.select(key, INSERT_DATE), stored.select(key)])
-    first_run = F.when(F.bool_and(F.col(INSERT_DATE).isNotNull()), F.min(INSERT_DATE))
-    census = both.groupBy(key).agg(first_run.alias("first_run"), F.count(INSERT_DATE).alias("count"))
-    return census.where(F.col("first_run").isNotNull() | (F.col("count") > LEAST_ROWS_PER_TASK))
+    both = stack([runs.select(key, INSERT_DATE), stored.select(key)]).withColumn(key, packed(key))
+    census = both.groupBy(key).agg(
+        F.when(F.bool_and(F.col(INSERT_DATE).isNotNull()), F.min(INSERT_DATE)).alias("first_run"),
+        F.count(INSERT_DATE).alias("count"),
+        F.min(INSERT_DATE).alias("first_seen"),
+        F.max(INSERT_DATE).alias("last_seen"),
+    )
+    return census.where(F.col("count") > 0)
+
+
+def _screened(runs: DataFrame, census: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a Bloom filter of each new key with its first run, and the keys and runs that pass it falsely.
+
+    Every key is tried with every run in which it may have rows that are not owed, so no false alarm is missed.
+    """
+    run, first_run = F.col(INSERT_DATE), F.col("first_run")
+    owed = census.where(first_run.isNotNull())
+    keys_by_run = dict(collect_small(owed.groupBy(first_run).count(), "runs"))
+    blocks = min(bloom.blocks_for(sum(keys_by_run.values())), BROADCAST_BLOCKS)
+    hashes = owed.select(F.xxhash64(key, first_run).alias("_hash"))
+    summary = F.broadcast(materialize(bloom.build_filter(hashes, "_hash", blocks), "filter"))
+
+    def passing(rows: DataFrame) -> DataFrame:
+        # In a struct, the rows' columns cannot clash with those of the filter. Renaming them all instead would stall
+        # the planning of wide fingerprinted rows.
+        hashed = rows.select(F.struct("*").alias("_row"), F.xxhash64(key, run).alias("_hash"))
+        return bloom.probe_filter(hashed, "_hash", summary, blocks, "_maybe").where("_maybe").select("_row.*")
+
+    clocks = F.array(*map(time_literal, keys_by_run)).cast("array<timestamp_ntz>")
+    resent = census.where("not first_run <=> last_seen").withColumn(INSERT_DATE, F.explode(clocks))
+    not_owed = resent.where(run.between(F.col("first_seen"), F.col("last_seen")) & ~run.eqNullSafe(first_run))
+    false_alarms = materialize(passing(not_owed.select(key, run)), "false-alarms")
+    return passing(runs.where(is_among(INSERT_DATE, keys_by_run))), false_alarms
 
 
 def new_rows(runs: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows, repeats included, whose key is neither stored nor in an earlier run.
+    """The rows, repeats included, whose key, a text, is neither stored nor in an earlier run.
 
-    The census is stored, so Spark knows its size. If few keys are new, as usual, the rows themselves are not shuffled.
+    The census is stored, so Spark knows its size and can broadcast a small one. Of a large one, a Bloom filter is
+    broadcast with the exact list of its false alarms. Either way the rows are chosen as they are scanned. Only if that
+    list is too long as well are the rows that pass the filter shuffled.
     """
-    census = materialize(key_census(runs, stored, key), "keys")
+    census = materialize(key_census(runs, stored, key), "keys").withColumn(key, unpacked(key))
+    if input_bytes(census) >= LARGE_CENSUS_BYTES:
+        runs, false_alarms = _screened(runs, census, key)
+        if false_alarms.count() <= BROADCAST_KEYS:
+            return lookup_join(runs, F.broadcast(false_alarms), [key, INSERT_DATE], "left_anti")
     owed = census.where("first_run is not null").select(key, "first_run")
     in_first_run = F.col(INSERT_DATE) == F.col("first_run")
     return spread_lookup_join(runs, owed, HotKeys.of_counts(census, [key]), "left_semi", in_first_run)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loadstead.functions.clock import time_literal
 from loadstead.operators import balance, delta, joins, ordering
 from loadstead.operators.frames import small_frame
 from loadstead.operators.versions import latest_rows, one_row_each
@@ -13,7 +14,7 @@ from loadstead.plans.ace_report import configuration_report, read_configurations
 from loadstead.plans.delta_loads import MEMBER_LOAD, member_list_delta_load
 from loadstead.queries import QUERIES
 from loadstead.reports.hours import missing_timesheet_weeks
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, settings
+from tests.support import APR, FEB, JAN, MAR, assert_matches_sql, assert_same_rows, final_plan, settings
 
 ROWS = 90_000
 
@@ -56,6 +57,42 @@ def test_copies_are_spread_without_adaptive_execution(spark, skewed, salting_alo
     assert largest_partition(owed) < ROWS / 8
 
 
+def fingerprinted(spark, start, end, clock):
+    key = F.sha2(F.col("id").cast("string"), 256).alias("key")
+    return spark.range(start, end).select("id", key, time_literal(clock).alias("insert_date"))
+
+
+def test_runs_with_many_new_keys_are_not_shuffled(spark, as_if_large):
+    runs = fingerprinted(spark, 0, ROWS, JAN).union(fingerprinted(spark, 0, 2 * ROWS, FEB))
+    owed = delta.new_rows(runs, fingerprinted(spark, 0, 9000, JAN), "key").drop("key")
+    assert "Exchange hashpartitioning" not in final_plan(owed)
+    assert_same_rows(owed, [(number, JAN if number < ROWS else FEB) for number in range(9000, 2 * ROWS)])
+
+
+def test_the_census_holds_fingerprints_as_bytes(spark):
+    run = fingerprinted(spark, 0, 3, JAN)
+    assert_same_rows(delta.key_census(run, run.limit(0), "key").select(F.octet_length("key")), [(33,)] * 3)
+
+
+@pytest.mark.parametrize("listed_alarms", [0, ROWS])
+def test_a_filter_that_lets_everything_pass_changes_no_row(spark, as_if_large, monkeypatch, listed_alarms):
+    for threshold, value in {"LARGE_CENSUS_BYTES": 0, "BROADCAST_BLOCKS": 1, "BROADCAST_KEYS": listed_alarms}.items():
+        monkeypatch.setattr(delta, threshold, value)
+    keys = [None, "", "ab", "AB", "0a", "a", "61", "\x01a", "é", *map(str, range(100, 1100))]
+    rows = [
+        (key, number, clock)
+        for number, key in enumerate(keys)
+        for bit, clock in enumerate([JAN, FEB, MAR, APR])
+        if (number % 15 + 1) >> bit & 1
+    ] * 2
+    held, first_run = keys[2::7], {key: clock for key, _, clock in reversed(rows)}
+    runs = small_frame(spark, rows, "key string, block int, insert_date timestamp_ntz")
+    owed = delta.new_rows(runs, small_frame(spark, zip(held), "key string"), "key")
+    assert owed.columns == runs.columns
+    assert_same_rows(owed, [row for row in rows if row[0] not in held and row[2] == first_run[row[0]]])
+    assert delta.new_rows(runs, runs, "key").isEmpty()
+
+
 def test_the_children_of_one_parent_are_spread_likewise(spark, skewed, salting_alone):
     parents = spark.range(5).selectExpr("if(id < 2, 'hot', string(id)) as key")
     joined = joins.left_join(parents, skewed, ["key"])
